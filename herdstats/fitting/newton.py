@@ -5,7 +5,8 @@ through the shared ones. A shard eliminates its own unknowns and reports ``Sums`
 depend on its herds. From the total of those, every shard works out the same step for itself.
 """
 
-from typing import NamedTuple, Protocol
+from abc import ABC, abstractmethod
+from typing import NamedTuple
 
 import numpy as np
 
@@ -25,6 +26,9 @@ MAX_PASSES = 2000
 BACKTRACK = 0.3
 SHORTEST_STEP = 1e-10
 
+# Shared unknowns are logs and logits. A longer step could strand one where its rate is too small to matter.
+LONGEST_STEP = 1.5
+
 # What describes an unknown: its node, start, normal prior and bounds. One with a ``pool`` takes its precision
 # from that sd. One that is not ``reported`` has no data, and counts neither as a node nor towards an sd.
 _UNKNOWN = {"term": " " * 12} | dict.fromkeys(NODE_INDEXES, NO_INDEX)
@@ -51,17 +55,45 @@ class Derivatives(NamedTuple):
     own: np.ndarray
 
 
-class Model(Protocol):
-    """One shard's data under one variant. ``unknowns`` lists the shared ones, then each block's own."""
+class Model(ABC):
+    """One shard's data under one variant. ``unknowns`` lists the shared ones, then each block's own.
+
+    Methods that take the finished search give the columns of the tables that a fit can return.
+    """
 
     unknowns: np.ndarray
     sds: np.ndarray
     n_shared: int
     tolerance: float
 
+    @abstractmethod
     def derivatives(self, point: np.ndarray) -> Derivatives:
         """The shard's log density at a point, apart from the priors that ``unknowns`` states."""
 
+    def pull_to_mean(self, search: "Search") -> np.ndarray | float:
+        """The gradient that takes one Newton step from the mode to the posterior mean; 0 leaves it there."""
+        return 0.0
+
+    def nodes(self, search: "Search") -> dict[str, np.ndarray]:
+        """The reported unknowns and sds. Only the lead shard gives the shared ones."""
+        described = np.concatenate([self.unknowns, self.sds])
+        wanted = np.append(self.unknowns["reported"] & search.speaks_for, (search.pool_sizes > 0) & search.is_lead)
+        columns = {name: described[name] for name in ("term", *NODE_INDEXES)}
+        columns["estimate"] = np.append(search.point, search.sds)
+        columns["se"] = np.append(np.sqrt(search.variances()), search.sds * np.nan)
+        return {name: column[wanted] for name, column in columns.items()}
+
+    def sd_evidence(self, search: "Search") -> dict[str, np.ndarray]:
+        """What the data say about each sd: the likelihood's precision and score along uncorrelated contrasts."""
+        pools = self.unknowns["pool"]
+        found = [np.zeros((3, 0))]
+        for pool, sd in enumerate(search.sds if pools.max() >= 0 else ()):
+            members = np.flatnonzero((pools == pool) & search.speaks_for)
+            variances, contrasts = np.linalg.eigh(search.covariance(members))
+            precision, score = np.maximum(1 / variances - sd**-2, 0), search.point[members] @ contrasts / variances
+            found.append([np.full(len(members), pool), precision, score] if len(members) else [[pool], [0], [0]])
+        return dict(zip(("pool", "precision", "score"), np.hstack(found)))
+
 
 class Sums(NamedTuple):
     """What shards add up: the objective, and the Newton system left for the shared unknowns."""
@@ -101,10 +133,15 @@ def _bounded_step(point: np.ndarray, gradient: np.ndarray, information: np.ndarr
 
 
 class Search:
-    """A shard's state in a fit. Alternate ``measure`` and ``decide`` until it is ``finished``."""
+    """A shard's state in a fit. Alternate ``measure`` and ``decide`` until it is ``finished``.
+
+    The lead shard answers for the shared unknowns' priors. ``held_sds`` fixes the sds, ``tolerance`` is the
+    gain in log posterior that may remain, and ``to_mean`` adds a last step from the mode towards the mean.
+    """
 
-    def __init__(self, model: Model, is_lead: bool, held_sds=None, start=None):
-        self.is_lead = is_lead
+    def __init__(self, model: Model, is_lead: bool, held_sds=None, start=None, tolerance=None, to_mean=False):
+        self.is_lead, self.tolerance, self.to_mean, self.tilt = is_lead, tolerance or model.tolerance, to_mean, 0.0
+        self.speaks_for = (np.arange(len(model.unknowns)) >= model.n_shared) | is_lead
         self.learns_sds = held_sds is None
         self.sds = np.ones(len(model.sds)) * (1.0 if held_sds is None else np.asarray(held_sds))
         self.point = np.array(model.unknowns["start"] if start is None else start)
@@ -119,20 +156,22 @@ class Search:
         self.members = np.argsort(~in_pool, axis=1)[:, : in_pool.sum(axis=1).max(initial=0)]
         self.is_member = np.take_along_axis(in_pool, self.members, axis=1)
 
+    def _next_point(self, model: Model) -> np.ndarray:
+        return np.clip(self.point + self.length * self.step, model.unknowns["lower"], model.unknowns["upper"])
+
     def measure(self, model: Model) -> Sums:
         """Evaluate the next trial point and eliminate the shard's own unknowns."""
         described, n_shared = model.unknowns, model.n_shared
-        self.trial = np.clip(self.point + self.length * self.step, described["lower"], described["upper"])
+        self.trial = self._next_point(model)
         with np.errstate(all="ignore"):
             value, gradient, shared, cross, own = model.derivatives(self.trial)
         if not np.isfinite(value + gradient.sum() + shared.sum() + own.sum()):
             value, gradient, shared, cross, own = np.nan, *map(np.zeros_like, (gradient, shared, cross, own))
 
-        tau = described["tau"] + np.append(self.sds**-2, 0)[described["pool"]]
-        tau[:n_shared] *= self.is_lead
+        tau = (described["tau"] + np.append(self.sds**-2, 0)[described["pool"]]) * self.speaks_for
         pull = tau * (self.trial - described["mean"])
         value -= pull @ (self.trial - described["mean"]) / 2
-        gradient = gradient - pull
+        gradient = gradient - pull + self.tilt
         blocks = own.shape[:2]
         own = own + tau[n_shared:].reshape(*blocks, 1) * np.eye(blocks[1])
 
@@ -164,12 +203,13 @@ class Search:
 
     def _accept(self, model: Model, totals: Sums) -> None:
         shared = slice(model.n_shared)
-        self.point, self.value, self.length = self.trial, totals.value, 1.0
-        self.own_covariance, own_step, self.coupling = self.eliminated
-        self.shared_covariance, step, gain, _ = _bounded_step(
+        self.point, self.value = self.trial, totals.value
+        self.own_covariance, own_step, coupling = self.eliminated
+        self.shared_covariance, step, gain, free = _bounded_step(
             self.point[shared], totals.gradient, totals.information, model.unknowns[shared]
         )
-        self.step = np.concatenate([step, own_step - self.coupling @ step])
+        self.step, self.coupling = np.concatenate([step, own_step - coupling @ step]), coupling * free
+        self.length = LONGEST_STEP / np.abs(step).max(initial=LONGEST_STEP)
         self.pool_sizes = self.shared_pools.sum(axis=1)
         self.pool_sizes[self.own_pools] = totals.pool_sizes
         gain += totals.own_gain
@@ -177,14 +217,18 @@ class Search:
         if self.learns_sds and gain < NEAR_MODE:
             squares = self.shared_pools @ ((self.point[shared] + step) ** 2 + np.diag(self.shared_covariance))
             spread = np.outer(*[np.append(1, step)] * 2)
-            spread[1:, 1:] += self.shared_covariance
+            spread[1:, 1:] += self.shared_covariance * free
             squares[self.own_pools] = np.einsum("gij,ij->g", totals.pool_moments, spread)
             updated = np.divide(squares, self.pool_sizes, out=self.sds**2, where=self.pool_sizes > 0)
             updated = np.clip(np.sqrt(updated), MIN_SD, MAX_SD)
             if np.abs(updated / self.sds - 1).max(initial=0) > SD_TOLERANCE:
                 self.sds, self.value = updated, -np.inf
                 return
-        self.converged = bool(gain < model.tolerance)
+        if gain < self.tolerance and self.to_mean:
+            self.tilt = model.pull_to_mean(self)
+            self.to_mean, self.learns_sds, self.value, self.tolerance = False, False, -np.inf, np.inf
+        elif gain < self.tolerance:
+            self.converged, self.point = True, self._next_point(model)
 
     def _loadings(self) -> np.ndarray:
         return np.vstack([np.eye(len(self.shared_covariance)), -self.coupling])
@@ -202,13 +246,3 @@ class Search:
         together = (block[..., None] == block[..., None, :]) & (block[..., None] >= 0)
         within = self.own_covariance[np.maximum(block, 0)[..., None], place[..., None], place[..., None, :]]
         return loadings @ self.shared_covariance @ loadings.mT + within * together
-
-    def nodes(self, model: Model) -> dict[str, np.ndarray]:
-        """The reported unknowns and sds as table columns. Only the lead shard gives the shared ones."""
-        described = np.concatenate([model.unknowns, model.sds])
-        is_own = np.arange(len(self.point)) >= model.n_shared
-        wanted = np.append(model.unknowns["reported"] & (is_own | self.is_lead), (self.pool_sizes > 0) & self.is_lead)
-        columns = {name: described[name] for name in ("term", *NODE_INDEXES)}
-        columns["estimate"] = np.append(self.point, self.sds)
-        columns["se"] = np.append(np.sqrt(self.variances()), self.sds * np.nan)
-        return {name: column[wanted] for name, column in columns.items()}

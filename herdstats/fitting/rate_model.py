@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from herdstats.fitting.newton import Derivatives, Search, unknowns
+from herdstats.fitting.newton import Derivatives, Model, Search, unknowns
 from herdstats.fitting.shards import Shard
 from herdstats.functions.calendar import MONTHS
 from herdstats.models import FATES, KNOWN_FATE, SEX_SWITCH, SEXES, WINTER_SLOPE_TAU, WINTER_SWITCH, RateFamily
@@ -12,7 +12,7 @@ from herdstats.operators.surveys import RATIOS, SHARES
 SWITCHED_OFF = {"tau": 1e30, "pool": -1, "reported": False}
 
 
-class RateModel:
+class RateModel(Model):
     """Multinomial counts by sex, herd and period, with logits that add a term for each and for winter."""
 
     tolerance = 1e-14
@@ -116,9 +116,6 @@ class RateModel:
             np.einsum("klba->bkl", crossed),
         )
 
-    def nodes(self, search: Search) -> dict[str, np.ndarray]:
-        return search.nodes(self)
-
     def _predict(self, search: Search, n_months: int):
         """Rates by herd, sex, year and month, their log-gradients by logit, and a delta method for those.
 
@@ -179,7 +176,7 @@ class RateModel:
         return self._table((*SHARES, *RATIOS), values, standard_errors(gradients.swapaxes(-3, -2))[..., None, :])
 
 
-class SpellModel:
+class SpellModel(Model):
     """Known-fate survival by sex and winter, scored on whole spells: a death may lie anywhere in its spell."""
 
     tolerance = 1e-14
@@ -207,6 +204,3 @@ class SpellModel:
         information = self.design.T * (weight[self.spell] * risk * np.exp(log_s)) @ self.design
         information += slopes.T * (self.n_spells * odds * (1 + odds)) @ slopes
         return Derivatives(value, weight @ slopes, information, np.zeros((0, 1, self.n_shared)), np.zeros((0, 1, 1)))
-
-    def nodes(self, search: Search) -> dict[str, np.ndarray]:
-        return search.nodes(self)

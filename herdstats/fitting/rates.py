@@ -11,14 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdstats.fitting.rate_model import RateModel, SpellModel
-from herdstats.fitting.shards import NODES_SCHEMA, fit, into_shards, table_of
+from herdstats.fitting.shards import COMMON_TABLES, NODES_SCHEMA, fit, into_shards, table_of
 from herdstats.functions.calendar import MONTHS, year_of
 from herdstats.functions.numeric import count_log
 from herdstats.models import (
     COMPOSITION,
     FATES,
     KNOWN_FATE,
-    SEXES,
     WINTER_SWITCH,
     RateFamily,
     choose_variants,
@@ -63,8 +62,7 @@ def quantities(family: RateFamily) -> tuple[str, ...]:
 
 def _schemas(family: RateFamily) -> dict[str, str]:
     values = ", ".join(f"{name} double, {name}_se double" for name in quantities(family))
-    return {
-        "nodes": NODES_SCHEMA,
+    return COMMON_TABLES | {
         "monthly": f"dau_id bigint, sex int, yr int, mon int, {values}",
         "annual": f"dau_id bigint, sex int, yr int, {values}",
         "composition": f"dau_id bigint, yr int, {values}",

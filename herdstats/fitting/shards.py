@@ -19,7 +19,9 @@ from herdstats.session import ship_package
 from herdstats.sources.workspace import checkpointed
 
 NODES_SCHEMA = "term string, outcome int, dau_id bigint, yr int, mon int, age int, sex int, estimate double, se double"
+COMMON_TABLES = {"nodes": NODES_SCHEMA, "sd_evidence": "pool int, precision double, score double"}
 STATUS_SCHEMA = "converged boolean, passes int, point array<double>"
+SEARCH_OPTIONS = ("is_lead", "held_sds", "start", "tolerance", "to_mean")
 
 # Enough work for a task to outweigh starting it, and little enough to redo if its executor is lost.
 SHARDS_PER_TASK = 500
@@ -92,7 +94,8 @@ class _Tasks:
                 row = batch.slice(at, 1)
                 shard = Shard(row)
                 model, given = self.build_model(shard), shard.settings
-                yield row, model, Search(model, given["is_lead"], given.get("held_sds"), given.get("start")), given
+                options = {name: given.get(name) for name in SEARCH_OPTIONS}
+                yield row, model, Search(model, **options), given
 
     def _output(self, row: pa.RecordBatch, model: Model, search: Search, **values) -> pa.RecordBatch:
         columns = {name: row[name] for name in row.schema.names if name not in values}
@@ -113,7 +116,7 @@ class _Tasks:
         for row, model, search, given in self._each(batches):
             if "state" in given:
                 search, shapes = pickle.loads(given["state"])
-                parts = np.split(np.array(given["totals"]), np.cumsum([math.prod(shape) for shape in shapes]))
+                parts = np.split(np.array(given["all_sums"]), np.cumsum([math.prod(shape) for shape in shapes]))
                 search.decide(model, Sums(*(part.reshape(shape) for part, shape in zip(parts, shapes))))
             state = sums = None
             if not search.finished:
@@ -132,7 +135,7 @@ def _totals(running: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each fit's ``sums`` added up element by element, so that no task receives all of a fit's shards."""
     elements = running.select(*keys, F.posexplode("sums").alias("at", "value"))
     added = elements.groupBy(*keys, "at").agg(F.sum("value").alias("value"))
-    return added.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("at", "value")))["value"].alias("totals"))
+    return added.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("at", "value")))["value"].alias("all_sums"))
 
 
 def fit(
@@ -141,7 +144,7 @@ def fit(
     """Fit a model to each group of shards with the same ``keys``; returns a row per shard.
 
     The row has whether the fit ``converged`` and, for each of ``tables``, an array of structs of that schema
-    from the model's method of that name. Shards may have ``held_sds`` to fix the sds and a ``start`` point.
+    from the model's method of that name. Columns named in ``SEARCH_OPTIONS`` are passed on to the search.
     """
     ship_package(shards.sparkSession)
     arrays = (f"{name} array<struct<{schema}>>" for name, schema in tables.items())
@@ -175,6 +178,6 @@ def table_of(fits: DataFrame, keys: Sequence[str | Column], name: str) -> DataFr
     return fits.select(*keys, F.inline(name))
 
 
-def convergence(fits: DataFrame, keys: Sequence[str]) -> DataFrame:
+def convergence(fits: DataFrame, keys: Sequence[str], *extras: Column) -> DataFrame:
     """One row per fit: whether it converged, and after how many passes over its data."""
-    return fits.filter("is_lead").select(*keys, "converged", "passes")
+    return fits.filter("is_lead").select(*keys, "converged", "passes", *extras)
