@@ -1,7 +1,9 @@
 """Building small inputs and comparing results."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from functools import cache
 
 import duckdb
@@ -64,6 +66,12 @@ def table(folder: str, name: str) -> pd.DataFrame:
     return pd.read_parquet(f"{folder}/{name}.parquet") if name in SCHEMAS else defined(folder, name).to_pandas()
 
 
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def rows(result: DataFrame | pa.Table | Sequence[tuple], *columns: str) -> list[tuple]:
     """A result's rows as tuples in a fixed order, in which floats come last."""
     if isinstance(result, DataFrame):
