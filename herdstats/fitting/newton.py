@@ -140,13 +140,14 @@ class Search:
     """
 
     def __init__(self, model: Model, is_lead: bool, held_sds=None, start=None, tolerance=None, to_mean=False):
-        self.is_lead, self.tolerance, self.to_mean, self.tilt = is_lead, tolerance or model.tolerance, to_mean, 0.0
+        self.is_lead, self.tolerance, self.to_mean = is_lead, tolerance or model.tolerance, bool(to_mean)
         self.speaks_for = (np.arange(len(model.unknowns)) >= model.n_shared) | is_lead
         self.learns_sds = held_sds is None
         self.sds = np.ones(len(model.sds)) * (1.0 if held_sds is None else np.asarray(held_sds))
         self.point = np.array(model.unknowns["start"] if start is None else start)
-        self.step, self.length, self.value = np.zeros_like(self.point), 1.0, -np.inf
-        self.passes, self.converged, self.finished, self.shared_covariance = 0, False, False, None
+        self.step = self.tilt = np.zeros_like(self.point)
+        self.length, self.value, self.passes = 1.0, -np.inf, 0
+        self.converged = self.finished = self.has_covariance = False
 
         pools = np.where(model.unknowns["reported"], model.unknowns["pool"], -1)
         self.shared_pools = pools[: model.n_shared] == np.arange(len(self.sds))[:, None]
@@ -195,15 +196,19 @@ class Search:
     def decide(self, model: Model, totals: Sums) -> None:
         """Given the sums of all shards, accept the trial point and plan the next step, or shorten the last."""
         self.passes += 1
+        given_up = self.length == 0
         if totals.value >= self.value - 1e-11 * (1 + abs(self.value)):
             self._accept(model, totals)
         else:
             self.length *= BACKTRACK
-        self.finished = self.converged or self.passes >= MAX_PASSES or self.length < SHORTEST_STEP
+        self.finished = self.converged or given_up
+        if self.passes >= MAX_PASSES or self.length < SHORTEST_STEP:
+            # Give up, after one more pass at the best point so far for its standard errors.
+            self.length = 0.0
 
     def _accept(self, model: Model, totals: Sums) -> None:
         shared = slice(model.n_shared)
-        self.point, self.value = self.trial, totals.value
+        self.point, self.value, self.has_covariance = self.trial, float(totals.value), True
         self.own_covariance, own_step, coupling = self.eliminated
         self.shared_covariance, step, gain, free = _bounded_step(
             self.point[shared], totals.gradient, totals.information, model.unknowns[shared]

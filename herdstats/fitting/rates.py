@@ -22,14 +22,15 @@ from herdstats.models import (
     RateFamily,
     choose_variants,
 )
+from herdstats.operators.distribution import join_splittable
 from herdstats.operators.exposure import CELL, OUTCOME_STATES, winter_values, with_winter
 from herdstats.operators.surveys import CLASS_COUNTS, RATIOS, SHARES
 from herdstats.sources.workspace import checkpointed
 
 FIT = ("study_id", "model_variant")
 
-# A herd is about 200 cells, so a shard stays near a megabyte.
-HERDS_PER_SHARD = 128
+# A herd is about 200 cells, so a shard is a few megabytes, and predicting from it takes a few hundred.
+HERDS_PER_SHARD = 512
 
 FIXED_VARIANTS = tuple(
     name for name in KNOWN_FATE.variants if KNOWN_FATE.herd_switch not in name and KNOWN_FATE.period_switch not in name
@@ -147,7 +148,7 @@ def cross_validate(cells: DataFrame, winter_index: DataFrame, herds_per_shard: i
         F.collect_set("yr").alias("years"), F.count_if(F.col("wsi").isNull()).alias("cells_without_wsi")
     )
     training = (
-        years.join(studies, "study_id")
+        join_splittable(years, studies, ["study_id"])
         .withColumn("held_out", F.explode(F.array_remove("years", F.col("yr"))))
         .withColumn("study_id", F.struct("study_id", "held_out", "cells_without_wsi"))
         .drop("years", "held_out", "cells_without_wsi", "wsi")
@@ -164,7 +165,7 @@ def cross_validate(cells: DataFrame, winter_index: DataFrame, herds_per_shard: i
     survived, died, s = F.col("count_0"), F.col("count_1"), F.col("s")
     return (
         fits.select("study_id.study_id", F.col("study_id.held_out").alias("yr"), "model_variant", "nodes")
-        .join(years, ["study_id", "yr"])
+        .transform(join_splittable, years, ["study_id", "yr"])
         .withColumn("s", 1 / (1 + F.exp(-logit)))
         .groupBy(*FIT, "yr")
         .agg(

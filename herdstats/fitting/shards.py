@@ -1,7 +1,6 @@
 """Running fits on Spark: dealing herds into shards, and stepping all shards of all fits together."""
 
 import math
-import pickle
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -11,18 +10,27 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from herdstats.fitting.newton import NO_INDEX, Model, Search, Sums
-from herdstats.operators.distribution import task_count
+from herdstats.operators.distribution import join_splittable, task_count
 from herdstats.session import ship_package
-from herdstats.sources.workspace import checkpointed
+from herdstats.sources.workspace import checkpointed, scratch_folder, write_table
 
 NODES_SCHEMA = "term string, outcome int, dau_id bigint, yr int, mon int, age int, sex int, estimate double, se double"
 COMMON_TABLES = {"nodes": NODES_SCHEMA, "sd_evidence": "pool int, precision double, score double"}
 STATUS_SCHEMA = "converged boolean, passes int, point array<double>"
 SEARCH_OPTIONS = ("is_lead", "held_sds", "start", "tolerance", "to_mean")
 
+# The attributes of a search that carry over from one Spark job to the next.
+STATE_SCHEMA = (
+    "point array<double>, step array<double>, tilt array<double>, sds array<double>, length double, value double, "
+    "passes int, tolerance double, learns_sds boolean, to_mean boolean"
+)
+
+# Up to this many numbers, 64 MB, are broadcast to the shards between passes. Beyond it, shards are shuffled.
+MAX_BROADCAST_NUMBERS = 8_000_000
+
 # Enough work for a task to outweigh starting it, and little enough to redo if its executor is lost.
 SHARDS_PER_TASK = 500
 
@@ -36,14 +44,14 @@ def into_shards(herds: DataFrame, studies: DataFrame, herds_per_shard: int) -> D
     )
     details = [name for name in herds.columns if name not in ("study_id", "dau_id")]
     packed = (
-        herds.join(sizes, "study_id")
+        join_splittable(herds, sizes, ["study_id"])
         .groupBy("study_id", "n_herds", "n_shards", F.pmod(F.xxhash64("dau_id"), "n_shards").alias("shard"))
         .agg(
             F.bool_or(F.col("dau_id") == F.col("lead_herd")).alias("is_lead"),
             F.sort_array(F.collect_list(F.struct("dau_id", *details))).alias("herds"),
         )
     )
-    return checkpointed(packed.join(studies, "study_id"))
+    return checkpointed(join_splittable(packed, studies, ["study_id"]))
 
 
 def _columns(structs: pa.StructArray) -> dict[str, np.ndarray]:
@@ -101,7 +109,7 @@ class _Tasks:
         columns = {name: row[name] for name in row.schema.names if name not in values}
         if search.finished:
             values |= {"converged": search.converged, "passes": search.passes, "point": search.point}
-            for name in self.tables if search.shared_covariance is not None else ():
+            for name in self.tables if search.has_covariance else ():
                 columns[name] = _as_list(getattr(model, name)(search), self.schema.field(name).type)
         arrays = [columns[f.name] if f.name in columns else pa.array([values.get(f.name)], f.type) for f in self.schema]
         return pa.RecordBatch.from_arrays(arrays, names=self.schema.names)
@@ -115,15 +123,18 @@ class _Tasks:
     def one_pass(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, model, search, given in self._each(batches):
             if "state" in given:
-                search, shapes = pickle.loads(given["state"])
-                parts = np.split(np.array(given["all_sums"]), np.cumsum([math.prod(shape) for shape in shapes]))
-                search.decide(model, Sums(*(part.reshape(shape) for part, shape in zip(parts, shapes))))
-            state = sums = None
-            if not search.finished:
-                measured = search.measure(model)
-                state = pickle.dumps((search, [np.shape(part) for part in measured]))
-                sums = np.concatenate([np.ravel(part) for part in measured])
-            yield self._output(row, model, search, state=state, sums=sums)
+                for name, value in given["state"].items():
+                    setattr(search, name, np.array(value) if isinstance(value, list) else value)
+                # Measuring the last trial point again is cheaper than storing what it eliminated.
+                own = search.measure(model)
+                parts = np.split(np.array(given["all_sums"]), np.cumsum([np.size(part) for part in own]))
+                search.decide(model, Sums(*(total.reshape(np.shape(part)) for total, part in zip(parts, own))))
+            if search.finished:
+                yield self._output(row, model, search, state=None)
+            else:
+                sums = np.concatenate([np.ravel(part) for part in search.measure(model)])
+                state = {field.name: getattr(search, field.name) for field in self.schema.field("state").type}
+                yield self._output(row, model, search, state=state, sums=sums)
 
 
 def _dealt(shards: DataFrame, n_shards: int) -> DataFrame:
@@ -138,6 +149,28 @@ def _totals(running: DataFrame, keys: Sequence[str]) -> DataFrame:
     return added.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("at", "value")))["value"].alias("all_sums"))
 
 
+def _in_lockstep(shards: DataFrame, keys: Sequence[str], one_pass: Callable) -> Iterator[DataFrame]:
+    """Advance all fits that span shards together, a pass at a time, and yield their rows as they finish.
+
+    Each pass is written to the shared folder, so a lost executor costs at most that pass. A checkpoint would
+    not do: it keeps the plan's size estimate, which these joins would square on every pass.
+    """
+    waiting, is_running = shards, F.col("converged").isNull()
+    numbers = 3 * F.size("state.point") + F.when(F.col("is_lead"), F.size("sums")).otherwise(0)
+    while True:
+        stepped = write_table(one_pass(waiting), scratch_folder(shards.sparkSession))
+        n_finished, n_numbers = stepped.agg(F.count("converged"), F.sum(F.when(is_running, numbers))).first()
+        if n_finished:
+            yield stepped.filter(~is_running).drop("state", "sums")
+        if n_numbers is None:
+            return
+        running = stepped.filter(is_running)
+        states, totals = running.select(*keys, "shard", "state"), _totals(running, keys)
+        if n_numbers <= MAX_BROADCAST_NUMBERS:
+            states, totals = F.broadcast(states), F.broadcast(totals)
+        waiting = join_splittable(shards.join(states, [*keys, "shard"]), totals, keys)
+
+
 def fit(
     shards: DataFrame, keys: Sequence[str], build_model: Callable[[Shard], Model], tables: Mapping[str, str]
 ) -> DataFrame:
@@ -151,26 +184,19 @@ def fit(
     results = StructType.fromDDL(", ".join([STATUS_SCHEMA, *arrays]))
     identity = shards.select(*keys, "shard", "is_lead").schema
 
-    def run(rows: DataFrame, step: Callable, *parts: StructType) -> DataFrame:
-        schema = StructType([field for part in parts for field in part]).toNullable()
+    def run(rows: DataFrame, step: Callable, *more: StructField) -> DataFrame:
+        schema = StructType([*identity, *results, *more]).toNullable()
         tasks = _Tasks(build_model, list(tables), to_arrow_schema(schema))
         return rows.mapInArrow(lambda batches: step(tasks, batches), schema)
 
     is_split = F.col("n_shards") > 1
     n_whole, n_split = shards.agg(F.count_if(~is_split), F.count_if(is_split)).first()
-    finished = [run(_dealt(shards.filter(~is_split), n_whole), _Tasks.whole_fits, identity, results)]
-
-    # Fits that span shards advance in lockstep, one Spark job per pass however many of them there are.
-    progress = StructType.fromDDL("state binary, sums array<double>")
-    waiting, is_running = shards.filter(is_split), F.col("converged").isNull()
-    while n_split:
-        stepped = checkpointed(run(_dealt(waiting, n_split), _Tasks.one_pass, shards.schema, progress, results))
-        running = stepped.filter(is_running).drop(*results.names)
-        n_before, n_split = n_split, running.count()
-        if n_split < n_before:
-            finished.append(stepped.filter(~is_running).select(*identity.names, *results.names))
-        waiting = running.drop("sums").join(_totals(running, keys), list(keys))
-    return reduce(DataFrame.union, finished)
+    whole = run(_dealt(shards.filter(~is_split), n_whole), _Tasks.whole_fits)
+    if not n_split:
+        return whole
+    progress = StructType.fromDDL(f"state struct<{STATE_SCHEMA}>, sums array<double>")
+    split = checkpointed(_dealt(shards.filter(is_split), n_split))
+    return reduce(DataFrame.union, _in_lockstep(split, keys, lambda rows: run(rows, _Tasks.one_pass, *progress)), whole)
 
 
 def table_of(fits: DataFrame, keys: Sequence[str | Column], name: str) -> DataFrame:

@@ -23,12 +23,38 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
+def with_enough_tasks(scan: DataFrame, *keys: str, at_least: int = 1) -> DataFrame:
+    """Deal out a scan that has fewer splits than there are cores. One of any real size is left as it is."""
+    tasks = max(scan.sparkSession.sparkContext.defaultParallelism, at_least)
+    return scan if scan.rdd.getNumPartitions() >= tasks else scan.repartition(tasks, *keys)
+
+
+def join_splittable(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on keys that are never null, in a way that leaves adaptive execution free to split a hot one.
+
+    It splits only a join whose sides both come straight from a shuffle and whose partitioning no later step
+    reuses, which rules out joining rows back to their own aggregate. Joining on a packed copy of the keys,
+    and dropping it again, meets both conditions.
+    """
+    packed = F.struct(*keys)
+    joined = rows.withColumn("_key", packed).join(other.withColumn("_key", packed).drop(*keys), "_key", how)
+    return joined.drop("_key")
+
+
 def largest_group(rows: DataFrame, group: Sequence[str], weight: Column | None = None) -> int:
     """The most rows, or the highest total weight, that any one group has."""
     size = F.count("*") if weight is None else F.sum(weight)
     return rows.groupBy(*group).agg(size.alias("size")).agg(F.max("size")).first()[0] or 0
 
 
+def gathered(rows: DataFrame, group: Sequence[str], largest: int) -> DataFrame:
+    """Bring each group into one task, if even the ``largest`` is small enough; otherwise change nothing.
+
+    Rows that are then generated, aggregated or windowed within their group are never shuffled again.
+    """
+    return spread(rows, *group) if largest <= MAX_WINDOW_ROWS else rows
+
+
 def numbered(
     rows: DataFrame,
     group: Sequence[str],

@@ -31,8 +31,9 @@ class Node(NamedTuple):
 
     def value(self) -> Column:
         """Aggregate: this node's value among a group's rows."""
-        tests = (f"{name} <=> {'null' if at is None else repr(at)}" for name, at in self._asdict().items())
-        return F.expr(f"max(val) FILTER (WHERE {' AND '.join(tests)})")
+        # Comparing text costs most, so the term is tested last.
+        tests = (f"{name} <=> {'null' if at is None else repr(at)}" for name, at in reversed(self._asdict().items()))
+        return F.expr(f"max(val) FILTER (WHERE val IS NOT NULL AND {' AND '.join(tests)})")
 
 
 def switched_on(switch: str) -> Column:

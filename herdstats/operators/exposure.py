@@ -13,7 +13,8 @@ from herdstats.functions.calendar import MONTHS, age_after, month_index, october
 from herdstats.functions.numeric import finite
 from herdstats.functions.rates import annual_rate_columns
 from herdstats.models import ALIVE, DEAD_OTHER, FATES, HARVESTED, SEXES
-from herdstats.operators.histories import STRATUM, spells
+from herdstats.operators.distribution import join_splittable
+from herdstats.operators.histories import STRATUM, by_herd, risk_intervals, spells
 
 CELL = ("dau_id", "sex", "yr", "mon")
 OUTCOME_STATES = {"survived": ALIVE, "harvested": HARVESTED, "other": DEAD_OTHER}
@@ -30,8 +31,9 @@ def raw_rates() -> dict[str, Column]:
     return {fate: F.col(outcome) / F.col("at_risk") for fate, outcome in zip(FATES, OUTCOME_STATES)}
 
 
-def exposure_counts(intervals: DataFrame) -> DataFrame:
+def exposure_counts(animal_tracks: DataFrame) -> DataFrame:
     """Animals at risk, their outcomes and the raw monthly rates of every cell that has any."""
+    intervals = risk_intervals(by_herd(animal_tracks))
     cells = intervals.groupBy(*CELL, "study_id").agg(*outcome_counts(), F.count_if("filled").alias("n_filled"))
     return cells.withColumns(raw_rates())
 
@@ -39,7 +41,7 @@ def exposure_counts(intervals: DataFrame) -> DataFrame:
 def spell_counts(animal_tracks: DataFrame) -> DataFrame:
     """How many spells of each herd and sex share a ``start``, an ``end`` and whether the animal ``died``."""
     died = (F.col("end_state") != ALIVE).alias("died")
-    return spells(animal_tracks).groupBy(*STRATUM, "start", "end", died).agg(F.count("*").alias("n_spells"))
+    return spells(by_herd(animal_tracks)).groupBy(*STRATUM, "start", "end", died).agg(F.count("*").alias("n_spells"))
 
 
 def annual_rates(
@@ -113,7 +115,7 @@ def with_winter(rows: DataFrame, winter_index: DataFrame) -> DataFrame:
 def study_years(cells: DataFrame, herds: DataFrame) -> DataFrame:
     """Every herd of each study in the cells, in every year from the study's first to its last."""
     years = cells.groupBy("study_id").agg(F.sequence(F.min("yr"), F.max("yr")).alias("years"))
-    return herds.join(years, "study_id").select("study_id", "dau_id", F.explode("years").alias("yr"))
+    return join_splittable(herds, years, ["study_id"]).select("study_id", "dau_id", F.explode("years").alias("yr"))
 
 
 def stratum_grid(cells: DataFrame, herds: DataFrame, winter_index: DataFrame) -> DataFrame:

@@ -22,12 +22,17 @@ def _requirements() -> dict[str, Column]:
     }
 
 
-def accepted_reports(reports: DataFrame, units: DataFrame) -> DataFrame:
-    """The usable reports, once each, with their herd and study. Works on a stream."""
+def well_formed(reports: DataFrame) -> DataFrame:
+    """The reports with a year, a hunted class and a count, once each. Works on a stream."""
     usable = reports.select(*REPORT_COLUMNS)
     for requirement in _requirements().values():
         usable = usable.filter(requirement)
-    return usable.dropDuplicates().join(units, "unit_code")
+    return usable.dropDuplicates()
+
+
+def accepted_reports(reports: DataFrame, units: DataFrame) -> DataFrame:
+    """The well-formed reports of units that belong to a herd, with that herd and its study."""
+    return well_formed(reports).join(units, "unit_code")
 
 
 def rejected_reports(reports: DataFrame, units: DataFrame) -> DataFrame:
@@ -35,8 +40,8 @@ def rejected_reports(reports: DataFrame, units: DataFrame) -> DataFrame:
     reason = F.when(F.col("study_id").isNull(), "no_herd")
     for name, requirement in _requirements().items():
         reason = reason.when(~requirement.eqNullSafe(True), name)
-    judged = reports.join(units, "unit_code", "left").select(*REPORT_COLUMNS, reason.alias("reason"))
-    return judged.filter(F.col("reason").isNotNull()).distinct()
+    placed = reports.select(*REPORT_COLUMNS).distinct().join(units, "unit_code", "left")
+    return placed.select(*REPORT_COLUMNS, reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
 def harvest_totals(accepted: DataFrame) -> DataFrame:
@@ -58,9 +63,9 @@ def yearly_harvest(accepted: DataFrame) -> DataFrame:
     return accepted.groupBy("study_id", "dau_id", "yr").agg(*_class_sums())
 
 
-def unit_harvest(accepted: DataFrame) -> DataFrame:
+def unit_harvest(reports: DataFrame) -> DataFrame:
     """Reports and class totals per game unit and year. Works on a stream."""
-    return accepted.groupBy("dau_id", "yr", "unit_code").agg(F.count("*").alias("n_reports"), *_class_sums())
+    return reports.groupBy("unit_code", "yr").agg(F.count("*").alias("n_reports"), *_class_sums())
 
 
 def harvest_progress(unit_totals: DataFrame, game_units: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from herdstats.functions.calendar import month_index, year_and_month, year_of
 from herdstats.models import ALIVE, DEAD_EARLIER, DEAD_OTHER, DEATH_STATUSES, HARVESTED, SEXES, STATUSES
-from herdstats.operators.distribution import largest_group, numbered
+from herdstats.operators.distribution import join_splittable, largest_group, numbered, spread
 
 STRATUM = ("study_id", "dau_id", "sex")
 
@@ -71,6 +71,14 @@ def tracks(seen: DataFrame, placed: DataFrame, year_start_month: int = 1) -> Dat
     return seen.join(modelled, "animal_id").withColumns({"months": months, "final_state": state}).drop("death")
 
 
+def by_herd(animal_tracks: DataFrame) -> DataFrame:
+    """Bring each herd's tracks together, so that counts over their many months add up before any shuffle.
+
+    Rebalancing splits a herd that is too large for one task, as long as no later step reuses its key.
+    """
+    return animal_tracks.withColumn("_herd", F.xxhash64("dau_id", "sex")).hint("rebalance", "_herd").drop("_herd")
+
+
 def _steps(animal_tracks: DataFrame) -> DataFrame:
     """One row per month heard: the months from ``start`` to ``end`` lead from the previous one to it."""
     at = F.col("at")
@@ -166,8 +174,9 @@ def encounter_matrix(animal_tracks: DataFrame, indexed_herds: DataFrame) -> Data
         )
 
     return (
-        ordered.join(indexed_herds, ["study_id", "dau_id"])
-        .join(_study_spans(animals), "study_id")
+        join_splittable(indexed_herds, _study_spans(animals), ["study_id"])
+        .join(ordered, ["study_id", "dau_id"])
+        .transform(spread, "animal_id")
         .select(
             "animal_id",
             "study_id",

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from herdstats.functions.demography import HARVESTS, RATES
 from herdstats.functions.numeric import add_up, all_present, finite, lookup, positive
 from herdstats.models import ADULT, ESTIMATE_RANGES, FATES, FEMALE, INITIAL_SIZES, JUVENILE, SEXES
+from herdstats.operators.distribution import join_splittable
 
 # The priors that a study needs, by kind, age and sex, with the names of their columns.
 NEEDED_PRIORS = {("r", ADULT, FEMALE): "r"} | RATES
@@ -79,6 +80,7 @@ def herd_readiness(herds: DataFrame, yearly_harvest: DataFrame, priors: DataFram
         F.lit(0),
         lambda total, year: total + F.when(year["yr"] >= F.col("first_yr"), year["n_classes"]).otherwise(0),
     )
+    n_priors = usable_priors(priors).groupBy("study_id").agg(F.count("*").alias("n_priors"))
     n_years = F.col("last_yr").cast("long") - F.col("first_yr") + 1
     gaps = {
         "missing_harvest": n_years * len(HARVESTS) - F.zeroifnull(n_reported),
@@ -87,7 +89,7 @@ def herd_readiness(herds: DataFrame, yearly_harvest: DataFrame, priors: DataFram
     }
     return (
         herds.join(reported, "dau_id", "left")
-        .join(usable_priors(priors).groupBy("study_id").agg(F.count("*").alias("n_priors")), "study_id", "left")
+        .transform(join_splittable, n_priors, ["study_id"], "left")
         .withColumn("last_yr", F.greatest("first_yr", F.array_max("reported.yr")))
         .withColumns(gaps)
         .withColumn("ready", add_up(gaps) == 0)
@@ -95,13 +97,6 @@ def herd_readiness(herds: DataFrame, yearly_harvest: DataFrame, priors: DataFram
     )
 
 
-def estimates_in_years(estimates: DataFrame, readiness: DataFrame) -> DataFrame:
-    """The usable estimates that fall in their herd's modelled years."""
-    spans = readiness.select("dau_id", "first_yr", "last_yr")
-    in_span = F.col("yr").between(F.col("first_yr"), F.col("last_yr"))
-    return usable_estimates(estimates).join(spans, "dau_id").filter(in_span).drop("first_yr", "last_yr")
-
-
 def input_report(readiness: DataFrame, estimates: DataFrame) -> DataFrame:
     """``herd_readiness`` with the number of estimates that each herd's fit would use."""
     yearly = (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from herdstats.functions.demography import HARVESTS, SIZES, STEP_INPUTS, class_totals, trajectory
 from herdstats.functions.numeric import all_present, finite
 from herdstats.models import CLASSES, INITIAL_SIZES
+from herdstats.operators.distribution import join_splittable
 from herdstats.operators.population import HERD, class_rows, is_first_year
 
 
@@ -23,7 +24,7 @@ def prior_paths(herds: DataFrame, yearly_harvest: DataFrame, prior_rates: DataFr
     """
     rates = prior_rates.dropna()
     steps = (
-        yearly_harvest.join(rates, "study_id")
+        join_splittable(yearly_harvest, rates, ["study_id"])
         .groupBy("dau_id")
         .agg(_complete_steps().alias("steps"), F.max("yr").alias("last_harvest_yr"))
     )
@@ -35,7 +36,7 @@ def prior_paths(herds: DataFrame, yearly_harvest: DataFrame, prior_rates: DataFr
         .when(F.col("reached_yr") <= F.greatest("first_yr", "last_harvest_yr"), "missing_harvest")
     )
     return (
-        herds.join(rates.select("study_id", "r"), "study_id", "left")
+        join_splittable(herds, rates.select("study_id", "r"), ["study_id"], "left")
         .join(steps, "dau_id", "left")
         .withColumn("path", F.when(all_present(map(finite, INITIAL_SIZES)), trajectory(start, F.col("steps"))))
         .withColumn("reached_yr", F.element_at("path", -1)["yr"])
@@ -82,9 +83,9 @@ def harvest_scenarios(paths: DataFrame, percentages: Sequence[int], years_ahead:
 
     reached = F.col("reached_yr")
     steps = F.transform(F.sequence(reached, reached + (years_ahead - 1)), future_step)
+    used_last = F.filter("steps", lambda step: step["yr"] == reached - 1)
     projected = (
-        paths.filter(F.size("path") > 1)
-        .withColumn("last_step", F.get(F.filter("steps", lambda step: step["yr"] == reached - 1), 0))
+        paths.withColumn("last_step", F.explode(F.when(F.size("path") > 1, used_last)))
         .withColumn("harvest_pct", F.explode(F.lit(list(percentages))))
         .withColumn("future", F.slice(trajectory(latest, steps), 2, years_ahead))
         .withColumns({"path": future, "collapse_yr": F.array_min(F.transform(future, if_negative))})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from herdstats.functions.numeric import lookup
 from herdstats.functions.text import MISSING, RECORD_DATE_FORMAT, sheet_date
 from herdstats.models import ALIVE, DEAD_OTHER, DEATH_STATUSES, HARVESTED, SEX_LABELS, SEXES
-from herdstats.operators.distribution import largest_group, numbered
+from herdstats.operators.distribution import gathered, numbered
 from herdstats.operators.sheets import (
     ANIMAL,
     CENSORED_PATTERN,
@@ -18,6 +18,7 @@ from herdstats.operators.sheets import (
     LINE_ORDER,
     encounters,
     fate_columns,
+    most_encounters,
 )
 
 # The database's collection types, and its fate for an animal that is not known to be dead.
@@ -70,9 +71,28 @@ def _labelled(rows: DataFrame, patterns: CausePatterns) -> DataFrame:
     )
 
 
-def most_encounters(lines: DataFrame) -> int:
-    """The most encounters that any one animal has in these lines."""
-    return largest_group(lines, ANIMAL, F.size("statuses"))
+def _last_legacy_records(lines: DataFrame) -> DataFrame:
+    """Each animal's last observation with its fate, aggregated from its lines without unpivoting them."""
+
+    def observation(status: Column, at: Column) -> Column:
+        day = F.get("dates", at)
+        order = day.isNull().alias("undated"), day.alias("seen_on"), "file_name", at.alias("at"), "row_no", "file_id"
+        return F.when(status.isNotNull(), F.struct(*order, status.alias("status")))
+
+    per_line = {"last": F.array_max(F.transform("statuses", observation)), "n_seen": F.size(F.array_compact("statuses"))}
+    animals = (
+        lines.filter("kept")
+        .withColumns(per_line)
+        .groupBy(*ANIMAL)
+        .agg(
+            F.max("last").alias("last"),
+            F.max_by(F.struct(*_LABELS), "last").alias("labels"),
+            F.greatest(F.sum("n_seen"), F.lit(2)).alias("seq"),
+            *fate_columns(),
+        )
+    )
+    fate = "cause", F.col("dead_legacy").alias("dead")
+    return animals.select(*ANIMAL, "seq", "last.seen_on", "last.status", "labels.*", *fate)
 
 
 def legacy_records(
@@ -82,38 +102,30 @@ def legacy_records(
 
     A lone observation is repeated to serve as both. ``largest`` is a known bound on ``most_encounters``.
     """
+    largest = most_encounters(lines) if largest is None else largest
+    lines = gathered(lines, ANIMAL, largest)
     observations = encounters(lines).filter(F.col("status").isNotNull())
     ordered = numbered(
         observations.select(*ANIMAL, *INPUT_ORDER, *_LABELS, "seen_on", "status"),
         ANIMAL,
         [F.asc_nulls_last("seen_on"), *INPUT_ORDER],
-        most_encounters(lines) if largest is None else largest,
+        largest,
     )
-    fates = lines.filter("kept").groupBy(*ANIMAL).agg(*fate_columns())
     position, size = F.col("position"), F.col("group_size")
-    is_last = F.col("seq") == F.greatest(size, F.lit(2))
-    rows = (
-        ordered.join(fates, list(ANIMAL))
-        .withColumn("seq", F.explode(F.sequence(position, F.when(size == 1, 2).otherwise(position))))
-        .withColumns(
-            {
-                "record_date": F.date_format("seen_on", RECORD_DATE_FORMAT),
-                "cause": F.when(is_last, F.col("cause")),
-                "dead": F.when(is_last, F.col("dead_legacy")),
-                "latitude": F.lit(None).cast("double"),
-                "longitude": F.lit(None).cast("double"),
-            }
-        )
-    )
-    return _labelled(rows, patterns)
+    earlier = ordered.filter((position < size) | (size == 1)).withColumn("seq", position)
+    rows = earlier.unionByName(_last_legacy_records(lines), allowMissingColumns=True)
+    unknown = F.lit(None).cast("double")
+    dated = {"record_date": F.date_format("seen_on", RECORD_DATE_FORMAT), "latitude": unknown, "longitude": unknown}
+    return _labelled(rows.withColumns(dated), patterns)
 
 
-def v2_records(lines: DataFrame, patterns: CausePatterns = CausePatterns()) -> DataFrame:
+def v2_records(lines: DataFrame, patterns: CausePatterns = CausePatterns(), largest: int | None = None) -> DataFrame:
     """A capture record from each animal's first line, then one record per observed date.
 
     Only a date's first copy counts, even if it is unobserved. A lone observation is preceded by a monitoring
-    copy of the capture. Copies are reduced before the shuffle, so an animal's window has one row per date.
+    copy of the capture. Copies are reduced first, so an animal's window has one row per date.
     """
+    lines = gathered(lines, ANIMAL, most_encounters(lines) if largest is None else largest)
     first_line = F.min_by(F.struct(*LINE_DETAILS, F.col("cause").alias("capture_cause")), F.struct(*LINE_ORDER))
     captures = (
         lines.filter("kept")
@@ -163,7 +175,7 @@ def all_records(lines: DataFrame, largest: int | None = None) -> DataFrame:
     """The records of every animal, by the rules of its layout."""
     is_legacy = F.col("layout") == LEGACY
     legacy = legacy_records(lines.filter(is_legacy), largest=largest)
-    return legacy.unionByName(v2_records(lines.filter(~is_legacy)))
+    return legacy.unionByName(v2_records(lines.filter(~is_legacy), largest=largest))
 
 
 def _to_database(records: DataFrame, names: list[str], **filled: Column) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from herdstats.functions.numeric import lookup
 from herdstats.functions.text import code_status, csv_fields, decimal_number, sheet_date, text_lines
 from herdstats.models import AGE_LABELS, ALIVE, DEAD_UNKNOWN, SEX_LABELS, SPECIES
+from herdstats.operators.distribution import gathered, join_splittable, largest_group
 
 LEGACY, V2, MIXED = LAYOUTS = ("legacy", "v2", "mixed")
 
@@ -46,16 +47,14 @@ def _with_headers(files: DataFrame, sex_column: str) -> DataFrame:
     verdict = (
         F.when(~F.col("file_name").contains("csv"), "not_csv")
         .when(header.isNull(), "empty")
-        .when(ids.isNotNull() & each_id_once, "ok")
+        .when((F.size(ids) > 0) & each_id_once, "ok")
         .otherwise("bad_header")
     )
+    # Never null: Spark would infer a not-null filter from it, which splits each file once per id column.
+    layout_ids = lookup("layout", {layout: F.lit(list(names)) for layout, names in id_columns.items()})
+    layout_ids = layout_ids.otherwise(F.array())
     return (
-        files.withColumns(
-            {
-                "lines": text_lines("csv_text"),
-                "ids": lookup("layout", {layout: F.lit(list(names)) for layout, names in id_columns.items()}),
-            }
-        )
+        files.withColumns({"lines": text_lines("csv_text"), "ids": layout_ids})
         .withColumn("header", csv_fields(F.get(lines, 0)))
         .withColumn("code_places", F.array_remove(code_places, -1))
         .withColumns(
@@ -111,10 +110,11 @@ def sheet_lines(files: DataFrame, sex_column: str = SEX_COLUMN) -> DataFrame:
     """One row per data line of every sheet, read by that sheet's own header."""
     sheet = ("file_id", "folder", "file_name", "layout", "species", "age_class", "headers", "dates")
     fields = F.col("fields")
+    # Filters pushed below a projection repeat its parsing. An outer generator adds none and stops later ones.
     return (
         _with_headers(files, sex_column)
-        .select(*sheet, "sex", "id_places", "code_places", F.posexplode(F.concat("lines")).alias("at", "line"))
-        # Generating the fields keeps later filters from splitting the line a second time.
+        .select(*sheet, "sex", "id_places", "code_places", F.posexplode_outer("lines").alias("at", "line"))
+        .dropna(subset="at")
         .withColumn("fields", F.explode(F.array(csv_fields(F.col("line")))))
         .select(
             *sheet,
@@ -153,7 +153,7 @@ def animal_lines(files: DataFrame, sex_column: str = SEX_COLUMN) -> DataFrame:
 
 def unpivot(lines: DataFrame) -> DataFrame:
     """One row per coded line and date column, with ``col_no``, ``seen_on`` and ``status``."""
-    cells = lines.select("*", F.posexplode("statuses").alias("at", "status"))
+    cells = lines.select("*", F.posexplode_outer("statuses").alias("at", "status")).dropna(subset="at")
     dated = cells.withColumns({"col_no": F.col("at") + 1, "seen_on": F.get("dates", F.col("at"))})
     return dated.drop("at", "dates", "statuses")
 
@@ -163,13 +163,18 @@ def encounters(lines: DataFrame) -> DataFrame:
     return unpivot(lines.filter("kept").drop("kept"))
 
 
+def most_encounters(lines: DataFrame) -> int:
+    """The most encounters that any one animal has in these lines."""
+    return largest_group(lines, ANIMAL, F.size("statuses"))
+
+
 def dropped_animals(lines: DataFrame) -> DataFrame:
     """The animals that a file lists but never observes, and whether another file does."""
     per_file = lines.groupBy("file_id", *ANIMAL, "kept").agg(F.count("*").cast("int").alias("n_rows"))
     observed = per_file.groupBy(*ANIMAL).agg(F.bool_or("kept").alias("kept_elsewhere"))
     return (
         per_file.filter(~F.col("kept"))
-        .join(observed, list(ANIMAL))
+        .transform(join_splittable, observed, ANIMAL)
         .select("file_id", "animal_tag", "folder", "layout", "n_rows", "kept_elsewhere")
     )
 
@@ -178,7 +183,7 @@ def conflicting_occasions(lines: DataFrame) -> DataFrame:
     """The dates on which an animal's copies disagree, and what keeping the first copy would lose."""
     status = F.col("status")
     occasions = (
-        encounters(lines)
+        encounters(gathered(lines, ANIMAL, most_encounters(lines)))
         .filter(F.col("seen_on").isNotNull())
         .groupBy(*ANIMAL, "seen_on")
         .agg(
@@ -259,7 +264,7 @@ def audit_animals(lines: DataFrame) -> DataFrame:
         "cause_without_death": F.when(F.bool_or("dead") & (n_deaths == 0), F.count("*")),
     }
     return (
-        encounters(lines.join(fates, list(ANIMAL)))
+        encounters(join_splittable(lines, fates, ANIMAL))
         .filter(status.isNotNull())
         .groupBy(*ANIMAL)
         .agg(*(count.alias(issue) for issue, count in issues.items()))

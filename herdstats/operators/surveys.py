@@ -12,6 +12,7 @@ from herdstats.operators.distribution import task_count
 CLASS_COUNTS = ("young", "female", "male")
 SHARES = ("py", "paf", "pam")
 RATIOS = ("yf", "mf")
+VALID = "valid"
 SURVEY_VALUES = ("dau_id", "yr", *CLASS_COUNTS, "classified")
 
 # Cumulative Poisson(1) probabilities of 0, 1, 2, ... as far as a 32-bit hash can tell them from 1.
@@ -24,22 +25,27 @@ def latest_revisions(surveys: DataFrame) -> DataFrame:
     return surveys.groupBy("survey_id").agg(F.max("revision").alias("revision"), *values)
 
 
-def with_verdict(surveys: DataFrame, herds: DataFrame) -> DataFrame:
-    """Add each survey's study and its ``verdict``: the first thing wrong with it, or 'valid'."""
+def _verdict(has_herd: Column) -> Column:
     total = add_up(F.col(name).cast("long") for name in CLASS_COUNTS)
-    verdict = (
-        F.when(F.col("study_id").isNull(), "no_herd")
+    return (
+        F.when(~has_herd, "no_herd")
         .when(F.col("yr").isNull(), "no_year")
         .when(~all_present(CLASS_COUNTS) | (F.least(*CLASS_COUNTS) < 0), "bad_count")
         .when(~total.eqNullSafe(F.col("classified")), "bad_total")
         .when(total == 0, "empty")
-        .otherwise("valid")
+        .otherwise(VALID)
     )
-    return surveys.join(herds.select("dau_id", "study_id"), "dau_id", "left").withColumn("verdict", verdict)
 
 
-def valid(surveys: DataFrame) -> DataFrame:
-    return surveys.filter(F.col("verdict") == "valid").drop("verdict")
+def with_verdict(surveys: DataFrame, herds: DataFrame) -> DataFrame:
+    """Add each survey's ``verdict``: the first thing wrong with it, or that it is valid."""
+    placed = surveys.join(herds.select("dau_id", "study_id"), "dau_id", "left")
+    return placed.select(*surveys.columns, _verdict(F.col("study_id").isNotNull()).alias("verdict"))
+
+
+def well_formed(surveys: DataFrame) -> DataFrame:
+    """The surveys that are valid if their herd exists. That is cheaper to check once they are summed."""
+    return surveys.filter(_verdict(F.col("dau_id").isNotNull()) == VALID)
 
 
 def doe_ratios(young: Column | str, female: Column | str, male: Column | str) -> dict[str, Column]:
@@ -47,13 +53,14 @@ def doe_ratios(young: Column | str, female: Column | str, male: Column | str) ->
     return {"yf": F.try_divide(young, female), "mf": F.try_divide(male, female)}
 
 
-def composition_counts(surveys: DataFrame) -> DataFrame:
-    """Class totals, raw shares and ratios per herd and year of valid surveys."""
-    totals = surveys.groupBy("dau_id", "yr", "study_id").agg(
+def composition_counts(surveys: DataFrame, herds: DataFrame) -> DataFrame:
+    """Class totals, raw shares and ratios per herd and year of ``well_formed`` surveys."""
+    totals = surveys.groupBy("dau_id", "yr").agg(
         F.count("*").alias("n_surveys"), *(F.sum(name).alias(name) for name in CLASS_COUNTS)
     )
     shares = {share: F.col(name) / add_up(CLASS_COUNTS) for share, name in zip(SHARES, CLASS_COUNTS)}
-    return totals.withColumns(shares | doe_ratios(*CLASS_COUNTS))
+    placed = totals.join(herds, "dau_id").select("dau_id", "yr", "study_id", "n_surveys", *CLASS_COUNTS)
+    return placed.withColumns(shares | doe_ratios(*CLASS_COUNTS))
 
 
 def _poisson_weight(hashed: Column) -> Column:
@@ -64,10 +71,10 @@ def _poisson_weight(hashed: Column) -> Column:
     return weight.otherwise(len(thresholds)).cast("long")
 
 
-def bootstrap_ratios(surveys: DataFrame, resamples: int = 200, seed: int = 0) -> DataFrame:
+def bootstrap_ratios(surveys: DataFrame, herds: DataFrame, resamples: int = 200, seed: int = 0) -> DataFrame:
     """Raw ratios with standard errors from resampling whole surveys, since animals are seen in groups.
 
-    Each valid survey enters each resample a Poisson(1) number of times, decided by a hash of its id. No task
+    Each survey enters each resample a Poisson(1) number of times, decided by a hash of its id. No task
     needs a herd-year's surveys together, and reruns and retried tasks draw the same resamples.
     """
     # Ranges keep a herd-year together for map-side sums, yet split one that is too large for a task.
@@ -86,5 +93,5 @@ def bootstrap_ratios(surveys: DataFrame, resamples: int = 200, seed: int = 0) ->
         .agg(*(F.stddev_samp(ratio).alias(f"{name}_se") for name, ratio in doe_ratios(*CLASS_COUNTS).items()))
     )
     errors = [F.when(F.col("n_surveys") > 1, F.col(f"{name}_se")).alias(f"{name}_se") for name in RATIOS]
-    exact = composition_counts(surveys)
+    exact = composition_counts(surveys, herds)
     return exact.join(spreads, ["dau_id", "yr"]).select("dau_id", "yr", "n_surveys", *RATIOS, *errors)

@@ -72,8 +72,8 @@ def observed_annual_rates(spark: SparkSession, data_dir: str, year_start_month:
     """Annual survival, harvest and other mortality per herd, sex and year, without a model."""
     inputs = Inputs(spark, data_dir)
     seen = histories.sightings(inputs.collar_checks)
-    intervals = histories.risk_intervals(histories.tracks(seen, inputs.placed_animals, year_start_month))
-    return exposure.observed_annual_rates(exposure.exposure_counts(intervals))
+    tracks = histories.tracks(seen, inputs.placed_animals, year_start_month)
+    return exposure.observed_annual_rates(exposure.exposure_counts(tracks))
 
 
 def age_class_at_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from herdstats.operators import composition, surveys
 from herdstats.plans.inputs import Inputs
-from herdstats.sources.workspace import checkpointed
 
 
 def composition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,7 +13,8 @@ def composition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bootstrap_composition_ratios(spark: SparkSession, data_dir: str, resamples: int = 200) -> DataFrame:
     """Raw ratios with standard errors that respect grouping, from resampling whole surveys."""
-    return surveys.bootstrap_ratios(checkpointed(Inputs(spark, data_dir).valid_surveys), resamples)
+    inputs = Inputs(spark, data_dir).keep("usable_surveys")
+    return surveys.bootstrap_ratios(inputs.usable_surveys, inputs.herds, resamples)
 
 
 def composition_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,4 +26,4 @@ def composition_loglik(spark: SparkSession, data_dir: str) -> DataFrame:
     """The multinomial log-likelihood of the surveys under every composition parameter set."""
     inputs = Inputs(spark, data_dir)
     sets = inputs.parameter_sets
-    return composition.survey_loglik(sets, composition.class_shares(sets), inputs.valid_surveys)
+    return composition.survey_loglik(sets, composition.class_shares(sets), inputs.usable_surveys)

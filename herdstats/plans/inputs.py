@@ -39,23 +39,23 @@ class Inputs(Tables):
 
     @cached_property
     def exposure(self) -> DataFrame:
-        return exposure.exposure_counts(self.intervals)
+        return exposure.exposure_counts(self.tracks)
 
     @cached_property
     def spell_counts(self) -> DataFrame:
         return exposure.spell_counts(self.tracks)
 
     @cached_property
-    def current_surveys(self) -> DataFrame:
-        return surveys.with_verdict(surveys.latest_revisions(self.herd_surveys), self.herds)
+    def latest_surveys(self) -> DataFrame:
+        return surveys.latest_revisions(self.herd_surveys)
 
     @cached_property
-    def valid_surveys(self) -> DataFrame:
-        return surveys.valid(self.current_surveys)
+    def usable_surveys(self) -> DataFrame:
+        return surveys.well_formed(self.latest_surveys)
 
     @cached_property
     def composition(self) -> DataFrame:
-        return surveys.composition_counts(self.valid_surveys)
+        return surveys.composition_counts(self.usable_surveys, self.herds)
 
     @cached_property
     def harvest(self) -> DataFrame:

@@ -10,7 +10,7 @@ from herdstats.fitting.rates import FIT
 from herdstats.fitting.shards import convergence, table_of
 from herdstats.models import COMPOSITION, FATES, KNOWN_FATE, MULTISTATE, SEX_AND_WINTER, RateFamily, choose_variants
 from herdstats.operators import checks, exposure
-from herdstats.operators.surveys import RATIOS
+from herdstats.operators.surveys import RATIOS, VALID, with_verdict
 from herdstats.plans.inputs import Inputs
 from herdstats.sources.workspace import checkpointed, output_folder, write_tables
 
@@ -68,7 +68,7 @@ def fit_composition(
     inputs = Inputs(spark, data_dir)
     variants = choose_variants(variants, COMPOSITION.variants)
     keys = [*FIT, "sample_size"]
-    inputs.keep("current_surveys")
+    inputs.keep("latest_surveys")
     shards = rates.rate_shards(rates.survey_counts(inputs.composition), inputs.herds)
     wanted = rates.with_variants(shards, COMPOSITION, variants)
     fits = checkpointed(rates.fit_rates(wanted, COMPOSITION, ["nodes", "composition"], keys))
@@ -78,7 +78,7 @@ def fit_composition(
         parameters=parameters.drop("sample_size", "mon", "age", "sex"),
         shares=table_of(fits, FIT, "composition"),
         convergence=convergence(fits, FIT),
-        invalid_surveys=inputs.current_surveys.filter(F.col("verdict") != "valid"),
+        invalid_surveys=with_verdict(inputs.latest_surveys, inputs.herds).filter(F.col("verdict") != VALID),
     )["parameters"]
 
 

@@ -63,7 +63,7 @@ def _survival_parts(inputs: Inputs) -> list[DataFrame]:
 
 def _composition_parts(inputs: Inputs) -> list[DataFrame]:
     sets = inputs.parameter_sets
-    return [_as_part(composition.survey_loglik(sets, composition.class_shares(sets), inputs.valid_surveys), "loglik")]
+    return [_as_part(composition.survey_loglik(sets, composition.class_shares(sets), inputs.usable_surveys), "loglik")]
 
 
 def _population_parts(inputs: Inputs) -> list[DataFrame]:

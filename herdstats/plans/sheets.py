@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdstats.operators import exposure, histories, records, sheets
+from herdstats.operators.distribution import with_enough_tasks
 from herdstats.operators.records import CausePatterns
 from herdstats.operators.sheets import LAYOUTS, LEGACY, MIXED, SEX_COLUMN, V2
 from herdstats.sources import sheet_files
@@ -28,7 +29,7 @@ def _archived_files(tables: Tables, folder: str, *layouts: str) -> DataFrame:
 
 
 def _archived_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sheets.animal_lines(Tables(spark, data_dir).collar_sheets)
+    return sheets.animal_lines(with_enough_tasks(Tables(spark, data_dir).collar_sheets, "file_id"))
 
 
 def _convert(
@@ -132,7 +133,7 @@ def read_sheets(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def check_sheet_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate every upload before conversion; those that are not sheets go to ``quarantine``."""
     folder = output_folder(spark, output_dir, "check_sheet_files")
-    checked = checkpointed(sheets.check_files(Tables(spark, data_dir).collar_sheets))
+    checked = checkpointed(sheets.check_files(with_enough_tasks(Tables(spark, data_dir).collar_sheets)))
     rejected = checked.filter(F.col("verdict") != "ok").select("file_id", "folder", "file_name", "verdict")
     write_table(rejected, f"{folder}/quarantine")
     return checked.drop("folder", "file_name")
@@ -150,7 +151,7 @@ def dropped_animals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conflicting_occasions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates on which overlapping sheets disagree about an animal."""
-    return sheets.conflicting_occasions(_archived_lines(spark, data_dir))
+    return sheets.conflicting_occasions(checkpointed(_archived_lines(spark, data_dir)))
 
 
 def animal_fates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +180,7 @@ def sheets_to_annual_rates(spark: SparkSession, data_dir: str, output_dir: str |
     placed = histories.place_animals(records.captured_animals(saved["records"]), units)
     seen = histories.sightings(records.records_as_checks(saved["records"]))
     tracks = checkpointed(histories.tracks(seen, placed))
-    cells = exposure.exposure_counts(histories.risk_intervals(tracks))
+    cells = exposure.exposure_counts(tracks)
     return write_tables(
         folder,
         left_out_animals=histories.unplaced_animals(placed).select("animal_id.*", "unit_code", "reason"),

@@ -4,6 +4,8 @@ import io
 import uuid
 import weakref
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from importlib import resources
 from threading import Lock
 
@@ -36,6 +38,19 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+@contextmanager
+def unless_configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those of the settings that the session has no value of its own for."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def _archive_modules(archive: zipfile.ZipFile, folder, prefix: str) -> None:
     for entry in folder.iterdir():
         if entry.is_dir():

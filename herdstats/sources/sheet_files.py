@@ -7,6 +7,7 @@ checks. Files are therefore scanned whole, in parallel, and each is split by its
 import re
 import uuid
 from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager
 from functools import partial
 from urllib.parse import quote
 
@@ -16,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdstats.functions.text import MISSING
-from herdstats.session import ship_package
+from herdstats.operators.distribution import spread, task_count, with_enough_tasks
+from herdstats.session import ship_package, unless_configured
 from herdstats.sources import filesystem
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -41,6 +43,11 @@ def sheet_pattern(spark: SparkSession, path: str) -> str:
     raise FileNotFoundError(f"There is no folder or sheet at {path}")
 
 
+def bulk_listing(spark: SparkSession) -> AbstractContextManager:
+    """List files with a task per core. Spark's default is a task per path, which takes far longer to schedule."""
+    return unless_configured(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark))})
+
+
 def _file_texts(reader, pattern: str) -> DataFrame:
     # Loading the folders, not each file, lets Spark list them in bulk. The depth test leaves out the files
     # of subfolders before any of them is opened.
@@ -60,7 +67,8 @@ def _file_texts(reader, pattern: str) -> DataFrame:
 
 def scan_files(spark: SparkSession, pattern: str) -> DataFrame:
     """Folder, name, time and text of every non-empty file that a ``sheet_pattern`` matches."""
-    return _file_texts(spark.read, pattern)
+    with bulk_listing(spark):
+        return _file_texts(spark.read, pattern)
 
 
 def watch_files(spark: SparkSession, pattern: str, files_per_batch: int) -> DataFrame:
@@ -106,9 +114,8 @@ def unpack_uploads(uploads: DataFrame, root: str) -> tuple[str, int]:
     ship_package(spark)
     root = filesystem.qualified(spark, root)
     uri = quote(re.sub(r"^s3[an]:", "s3:", root), safe="/:@")
-    written = uploads.select("file_id", "folder", "file_name", "csv_text").mapInArrow(
-        partial(_write_uploads, uri), "n_files long"
-    )
+    files = with_enough_tasks(uploads.select("file_id", "folder", "file_name", "csv_text"))
+    written = files.mapInArrow(partial(_write_uploads, uri), "n_files long")
     n_files = written.agg(F.sum("n_files")).first()[0] or 0
     filesystem.make_folder(spark, root)
     return filesystem.literal_glob(root) + ("/*/*" if n_files else "/*"), n_files
@@ -117,7 +124,8 @@ def unpack_uploads(uploads: DataFrame, root: str) -> tuple[str, int]:
 def label_unpacked(files: DataFrame, uploads: DataFrame) -> DataFrame:
     """Give files restored by ``unpack_uploads`` the id, names and cohort labels they were uploaded with."""
     file_id = F.substring_index("file_name", "_", 1).try_cast("long")
-    return files.select(file_id.alias("file_id"), "csv_text").join(uploads.drop("csv_text"), "file_id")
+    texts = spread(files.select(file_id.alias("file_id"), "csv_text"), "file_id")
+    return texts.join(uploads.drop("csv_text").hint("shuffle_hash"), "file_id")
 
 
 def read_unpacked(uploads: DataFrame, root: str) -> DataFrame:

@@ -34,9 +34,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_folder(spark: SparkSession, label: str = "scratch") -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark)}/herdstats/{label}-{uuid.uuid4().hex}"
+
+
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     """The folder that the caller chose for a job's tables, or else a new one in the shared folder."""
-    folder = str(output_dir or f"{shared_folder(spark)}/herdstats/{job}-{uuid.uuid4().hex}")
+    folder = str(output_dir or scratch_folder(spark, job))
     log.info("%s writes to %s", job, folder)
     return folder
 

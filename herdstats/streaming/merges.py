@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from herdstats.functions.calendar import utc_year
 from herdstats.operators import histories, records, sheets, surveys
+from herdstats.operators.distribution import with_enough_tasks
 from herdstats.operators.exposure import CELL, COUNTS, OUTCOME_STATES, raw_rates
 from herdstats.plans.inputs import Inputs
 from herdstats.sources.batch_store import BatchStore, StoredTable
-from herdstats.sources.workspace import checkpointed, output_folder, write_table
+from herdstats.sources.workspace import checkpointed, output_folder, scratch_folder, write_table
 from herdstats.streaming.streams import SURVEYS
 
 _CELL_SCHEMA = "dau_id bigint, sex int, yr int, mon int"
@@ -42,7 +43,7 @@ CHANGE_LOG = StoredTable("change_log", f"batch_yr int, {_CELL_SCHEMA}, action st
 
 def _by_year(rows: DataFrame) -> DataFrame:
     """File rows by ``batch_yr`` in the shared folder, so that the source is scanned once for all batches."""
-    return write_table(rows, output_folder(rows.sparkSession, None, "batches"), ["batch_yr"])
+    return write_table(rows, scratch_folder(rows.sparkSession), ["batch_yr"])
 
 
 def _due_years(arrivals: DataFrame, store: BatchStore) -> dict[int, int]:
@@ -114,7 +115,7 @@ def _exposure_changes(new: DataFrame, placed: DataFrame, store: BatchStore) -> D
         name: F.col("to_state") == state for name, state in OUTCOME_STATES.items()
     }
     moves = (
-        histories.risk_intervals(tracks)
+        histories.risk_intervals(histories.by_herd(tracks))
         .groupBy(*CELL)
         .agg(
             F.max("study_id").alias("study_id"),
@@ -161,7 +162,7 @@ def merge_survey_revisions(spark: SparkSession, data_dir: str, output_dir: str |
 def merge_sheet_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep one stored record table for all sheet layouts current as files arrive."""
     store = BatchStore(spark, output_folder(spark, output_dir, "merge_sheet_uploads"))
-    load_sheets(Inputs(spark, data_dir).collar_sheets, store)
+    load_sheets(with_enough_tasks(Inputs(spark, data_dir).collar_sheets, "file_id"), store)
     return store.read(RECORDS)
 
 

@@ -7,14 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from herdstats.operators.distribution import with_enough_tasks
+from herdstats.session import unless_configured
 from herdstats.sources import filesystem
 from herdstats.sources.batch_store import BatchStore, StoredTable
 from herdstats.sources.sheet_files import FOREVER
-from herdstats.sources.workspace import checkpointed, resumable_stage
+from herdstats.sources.workspace import resumable_stage, scratch_folder
 
 # How many micro-batches the replay of an archive is cut into.
 REPLAY_BATCHES = 3
 
+# State that grows with all the data ever received must live on disk, not on the executors' heaps.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 Changes = Callable[[DataFrame, BatchStore], dict[StoredTable, DataFrame]]
 
 
@@ -35,30 +46,36 @@ def replay(archive: DataFrame, folder: str) -> DataFrame:
     """
     spark = archive.sparkSession
     landing = f"{folder}/landing"
-
-    def in_several_files() -> DataFrame:
-        splits = archive.rdd.getNumPartitions()
-        return archive if splits > spark.sparkContext.defaultParallelism else archive.repartition(2 * REPLAY_BATCHES)
-
-    landed = resumable_stage(spark, landing, in_several_files)
+    landed = resumable_stage(spark, landing, lambda: with_enough_tasks(archive, at_least=REPLAY_BATCHES))
     n_files = filesystem.count_matches(spark, f"{filesystem.literal_glob(landing)}/*.parquet")
     return watch_table(spark, landing, landed.schema, batch_size(n_files))
 
 
-def keep_current(stream: DataFrame, folder: str, changes: Changes, interval: str | None = None) -> StreamingQuery:
-    """Start applying ``changes`` of each micro-batch's new or updated rows to the store in the folder.
+def keep_current(
+    stream: DataFrame, folder: str, target: StoredTable | Changes, interval: str | None = None
+) -> StreamingQuery:
+    """Start committing each micro-batch's new or updated rows to the store in the folder.
 
-    The query stops when the available input is consumed, unless an ``interval`` such as '1 minute' keeps it
+    ``target`` is the table that they go to, or a function that derives the changes of several tables. The
+    query stops when the available input is consumed, unless an ``interval`` such as '1 minute' keeps it
     running. A micro-batch that Spark repeats after a restart is recognised and not applied again.
     """
+    spark = stream.sparkSession
 
     def apply(rows: DataFrame, batch_id: int) -> None:
-        # Computed exactly once, also when repeated, because that is what advances the stream's own state.
-        rows = checkpointed(rows)
-        store = BatchStore(rows.sparkSession, folder)
-        if batch_id >= store.n_batches:
-            store.commit(changes(rows, store))
+        # Every branch computes the rows exactly once, because that is what advances the stream's own state.
+        store = BatchStore(spark, folder)
+        if batch_id < store.n_batches:
+            rows.write.format("noop").mode("append").save()
+        elif isinstance(target, StoredTable):
+            store.commit({target: rows})
+        else:
+            # Read back outside the stream, whose session has no adaptive execution to split hot keys.
+            staged = scratch_folder(spark)
+            rows.write.parquet(staged)
+            store.commit(target(spark.read.schema(rows.schema).parquet(staged), store))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/_stream")
-    return writer.foreachBatch(apply).trigger(**trigger).start()
+    with unless_configured(spark, STATE_SETTINGS):
+        return writer.foreachBatch(apply).trigger(**trigger).start()

@@ -61,17 +61,18 @@ REJECTED_FILES = StoredTable("rejected_files", "file_id bigint, folder string, f
 
 def track_animal_status(arriving: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep ``ANIMAL_STATUS`` current from a stream of checks. The state is one row per animal."""
-    return keep_current(checks.animal_status(arriving), folder, lambda rows, _: {ANIMAL_STATUS: rows}, interval)
+    return keep_current(checks.animal_status(arriving), folder, ANIMAL_STATUS, interval)
 
 
 def track_monthly_checks(arriving: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep ``MONTHLY_CHECKS`` current from a stream of checks. The state includes every check's id."""
-    return keep_current(checks.monthly_effort(arriving), folder, lambda rows, _: {MONTHLY_CHECKS: rows}, interval)
+    return keep_current(checks.monthly_effort(arriving), folder, MONTHLY_CHECKS, interval)
 
 
 def _contributions(judged: DataFrame, sign: int) -> DataFrame:
     signed = [(F.col(name) * sign).alias(name) for name in CLASS_COUNTS]
-    return surveys.valid(judged).select("dau_id", "yr", F.lit(sign).alias("n_surveys"), *signed)
+    valid = judged.filter(F.col("verdict") == surveys.VALID)
+    return valid.select("dau_id", "yr", F.lit(sign).alias("n_surveys"), *signed)
 
 
 def track_composition(
@@ -108,14 +109,15 @@ def track_harvest(
     arriving: DataFrame, game_units: DataFrame, herds: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``UNIT_HARVEST`` and ``HARVEST_PROGRESS`` current from a stream of harvest reports."""
+    units = histories.unit_herds(game_units, herds).drop("study_id")
 
-    def changes(updated: DataFrame, store: BatchStore) -> dict[StoredTable, DataFrame]:
-        neighbours = store.read(UNIT_HARVEST, matching=updated.select("dau_id", "yr"))
-        units = neighbours.join(updated, list(UNIT_HARVEST.key), "left_anti").unionByName(updated)
-        return {UNIT_HARVEST: updated, HARVEST_PROGRESS: harvest.harvest_progress(units, game_units)}
+    def changes(totals: DataFrame, store: BatchStore) -> dict[StoredTable, DataFrame]:
+        updated = totals.join(units, "unit_code")
+        neighbours = store.read(UNIT_HARVEST, matching=updated.select("dau_id", "yr").distinct())
+        reporting = neighbours.join(totals, ["unit_code", "yr"], "left_anti").unionByName(updated)
+        return {UNIT_HARVEST: updated, HARVEST_PROGRESS: harvest.harvest_progress(reporting, game_units)}
 
-    accepted = harvest.accepted_reports(arriving, histories.unit_herds(game_units, herds))
-    return keep_current(harvest.unit_harvest(accepted), folder, changes, interval)
+    return keep_current(harvest.unit_harvest(harvest.well_formed(arriving)), folder, changes, interval)
 
 
 def track_sheets(arriving: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
@@ -167,6 +169,7 @@ def stream_sheet_arrivals(spark: SparkSession, data_dir: str, output_dir: str |
     uploads = Tables(spark, data_dir).collar_sheets
     folder = output_folder(spark, output_dir, "stream_sheet_arrivals")
     pattern, n_files = sheet_files.unpack_uploads(uploads, f"{folder}/sheets")
-    arriving = sheet_files.label_unpacked(sheet_files.watch_files(spark, pattern, batch_size(n_files)), uploads)
-    track_sheets(arriving, folder).awaitTermination()
+    with sheet_files.bulk_listing(spark):
+        arriving = sheet_files.label_unpacked(sheet_files.watch_files(spark, pattern, batch_size(n_files)), uploads)
+        track_sheets(arriving, folder).awaitTermination()
     return BatchStore(spark, folder).read(OBSERVATIONS)

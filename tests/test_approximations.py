@@ -59,5 +59,6 @@ def test_bootstrap_errors_agree_with_the_ratio_estimator(spark, typical, ratio,
 
 
 def test_bootstrap_ignores_row_order(spark, tiny):
-    valid = Inputs(spark, tiny).valid_surveys
-    assert_same(surveys.bootstrap_ratios(valid.repartition(5)), surveys.bootstrap_ratios(valid.orderBy("male")))
+    inputs = Inputs(spark, tiny)
+    orders = inputs.usable_surveys.repartition(5), inputs.usable_surveys.orderBy("male")
+    assert_same(*(surveys.bootstrap_ratios(order, inputs.herds) for order in orders))
