@@ -76,7 +76,8 @@ class RateModel(Model):
         slope_tau = np.where(on_survival, WINTER_SLOPE_TAU, SWITCHED_OFF["tau"])
         slope = term("wsi_eff", 1, WINTER_SWITCH, tau=slope_tau, reported=on_survival)
         herd_fields = {"dau_id": self.dau_ids[:, None], "pool": outcome, "reported": has_herd[:, None]}
-        period_fields = {"yr": self.years[year], "pool": (month + 1) * n_outcomes + outcome, "reported": has_period[:, None]}
+        period_pool = (month + 1) * n_outcomes + outcome
+        period_fields = {"yr": self.years[year], "pool": period_pool, "reported": has_period[:, None]}
         herds = term("dau_eff", len(has_herd), family.herd_switch, **herd_fields)
         periods = term(family.period_term, len(has_period), family.period_switch, **period_fields)
         period_sds = term(family.period_sd, n_months)
@@ -189,7 +190,8 @@ class SpellModel(Model):
         _, first, self.spell = np.unique(labels, axis=0, return_index=True, return_inverse=True)
         self.died, self.n_spells, self.months = pieces["died"][first], pieces["n_spells"][first], pieces["months"]
         self.design = np.column_stack([*(pieces["sex"] == sex for sex in SEXES), pieces["wsi"]])
-        prior = {"start": KNOWN_FATE.intercept_means, "mean": KNOWN_FATE.intercept_means, "tau": KNOWN_FATE.intercept_tau}
+        (mean,) = KNOWN_FATE.intercept_means
+        prior = {"start": mean, "mean": mean, "tau": KNOWN_FATE.intercept_tau}
         intercepts = unknowns("mu", len(SEXES), sex=SEXES, reported=np.isin(SEXES, shard.settings["sexes"]), **prior)
         self.unknowns = np.append(intercepts, unknowns("wsi_eff", 1, tau=WINTER_SLOPE_TAU))
 

@@ -51,7 +51,8 @@ def survival_counts(cells: DataFrame, family: RateFamily) -> DataFrame:
 
 def survey_counts(composition: DataFrame) -> DataFrame:
     """Class totals per herd and year as counts, with a single sex and month."""
-    return _as_counts(composition.withColumns({"sex": F.lit(1), "mon": F.lit(1)}), map(F.col, CLASS_COUNTS), "n_surveys")
+    cells = composition.withColumns({"sex": F.lit(1), "mon": F.lit(1)})
+    return _as_counts(cells, map(F.col, CLASS_COUNTS), "n_surveys")
 
 
 def quantities(family: RateFamily) -> tuple[str, ...]:
@@ -97,7 +98,8 @@ def rate_shards(
     if herds is not None:
         rows = herds.select("study_id", "dau_id").join(rows, ["study_id", "dau_id"], "left")
     if winter_index is not None:
-        winters = winter_values(winter_index).groupBy("dau_id").agg(F.collect_list(F.struct("yr", "wsi")).alias("winters"))
+        by_year = F.collect_list(F.struct("yr", "wsi")).alias("winters")
+        winters = winter_values(winter_index).groupBy("dau_id").agg(by_year)
         rows = rows.join(winters, "dau_id", "left")
     return into_shards(rows, studies, herds_per_shard)
 
@@ -158,13 +160,15 @@ def cross_validate(cells: DataFrame, winter_index: DataFrame, herds_per_shard: i
     fits = fit_rates(with_variants(folds, KNOWN_FATE, FIXED_VARIANTS), KNOWN_FATE, ["nodes"])
 
     def estimate(term: str, default: float) -> Column:
-        applies = F.filter("nodes", lambda node: (node["term"] == term) & (F.coalesce(node["sex"], "sex") == F.col("sex")))
+        sex = F.col("sex")
+        applies = F.filter("nodes", lambda node: (node["term"] == term) & (F.coalesce(node["sex"], sex) == sex))
         return F.coalesce(F.get(applies, 0)["estimate"], F.lit(default))
 
     logit = estimate("mu", *KNOWN_FATE.intercept_means) + estimate("wsi_eff", 0.0) * F.zeroifnull("wsi")
     survived, died, s = F.col("count_0"), F.col("count_1"), F.col("s")
     return (
-        fits.select("study_id.study_id", F.col("study_id.held_out").alias("yr"), "model_variant", "nodes")
+        fits.filter("is_lead")
+        .select("study_id.study_id", F.col("study_id.held_out").alias("yr"), "model_variant", "nodes")
         .transform(join_splittable, years, ["study_id", "yr"])
         .withColumn("s", 1 / (1 + F.exp(-logit)))
         .groupBy(*FIT, "yr")
@@ -201,5 +205,6 @@ def fit_spells(spell_counts: DataFrame, winter_index: DataFrame, herds_per_shard
     piece = F.struct("sex", "died", "start", "end", "wsi", "months", "n_spells")
     herds = pieces.groupBy("study_id", "dau_id").agg(F.collect_list(piece).alias("pieces"))
     keys = ["study_id", "n_gap_deaths"]
-    fits = fit(into_shards(herds, studies.filter("has_wsi"), herds_per_shard), keys, SpellModel, {"nodes": NODES_SCHEMA})
+    shards = into_shards(herds, studies.filter("has_wsi"), herds_per_shard)
+    fits = fit(shards, keys, SpellModel, {"nodes": NODES_SCHEMA})
     return table_of(fits, keys, "nodes").select("study_id", "term", "sex", "estimate", "se", "n_gap_deaths")

@@ -49,7 +49,8 @@ def prior_rate_logits(priors: DataFrame) -> DataFrame:
 
 def prior_rates(priors: DataFrame) -> DataFrame:
     """One row per study with the recruitment ``r`` and the normalised ``RATES`` of its prior means."""
-    means = priors.groupBy("study_id").agg(*(prior_value("mean", *key).alias(name) for key, name in NEEDED_PRIORS.items()))
+    needed = [prior_value("mean", *key).alias(name) for key, name in NEEDED_PRIORS.items()]
+    means = priors.groupBy("study_id").agg(*needed)
     shares = {
         name: F.col(name) / add_up(RATES[fate, age, sex] for fate in FATES) for (_, age, sex), name in RATES.items()
     }

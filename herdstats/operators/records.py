@@ -79,7 +79,8 @@ def _last_legacy_records(lines: DataFrame) -> DataFrame:
         order = day.isNull().alias("undated"), day.alias("seen_on"), "file_name", at.alias("at"), "row_no", "file_id"
         return F.when(status.isNotNull(), F.struct(*order, status.alias("status")))
 
-    per_line = {"last": F.array_max(F.transform("statuses", observation)), "n_seen": F.size(F.array_compact("statuses"))}
+    last = F.array_max(F.transform("statuses", observation))
+    per_line = {"last": last, "n_seen": F.size(F.array_compact("statuses"))}
     animals = (
         lines.filter("kept")
         .withColumns(per_line)

@@ -1,6 +1,7 @@
 -- uses: prior_paths
 WITH RECURSIVE path AS (
-    SELECT dau_id, pct::INT AS harvest_pct, yr, 0 AS ahead, n, list_transform(taken, lambda t: t * pct / 100) AS taken, kept, r
+    SELECT dau_id, pct::INT AS harvest_pct, yr, 0 AS ahead, n,
+        list_transform(taken, lambda t: t * pct / 100) AS taken, kept, r
     FROM prior_paths, range(0, 151, 50) scenarios(pct)
     QUALIFY yr = max(yr) OVER (PARTITION BY dau_id) AND yr > min(yr) OVER (PARTITION BY dau_id)
     UNION ALL

@@ -6,5 +6,6 @@ LEFT JOIN (SELECT dau_id, yr, sum(harvested)::BIGINT AS harvested FROM harvest_t
 LEFT JOIN composition_counts USING (dau_id, yr)
 LEFT JOIN (SELECT dau_id, yr, s_annual AS doe_survival FROM observed_annual_rates WHERE sex = 1) USING (dau_id, yr)
 LEFT JOIN (SELECT dau_id, yr, s_annual AS buck_survival FROM observed_annual_rates WHERE sex = 2) USING (dau_id, yr)
-LEFT JOIN (SELECT dau_id, yr, sum(tau * mean) / sum(tau) AS field_total FROM usable_estimates WHERE kind = 'n' GROUP BY ALL)
-    USING (dau_id, yr)
+LEFT JOIN (
+    SELECT dau_id, yr, sum(tau * mean) / sum(tau) AS field_total FROM usable_estimates WHERE kind = 'n' GROUP BY ALL
+) USING (dau_id, yr)

@@ -45,7 +45,8 @@ def sheet_pattern(spark: SparkSession, path: str) -> str:
 
 def bulk_listing(spark: SparkSession) -> AbstractContextManager:
     """List files with a task per core. Spark's default is a task per path, which takes far longer to schedule."""
-    return unless_configured(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark))})
+    tasks = str(task_count(spark))
+    return unless_configured(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
 
 
 def _file_texts(reader, pattern: str) -> DataFrame:

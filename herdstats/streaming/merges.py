@@ -20,7 +20,9 @@ from herdstats.streaming.streams import SURVEYS
 _CELL_SCHEMA = "dau_id bigint, sex int, yr int, mon int"
 _COUNTS_SCHEMA = "at_risk bigint, survived bigint, harvested bigint, other bigint"
 
-LOADED_FILES = StoredTable("loaded_files", "file_id bigint, folder string, file_name string, verdict string, batch_yr int")
+LOADED_FILES = StoredTable(
+    "loaded_files", "file_id bigint, folder string, file_name string, verdict string, batch_yr int"
+)
 SHEET_LINES = StoredTable(
     "sheet_lines",
     "folder string, layout string, animal_tag string, file_name string, row_no int, file_id bigint, freq string, "
@@ -109,7 +111,8 @@ def _exposure_changes(new: DataFrame, placed: DataFrame, store: BatchStore) -> D
         return F.struct(F.lit(sign).alias("sign"), months.alias("months"), death.alias("death"))
 
     # Each touched animal withdraws the intervals of its old history and adds those of its new one.
-    versions = both.groupBy("animal_id").agg(F.array(version(-1, F.col("known")), version(1, F.lit(True))).alias("versions"))
+    old_and_new = F.array(version(-1, F.col("known")), version(1, F.lit(True)))
+    versions = both.groupBy("animal_id").agg(old_and_new.alias("versions"))
     tracks = histories.tracks(versions.select("animal_id", F.inline_outer("versions")), placed)
     counted = {"at_risk": F.lit(True), "n_filled": F.col("filled")} | {
         name: F.col("to_state") == state for name, state in OUTCOME_STATES.items()
@@ -119,7 +122,7 @@ def _exposure_changes(new: DataFrame, placed: DataFrame, store: BatchStore) -> D
         .groupBy(*CELL)
         .agg(
             F.max("study_id").alias("study_id"),
-            *(F.sum(F.when(test, F.col("sign")).otherwise(0)).alias(f"{name}_change") for name, test in counted.items()),
+            *(F.sum(test.cast("int") * F.col("sign")).alias(f"{name}_change") for name, test in counted.items()),
         )
         .filter(_any_change(counted))
     )

@@ -15,7 +15,8 @@ WITH checks AS (
     WHERE checked_on IS NOT NULL AND status BETWEEN 0 AND 3 AND sex IN (1, 2) GROUP BY ALL
 ), cells AS (
     SELECT batch_yr, next_yr, dau_id, sex, occasion, [
-        count(*), count(*) FILTER (occasion = closing AND death = 2), count(*) FILTER (occasion = closing AND death <> 2)
+        count(*),
+        count(*) FILTER (occasion = closing AND death = 2), count(*) FILTER (occasion = closing AND death <> 2)
     ] AS counts
     FROM (SELECT *, unnest(range(opening + 1, closing + 1)) AS occasion FROM spans) GROUP BY ALL
 ), earlier AS (

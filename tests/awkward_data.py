@@ -60,10 +60,12 @@ def _sheet_text(dice: _Dice, n_ids: int) -> str:
         "sex": ["f", "f", "m", "F", "f ", ""],
     }
     dates = [f"{month}/15/{year}" for year in (2019, 2020) for month in (1, 2, 6, 11, 12)]
-    dates += ["01/15/2019", "X2.15.2019", "6-15.2020", "2/29/2019", "2/29/2020", "1/15/19", "1/1/0000", "Notes", "", "NA"]
+    dates += ["01/15/2019", "X2.15.2019", "6-15.2020", "2/29/2019", "2/29/2020", "1/15/19", "1/1/0000"]
+    dates += ["Notes", "", "NA"]
     header = [*list(choices)[:n_ids], *dice.choices(dates, k=dice.choice((0, 1, 3, 6)))]
     dice.shuffle(header)
-    codes = [*["10"] * 8, *["0"] * 8, "11", "00", "010", " 10 ", "\t10", "2", "3", "12", "-10", "10.0", "9" * 10, "?", ""]
+    codes = ["10"] * 8 + ["0"] * 8
+    codes += ["11", "00", "010", " 10 ", "\t10", "2", "3", "12", "-10", "10.0", "9" * 10, "?", ""]
     lines = [header]
     for _ in range(dice.randint(0, 12)):
         fields = [dice.choice(choices.get(name, codes)) for name in header]
@@ -74,7 +76,8 @@ def _sheet_text(dice: _Dice, n_ids: int) -> str:
         return '"' + field.replace('"', '""') + '"' if needs_quotes else field
 
     ending = dice.choice(("\n", "\r\n"))
-    return dice.choice(("", ending)) + ending.join(",".join(map(spelt, line)) for line in lines) + dice.choice(("", ending))
+    opening = dice.choice(("", ending))
+    return opening + ending.join(",".join(map(spelt, line)) for line in lines) + dice.choice(("", ending))
 
 
 def _sheets(dice: _Dice) -> list[tuple]:
@@ -109,7 +112,9 @@ def _collars(dice: _Dice) -> tuple[list, list]:
         sex, age = dice.spoil(dice.randint(1, 2), None, 9), dice.choice(("yoy", "juv", "adult", "Adult", None))
         # The third study has no males.
         sex = 1 if UNITS.get(unit) in STUDY_HERDS[3] else sex
-        animals += [(animal_id, unit, None, sex, age, dice.spoil(day, None, date(2020, 10, 1), chance=0.2))] * (animal_id < 145)
+        captured_on = dice.spoil(day, None, date(2020, 10, 1), chance=0.2)
+        if animal_id < 145:
+            animals.append((animal_id, unit, None, sex, age, captured_on))
         for _ in range(dice.randint(0, 16)):
             day = min(day + timedelta(dice.choice((0, 0, 1, 30, 30, 30, 31, 100))), date(2022, 12, 31))
             status = dice.spoil(1, None, None, 0, 2, 3, 4, -1, chance=0.2)
@@ -142,14 +147,16 @@ def _harvest(dice: _Dice) -> list[tuple]:
 
 
 def _estimates(dice: _Dice) -> list[tuple]:
-    typical = {"n": (900, 1e-4), "yf": (1, 50), "mf": (0.5, 90), "s": (0.7, 99), "h": (0.1, 400), "o": (0.2, 2), "S": (1, 1)}
+    typical = {"n": (900, 1e-4), "yf": (1, 50), "mf": (0.5, 90)}
+    typical |= {"s": (0.7, 99), "h": (0.1, 400), "o": (0.2, 2), "S": (1, 1)}
     estimates = []
     for estimate_id in range(400):
         kind = dice.choice(list(typical))
         mean, tau = typical[kind][0] * dice.uniform(0.8, 1.2), typical[kind][1] * dice.choice((1, 1, 2))
         place = (dice.spoil(dice.choice(HERDS), None, 99), dice.spoil(dice.choice(YEARS), None, 2010))
         group = (dice.choice((None, 1, 2, 2, 3, 3)), dice.choice((None, 1, 1, 2, 2)))
-        numbers = (dice.spoil(mean, *NOT_NUMBERS, 0, -1, 2, chance=0.15), dice.spoil(tau, *NOT_NUMBERS, 0, -1, chance=0.1))
+        unusable = (*NOT_NUMBERS, 0, -1)
+        numbers = (dice.spoil(mean, *unusable, 2, chance=0.15), dice.spoil(tau, *unusable, chance=0.1))
         estimates.append((estimate_id, kind, *place, *group, *numbers))
     return estimates
 
@@ -186,7 +193,8 @@ def _nodes(family: str, herds: tuple[int, ...]) -> list[tuple]:
 
 def _draws(dice: _Dice) -> list[tuple]:
     """Per run, three sound draws of which two are equal, then ones that are holed, extreme or cut short."""
-    extremes = {"mu": (900, -900), "n": (-2, 0, 0.5, 2.5, -0.0005), "base": (0, -1, 1.5), "r_eff": (-6,), "r_mu": (-1.5,)}
+    extremes = {"mu": (900, -900), "n": (-2, 0, 0.5, 2.5, -0.0005), "base": (0, -1, 1.5)}
+    extremes |= {"r_eff": (-6,), "r_mu": (-1.5,)}
     draws = []
     for run_id, (study, family, *_) in [*enumerate(RUNS), (777, (1, "kf"))]:
         nodes = _nodes(family, STUDY_HERDS.get(study, ()))

@@ -98,7 +98,8 @@ class DenseRates:
         if "dreSpace" in switches or "dD" in switches:
             terms[node("dau_eff", outcome=outcome, dau_id=cell["dau_id"])] = 1
         if "mreTime" in switches or "tT" in switches:
-            terms[node("yr_eff" if "tT" in switches else "month_eff", outcome=outcome, yr=cell["yr"], mon=cell["mon"])] = 1
+            term = "yr_eff" if "tT" in switches else "month_eff"
+            terms[node(term, outcome=outcome, yr=cell["yr"], mon=cell["mon"])] = 1
         return terms
 
     def rows(self, cells: list[dict]) -> np.ndarray:
@@ -162,7 +163,8 @@ class PopulationPosterior:
 
     def is_free(self, name: tuple) -> bool:
         term, _, dau, yr, _, age, sex = name
-        return not term.startswith("sd_") and not (term == "n" and (age, sex) == (1, 2) and yr > self.herds[dau].first_yr)
+        is_copy = term == "n" and (age, sex) == (1, 2) and yr > self.herds[dau].first_yr
+        return not is_copy and not term.startswith("sd_")
 
     def _prior(self, values: dict, name: tuple) -> float:
         term, outcome, dau, yr, _, age, sex = name
@@ -183,7 +185,8 @@ class PopulationPosterior:
             return values["n", None, dau, year, None, age, 1 if age == 1 and year > herd.first_yr else sex]
 
         def effect(term: str, year: int, sex: int | None = None) -> float:
-            return values.get((term, None, dau, None, None, None, sex), values.get((term, None, None, year, None, None, sex), 0))
+            by_herd, by_year = (term, None, dau, None, None, None, sex), (term, None, None, year, None, None, sex)
+            return values.get(by_herd, values.get(by_year, 0))
 
         def rates(age: int, sex: int, year: int = yr) -> dict[str, float]:
             s, h, o = (values["base", outcome, None, None, None, age, sex] for outcome in (1, 2, 3))

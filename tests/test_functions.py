@@ -53,7 +53,8 @@ def test_binomial_density_at_its_edges(spark):
 @given(st.lists(st.tuples(st.floats(-2000, 2000), st.floats(-2000, 2000)), min_size=20))
 def test_monthly_and_annual_rates_add_to_one(spark, logits):
     monthly = dict(zip("sho", numeric.softmax(F.col("a"), F.col("b"))))
-    years = frame(spark, "a double, b double", logits).withColumns({k: F.array_repeat(v, 12) for k, v in monthly.items()})
+    arrays = {fate: F.array_repeat(rate, 12) for fate, rate in monthly.items()}
+    years = frame(spark, "a double, b double", logits).withColumns(arrays)
     for row in years.select(*monthly.values(), *rates.annual_rate_columns()).collect():
         assert min(row) >= 0 and (sum(row[:3]), sum(row[3:]), row[3]) == approx((1, 1, row[0] ** 12))
 

@@ -30,7 +30,8 @@ def stop_at_second_commit(monkeypatch, committed: bool) -> None:
 
 
 @pytest.mark.parametrize(
-    "name, committed", [*((name, False) for name in JOBS), ("stream_composition_counts", True), ("stream_sheet_arrivals", True)]
+    "name, committed",
+    [*((name, False) for name in JOBS), ("stream_composition_counts", True), ("stream_sheet_arrivals", True)],
 )
 def test_a_stopped_job_resumes_to_the_same_result(spark, awkward, tmp_path, monkeypatch, name, committed):
     with monkeypatch.context() as first_run, pytest.raises((InterruptedError, StreamingQueryException)):

@@ -14,10 +14,24 @@ from herdstats.fitting.shards import table_of
 from herdstats.models import COMPOSITION, KNOWN_FATE, MULTISTATE
 from herdstats.plans import rate_fits
 from herdstats.plans.inputs import Inputs
-from tests.brute_force import DenseRates, annual_rates, cells_of, fits_by_key, hessian, jacobian, node, updated_sds, winters
+from tests.brute_force import (
+    DenseRates,
+    annual_rates,
+    cells_of,
+    fits_by_key,
+    hessian,
+    jacobian,
+    node,
+    updated_sds,
+    winters,
+)
 from tests.support import assert_same, frame, rows, table
 
-JOBS = {KNOWN_FATE: rate_fits.fit_known_fate, MULTISTATE: rate_fits.fit_multistate, COMPOSITION: rate_fits.fit_composition}
+JOBS = {
+    KNOWN_FATE: rate_fits.fit_known_fate,
+    MULTISTATE: rate_fits.fit_multistate,
+    COMPOSITION: rate_fits.fit_composition,
+}
 FULLEST = "feSex_mreTime_dreSpace_wsi"
 COUNTS = "study_id bigint, dau_id bigint, sex int, yr int, mon int, count_0 bigint, count_1 bigint, sample_size bigint"
 
@@ -127,7 +141,8 @@ def test_a_study_split_over_shards_gets_the_same_fit(spark, tiny):
     def fit(herds_per_shard: int):
         counts = rates.survival_counts(inputs.exposure, MULTISTATE)
         shards = rates.rate_shards(counts, inputs.herds, inputs.winter_index, herds_per_shard)
-        wanted = rates.with_variants(shards, MULTISTATE, [FULLEST, "cSex_cTime_cSpace_nCov"]).selectExpr("*", "0.7D AS held_sds")
+        held = shards.selectExpr("*", "0.7D AS held_sds")
+        wanted = rates.with_variants(held, MULTISTATE, [FULLEST, "cSex_cTime_cSpace_nCov"])
         return rates.fit_rates(wanted, MULTISTATE, ["nodes", "annual"])
 
     split, whole = fit(1), fit(100)
@@ -170,8 +185,10 @@ def test_rangewide_fit(spark, folder, tmp_path):
     cells = cells_of(folder, "kf").dropna(subset="wsi")
     dense = DenseRates("kf", FULLEST, cells).solve(defaultdict(lambda: 0.5))
     mode, expected = defaultdict(float, zip(dense.nodes, dense.mode)), []
-    for row in cells.groupby(["dau_id", "sex", "yr", "wsi"], as_index=False)[["at_risk", "survived"]].sum().itertuples():
-        logits = np.array([sum(mode[name] * value for name, value in dense.terms(cell, 1).items()) for cell in whole_year(row)])
+    years = cells.groupby(["dau_id", "sex", "yr", "wsi"], as_index=False)[["at_risk", "survived"]].sum()
+    for row in years.itertuples():
+        months = [dense.terms(cell, 1) for cell in whole_year(row)]
+        logits = np.array([sum(mode[name] * value for name, value in terms.items()) for terms in months])
         expected.append((row.dau_id, row.sex, row.yr, row.at_risk, row.survived, np.prod(1 / (1 + np.exp(-logits)))))
     assert_same(rate_fits.fit_rangewide_survival(spark, folder, str(tmp_path)), expected, abs=1e-8)
     assert pd.read_parquet(tmp_path / "convergence").converged.tolist() == [True]
@@ -203,26 +220,30 @@ def test_gap_fit_maximises_the_likelihood_of_whole_spells(spark, folder):
         assert {row["n_gap_deaths"] for row in nodes} == {(died & (np.bincount(spell) > 1)).sum()}
 
 
-def test_gap_fit_is_the_same_over_shards(spark, awkward):
-    inputs = Inputs(spark, awkward).keep("spell_counts")
-    split, whole = (rates.fit_spells(inputs.spell_counts, inputs.winter_index, size) for size in (1, 100))
+@pytest.mark.parametrize("job, counts", [(rates.fit_spells, "spell_counts"), (rates.cross_validate, "exposure")])
+def test_fixed_effect_fits_are_the_same_over_shards(spark, awkward, job, counts):
+    inputs = Inputs(spark, awkward).keep(counts)
+    split, whole = (job(getattr(inputs, counts), inputs.winter_index, size) for size in (1, 100))
     assert_same(split, whole, abs=1e-7)
 
 
 def test_cross_validation_scores_each_year_by_the_others(spark, folder):
     expected = []
     for study, cells in cells_of(folder, "kf").groupby("study_id"):
-        cells = cells.groupby(["dau_id", "sex", "yr", "wsi"], as_index=False, dropna=False)[["survived", "at_risk"]].sum()
+        years = cells.groupby(["dau_id", "sex", "yr", "wsi"], as_index=False, dropna=False)
+        cells = years[["survived", "at_risk"]].sum()
         cells["counts"] = list(zip(cells.survived, cells.at_risk - cells.survived))
         covariates = ["nCov", "wsi"] if cells.wsi.notna().all() else ["nCov"]
-        for sex, covariate, year in product(("cSex", "feSex"), covariates, set(cells.yr) if cells.yr.nunique() > 1 else ()):
+        folds = set(cells.yr) if cells.yr.nunique() > 1 else ()
+        for sex, covariate, year in product(("cSex", "feSex"), covariates, folds):
             variant, held = f"{sex}_cTime_cSpace_{covariate}", (cells.yr == year).to_numpy()
             dense = DenseRates("kf", variant, cells)
             survived, died = dense.counts[held].T
             dense.counts[held] = 0
             s = 1 / (1 + np.exp(-dense.design[held, 0] @ dense.solve({}).mode))
             totals = int((survived + died).sum()), int(died.sum())
-            expected.append((study, variant, year, *totals, (survived + died) @ (1 - s), survived @ np.log(s) + died @ np.log(1 - s)))
+            loglik = survived @ np.log(s) + died @ np.log(1 - s)
+            expected.append((study, variant, year, *totals, (survived + died) @ (1 - s), loglik))
     assert_same(rate_fits.cross_validate_known_fate(spark, folder), expected, rel=1e-7)
 
 

@@ -1,24 +1,47 @@
-"""Every job that has a SQL definition returns exactly what DuckDB computes from it."""
+"""Every job that has a SQL definition returns exactly what DuckDB computes from it, in the JVM alone."""
+
+import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from herdstats.jobs import all_jobs
 from herdstats.sql_definitions import defined_names
-from tests.support import assert_same, defined
+from tests.support import assert_same, defined, plan_of
 
 JOBS = all_jobs()
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark):
+    """The plan and rows of each selected case. Small jobs mostly wait on planning, so several run at once."""
+
+    def run(folder: str, name: str):
+        result = JOBS[name](spark, folder)
+        return plan_of(result), result.toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["tables"], case["name"]): pool.submit(run, request.getfixturevalue(case["tables"]), case["name"])
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", sorted(defined_names() & set(JOBS)))
 @pytest.mark.parametrize("tables", ["typical", "awkward"])
-def test_job_matches_its_definition(spark, request, tables, name):
-    folder = request.getfixturevalue(tables)
-    actual, expected = JOBS[name](spark, folder).toArrow(), defined(folder, name)
+def test_job_matches_its_definition(outcomes, request, tables, name):
+    expected = defined(request.getfixturevalue(tables), name)
+    plan, actual = outcomes[tables, name].result()
+    assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas|InArrow", plan)
     assert actual.column_names == expected.column_names
     assert actual.num_rows > 0
     assert_same(actual, expected)
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_gives_no_rows_for_empty_tables(spark, empty, name):
-    assert JOBS[name](spark, empty).collect() == []
+@pytest.mark.parametrize("tables", ["empty"])
+def test_job_gives_no_rows_without_input(outcomes, tables, name):
+    _, actual = outcomes[tables, name].result()
+    assert actual.num_rows == 0

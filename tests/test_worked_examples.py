@@ -106,8 +106,10 @@ def two_years(tmp_path_factory) -> str:
         nodes += [{"term": "base", "outcome": k + 1, "age": age, "sex": sex, "val": RATES[age][k]} for k in range(3)]
         priors += [(1, kind, age, sex, mean, 1) for kind, mean in zip("sho", RATES[age])]
     for yr, sizes in SIZES.items():
-        nodes += [{"term": "n", "dau_id": 1, "yr": yr, "age": a, "sex": s, "val": n} for (a, s), n in zip(CLASSES, sizes)]
-    seen = {"n": (1000, 0.0004), "yf": (1.1, 100), "mf": (0.5, 400), "s": (0.85, 100), "h": (0.12, 400), "o": (0.08, 100)}
+        for (age, sex), size in zip(CLASSES, sizes):
+            nodes.append({"term": "n", "dau_id": 1, "yr": yr, "age": age, "sex": sex, "val": size})
+    seen = {"n": (1000, 0.0004), "yf": (1.1, 100), "mf": (0.5, 400)}
+    seen |= {"s": (0.85, 100), "h": (0.12, 400), "o": (0.08, 100)}
     return one_herd(
         tmp_path_factory.mktemp("two_years"),
         "ipm",
