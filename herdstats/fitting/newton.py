@@ -83,6 +83,11 @@ class Model(ABC):
         columns["se"] = np.append(np.sqrt(search.variances()), search.sds * np.nan)
         return {name: column[wanted] for name, column in columns.items()}
 
+    def adequacy(self, search: "Search") -> dict[str, np.ndarray]:
+        """The shard's part of the deviance at the mode, and of the number of unknowns that the data determine."""
+        determined = 1 - search.prior_precisions(self) * search.variances()
+        return {"deviance": -2 * self.derivatives(search.point).value, "n_effective": determined @ search.speaks_for}
+
     def sd_evidence(self, search: "Search") -> dict[str, np.ndarray]:
         """What the data say about each sd: the likelihood's precision and score along uncorrelated contrasts."""
         pools = self.unknowns["pool"]
@@ -160,6 +165,9 @@ class Search:
     def _next_point(self, model: Model) -> np.ndarray:
         return np.clip(self.point + self.length * self.step, model.unknowns["lower"], model.unknowns["upper"])
 
+    def prior_precisions(self, model: Model) -> np.ndarray:
+        return model.unknowns["tau"] + np.append(self.sds**-2, 0)[model.unknowns["pool"]]
+
     def measure(self, model: Model) -> Sums:
         """Evaluate the next trial point and eliminate the shard's own unknowns."""
         described, n_shared = model.unknowns, model.n_shared
@@ -169,7 +177,7 @@ class Search:
         if not np.isfinite(value + gradient.sum() + shared.sum() + own.sum()):
             value, gradient, shared, cross, own = np.nan, *map(np.zeros_like, (gradient, shared, cross, own))
 
-        tau = (described["tau"] + np.append(self.sds**-2, 0)[described["pool"]]) * self.speaks_for
+        tau = self.prior_precisions(model) * self.speaks_for
         pull = tau * (self.trial - described["mean"])
         value -= pull @ (self.trial - described["mean"]) / 2
         gradient = gradient - pull + self.tilt
@@ -246,6 +254,9 @@ class Search:
 
     def covariance(self, chosen: np.ndarray) -> np.ndarray:
         """That inverse among the chosen unknowns, whose positions are the last axis of an array."""
+        if chosen.size * len(self.shared_covariance) > len(self.point) ** 2:
+            # With so many overlapping choices, the whole matrix is the smaller thing to compute.
+            return self.covariance(np.arange(len(self.point)))[chosen[..., None], chosen[..., None, :]]
         loadings = self._loadings()[chosen]
         block, place = np.divmod(chosen - loadings.shape[-1], self.own_covariance.shape[-1])
         together = (block[..., None] == block[..., None, :]) & (block[..., None] >= 0)

@@ -134,8 +134,7 @@ class RateModel(Model):
         logits = np.insert(design @ search.point[terms], n_outcomes, 0, axis=-1)
         odds = np.exp(logits - logits.max(axis=-1, keepdims=True))
         rates = odds / odds.sum(axis=-1, keepdims=True)
-        flat = terms.reshape(*terms.shape[:3], -1)
-        covariance = search.covariance(np.arange(len(search.point)))[flat[..., None], flat[..., None, :]]
+        covariance = search.covariance(terms.reshape(*terms.shape[:3], -1))
 
         def standard_errors(gradients: np.ndarray) -> np.ndarray:
             by_term = (design.mT[..., None, :, :] @ gradients).reshape(*gradients.shape[:4], -1)

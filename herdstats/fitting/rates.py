@@ -7,7 +7,7 @@
 from collections.abc import Iterable, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from herdstats.fitting.rate_model import RateModel, SpellModel
@@ -123,7 +123,7 @@ def skipped_fits(shards: DataFrame, family: RateFamily, variants: Iterable[str]
 
 
 def fit_rates(shards: DataFrame, family: RateFamily, tables: Sequence[str], keys: Sequence[str] = FIT) -> DataFrame:
-    """Fit shards that have a ``model_variant``. ``tables`` are among nodes, monthly, annual and composition."""
+    """Fit shards that have a ``model_variant``. Their own ``tables`` are monthly, annual and composition."""
     schemas = _schemas(family)
     return fit(shards, keys, partial(RateModel, family), {name: schemas[name] for name in tables})
 
@@ -137,6 +137,23 @@ def by_kind(predictions: DataFrame, keys: Sequence[str], kinds: Iterable[str]) -
     return predictions.select(*keys, F.inline(F.array(*rows))).filter(F.col("estimate").isNotNull())
 
 
+def rank_variants(shards: DataFrame, family: RateFamily) -> DataFrame:
+    """Fit shards that have a ``model_variant``, and rank each study's variants by deviance information.
+
+    The deviance is that of single animals' outcomes, without multinomial coefficients. ``weight`` is a
+    variant's share of the support, and a study's weights add to 1.
+    """
+    fits = table_of(fit_rates(shards, family, ["adequacy"]), [*FIT, "converged"], "adequacy")
+    sums = fits.groupBy(*FIT, "converged").agg(*(F.sum(name).alias(name) for name in ("deviance", "n_effective")))
+    study, dic = Window.partitionBy("study_id"), F.col("dic")
+    return (
+        sums.withColumn("dic", F.col("deviance") + 2 * F.col("n_effective"))
+        .withColumn("weight", F.exp((F.min(dic).over(study) - dic) / 2))
+        .withColumn("weight", F.col("weight") / F.sum("weight").over(study))
+        .withColumn("place", F.row_number().over(study.orderBy(F.round(dic, 6), "model_variant")))
+    )
+
+
 def cross_validate(cells: DataFrame, winter_index: DataFrame, herds_per_shard: int = HERDS_PER_SHARD) -> DataFrame:
     """Score the known-fate variants without random effects on each year, fitted to the study's other years."""
     # These variants have one rate per herd, sex and year, so months can be pooled before they are repeated.

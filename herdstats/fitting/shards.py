@@ -18,7 +18,11 @@ from herdstats.session import ship_package
 from herdstats.sources.workspace import checkpointed, scratch_folder, write_table
 
 NODES_SCHEMA = "term string, outcome int, dau_id bigint, yr int, mon int, age int, sex int, estimate double, se double"
-COMMON_TABLES = {"nodes": NODES_SCHEMA, "sd_evidence": "pool int, precision double, score double"}
+COMMON_TABLES = {
+    "nodes": NODES_SCHEMA,
+    "adequacy": "deviance double, n_effective double",
+    "sd_evidence": "pool int, precision double, score double",
+}
 STATUS_SCHEMA = "converged boolean, passes int, point array<double>"
 SEARCH_OPTIONS = ("is_lead", "held_sds", "start", "tolerance", "to_mean")
 

@@ -11,6 +11,10 @@ from herdstats.models import CLASSES, INITIAL_SIZES
 from herdstats.operators.distribution import join_splittable
 from herdstats.operators.population import HERD, class_rows, is_first_year
 
+# The default scenarios: future harvests in percent of the last recorded one, and for how many years.
+HARVEST_PERCENTAGES = (0, 50, 100, 150)
+YEARS_AHEAD = 3
+
 
 def _complete_steps() -> Column:
     """Aggregate: a herd's years that have every input of a step, in order."""
@@ -57,6 +61,16 @@ def draw_paths(years: DataFrame) -> DataFrame:
     )
 
 
+def paths_from_last_year(years: DataFrame, yearly_harvest: DataFrame) -> DataFrame:
+    """Each herd's ``path`` from the last of its herd-years with a harvest to the year after, under its own rates."""
+    last = F.max(F.struct("yr", *SIZES.values()))
+    herds = years.join(yearly_harvest, ["dau_id", "yr"]).groupBy("dau_id").agg(
+        last.alias("start"), _complete_steps().alias("steps")
+    )
+    paths = herds.select("dau_id", trajectory(F.col("start"), F.col("steps")).alias("path"), "steps")
+    return paths.withColumn("reached_yr", F.element_at("path", -1)["yr"])
+
+
 def path_years(paths: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per year of each path, with the ``SIZES`` columns."""
     # An inner generator would add a filter on the path, and with it a second evaluation of the fold.
@@ -70,7 +84,7 @@ def path_classes(paths: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def harvest_scenarios(paths: DataFrame, percentages: Sequence[int], years_ahead: int) -> DataFrame:
-    """Continue ``prior_paths`` under percentages of the harvest that each herd's last step used."""
+    """Continue paths that have their ``steps`` under percentages of the harvest that each herd's last step used."""
     latest, last_step, future = F.element_at("path", -1), F.col("last_step"), F.col("future")
     share = F.col("harvest_pct") / 100
 

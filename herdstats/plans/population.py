@@ -91,7 +91,10 @@ def reconstruct_draws(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def harvest_scenarios(
-    spark: SparkSession, data_dir: str, percentages: Sequence[int] = (0, 50, 100, 150), years_ahead: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    percentages: Sequence[int] = reconstruction.HARVEST_PERCENTAGES,
+    years_ahead: int = reconstruction.YEARS_AHEAD,
 ) -> DataFrame:
     """Each herd projected past its records under smaller and larger harvests, to support quota setting."""
     return reconstruction.harvest_scenarios(_prior_paths(Inputs(spark, data_dir)), percentages, years_ahead)

@@ -1,6 +1,7 @@
 """Jobs that fit the survival and composition models to collar checks and surveys."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,23 +9,58 @@ from pyspark.sql import functions as F
 from herdstats.fitting import rates
 from herdstats.fitting.rates import FIT
 from herdstats.fitting.shards import convergence, table_of
-from herdstats.models import COMPOSITION, FATES, KNOWN_FATE, MULTISTATE, SEX_AND_WINTER, RateFamily, choose_variants
+from herdstats.models import (
+    COMPOSITION,
+    COMPOSITION_VARIANTS,
+    FATES,
+    KNOWN_FATE,
+    MULTISTATE,
+    RATE_FAMILIES,
+    SEX_AND_WINTER,
+    SURVIVAL_VARIANTS,
+    RateFamily,
+    choose_variants,
+)
 from herdstats.operators import checks, exposure
 from herdstats.operators.surveys import RATIOS, VALID, with_verdict
 from herdstats.plans.inputs import Inputs
-from herdstats.sources.workspace import checkpointed, output_folder, write_tables
+from herdstats.sources.workspace import checkpointed, output_folder, side_by_side, write_tables
 
 # The sds at which the smoothed ratios and the range-wide model hold their effects.
 RATIO_POOLING_SD = 0.2
 RANGE_POOLING_SD = 0.5
 
 
+def family_shards(inputs: Inputs, family: RateFamily) -> DataFrame:
+    """The counts that a family is fitted to, in shards that also hold each study's other herds."""
+    if family is COMPOSITION:
+        return rates.rate_shards(rates.survey_counts(inputs.composition), inputs.herds)
+    return rates.rate_shards(rates.survival_counts(inputs.exposure, family), inputs.herds, inputs.winter_index)
+
+
+def for_each_family(
+    inputs: Inputs, variants: Sequence[str] | None, analyse: Callable[[DataFrame, RateFamily], DataFrame]
+) -> DataFrame:
+    """Analyse each family's shards under those of the variants that it has, and stack the results."""
+    variants = choose_variants(variants, SURVIVAL_VARIANTS + COMPOSITION_VARIANTS)
+    if set(variants) & set(SURVIVAL_VARIANTS):
+        inputs.keep("exposure")
+
+    def run(family: RateFamily, names: list[str]) -> DataFrame:
+        result = analyse(rates.with_variants(family_shards(inputs, family), family, names), family)
+        return result.select(F.lit(family.name).alias("model_family"), "*")
+
+    wanted = {family: [name for name in variants if name in family.variants] for family in RATE_FAMILIES}
+    results = side_by_side(inputs.spark, *(partial(run, family, names) for family, names in wanted.items() if names))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), results)
+
+
 def _fit_survival(
     inputs: Inputs, family: RateFamily, output_dir: str | None, variants: Sequence[str] | None
 ) -> DataFrame:
     variants = choose_variants(variants, family.variants)
     keys = [*FIT, "sample_size"]
-    shards = rates.rate_shards(rates.survival_counts(inputs.exposure, family), inputs.herds, inputs.winter_index)
+    shards = family_shards(inputs, family)
     wanted = rates.with_variants(shards, family, variants)
     fits = checkpointed(rates.fit_rates(wanted, family, ["nodes", "monthly", "annual"], keys))
     parameters = table_of(fits, keys, "nodes").withColumn("n_intervals", F.col("sample_size"))
@@ -69,7 +105,7 @@ def fit_composition(
     variants = choose_variants(variants, COMPOSITION.variants)
     keys = [*FIT, "sample_size"]
     inputs.keep("latest_surveys")
-    shards = rates.rate_shards(rates.survey_counts(inputs.composition), inputs.herds)
+    shards = family_shards(inputs, COMPOSITION)
     wanted = rates.with_variants(shards, COMPOSITION, variants)
     fits = checkpointed(rates.fit_rates(wanted, COMPOSITION, ["nodes", "composition"], keys))
     parameters = table_of(fits, keys, "nodes").withColumn("n_surveys", F.col("sample_size"))
@@ -83,7 +119,7 @@ def fit_composition(
 
 
 def predict_annual_rates(inputs: Inputs, variant: str = SEX_AND_WINTER) -> DataFrame:
-    shards = rates.rate_shards(rates.survival_counts(inputs.exposure, MULTISTATE), inputs.herds, inputs.winter_index)
+    shards = family_shards(inputs, MULTISTATE)
     fits = rates.fit_rates(rates.with_variants(shards, MULTISTATE, [variant]), MULTISTATE, ["annual"])
     return rates.by_kind(table_of(fits, [], "annual"), ["dau_id", "sex", "yr"], FATES)
 
@@ -95,7 +131,7 @@ def fitted_annual_rates(spark: SparkSession, data_dir: str, variant: str = SEX_A
 
 def predict_ratios(inputs: Inputs, sd: float = RATIO_POOLING_SD) -> DataFrame:
     inputs.keep("composition")
-    shards = rates.rate_shards(rates.survey_counts(inputs.composition), inputs.herds)
+    shards = family_shards(inputs, COMPOSITION)
     pooled = rates.with_variants(shards, COMPOSITION, ["tT_dD"]).withColumn("held_sds", F.lit(float(sd)))
     shares = table_of(rates.fit_rates(pooled, COMPOSITION, ["composition"]), [], "composition")
     surveyed = shares.join(inputs.composition.select("dau_id", "yr", "n_surveys"), ["dau_id", "yr"], "left")
@@ -142,3 +178,11 @@ def cross_validate_known_fate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether sex and winter effects improve survival predictions, holding out each year in turn."""
     inputs = Inputs(spark, data_dir)
     return rates.cross_validate(inputs.exposure, inputs.winter_index)
+
+
+def rank_fitted_variants(spark: SparkSession, data_dir: str, variants: Sequence[str] | None = None) -> DataFrame:
+    """Which survival and composition variants each study's data support, by deviance information.
+
+    There is a row per family, study and fitted variant, with its ``dic``, ``weight`` and ``place``.
+    """
+    return for_each_family(Inputs(spark, data_dir), variants, rates.rank_variants)

@@ -123,7 +123,8 @@ class DenseRates:
             p = softmax(self.design @ self.mode)[:, :-1]
             gradient = (self.counts[:, :-1] - trials * p).ravel() @ flat - taus * (self.mode - means)
             weights = (trials * p)[:, :, None] * (np.eye(p.shape[1]) - p[:, None, :])
-            self.covariance = np.linalg.inv(flat.T @ (weights @ self.design).reshape(flat.shape) + np.diag(taus))
+            self.data_information = flat.T @ (weights @ self.design).reshape(flat.shape)
+            self.covariance = np.linalg.inv(self.data_information + np.diag(taus))
             step = self.covariance @ gradient
             self.mode += step / max(1, np.abs(step).max())
             if np.abs(step).max() < 1e-9:

@@ -22,6 +22,7 @@ from tests.brute_force import (
     hessian,
     jacobian,
     node,
+    softmax,
     updated_sds,
     winters,
 )
@@ -151,6 +152,28 @@ def test_a_study_split_over_shards_gets_the_same_fit(spark, tiny):
         assert_same(table_of(split, FIT, name), table_of(whole, FIT, name), abs=1e-7)
 
 
+def test_a_mistyped_year_does_not_stop_a_fit_with_month_effects(spark):
+    shards = rates.rate_shards(frame(spark, COUNTS, [(1, 1, 1, yr, 1, 9, 1, 10) for yr in (2020, 7020)]))
+    wanted = rates.with_variants(shards.selectExpr("*", "0.5D AS held_sds"), KNOWN_FATE, ["cSex_mreTime_cSpace_nCov"])
+    assert table_of(rates.fit_rates(wanted, KNOWN_FATE, ["annual"]), [], "annual").dropna().count() == 2 * 5001
+
+
+def test_variants_are_ranked_by_deviance_and_effective_parameters(spark, fitted):
+    family, source, _, fits = fitted
+    variants = [family.variants[0], family.variants[-1]]
+    ranked = rate_fits.rank_fitted_variants(spark, source, variants).toPandas()
+    ranked = ranked.query(f"study_id == 1 and model_family == '{family.name}'").sort_values("place")
+    assert sorted(ranked.model_variant) == variants and ranked.dic.is_monotonic_increasing
+    support = np.exp((ranked.dic.min() - ranked.dic.to_numpy()) / 2)
+    assert ranked.weight.to_numpy() == approx(support / support.sum())
+    for row in ranked.itertuples():
+        sds = {name: found["estimate"] for name, found in fits[1, row.model_variant].items()}
+        dense = DenseRates(family.name, row.model_variant, cells_of(source, family.name).query("study_id == 1"))
+        deviance = -2 * (dense.counts * np.log(softmax(dense.design @ dense.solve(sds).mode))).sum()
+        n_effective = np.trace(dense.covariance @ dense.data_information)
+        assert (row.deviance, row.n_effective, row.dic) == approx((deviance, n_effective, deviance + 2 * n_effective))
+
+
 def test_unknown_variants_are_refused(spark, tiny):
     with pytest.raises(ValueError, match="tT_dD"):
         rate_fits.fit_known_fate(spark, tiny, variants=["tT_dD"])
