@@ -15,7 +15,7 @@ from herdstats.sources.workspace import write_table
 OPTIONS = {
     "data_dir": {"help": "the folder of input tables"},
     "output_dir": {"help": "the folder to write to; an incremental or long job resumes from what it finds there"},
-    "path": {"help": "a folder of sheets, a glob of folders, or one sheet"},
+    "path": {"help": "a folder of sheets, one sheet, or a glob of either"},
     "layout": {"choices": LAYOUTS},
     "species": {},
     "age_class": {"help": "the age class at capture"},

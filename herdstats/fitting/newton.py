@@ -70,9 +70,9 @@ class Model(ABC):
     def derivatives(self, point: np.ndarray) -> Derivatives:
         """The shard's log density at a point, apart from the priors that ``unknowns`` states."""
 
-    def pull_to_mean(self, search: "Search") -> np.ndarray | float:
+    def pull_to_mean(self, search: "Search") -> np.ndarray:
         """The gradient that takes one Newton step from the mode to the posterior mean; 0 leaves it there."""
-        return 0.0
+        return np.zeros_like(search.point)
 
     def nodes(self, search: "Search") -> dict[str, np.ndarray]:
         """The reported unknowns and sds. Only the lead shard gives the shared ones."""

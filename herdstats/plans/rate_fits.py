@@ -119,6 +119,7 @@ def fit_composition(
 
 
 def predict_annual_rates(inputs: Inputs, variant: str = SEX_AND_WINTER) -> DataFrame:
+    """One multi-state variant's annual rates by ``kind``, wherever its sex and winter terms are known."""
     shards = family_shards(inputs, MULTISTATE)
     fits = rates.fit_rates(rates.with_variants(shards, MULTISTATE, [variant]), MULTISTATE, ["annual"])
     return rates.by_kind(table_of(fits, [], "annual"), ["dau_id", "sex", "yr"], FATES)
@@ -130,6 +131,7 @@ def fitted_annual_rates(spark: SparkSession, data_dir: str, variant: str = SEX_A
 
 
 def predict_ratios(inputs: Inputs, sd: float = RATIO_POOLING_SD) -> DataFrame:
+    """The ratios by ``kind`` under herd and year effects, with the number of surveys behind each."""
     inputs.keep("composition")
     shards = family_shards(inputs, COMPOSITION)
     pooled = rates.with_variants(shards, COMPOSITION, ["tT_dD"]).withColumn("held_sds", F.lit(float(sd)))

@@ -69,7 +69,7 @@ def read_folder(
     age_class: str | None = None,
     sex: str | None = None,
 ) -> DataFrame:
-    """The files of a folder, a glob of folders or one sheet, in the form of the ``collar_sheets`` table.
+    """The files of a folder, one sheet or a glob of either, in the form of the ``collar_sheets`` table.
 
     Subfolders are not read. One sheet's path may leave out its ``.csv``.
     """

@@ -28,18 +28,19 @@ FOREVER = "36500d"
 
 
 def sheet_pattern(spark: SparkSession, path: str) -> str:
-    """The glob for the files that a path stands for: a folder, a glob of folders, or one sheet.
+    """The glob for the files that a path stands for: a folder, one sheet, or a glob of either.
 
     One sheet's path may leave out its ``.csv``.
     """
     path = filesystem.qualified(spark, path)
     if filesystem.is_folder(spark, path):
         return f"{filesystem.literal_glob(path)}/*"
-    sheet = path if "csv" in path.rpartition("/")[2] else f"{path}.csv"
+    names_sheets = "csv" in path.rpartition("/")[2]
+    sheet = path if names_sheets else f"{path}.csv"
     if filesystem.exists(spark, sheet):
         return filesystem.literal_glob(sheet)
     if filesystem.literal_glob(path) != path:
-        return f"{path}/*"
+        return path if names_sheets else f"{path}/*"
     raise FileNotFoundError(f"There is no folder or sheet at {path}")
 
 
@@ -145,9 +146,10 @@ def require_outside(spark: SparkSession, output_dir: str, pattern: str) -> None:
 
 def write_records(records: DataFrame, columns: Sequence[str], path: str) -> None:
     """Write database records as headed CSV whose part files, in name order, are sorted by animal."""
+    flags = {name: F.upper(F.col(name).cast("string")) for name, kind in records.dtypes if kind == "boolean"}
+    ordered = records.orderBy("folder", "id", "seq").withColumns(flags)
     filesystem.make_way(records.sparkSession, path)
-    ordered = records.orderBy("folder", "id", "seq").select(*(F.col(name.lower()).alias(name) for name in columns))
-    ordered.write.csv(
+    ordered.select(*(F.col(name.lower()).alias(name) for name in columns)).write.csv(
         path,
         header=True,
         nullValue=MISSING,

@@ -77,6 +77,7 @@ def test_a_restarted_stream_still_knows_the_checks_it_has_counted(spark, awkward
         delivery.write.parquet(landing, mode="append")
         streams.track_monthly_checks(watch_table(spark, landing, checks.schema, 1), output).awaitTermination()
     assert_same(BatchStore(spark, output).read(streams.MONTHLY_CHECKS), defined(awkward, "stream_monthly_checks"))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "out" / "_stream" / "offsets" / "0").read_text()
 
 
 def test_runs_may_be_published_in_any_order_and_again(spark, awkward, tmp_path):

@@ -244,7 +244,8 @@ def test_gap_fit_maximises_the_likelihood_of_whole_spells(spark, folder):
 
 
 @pytest.mark.parametrize("job, counts", [(rates.fit_spells, "spell_counts"), (rates.cross_validate, "exposure")])
-def test_fixed_effect_fits_are_the_same_over_shards(spark, awkward, job, counts):
+def test_fixed_effect_fits_are_the_same_over_shards(spark, awkward, monkeypatch, job, counts):
+    monkeypatch.setattr("herdstats.fitting.shards.MAX_BROADCAST_NUMBERS", 0)
     inputs = Inputs(spark, awkward).keep(counts)
     split, whole = (job(getattr(inputs, counts), inputs.winter_index, size) for size in (1, 100))
     assert_same(split, whole, abs=1e-7)

@@ -102,6 +102,7 @@ def test_saved_output_is_sorted_reported_and_replaced(spark, tmp_path, layout, t
     saved = [(line.get("Id") or line["ID"], line["CollectionType"]) for line in lines]
     assert saved == [(tag, kind) for tag, _, kind in rows(records, "id", "seq", "collectiontype")]
     assert {(line["Species"], line["Weight"]) for line in lines} == {("Mule Deer", "NA")}
+    assert {line["Dead"] for line in lines} == {"TRUE", "FALSE", "NA"}
     assert any(' fence, "old" wire' in line.values() for line in lines)
     assert rows(spark.read.parquet(f"{output}/dropped_animals"), "animal_tag") == [("d4",)]
     assert rows(spark.read.parquet(f"{output}/rejected_files"), "file_name", "verdict") == [("stock.csv", "bad_header")]
@@ -121,6 +122,7 @@ def test_output_inside_the_input_is_refused(spark, tmp_path, path, output):
         ("a [1]", ["one.csv", "two.csv"]),
         ("a [1]/one", ["one.csv"]),
         ("a [1]/two.csv", ["two.csv"]),
+        ("*/t*.csv", ["two.csv"]),
         ("*", ["four.csv", "one.csv", "two.csv"]),
     ],
 )
