@@ -1,9 +1,7 @@
 """Building small inputs and comparing results."""
 
-import io
 import math
 from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
 from functools import cache
 
 import duckdb
@@ -67,9 +65,7 @@ def table(folder: str, name: str) -> pd.DataFrame:
 
 
 def plan_of(result: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
 def rows(result: DataFrame | pa.Table | Sequence[tuple], *columns: str) -> list[tuple]:

@@ -34,7 +34,7 @@ def outcomes(request, spark):
 def test_job_matches_its_definition(outcomes, request, tables, name):
     expected = defined(request.getfixturevalue(tables), name)
     plan, actual = outcomes[tables, name].result()
-    assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas|InArrow", plan)
+    assert "Physical Plan" in plan and not re.search("Cartesian|NestedLoop|EvalPython|InPandas|InArrow", plan)
     assert actual.column_names == expected.column_names
     assert actual.num_rows > 0
     assert_same(actual, expected)
