@@ -1,0 +1,45 @@
+"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from herdstats.operators.distribution import join_splittable
+from herdstats.sources.workspace import checkpointed
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    turned = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
+    return edges.select(F.inline(F.array(F.struct("node", "other"), turned)))
+
+
+def _with_least_neighbour(edges: DataFrame) -> DataFrame:
+    return join_splittable(edges, edges.groupBy("node").agg(F.min("other").alias("least")), ["node"])
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the least of the node and its neighbours."""
+    larger = _with_least_neighbour(_both_ways(edges)).filter("other > node")
+    return larger.select(F.col("other").alias("node"), F.least("least", "node").alias("other"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the least of them."""
+    moved = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
+    return _with_least_neighbour(edges).select(moved.alias("node"), F.col("least").alias("other")).distinct()
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    nodes = _both_ways(edges).groupBy("node").agg(F.count("*").alias("degree"), F.min("other").alias("least"))
+    return nodes.filter("degree > 1 AND least < node").count() == 0
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """From two columns of linked ids: every ``node`` that is not the least of its component, and that ``root``.
+
+    The number of edges never grows, the rounds are logarithmic in practice, and a node may have any degree.
+    """
+    ends = links.toDF("a", "b").filter("a != b")
+    edges = checkpointed(ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")))
+    while not _are_stars(edges):
+        edges = checkpointed(_small_star(_large_star(edges)))
+    return edges.toDF("node", "root")
