@@ -23,8 +23,13 @@ BLOCK_TAGS = frozenset(
 OPAQUE_TAGS = "script style title template noscript iframe svg textarea select button".split()
 CONTROL_TAGS = frozenset(("input", "textarea", "select", "button"))
 # The open elements that a start tag ends, besides a paragraph.
-IMPLIED_ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")} | {
-    "tr": ("td", "th", "tr")
+IMPLIED_ENDS = {
+    "li": ("li",),
+    "dt": ("dt", "dd"),
+    "dd": ("dt", "dd"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
 }
 
 # What tags, and the words in class, id and role attributes, usually stand for.
@@ -96,8 +101,8 @@ class _Reader:
     def _end_text(self) -> None:
         if self.pieces:
             if text := " ".join("".join(self.pieces).split()):
-                stops = text.count(".") + text.count(",")
-                self.texts[self._add(ROLES["text"], len(text), min(self.link_chars, len(text)), stops, self.tags)] = text
+                links, stops = min(self.link_chars, len(text)), text.count(".") + text.count(",")
+                self.texts[self._add(ROLES["text"], len(text), links, stops, self.tags)] = text
             self.pieces, self.link_chars, self.tags = [], 0, 0
 
     def _close(self) -> str:
@@ -133,7 +138,7 @@ class _Reader:
 
     def read(self, page: str) -> None:
         self.open.append(("", self._add(0)))
-        parts = _MARKUP.split(page.removeprefix("﻿")) + [None] * 3
+        parts = _MARKUP.split(page.removeprefix("\N{BYTE ORDER MARK}")) + [None] * 3
         for text, opaque, name, attributes in zip(parts[0::4], parts[1::4], parts[2::4], parts[3::4]):
             if text:
                 self.pieces.append(_unescaped(text) if "&" in text else text)
@@ -209,7 +214,7 @@ class Forest:
     def features(self) -> np.ndarray:
         """A row per feature and a column per node: roles, depth, subtree densities, siblings and landmarks."""
         chars, links, stops, tags, controls = map(self.below, self._own)
-        blocks, titles = self.below(self._has("text")), self.below(self._has("title"))
+        blocks, titles, content = self.below(self._has("text")), self.below(self._has("title")), self._has("content")
         # A wrapper such as class="with-sidebar" that holds the headline does not make its content boilerplate.
         marked = self.above(self._has(*BOILERPLATE_ROLES) & (titles == 0)) > 0
         own_prose = (self._own[0] - self._own[1]) * ~marked
@@ -217,7 +222,7 @@ class Forest:
         link_density, earlier = links / (chars + 1), offsets_of(own_prose)[:-1]
         columns = [
             *map(self._has, ROLES),
-            *(self._has(*BOILERPLATE_ROLES), marked, self.above(self._has("content")), self.below(self._has("content"))),
+            *(self._has(*BOILERPLATE_ROLES), marked, self.above(content), self.below(content)),
             *(self.depths, chars, blocks, titles, controls, np.bincount(self.parents, minlength=len(self))),
             *(link_density, link_density[self.parents], stops / (chars + 1), chars / (tags + 1), chars / (blocks + 1)),
             *(prose / (chars + 1), prose / (prose[root] + 1), prose / (prose[self.parents] + 1)),

@@ -51,9 +51,9 @@ def compose_labelled_pages(pages: DataFrame, count: int = 1_000) -> DataFrame:
     """Make up to ``count`` labelled pages (``html``, ``main_text``) by setting sampled pages' text in new layouts."""
     sample = staged(_least_by_hash(pages.select("html"), count))
     copies = F.explode(F.sequence(F.lit(1), F.lit(count // max(sample.count(), 1))))
-    seeded = sample.select("html", "hash", copies.alias("copy")).select("html", F.xxhash64("hash", "copy").alias("seed"))
-    inputs = F.col("html"), F.col("seed")
-    return staged(with_computed(spread(seeded, "seed"), "html string, main_text string", _lay_out, *inputs).drop("seed"))
+    repeated = spread(sample.withColumn("copy", copies), "hash", "copy")
+    inputs = F.col("html"), F.xxhash64("hash", "copy")
+    return staged(with_computed(repeated, "html string, main_text string", _lay_out, *inputs).drop("hash", "copy"))
 
 
 def _label_nodes(pages: pa.Array, main_texts: pa.Array) -> Iterator[dict]:

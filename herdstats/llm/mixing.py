@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from herdstats.llm import frames
 from herdstats.llm.frames import staged, unused_name
-from herdstats.operators.distribution import spread
+from herdstats.operators.distribution import spread, task_count
 
-# Where the distributions are too many to broadcast, a source is joined in pieces of this many documents.
-ROWS_PER_SALT = 50_000
+# Where the distributions are too many to broadcast, this many of the largest sources are salted for the join.
+SALTED_SOURCES = 1_000
 # The most copies of one document that a single task makes.
 COPIES_PER_TASK = 10_000
 
@@ -54,13 +54,9 @@ def repetition_rates(
 def _poisson_tables(rates: DataFrame) -> DataFrame:
     """Each source's distribution function from the count ``lowest`` on. Less than 1e-20 lies outside the table."""
     reach = 10 * F.sqrt("rate") + 20
+    likely = F.sequence(F.greatest(F.floor(F.col("rate") - reach), F.lit(0)), F.ceil(F.col("rate") + reach))
     counts = rates.filter("rate > 0").select(
-        _source_key(F.col("source")).alias("key"),
-        F.ceil(F.col("documents") / ROWS_PER_SALT).alias("salts"),
-        "rate",
-        F.explode(F.sequence(F.greatest(F.floor(F.col("rate") - reach), F.lit(0)), F.ceil(F.col("rate") + reach))).alias(
-            "count"
-        ),
+        _source_key(F.col("source")).alias("key"), "documents", "rate", F.explode(likely).alias("count")
     )
     # Masses are built from their ratios rate / count, because exp(-rate) underflows for a high rate.
     source = Window.partitionBy("key")
@@ -71,7 +67,7 @@ def _poisson_tables(rates: DataFrame) -> DataFrame:
     )
     return (
         masses.withColumn("at_most", F.sum("mass").over(so_far) / F.sum("mass").over(source))
-        .groupBy("key", "salts")
+        .groupBy("key", "documents")
         .agg(F.min("count").alias("lowest"), F.sort_array(F.collect_list("at_most")).alias("at_most"))
     )
 
@@ -101,9 +97,9 @@ def mix_sources(
     if (entries or 0) <= frames.MAX_BROADCAST_ROWS:
         joined = docs.join(F.broadcast(tables), same_source)
     else:
-        salts = tables.agg(F.max(F.col(table).salts)).first()[0]
-        hot = [row[0] for row in tables.filter(F.col(table).salts > 1).select(F.col(table).key).collect()]
-        pieces = F.when(F.col(table).salts > 1, salts).otherwise(1)
+        largest = tables.orderBy(F.col(table).documents.desc()).limit(SALTED_SOURCES).select(F.col(table).key)
+        hot, salts = [row[0] for row in largest.collect()], task_count(docs.sparkSession)
+        pieces = F.when(F.col(table).key.isin(hot), salts).otherwise(1)
         piece = F.when(_source_key(F.col("source")).isin(hot), F.pmod(draw, F.lit(salts))).otherwise(0)
         salted = tables.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1)))
         joined = docs.join(salted, same_source & (piece == F.col(salt)))

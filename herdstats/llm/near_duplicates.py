@@ -23,6 +23,8 @@ from herdstats.operators.distribution import join_splittable, spread
 # A pivot's members are compared in tiles whose two sides hold about this many shingles each.
 SLICE_SHINGLES = 100_000
 
+# Sampling passes over its shingles hundreds of times, so it takes few enough at once to stay in the CPU's cache.
+_SAMPLED_AT_ONCE = 1 << 14
 _ROUNDING = 1e-12
 
 
@@ -50,7 +52,9 @@ def weighted_samples(features: np.ndarray, weights: np.ndarray, offsets: np.ndar
     return scramble(samples)
 
 
-def _band_keys(bands: int, rows: int, ids: pa.Array, shingles: pa.Array, weights: pa.Array, private: pa.Array):
+def _band_keys(
+    bands: int, rows: int, ids: pa.Array, shingles: pa.Array, weights: pa.Array, private: pa.Array
+) -> Iterator[dict]:
     (features, offsets), (weights, _) = from_lists(shingles), from_lists(weights)
     # A text's private shingles act as one feature that no other text has.
     features = np.insert(features, offsets[1:], scramble(ids.to_numpy()).view(np.int64))
@@ -59,7 +63,7 @@ def _band_keys(bands: int, rows: int, ids: pa.Array, shingles: pa.Array, weights
     multipliers = scramble(np.arange(1, bands * rows + 1)) | np.uint64(1)
     first = 0
     while first < len(ids):
-        end = min(np.searchsorted(offsets, offsets[first] + (1 << 14)), len(ids))
+        end = min(np.searchsorted(offsets, offsets[first] + _SAMPLED_AT_ONCE), len(ids))
         part = slice(offsets[first], offsets[end])
         samples = weighted_samples(features[part], weights[part], offsets[first : end + 1] - part.start, bands * rows)
         keys = (samples * multipliers).reshape(-1, rows).sum(axis=1)
@@ -125,27 +129,27 @@ def _verified_links(members: DataFrame, vectors: DataFrame, threshold: float) ->
     )
     as_member = tiles("height", lambda row: (row, own("width")), False)
     as_probe = tiles("width", lambda column: (own("height"), column), True)
-    placed = join_splittable(members, grids.filter("height > 0"), ["pivot"]).select(
-        "pivot", "doc_id", "class_id", F.inline(F.when(F.col("probe"), F.concat(as_member, as_probe)).otherwise(as_member))
-    )
+    places = F.inline(F.when(F.col("probe"), F.concat(as_member, as_probe)).otherwise(as_member))
+    gridded = join_splittable(members, grids.filter("height > 0"), ["pivot"])
+    placed = gridded.select("pivot", "doc_id", "class_id", places)
     once = placed.groupBy("pivot", "tile", "doc_id", "class_id").agg(F.max("probe").alias("probe"))
     grouped = spread(once.join(vectors, "doc_id"), "pivot", "tile").groupBy("pivot", "tile")
     return staged(grouped.applyInArrow(lambda tile: _compare_tile(threshold, tile), "node long, root long"))
 
 
-def _near_classes(vectors: DataFrame, threshold: float, bands: int, rows: int) -> Iterator[DataFrame]:
+def _near_classes(vectors: DataFrame, threshold: float, bands: int, rows: int) -> DataFrame:
     """Links that connect the same texts as all verified pairs of all buckets do."""
     members = _neighbourhoods(vectors, bands, rows)
     around_pivots = members.withColumns({"class_id": F.col("doc_id"), "probe": F.col("doc_id") == F.col("pivot")})
     classes = connected_components(_verified_links(around_pivots, vectors, threshold))
-    yield classes
 
     known = members.join(classes.toDF("doc_id", "root"), "doc_id", "left").join(
         classes.toDF("pivot", "pivot_root"), "pivot", "left"
     )
     class_id = F.coalesce("root", "doc_id")
     outside = class_id != F.coalesce("pivot_root", "pivot")
-    yield _verified_links(known.select("pivot", "doc_id", class_id.alias("class_id"), outside.alias("probe")), vectors, threshold)
+    remaining = known.select("pivot", "doc_id", class_id.alias("class_id"), outside.alias("probe"))
+    return classes.union(_verified_links(remaining, vectors, threshold))
 
 
 def _duplicates(docs: DataFrame, threshold: float, shingle_words: int, bands: int, rows: int) -> tuple[DataFrame, bool]:
@@ -166,9 +170,7 @@ def _duplicates(docs: DataFrame, threshold: float, shingle_words: int, bands: in
     originals = originals.distinct() if repeated else originals
 
     vectors = staged(tf_idf_vectors(originals, count, total_bytes or 0, shingle_words, threshold))
-    links = copies
-    for found in _near_classes(vectors, threshold, bands, rows):
-        links = links.union(found)
+    links = copies.union(_near_classes(vectors, threshold, bands, rows))
     return broadcast_if_small(connected_components(links)), repeated
 
 

@@ -128,7 +128,8 @@ class _Coder:
             symbols, offsets = self.encode(chunk, group)
             lengths[rows] = np.diff(offsets)
             # One sort brings equal n-grams together, so each is looked up once, and remembers whose they are.
-            tagged = np.sort((self.packing.keys(symbols, offsets) << CHUNK_ROW_BITS | owners_of(offsets)).view(np.uint64))
+            tagged = (self.packing.keys(symbols, offsets) << CHUNK_ROW_BITS | owners_of(offsets)).view(np.uint64)
+            tagged.sort()
             keys = (tagged >> np.uint64(CHUNK_ROW_BITS)).view(np.int64)
             owners = tagged.view(np.int64) & (1 << CHUNK_ROW_BITS) - 1
             starts, sizes = runs(keys)

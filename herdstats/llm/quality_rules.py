@@ -102,20 +102,24 @@ def _vocabularies(docs: DataFrame, language: Column, size: int) -> dict[int, Key
     return {row[0]: KeySet(np.array(row[1])) for row in frequent.agg(F.sort_array(F.collect_list("key"))).collect()}
 
 
-def fit_perplexity_bands(reference: DataFrame, order: int = 3, vocabulary: int = 126) -> PerplexityBands:
-    """Count a modified Kneser-Ney model per ``lang`` over all reference texts, and see how they score under it.
-
-    Centre and spread come from the exact median and quartiles, to a thousandth of a bit, so the reference may be
-    the corpus itself as long as most of it is sound. A null language is the language ``und``.
+def fit_perplexity_bands(
+    docs: DataFrame, reference: DataFrame | None = None, order: int = 3, vocabulary: int = 126
+) -> PerplexityBands:
+    """Count a modified Kneser-Ney model per ``lang`` over all reference texts, and see how all documents score.
+
+    The reference is the documents themselves unless a cleaner corpus is given. The bands come from the documents to
+    be judged either way, since a model finds its own texts easier than any others. They rest on the exact median and
+    quartiles, to a thousandth of a bit, so most documents must be sound. A null language is the language ``und``.
     """
-    spark = reference.sparkSession
-    texts = reference.select("text", "lang")
+    spark = docs.sparkSession
+    texts = (docs if reference is None else reference).select("text", "lang")
     languages = languages_of(texts, _language())
     language = language_number(languages, _language())
     encode = partial(_encode, spark.sparkContext.broadcast(_vocabularies(texts, language, vocabulary)))
     model = train_kneser_ney(texts, Packing(order, _FIRST_WORD + vocabulary), encode, language)
 
-    coded = model.with_code_lengths(texts, "code", language).filter("code.symbols > 1")
+    modelled = docs.select("text", "lang").filter(language >= 0)
+    coded = model.with_code_lengths(modelled, "code", language).filter("code.symbols > 1")
     quartiles = F.percentile(F.round(F.col("code").bits[0] / F.col("code").symbols, 3), [0.25, 0.5, 0.75])
     bands = coded.groupBy(language.alias("language")).agg(
         quartiles[1].alias("centre"),
@@ -136,7 +140,7 @@ def apply_quality_rules(
     """Add the columns of ``count_rules``, ``perplexity``, ``min_perplexity``, ``max_perplexity`` and ``kept``.
 
     A document is kept if it passes the counts and its perplexity lies in the band of its language. Texts shorter
-    than is typical get a wider band, as their perplexity varies more. A language that the reference lacked has no
+    than is typical get a wider band, as their perplexity varies more. A language that was not fitted has no
     band, so the counts alone decide. A null text is an empty one. Every row is judged by itself and in full.
     """
     code, band = unused_name(), unused_name()

@@ -48,7 +48,8 @@ def score_unigrams(docs: DataFrame, training: DataFrame) -> DataFrame:
     partly = docs.withColumn(part, computed("tokens long, log_counts double, rare array<long>", score, F.col("text")))
     partly = checkpointed(partly.drop("text").withColumn(row, F.monotonically_increasing_id()))
     rare = partly.select(row, F.explode(F.col(part).rare).alias("key")).join(counts, "key").groupBy(row)
-    found = rare.agg(F.struct(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("logs")).alias(rest))
+    totals = F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("logs")
+    found = rare.agg(F.struct(*totals).alias(rest))
     tokens, logs = F.col(part).tokens, F.col(part).log_counts + F.coalesce(F.col(rest).logs, F.lit(0.0))
     scores = {
         "n_tokens": tokens,
