@@ -3,6 +3,8 @@
 import posixpath
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -45,6 +47,24 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return 0 if found is None else len(found)
 
 
+def file_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The size of every file that a glob matches, by its path."""
+    system, location = _resolve(spark, pattern)
+    return {found.getPath().toString(): found.getLen() for found in system.globStatus(location) or () if found.isFile()}
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder in the parent, and remove that folder again at the end of the block."""
+    folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+    system, location = _resolve(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = _resolve(spark, path)
     system.mkdirs(location)

@@ -8,7 +8,7 @@ import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager
-from functools import partial
+from functools import partial, reduce
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -22,6 +22,8 @@ from herdstats.session import ship_package, unless_configured
 from herdstats.sources import filesystem
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_OPENED_SCHEMA = "path string, modificationTime timestamp, content binary"
+_HIDDEN_NAME = re.compile(r"/[_.][^/]*$|\._COPYING_$")
 
 # A file stream ignores files much older than the newest one it has seen. No upload is too late here.
 FOREVER = "36500d"
@@ -50,29 +52,57 @@ def bulk_listing(spark: SparkSession) -> AbstractContextManager:
     return unless_configured(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
 
 
+def _described(files: DataFrame) -> DataFrame:
+    return files.select(
+        F.regexp_replace("path", "/[^/]*$", "").alias("folder"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("modificationTime").alias("uploaded_at"),
+        F.col("content").cast("string").alias("csv_text"),
+    )
+
+
 def _file_texts(reader, pattern: str) -> DataFrame:
     # Loading the folders, not each file, lets Spark list them in bulk. The depth test leaves out the files
     # of subfolders before any of them is opened.
     files = reader.format("binaryFile").schema(_FILE_SCHEMA).option("recursiveFileLookup", True)
-    depth = F.size(F.split("_metadata.file_path", "/+"))
-    return (
-        files.load(pattern.removesuffix("/*"))
-        .filter(depth == len(re.split("/+", pattern)))
-        .select(
-            F.regexp_replace("path", "/[^/]*$", "").alias("folder"),
-            F.substring_index("path", "/", -1).alias("file_name"),
-            F.col("modificationTime").alias("uploaded_at"),
-            F.col("content").cast("string").alias("csv_text"),
-        )
-    )
+    path = F.col("_metadata.file_path")
+    wanted = (F.size(F.split(path, "/+")) == len(re.split("/+", pattern))) & ~path.rlike(_HIDDEN_NAME.pattern)
+    return _described(files.load(pattern.removesuffix("/*")).filter(wanted))
 
 
-def scan_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """Folder, name, time and text of every non-empty file that a ``sheet_pattern`` matches."""
+def _listed_files(spark: SparkSession, pattern: str) -> DataFrame:
     with bulk_listing(spark):
         return _file_texts(spark.read, pattern)
 
 
+def _uri(path: str) -> str:
+    return quote(re.sub(r"^s3[an]:", "s3:", path), safe="/:@")
+
+
+def _read_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for path in (path for batch in batches for path in batch["path"].to_pylist()):
+        system, location = FileSystem.from_uri(_uri(path))
+        with system.open_input_stream(location, compression=None) as stream:
+            content = stream.read()
+        changed = pa.array([system.get_file_info(location).mtime], pa.timestamp("us", "UTC"))
+        yield pa.record_batch({"path": [path], "modificationTime": changed, "content": [content]})
+
+
+def scan_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """Folder, name, time and text of every file that a ``sheet_pattern`` matches.
+
+    Spark's file source passes over empty files and those that it takes for hidden, so tasks open these themselves.
+    """
+    sizes = filesystem.file_sizes(spark, pattern)
+    skipped = [path for path, size in sizes.items() if not size or _HIDDEN_NAME.search(path)]
+    scans = [_listed_files(spark, pattern)] if len(skipped) < len(sizes) else []
+    if skipped or not scans:
+        ship_package(spark)
+        paths = spark.createDataFrame([(path,) for path in skipped], "path string")
+        scans.append(_described(paths.mapInArrow(_read_paths, _OPENED_SCHEMA)))
+    return reduce(DataFrame.union, scans)
+
+
 def watch_files(spark: SparkSession, pattern: str, files_per_batch: int) -> DataFrame:
     """The files of ``scan_files`` as a stream that delivers each of them once."""
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=FOREVER)
@@ -90,7 +120,7 @@ def tag_cohort(
 
 def _safe_name(name: str) -> str:
     """A name from the data as one path segment that cannot escape its folder or be taken for hidden."""
-    return re.sub(r"[^A-Za-z0-9_.()-]|^[_.]|^$", "-", name)[-150:]
+    return re.sub(r"[^A-Za-z0-9_()-]|^_|^$", "-", name)[-150:]
 
 
 def _write_uploads(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,38 +132,39 @@ def _write_uploads(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
             system.create_dir(folder)
             with system.open_output_stream(draft, compression=None) as stream:
                 stream.write((upload["csv_text"] or "\n").encode())
-            system.move(draft, f"{folder}/{upload['file_id']}_{_safe_name(upload['file_name'])}")
+            system.move(draft, f"{folder}/{upload['file_id']}.csv")
         yield pa.record_batch({"n_files": [batch.num_rows]})
 
 
 def unpack_uploads(uploads: DataFrame, root: str) -> tuple[str, int]:
     """Restore archived uploads as files in cohort folders; return their glob and their number.
 
-    Tasks write the files, each under a name that starts with its id, so a retried task changes nothing.
+    Tasks write the files, each named by its id alone, so none looks hidden and a retried task changes nothing.
     An empty upload becomes a blank line, since Spark does not list files without content.
     """
     spark = uploads.sparkSession
     ship_package(spark)
     root = filesystem.qualified(spark, root)
-    uri = quote(re.sub(r"^s3[an]:", "s3:", root), safe="/:@")
-    files = with_enough_tasks(uploads.select("file_id", "folder", "file_name", "csv_text"))
-    written = files.mapInArrow(partial(_write_uploads, uri), "n_files long")
+    files = with_enough_tasks(uploads.select("file_id", "folder", "csv_text"))
+    written = files.mapInArrow(partial(_write_uploads, _uri(root)), "n_files long")
     n_files = written.agg(F.sum("n_files")).first()[0] or 0
     filesystem.make_folder(spark, root)
     return filesystem.literal_glob(root) + ("/*/*" if n_files else "/*"), n_files
 
 
-def label_unpacked(files: DataFrame, uploads: DataFrame) -> DataFrame:
+def label_unpacked(files: DataFrame, uploads: DataFrame, how: str = "inner") -> DataFrame:
     """Give files restored by ``unpack_uploads`` the id, names and cohort labels they were uploaded with."""
-    file_id = F.substring_index("file_name", "_", 1).try_cast("long")
+    file_id = F.substring_index("file_name", ".", 1).try_cast("long")
     texts = spread(files.select(file_id.alias("file_id"), "csv_text"), "file_id")
-    return texts.join(uploads.drop("csv_text").hint("shuffle_hash"), "file_id")
+    return texts.join(uploads.drop("csv_text").hint("shuffle_hash"), "file_id", how)
 
 
 def read_unpacked(uploads: DataFrame, root: str) -> DataFrame:
-    """Restore uploads under the root and read them from there as sheet files."""
+    """Restore uploads under the root and read them from there as sheet files. One that is not found is an error."""
     pattern, _ = unpack_uploads(uploads, root)
-    return label_unpacked(scan_files(uploads.sparkSession, pattern), uploads)
+    files = label_unpacked(_listed_files(uploads.sparkSession, pattern), uploads, "right")
+    lost = F.raise_error(F.concat(F.lit("The restored file was not read for upload "), "file_id"))
+    return files.withColumn("csv_text", F.coalesce("csv_text", lost))
 
 
 def require_outside(spark: SparkSession, output_dir: str, pattern: str) -> None:

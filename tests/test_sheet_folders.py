@@ -8,7 +8,7 @@ import pytest
 from herdstats.operators import sheets
 from herdstats.operators.records import LEGACY_COLUMNS, V2_COLUMNS, CausePatterns
 from herdstats.plans.sheets import check_sheet_files, convert_folder, read_folder, read_sheets, sheets_to_annual_rates
-from tests.support import assert_same, rows, table
+from tests.support import assert_same, rows, table, write_tables
 
 SHEET = """\
 Animal_ID,Freq,Unit,CaptureDate,COD,1/15/2015,2/15/2015,3/15/2015,4/15/2015
@@ -134,6 +134,24 @@ def test_a_path_is_a_folder_a_sheet_or_a_glob_and_never_descends(spark, tmp_path
     assert rows(lines.groupBy("file_name").count()) == [(name, 8) for name in files]
 
 
+def test_files_that_spark_would_pass_over_are_converted_or_rejected(spark, tmp_path):
+    folder = folder_with(tmp_path / "in é%20", plain=SHEET, _late=SHEET.replace("\nd", "\nlate"), empty="")
+    (Path(folder) / "more.csv._COPYING_").write_text(SHEET.replace("\nd", "\nmore"))
+    records = convert_folder(spark, folder, "legacy", *COHORT, str(tmp_path / "out"))
+    assert rows(records.groupBy(records.id.substr(1, 1)).count()) == [("d", 16), ("l", 16), ("m", 16)]
+    rejected = spark.read.parquet(str(tmp_path / "out" / "rejected_files"))
+    assert rows(rejected, "file_name", "verdict") == [("empty.csv", "empty")]
+    assert records.select("folder").distinct().count() == 1
+    assert rows(read_folder(spark, f"{folder}/_late", "legacy"), "file_name") == [("_late.csv",)]
+
+
+def test_an_upload_is_read_whatever_its_name(spark, tmp_path):
+    names = ("_late.csv", ".csv", "late.csv._COPYING_", "../x.csv")
+    uploads = [(at - 1, name, name, "legacy", *COHORT, None, SHEET) for at, name in enumerate(names)]
+    lines = read_sheets(spark, write_tables(tmp_path, collar_sheets=uploads))
+    assert rows(lines.groupBy("file_name").count()) == [(name, 8) for name in sorted(names)]
+
+
 def test_a_wrong_path_or_layout_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_folder(spark, str(tmp_path / "absent"), "legacy")
