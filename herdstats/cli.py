@@ -23,6 +23,8 @@ OPTIONS = {
     "sex_column": {"help": f"the column with each animal's sex in a mixed sheet (default: {SEX_COLUMN})"},
     "variant": {"help": "the model variant to fit"},
     "variants": {"nargs": "+", "help": "the model variants to fit (default: all)"},
+    "families": {"nargs": "+", "help": "the model families among kf, ms and comp (default: all)"},
+    "log_recruitment_range": {"type": float, "nargs": 2, "help": "the bounds of the prior of log recruitment"},
     "variants_per_batch": {"type": int, "help": "how many variants to fit between two commits"},
     "sd": {"type": float, "help": "the sd at which all effects are held"},
     "sd_sets": {"type": int, "help": "at how many sets of sds each model is refitted"},

@@ -22,7 +22,6 @@ SD_TOLERANCE = 0.0095
 
 # The remaining gain in log posterior below which a point is close enough to the mode to update the sds.
 NEAR_MODE = 0.01
-MAX_PASSES = 2000
 BACKTRACK = 0.3
 SHORTEST_STEP = 1e-10
 
@@ -74,31 +73,24 @@ class Model(ABC):
         """The gradient that takes one Newton step from the mode to the posterior mean; 0 leaves it there."""
         return np.zeros_like(search.point)
 
-    def nodes(self, search: "Search") -> dict[str, np.ndarray]:
-        """The reported unknowns and sds. Only the lead shard gives the shared ones."""
-        described = np.concatenate([self.unknowns, self.sds])
+    def reported_nodes(self, search: "Search") -> tuple[np.ndarray, np.ndarray]:
+        """The unknowns and sds that this shard reports, and which of all they are. The lead has the shared ones."""
         wanted = np.append(self.unknowns["reported"] & search.speaks_for, (search.pool_sizes > 0) & search.is_lead)
-        columns = {name: described[name] for name in ("term", *NODE_INDEXES)}
-        columns["estimate"] = np.append(search.point, search.sds)
-        columns["se"] = np.append(np.sqrt(search.variances()), search.sds * np.nan)
-        return {name: column[wanted] for name, column in columns.items()}
+        return np.concatenate([self.unknowns, self.sds])[wanted], wanted
+
+    def nodes(self, search: "Search") -> dict[str, np.ndarray]:
+        """The reported nodes with their estimates and standard errors."""
+        described, wanted = self.reported_nodes(search)
+        return {name: described[name] for name in ("term", *NODE_INDEXES)} | {
+            "estimate": np.append(search.point, search.sds)[wanted],
+            "se": np.append(np.sqrt(search.variances()), search.sds * np.nan)[wanted],
+        }
 
     def adequacy(self, search: "Search") -> dict[str, np.ndarray]:
         """The shard's part of the deviance at the mode, and of the number of unknowns that the data determine."""
         determined = 1 - search.prior_precisions(self) * search.variances()
         return {"deviance": -2 * self.derivatives(search.point).value, "n_effective": determined @ search.speaks_for}
 
-    def sd_evidence(self, search: "Search") -> dict[str, np.ndarray]:
-        """What the data say about each sd: the likelihood's precision and score along uncorrelated contrasts."""
-        pools = self.unknowns["pool"]
-        found = [np.zeros((3, 0))]
-        for pool, sd in enumerate(search.sds if pools.max() >= 0 else ()):
-            members = np.flatnonzero((pools == pool) & search.speaks_for)
-            variances, contrasts = np.linalg.eigh(search.covariance(members))
-            precision, score = np.maximum(1 / variances - sd**-2, 0), search.point[members] @ contrasts / variances
-            found.append([np.full(len(members), pool), precision, score] if len(members) else [[pool], [0], [0]])
-        return dict(zip(("pool", "precision", "score"), np.hstack(found)))
-
 
 class Sums(NamedTuple):
     """What shards add up: the objective, and the Newton system left for the shared unknowns."""
@@ -201,7 +193,7 @@ class Search:
         reduced = gradient[:n_shared] - slope.ravel() @ coupling
         return Sums(value, own_gain, reduced, information, self.is_member.sum(axis=1), moments)
 
-    def decide(self, model: Model, totals: Sums) -> None:
+    def decide(self, model: Model, totals: Sums, max_passes: int) -> None:
         """Given the sums of all shards, accept the trial point and plan the next step, or shorten the last."""
         self.passes += 1
         given_up = self.length == 0
@@ -210,7 +202,7 @@ class Search:
         else:
             self.length *= BACKTRACK
         self.finished = self.converged or given_up
-        if self.passes >= MAX_PASSES or self.length < SHORTEST_STEP:
+        if self.passes >= max_passes or self.length < SHORTEST_STEP:
             # Give up, after one more pass at the best point so far for its standard errors.
             self.length = 0.0
 
@@ -252,6 +244,14 @@ class Search:
         through_shared = (loadings @ self.shared_covariance * loadings).sum(axis=1)
         return through_shared + np.pad(np.einsum("bii->bi", self.own_covariance).ravel(), (loadings.shape[1], 0))
 
+    def own_parts(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For equally many own unknowns a block: their covariances given the shared ones, and loadings on those."""
+        own = chosen - len(self.shared_covariance)
+        block, place = np.divmod(own, self.own_covariance.shape[-1])
+        blocks = np.unique(block)
+        place = place.reshape(len(blocks), -1)
+        return self.own_covariance[blocks[:, None, None], place[..., None], place[:, None]], -self.coupling[own]
+
     def covariance(self, chosen: np.ndarray) -> np.ndarray:
         """That inverse among the chosen unknowns, whose positions are the last axis of an array."""
         if chosen.size * len(self.shared_covariance) > len(self.point) ** 2:

@@ -1,5 +1,7 @@
 """The array arithmetic of the survival and composition models on one shard of herds."""
 
+from typing import NamedTuple
+
 import numpy as np
 
 from herdstats.fitting.newton import Derivatives, Model, Search, unknowns
@@ -12,6 +14,13 @@ from herdstats.operators.surveys import RATIOS, SHARES
 SWITCHED_OFF = {"tau": 1e30, "pool": -1, "reported": False}
 
 
+class Terms(NamedTuple):
+    """By herd, sex and year: the intercept, slope, herd effect and period effects of each outcome."""
+
+    values: np.ndarray
+    covariance: np.ndarray
+
+
 class RateModel(Model):
     """Multinomial counts by sex, herd and period, with logits that add a term for each and for winter."""
 
@@ -31,6 +40,7 @@ class RateModel(Model):
         counts = np.zeros((n_outcomes + 1, n_sexes, len(shard), len(self.years) * n_months))
         for outcome, layer in enumerate(counts):
             np.add.at(layer, ((cells["sex"] - 1) % n_sexes, herd, period(cells["month"])), cells[f"count_{outcome}"])
+        self.at_risk = counts.sum(axis=0).swapaxes(0, 1).reshape(len(shard), n_sexes, len(self.years), n_months)
         self.wsi = np.full((len(shard), len(self.years)), np.nan if by_winter else 0.0)
         if by_winter:
             winter_herd, winters = shard.rows("winters")
@@ -41,7 +51,7 @@ class RateModel(Model):
         features[-1] = np.nan_to_num(self.wsi).repeat(n_months, axis=1)
 
         has_herd = np.isin(np.arange(len(shard)), herd)
-        has_period = np.isin(np.arange(counts.shape[-1]), period(np.array(given["months"])))
+        has_period = np.isin(np.arange(counts.shape[-1]), [period(month["month"]) for month in given["months"]])
         fixed, herds, periods = self._describe(family, given, n_sexes, has_herd, has_period)
 
         # Eliminate the factor with more levels. Herds are the blocks whenever a study spans shards.
@@ -117,24 +127,32 @@ class RateModel(Model):
             np.einsum("klba->bkl", crossed),
         )
 
-    def _predict(self, search: Search, n_months: int):
-        """Rates by herd, sex, year and month, their log-gradients by logit, and a delta method for those.
-
-        The function takes gradients of quantities by month and logit. Rates are NaN where a term is missing.
-        """
+    def _terms_at(self, n_months: int) -> np.ndarray:
+        """The positions of the ``Terms`` among the unknowns."""
         n_outcomes = len(self.counts)
         terms = np.empty((len(self.wsi), len(self.fixed_at) - 1, len(self.years), 3 + n_months, n_outcomes), int)
         terms[..., 0, :], terms[..., 1, :] = self.fixed_at[:-1, None], self.fixed_at[-1]
         terms[..., 2, :] = self.herd_at[:, None, None]
         terms[..., 3:, :] = self.period_at.reshape(len(self.years), -1, n_outcomes)
-        design = np.ones((*terms.shape[:3], n_months, 3 + n_months))
-        design[..., 0] = np.where(self.unknowns["reported"][terms[..., :1, 0]], 1, np.nan)
-        design[..., 1], design[..., 3:] = self.wsi[:, None, :, None], np.eye(n_months)
+        return terms
 
-        logits = np.insert(design @ search.point[terms], n_outcomes, 0, axis=-1)
+    def _terms(self, search: Search, n_months: int) -> Terms:
+        at = self._terms_at(n_months)
+        return Terms(search.point[at], search.covariance(at.reshape(*at.shape[:3], -1)))
+
+    def _predict(self, terms: Terms):
+        """Rates by herd, sex, year and month, their log-gradients by logit, and a delta method for those.
+
+        The function takes gradients of quantities by month and logit. Rates are NaN where a term is missing.
+        """
+        (*years, n_terms, n_outcomes), covariance = terms.values.shape, terms.covariance
+        design = np.ones((*years, n_terms - 3, n_terms))
+        design[..., 0] = np.where(self.unknowns["reported"][self.fixed_at[:-1, :1, None]], 1, np.nan)
+        design[..., 1], design[..., 3:] = self.wsi[:, None, :, None], np.eye(n_terms - 3)
+
+        logits = np.insert(design @ terms.values, n_outcomes, 0, axis=-1)
         odds = np.exp(logits - logits.max(axis=-1, keepdims=True))
         rates = odds / odds.sum(axis=-1, keepdims=True)
-        covariance = search.covariance(terms.reshape(*terms.shape[:3], -1))
 
         def standard_errors(gradients: np.ndarray) -> np.ndarray:
             by_term = (design.mT[..., None, :, :] @ gradients).reshape(*gradients.shape[:4], -1)
@@ -151,13 +169,21 @@ class RateModel(Model):
         return columns
 
     def monthly(self, search: Search) -> dict[str, np.ndarray]:
-        rates, log_gradients, standard_errors = self._predict(search, len(MONTHS))
-        gradients = (rates[..., None] * log_gradients)[..., None, :] * np.eye(len(MONTHS))[:, None, :, None]
+        rates, log_errors = self._by_period(self._terms(search, len(MONTHS)))
+        return self._table(FATES, rates, rates * log_errors)
+
+    def _by_period(self, terms: Terms) -> tuple[np.ndarray, np.ndarray]:
+        """The rates of ``_predict``, and the standard errors of their logs."""
+        rates, log_gradients, standard_errors = self._predict(terms)
+        gradients = log_gradients[..., None, :] * np.eye(rates.shape[-2])[:, None, :, None]
         errors = standard_errors(gradients.reshape(*rates.shape[:3], -1, *gradients.shape[-2:]))
-        return self._table(FATES, rates, errors.reshape(rates.shape))
+        return rates, errors.reshape(rates.shape)
 
     def annual(self, search: Search) -> dict[str, np.ndarray]:
-        rates, log_gradients, standard_errors = self._predict(search, len(MONTHS))
+        return self._annual(self._terms(search, len(MONTHS)))
+
+    def _annual(self, terms: Terms) -> dict[str, np.ndarray]:
+        rates, log_gradients, standard_errors = self._predict(terms)
         alive_before = np.cumprod(np.insert(rates[..., :-1, :1], 0, 1, axis=-2), axis=-2)
         # The ways in which a year can end: alive after December, or dead of some cause in some month.
         endings = alive_before * rates
@@ -168,7 +194,7 @@ class RateModel(Model):
         return self._table(FATES, annual, standard_errors(gradients.swapaxes(-3, -2))[..., None, :])
 
     def composition(self, search: Search) -> dict[str, np.ndarray]:
-        shares, log_gradients, standard_errors = self._predict(search, 1)
+        shares, log_gradients, standard_errors = self._predict(self._terms(search, 1))
         # The three shares, then young and males per female, as powers of the shares.
         powers = np.array([[1, 0, 0], [0, 1, 0], [0, 0, 1], [1, -1, 0], [0, -1, 1]])
         values = np.exp(np.log(shares) @ powers.T)

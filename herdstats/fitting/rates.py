@@ -11,7 +11,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from herdstats.fitting.rate_model import RateModel, SpellModel
-from herdstats.fitting.shards import COMMON_TABLES, NODES_SCHEMA, fit, into_shards, table_of
+from herdstats.fitting.shards import (
+    COMMON_TABLES,
+    NODES_SCHEMA,
+    converged_table_of,
+    convergence,
+    fit,
+    if_converged,
+    into_shards,
+    table_of,
+)
 from herdstats.functions.calendar import MONTHS, year_of
 from herdstats.functions.numeric import count_log
 from herdstats.models import (
@@ -25,9 +34,10 @@ from herdstats.models import (
 from herdstats.operators.distribution import join_splittable
 from herdstats.operators.exposure import CELL, OUTCOME_STATES, winter_values, with_winter
 from herdstats.operators.surveys import CLASS_COUNTS, RATIOS, SHARES
-from herdstats.sources.workspace import checkpointed
+from herdstats.sources.workspace import checkpointed, scratch_table
 
 FIT = ("study_id", "model_variant")
+NODE_COLUMNS = ("term", "outcome", "dau_id", "yr", "mon", "sex")
 
 # A herd is about 200 cells, so a shard is a few megabytes, and predicting from it takes a few hundred.
 HERDS_PER_SHARD = 512
@@ -57,9 +67,9 @@ def survey_counts(composition: DataFrame) -> DataFrame:
 
 def quantities(family: RateFamily) -> tuple[str, ...]:
     """What the family's fits predict. Each has a column of that name, and one ending in ``_se``."""
-    if family is COMPOSITION:
+    if family == COMPOSITION:
         return (*SHARES, *RATIOS)
-    return FATES[:1] if family is KNOWN_FATE else FATES
+    return FATES[:1] if family == KNOWN_FATE else FATES
 
 
 def _schemas(family: RateFamily) -> dict[str, str]:
@@ -76,50 +86,58 @@ def rate_shards(
     herds: DataFrame | None = None,
     winter_index: DataFrame | None = None,
     herds_per_shard: int = HERDS_PER_SHARD,
+    min_shards: int = 1,
 ) -> DataFrame:
     """Pack counts into shards. Given ``herds``, those of a study that have no counts get predictions too.
 
-    ``cells_without_wsi`` says for each study how many of its cells ``winter_index`` does not cover.
+    ``cells_without_wsi`` says for each study how many of its cells ``winter_index`` does not cover. Where herds are
+    numbered within their study, the winter index needs a ``study_id`` too.
     """
     outcomes = [name for name in counts.columns if name.startswith("count_")]
     month = (F.col("yr") * len(MONTHS) + F.col("mon") - 1).alias("month")
     counts = counts.withColumn("wsi", F.lit(None)) if winter_index is None else with_winter(counts, winter_index)
     counts = checkpointed(counts.select("*", month))
-    studies = counts.groupBy("study_id").agg(
+    months = counts.groupBy("study_id", "yr", "month").agg(
+        F.collect_set("sex").alias("sexes"),
+        *(F.sum(name).alias(name) for name in (*outcomes, "sample_size")),
+        F.count_if(F.col("wsi").isNull()).alias("cells_without_wsi"),
+    )
+    studies = months.groupBy("study_id").agg(
         F.min("yr").alias("first_yr"),
         F.max("yr").alias("last_yr"),
-        F.collect_set("month").alias("months"),
-        F.collect_set("sex").alias("sexes"),
+        F.collect_list(F.struct("month", F.array(*outcomes).alias("counts"))).alias("months"),
+        F.array_distinct(F.flatten(F.collect_set("sexes"))).alias("sexes"),
         F.array(*map(F.sum, outcomes)).alias("totals_by_outcome"),
-        F.sum("sample_size").alias("sample_size"),
-        F.count_if(F.col("wsi").isNull()).alias("cells_without_wsi"),
+        *(F.sum(name).alias(name) for name in ("sample_size", "cells_without_wsi")),
     )
     rows = counts.groupBy("study_id", "dau_id").agg(F.collect_list(F.struct("sex", "month", *outcomes)).alias("cells"))
     if herds is not None:
         rows = herds.select("study_id", "dau_id").join(rows, ["study_id", "dau_id"], "left")
     if winter_index is not None:
-        by_year = F.collect_list(F.struct("yr", "wsi")).alias("winters")
-        winters = winter_values(winter_index).groupBy("dau_id").agg(by_year)
-        rows = rows.join(winters, "dau_id", "left")
-    return into_shards(rows, studies, herds_per_shard)
+        values, by_year = winter_values(winter_index), F.collect_list(F.struct("yr", "wsi")).alias("winters")
+        herd = values.drop("yr", "wsi").columns
+        rows = rows.join(values.groupBy(*herd).agg(by_year), herd, "left")
+    return into_shards(rows, studies, herds_per_shard, min_shards)
 
 
 def _for_each(shards: DataFrame, family: RateFamily, variants: Iterable[str] | None) -> DataFrame:
     return shards.withColumn("model_variant", F.explode(F.lit(list(choose_variants(variants, family.variants)))))
 
 
-def _is_blocked() -> Column:
+def lacks_winters() -> Column:
+    """Whether a shard's variant has a winter effect although its study has cells without an index."""
     return F.col("model_variant").contains(WINTER_SWITCH) & (F.col("cells_without_wsi") > 0)
 
 
 def with_variants(shards: DataFrame, family: RateFamily, variants: Iterable[str] | None = None) -> DataFrame:
     """Repeat shards for each variant that can be fitted: winter effects need an index in every cell."""
-    return _for_each(shards, family, variants).filter(~_is_blocked())
+    return _for_each(shards, family, variants).filter(~lacks_winters())
 
 
 def skipped_fits(shards: DataFrame, family: RateFamily, variants: Iterable[str] | None = None) -> DataFrame:
     """The studies and variants that ``with_variants`` leaves out."""
-    return _for_each(shards.filter("is_lead"), family, variants).filter(_is_blocked()).select(*FIT, "cells_without_wsi")
+    every_fit = _for_each(shards.filter("is_lead"), family, variants)
+    return every_fit.filter(lacks_winters()).select(*FIT, "cells_without_wsi")
 
 
 def fit_rates(shards: DataFrame, family: RateFamily, tables: Sequence[str], keys: Sequence[str] = FIT) -> DataFrame:
@@ -128,6 +146,22 @@ def fit_rates(shards: DataFrame, family: RateFamily, tables: Sequence[str], keys
     return fit(shards, keys, partial(RateModel, family), {name: schemas[name] for name in tables})
 
 
+def survival_tables(shards: DataFrame, family: RateFamily) -> dict[str, DataFrame]:
+    """Fit shards that have a ``model_variant``: ``parameters``, ``monthly_rates``, ``annual_rates``, ``convergence``.
+
+    The parameters carry the study's ``n_intervals`` and ``n_deaths``.
+    """
+    sizes = {"n_intervals": F.col("sample_size"), "n_deaths": F.col("sample_size") - F.col("totals_by_outcome")[0]}
+    keys = [*FIT, *sizes]
+    fits = scratch_table(fit_rates(shards.withColumns(sizes), family, ["nodes", "monthly", "annual"], keys))
+    return {
+        "parameters": table_of(fits, keys, "nodes").select(*FIT, *NODE_COLUMNS, "estimate", "se", *sizes),
+        "monthly_rates": table_of(fits, FIT, "monthly"),
+        "annual_rates": table_of(fits, FIT, "annual"),
+        "convergence": convergence(fits, FIT),
+    }
+
+
 def by_kind(predictions: DataFrame, keys: Sequence[str], kinds: Iterable[str]) -> DataFrame:
     """A table of predictions with one row per ``kind``, holding its ``estimate`` and ``se``."""
     rows = (
@@ -183,9 +217,10 @@ def cross_validate(cells: DataFrame, winter_index: DataFrame, herds_per_shard: i
 
     logit = estimate("mu", *KNOWN_FATE.intercept_means) + estimate("wsi_eff", 0.0) * F.zeroifnull("wsi")
     survived, died, s = F.col("count_0"), F.col("count_1"), F.col("s")
+    nodes = if_converged("nodes").alias("nodes")
     return (
         fits.filter("is_lead")
-        .select("study_id.study_id", F.col("study_id.held_out").alias("yr"), "model_variant", "nodes")
+        .select("study_id.study_id", F.col("study_id.held_out").alias("yr"), "model_variant", nodes)
         .transform(join_splittable, years, ["study_id", "yr"])
         .withColumn("s", 1 / (1 + F.exp(-logit)))
         .groupBy(*FIT, "yr")
@@ -224,4 +259,4 @@ def fit_spells(spell_counts: DataFrame, winter_index: DataFrame, herds_per_shard
     keys = ["study_id", "n_gap_deaths"]
     shards = into_shards(herds, studies.filter("has_wsi"), herds_per_shard)
     fits = fit(shards, keys, SpellModel, {"nodes": NODES_SCHEMA})
-    return table_of(fits, keys, "nodes").select("study_id", "term", "sex", "estimate", "se", "n_gap_deaths")
+    return converged_table_of(fits, keys, "nodes").select("study_id", "term", "sex", "estimate", "se", "n_gap_deaths")

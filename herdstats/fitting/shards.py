@@ -3,7 +3,8 @@
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +18,9 @@ from herdstats.operators.distribution import join_splittable, task_count
 from herdstats.session import ship_package
 from herdstats.sources.workspace import checkpointed, scratch_folder, write_table
 
-NODES_SCHEMA = "term string, outcome int, dau_id bigint, yr int, mon int, age int, sex int, estimate double, se double"
-COMMON_TABLES = {
-    "nodes": NODES_SCHEMA,
-    "adequacy": "deviance double, n_effective double",
-    "sd_evidence": "pool int, precision double, score double",
-}
+NODE_SCHEMA = "term string, outcome int, dau_id bigint, yr int, mon int, age int, sex int"
+NODES_SCHEMA = f"{NODE_SCHEMA}, estimate double, se double"
+COMMON_TABLES = {"nodes": NODES_SCHEMA, "adequacy": "deviance double, n_effective double"}
 STATUS_SCHEMA = "converged boolean, passes int, point array<double>"
 SEARCH_OPTIONS = ("is_lead", "held_sds", "start", "tolerance", "to_mean")
 
@@ -32,18 +30,24 @@ STATE_SCHEMA = (
     "passes int, tolerance double, learns_sds boolean, to_mean boolean"
 )
 
+# A fit that has not converged after this many passes is given up, and reported as such.
+MAX_PASSES = 2000
+
 # Up to this many numbers, 64 MB, are broadcast to the shards between passes. Beyond it, shards are shuffled.
 MAX_BROADCAST_NUMBERS = 8_000_000
 
 # Enough work for a task to outweigh starting it, and little enough to redo if its executor is lost.
 SHARDS_PER_TASK = 500
 
+# Arrays are added up in pieces of this length, so a task gathers two kilobytes from each shard of a fit.
+PIECE_LENGTH = 256
+
 
-def into_shards(herds: DataFrame, studies: DataFrame, herds_per_shard: int) -> DataFrame:
+def into_shards(herds: DataFrame, studies: DataFrame, herds_per_shard: int, min_shards: int = 1) -> DataFrame:
     """Pack rows of one herd each into ``herds`` arrays of about that length at most, with their study's row."""
     sizes = herds.groupBy("study_id").agg(
         F.count("*").cast("int").alias("n_herds"),
-        F.ceil(F.count("*") / herds_per_shard).alias("n_shards"),
+        F.greatest(F.ceil(F.count("*") / herds_per_shard), F.lit(min_shards)).alias("n_shards"),
         F.min("dau_id").alias("lead_herd"),
     )
     details = [name for name in herds.columns if name not in ("study_id", "dau_id")]
@@ -81,8 +85,10 @@ class Shard:
         return np.repeat(np.arange(len(self)), lengths), _columns(lists.flatten())
 
 
-def _as_list(columns: Mapping[str, np.ndarray], list_type: pa.ListType) -> pa.ListArray:
-    """Columns that broadcast against each other as one list of structs; NaN and NO_INDEX become null."""
+def _as_list(columns: Mapping[str, np.ndarray] | list[dict], list_type: pa.ListType) -> pa.ListArray:
+    """Rows, or columns that broadcast against each other, as one list of structs; NaN and NO_INDEX become null."""
+    if isinstance(columns, list):
+        return pa.array([columns], list_type)
     fields = list(list_type.value_type)
     arrays = []
     for field, column in zip(fields, np.broadcast_arrays(*(columns[field.name] for field in fields))):
@@ -99,46 +105,65 @@ class _Tasks:
     build_model: Callable[[Shard], Model]
     tables: Sequence[str]
     schema: pa.Schema
+    max_passes: int
 
-    def _each(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Model, Search, dict]]:
+    def _each(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Model, list[Search], dict]]:
         for batch in batches:
             for at in range(batch.num_rows):
                 row = batch.slice(at, 1)
                 shard = Shard(row)
                 model, given = self.build_model(shard), shard.settings
                 options = {name: given.get(name) for name in SEARCH_OPTIONS}
-                yield row, model, Search(model, **options), given
-
-    def _output(self, row: pa.RecordBatch, model: Model, search: Search, **values) -> pa.RecordBatch:
-        columns = {name: row[name] for name in row.schema.names if name not in values}
-        if search.finished:
-            values |= {"converged": search.converged, "passes": search.passes, "point": search.point}
-            for name in self.tables if search.has_covariance else ():
-                columns[name] = _as_list(getattr(model, name)(search), self.schema.field(name).type)
-        arrays = [columns[f.name] if f.name in columns else pa.array([values.get(f.name)], f.type) for f in self.schema]
-        return pa.RecordBatch.from_arrays(arrays, names=self.schema.names)
+                sd_sets = list(zip(*given.get("sd_sets") or ())) or [options["held_sds"]]
+                yield row, model, [Search(model, **options | {"held_sds": sds}) for sds in sd_sets], given
+
+    def _output(self, row: pa.RecordBatch, **values) -> pa.RecordBatch:
+        def column(field: pa.Field) -> pa.Array:
+            if field.name in row.schema.names and field.name not in values:
+                return row[field.name]
+            value = values.get(field.name)
+            return value if isinstance(value, pa.Array) else pa.array([value], field.type)
+
+        return pa.RecordBatch.from_arrays(list(map(column, self.schema)), names=self.schema.names)
+
+    def _results(self, model: Model, searches: list[Search]) -> dict:
+        names = self.tables if all(search.has_covariance for search in searches) else ()
+        return {name: _as_list(getattr(model, name)(*searches), self.schema.field(name).type) for name in names} | {
+            "converged": all(search.converged for search in searches),
+            "passes": max(search.passes for search in searches),
+            "point": searches[0].point,
+        }
 
     def whole_fits(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row, model, search, _ in self._each(batches):
-            while not search.finished:
-                search.decide(model, search.measure(model))
-            yield self._output(row, model, search)
+        for row, model, searches, _ in self._each(batches):
+            for search in searches:
+                while not search.finished:
+                    search.decide(model, search.measure(model), self.max_passes)
+            yield self._output(row, **self._results(model, searches))
+
+    def _advance(self, model: Model, search: Search, state: dict | None, totals: np.ndarray) -> tuple[dict, Sums]:
+        """Decide on the last trial point and measure the next. A finished search stays where it is."""
+        if state:
+            for name, value in state.items():
+                setattr(search, name, np.array(value) if isinstance(value, list) else value)
+            # Measuring the last trial point again is cheaper than storing what it eliminated.
+            own = search.measure(model)
+            parts = np.split(totals, np.cumsum([np.size(part) for part in own]))
+            added = Sums(*(total.reshape(np.shape(part)) for total, part in zip(parts, own)))
+            search.decide(model, added, self.max_passes)
+            if search.finished:
+                return state, own
+        fields = self.schema.field("states").type.value_type
+        return {field.name: getattr(search, field.name) for field in fields}, search.measure(model)
 
     def one_pass(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row, model, search, given in self._each(batches):
-            if "state" in given:
-                for name, value in given["state"].items():
-                    setattr(search, name, np.array(value) if isinstance(value, list) else value)
-                # Measuring the last trial point again is cheaper than storing what it eliminated.
-                own = search.measure(model)
-                parts = np.split(np.array(given["all_sums"]), np.cumsum([np.size(part) for part in own]))
-                search.decide(model, Sums(*(total.reshape(np.shape(part)) for total, part in zip(parts, own))))
-            if search.finished:
-                yield self._output(row, model, search, state=None)
+        for row, model, searches, given in self._each(batches):
+            before = given.get("states", repeat(None)), np.split(np.array(given.get("sums", [])), len(searches))
+            states, sums = zip(*map(partial(self._advance, model), searches, *before))
+            if all(search.finished for search in searches):
+                yield self._output(row, states=None, sums=None, **self._results(model, searches))
             else:
-                sums = np.concatenate([np.ravel(part) for part in search.measure(model)])
-                state = {field.name: getattr(search, field.name) for field in self.schema.field("state").type}
-                yield self._output(row, model, search, state=state, sums=sums)
+                yield self._output(row, states=states, sums=np.concatenate(list(map(np.ravel, chain(*sums)))))
 
 
 def _dealt(shards: DataFrame, n_shards: int) -> DataFrame:
@@ -146,11 +171,18 @@ def _dealt(shards: DataFrame, n_shards: int) -> DataFrame:
     return shards.repartition(tasks)
 
 
-def _totals(running: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each fit's ``sums`` added up element by element, so that no task receives all of a fit's shards."""
-    elements = running.select(*keys, F.posexplode("sums").alias("at", "value"))
-    added = elements.groupBy(*keys, "at").agg(F.sum("value").alias("value"))
-    return added.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("at", "value")))["value"].alias("all_sums"))
+def added_up(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Each key's arrays in the named column added element by element. A shorter array counts as padded with zeros."""
+    starts = F.sequence(F.lit(1), F.size(name), F.lit(PIECE_LENGTH))
+    pieces = F.transform(starts, lambda start: F.slice(name, start, PIECE_LENGTH))
+
+    def add(total: Column, piece: Column) -> Column:
+        return F.zip_with(total, piece, lambda left, right: F.zeroifnull(left) + F.zeroifnull(right))
+
+    gathered = F.collect_list("piece")
+    total = F.aggregate(F.slice(gathered, 2, F.size(gathered)), gathered[0], add).alias("piece")
+    added = rows.select(*keys, F.posexplode(pieces).alias("at", "piece")).groupBy(*keys, "at").agg(total)
+    return added.groupBy(*keys).agg(F.flatten(F.sort_array(F.collect_list(F.struct("at", "piece"))).piece).alias(name))
 
 
 def _in_lockstep(shards: DataFrame, keys: Sequence[str], one_pass: Callable) -> Iterator[DataFrame]:
@@ -160,16 +192,16 @@ def _in_lockstep(shards: DataFrame, keys: Sequence[str], one_pass: Callable) ->
     not do: it keeps the plan's size estimate, which these joins would square on every pass.
     """
     waiting, is_running = shards, F.col("converged").isNull()
-    numbers = 3 * F.size("state.point") + F.when(F.col("is_lead"), F.size("sums")).otherwise(0)
+    numbers = 3 * F.size(F.flatten("states.point")) + F.when(F.col("is_lead"), F.size("sums")).otherwise(0)
     while True:
         stepped = write_table(one_pass(waiting), scratch_folder(shards.sparkSession))
         n_finished, n_numbers = stepped.agg(F.count("converged"), F.sum(F.when(is_running, numbers))).first()
         if n_finished:
-            yield stepped.filter(~is_running).drop("state", "sums")
+            yield stepped.filter(~is_running).drop("states", "sums")
         if n_numbers is None:
             return
         running = stepped.filter(is_running)
-        states, totals = running.select(*keys, "shard", "state"), _totals(running, keys)
+        states, totals = running.select(*keys, "shard", "states"), added_up(running, keys, "sums")
         if n_numbers <= MAX_BROADCAST_NUMBERS:
             states, totals = F.broadcast(states), F.broadcast(totals)
         waiting = join_splittable(shards.join(states, [*keys, "shard"]), totals, keys)
@@ -182,6 +214,7 @@ def fit(
 
     The row has whether the fit ``converged`` and, for each of ``tables``, an array of structs of that schema
     from the model's method of that name. Columns named in ``SEARCH_OPTIONS`` are passed on to the search.
+    With ``sd_sets``, which lists several values of each sd, there is a search per set and the methods get them all.
     """
     ship_package(shards.sparkSession)
     arrays = (f"{name} array<struct<{schema}>>" for name, schema in tables.items())
@@ -190,7 +223,7 @@ def fit(
 
     def run(rows: DataFrame, step: Callable, *more: StructField) -> DataFrame:
         schema = StructType([*identity, *results, *more]).toNullable()
-        tasks = _Tasks(build_model, list(tables), to_arrow_schema(schema))
+        tasks = _Tasks(build_model, list(tables), to_arrow_schema(schema), MAX_PASSES)
         return rows.mapInArrow(lambda batches: step(tasks, batches), schema)
 
     is_split = F.col("n_shards") > 1
@@ -198,7 +231,7 @@ def fit(
     whole = run(_dealt(shards.filter(~is_split), n_whole), _Tasks.whole_fits)
     if not n_split:
         return whole
-    progress = StructType.fromDDL(f"state struct<{STATE_SCHEMA}>, sums array<double>")
+    progress = StructType.fromDDL(f"states array<struct<{STATE_SCHEMA}>>, sums array<double>")
     split = checkpointed(_dealt(shards.filter(is_split), n_split))
     return reduce(DataFrame.union, _in_lockstep(split, keys, lambda rows: run(rows, _Tasks.one_pass, *progress)), whole)
 
@@ -208,6 +241,17 @@ def table_of(fits: DataFrame, keys: Sequence[str | Column], name: str) -> DataFr
     return fits.select(*keys, F.inline(name))
 
 
+def converged_table_of(fits: DataFrame, keys: Sequence[str | Column], name: str) -> DataFrame:
+    """``table_of`` for a job without a convergence report: a fit that was given up is an error."""
+    return table_of(fits.withColumn(name, if_converged(name)), keys, name)
+
+
+def if_converged(name: str) -> Column:
+    """A table of ``fit`` as it is, or an error if the fit was given up."""
+    message = F.concat(F.lit("A fit did not converge for study "), F.col("study_id").cast("string"))
+    return F.when(F.col("converged"), F.col(name)).otherwise(F.raise_error(message))
+
+
 def convergence(fits: DataFrame, keys: Sequence[str], *extras: Column) -> DataFrame:
     """One row per fit: whether it converged, and after how many passes over its data."""
     return fits.filter("is_lead").select(*keys, "converged", "passes", *extras)

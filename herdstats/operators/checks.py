@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from herdstats.functions.calendar import age_after, month_index, octobers_between
 from herdstats.models import AGE_LABELS, ALIVE, DEATH_STATUSES, STATUSES
+from herdstats.operators.distribution import broadcast_if_small
 from herdstats.operators.histories import first_death, is_usable_check, lacks_sex
+from herdstats.sources.workspace import checkpointed
 
 # Sketches with 2^14 registers have a relative standard error below 1%.
 SKETCH_PRECISION = 14
@@ -53,26 +55,32 @@ def audit(checks: DataFrame, facts: DataFrame) -> DataFrame:
         "cause_conflict": status.isin(*DEATH_STATUSES) & day.isNotNull() & (status != F.col("death.status")),
     }
     found = F.array(*(F.when(broken, issue).otherwise("") for issue, broken in rules.items()))
-    audited = checks.distinct().join(facts, "animal_id", "left")
+    audited = checks.dropDuplicates(["check_id"]).join(facts, "animal_id", "left")
     return audited.select(*checks.columns, F.array_remove(found, "").alias("issues"))
 
 
 def unusable_checks(checks: DataFrame, placed: DataFrame) -> DataFrame:
-    """The checks that no history can use, each with the first reason that applies."""
+    """The checks that no history can use, each with the first reason that applies.
+
+    The few unusable animals are found first, so that the checks need not be shuffled to meet the whole register.
+    """
+    fault = (
+        F.when(F.col("no_sex").isNull(), "no_animal").when(F.col("no_sex"), "no_sex").when(F.col("no_herd"), "no_herd")
+    )
+    checked = checks.select("animal_id").distinct().join(_register(placed), "animal_id", "left")
+    unusable = checkpointed(checked.select("animal_id", fault.alias("fault")).dropna())
     status = F.col("status")
-    reason = (
-        F.when(F.col("no_sex").isNull(), "no_animal")
-        .when(F.col("no_sex"), "no_sex")
-        .when(F.col("no_herd"), "no_herd")
+    own_fault = (
+        F.when(F.col("animal_id").isNull(), "no_animal")
         .when(F.col("checked_on").isNull(), "no_date")
         .when(status.isNull(), "not_heard")
         .when(~status.isin(*STATUSES), "code")
     )
     return (
-        checks.join(_register(placed), "animal_id", "left")
-        .select("check_id", "animal_id", reason.alias("reason"))
+        checks.join(broadcast_if_small(unusable), "animal_id", "left")
+        .select("check_id", "animal_id", F.coalesce("fault", own_fault).alias("reason"))
         .filter(F.col("reason").isNotNull())
-        .dropDuplicates(["check_id"])
+        .distinct()
     )
 
 

@@ -9,6 +9,8 @@ from herdstats.sources.workspace import checkpointed
 
 # The most rows of one group that a single task is asked to sort.
 MAX_WINDOW_ROWS = 1_000_000
+# The most rows of a few numbers each that are sent to every executor.
+MAX_BROADCAST_ROWS = 2_000_000
 
 
 def task_count(spark: SparkSession) -> int:
@@ -41,6 +43,11 @@ def join_splittable(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
     return joined.drop("_key")
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a narrow table that is cheap to count for a broadcast if it has few enough rows; else joins shuffle it."""
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+
+
 def largest_group(rows: DataFrame, group: Sequence[str], weight: Column | None = None) -> int:
     """The most rows, or the highest total weight, that any one group has."""
     size = F.count("*") if weight is None else F.sum(weight)

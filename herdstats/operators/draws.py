@@ -5,15 +5,18 @@ by herd or year where a node has those indexes, so no row or group grows with a
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from dataclasses import dataclass, replace
+from functools import partial
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from herdstats.functions.calendar import span
+from herdstats.functions.calendar import MONTHS, span
 from herdstats.functions.numeric import finite
+from herdstats.models import CLASSES, FATES, HUNTED_CLASSES, MULTISTATE, SEXES, VITAL_EFFECTS
 from herdstats.operators.distribution import spread
+from herdstats.sources.workspace import scratch_table, side_by_side
 
 DRAW = ("run_id", "draw")
 NODE = ("term", "outcome", "dau_id", "yr", "mon", "age", "sex")
@@ -29,6 +32,10 @@ class Node(NamedTuple):
     age: int | None = None
     sex: int | None = None
 
+    @property
+    def label(self) -> str:
+        return "_".join(map(str, self)).lower()
+
     def value(self) -> Column:
         """Aggregate: this node's value among a group's rows."""
         # Comparing text costs most, so the term is tested last.
@@ -55,6 +62,26 @@ def most_draws(draws: DataFrame) -> int:
     return 0 if lowest is None else highest - lowest + 1
 
 
+def _model_nodes() -> dict[tuple[str, ...], list[Node]]:
+    """Every node that some model evaluates, by which of ``dau_id`` and ``yr`` index it."""
+    outcomes = MULTISTATE.outcomes
+    vital = [Node(effect.term, sex=effect.sex) for effect in VITAL_EFFECTS]
+    bases = [Node("base", k + 1, age=age, sex=sex) for k in range(len(FATES)) for age, sex in HUNTED_CLASSES]
+    intercepts = [Node("mu", k, sex=sex) for k in outcomes for sex in (None, *SEXES)]
+    months = [Node("month_eff", k, mon) for k in outcomes for mon in MONTHS]
+    return {
+        (): [*intercepts, Node("wsi_eff", 1), Node("r_mu"), *bases],
+        ("dau_id",): [*(Node("dau_eff", k) for k in outcomes), *vital],
+        ("yr",): [*months, *(Node("yr_eff", k) for k in outcomes), *vital],
+        ("dau_id", "yr"): [Node("n", age=age, sex=sex) for age, sex in CLASSES],
+    }
+
+
+def _at_level(by: Sequence[str]) -> Column:
+    herd, year = (F.col(name).isNotNull() if name in by else F.col(name).isNull() for name in ("dau_id", "yr"))
+    return herd & year
+
+
 @dataclass(frozen=True, eq=False)
 class ParameterSets:
     """Tables shaped like ``model_runs`` and ``model_draws``, and the ``herds`` of the runs' studies."""
@@ -62,22 +89,41 @@ class ParameterSets:
     runs: DataFrame
     draws: DataFrame
     herds: DataFrame
+    pivots: Mapping[tuple[str, ...], DataFrame] | None = None
 
     def runs_of(self, families: Sequence[str]) -> DataFrame:
         return self.runs.filter(F.col("model_family").isin(*families)).select("run_id", *RUN_SETTINGS)
 
-    def _at_level(self, by: Sequence[str]) -> Column:
-        herd, year = (F.col(name).isNotNull() if name in by else F.col(name).isNull() for name in ("dau_id", "yr"))
-        return herd & year
+    def pivot(self, by: Sequence[str], nodes: Mapping[str, Node]) -> DataFrame:
+        """A column per node, and a row per draw and ``by``. Without ``by``, every draw has a row."""
+        if self.pivots:
+            columns = (F.col(node.label).alias(name) for name, node in nodes.items())
+            return self.pivots[tuple(by)].select(*DRAW, *by, *columns)
+        if not nodes:
+            return self.draws.select(*DRAW, *by).distinct()
+        rows = self.draws.withColumn("val", F.when(_at_level(by), finite("val")))
+        if by:
+            rows = rows.filter(F.col("term").isin(sorted({node.term for node in nodes.values()})) & _at_level(by))
+        return rows.groupBy(*DRAW, *by).agg(*(node.value().alias(name) for name, node in nodes.items()))
+
+    def pivoted(self) -> Self:
+        """The same sets with all nodes pivoted now, in three scans, for a job that evaluates several models."""
+        levels = {by: {node.label: node for node in nodes} for by, nodes in _model_nodes().items()}
+        herd, year, both = ("dau_id",), ("yr",), ("dau_id", "yr")
+        effects = (
+            self.draws.filter(_at_level(herd) | _at_level(year))
+            .withColumn("val", finite("val"))
+            .groupBy(*DRAW, *both)
+            .agg(*(node.value().alias(label) for label, node in (levels[herd] | levels[year]).items()))
+        )
+        scans = (self.pivot((), levels[()]), effects, self.pivot(both, levels[both]))
+        shared, effects, sizes = side_by_side(self.draws.sparkSession, *(partial(scratch_table, s) for s in scans))
+        by_one = {by: effects.filter(_at_level(by)) for by in (herd, year)}
+        return replace(self, pivots={(): shared, both: sizes, **by_one})
 
     def per_draw(self, families: Sequence[str], nodes: Mapping[str, Node] | None = None) -> DataFrame:
         """One row per draw of those families, with its run's settings and nodes that all herds share."""
-        if nodes:
-            shared = self.draws.withColumn("val", F.when(self._at_level(()), finite("val")))
-            draws = shared.groupBy(*DRAW).agg(*(node.value().alias(name) for name, node in nodes.items()))
-        else:
-            draws = self.draws.select(*DRAW).distinct()
-        return draws.join(self.runs_of(families), "run_id")
+        return self.pivot((), nodes or {}).join(self.runs_of(families), "run_id")
 
     def per_herd(self, draws: DataFrame, *herd_columns: str) -> DataFrame:
         """Repeat ``per_draw`` rows for each herd of their study."""
@@ -86,14 +132,7 @@ class ParameterSets:
 
     def attach(self, rows: DataFrame, by: Sequence[str], nodes: Mapping[str, Node]) -> DataFrame:
         """Add a column per node indexed by ``dau_id``, ``yr`` or both; null where it is missing."""
-        wanted = F.col("term").isin(sorted({node.term for node in nodes.values()})) & self._at_level(by)
-        pivot = (
-            self.draws.filter(wanted)
-            .withColumn("val", finite("val"))
-            .groupBy(*DRAW, *by)
-            .agg(*(node.value().alias(name) for name, node in nodes.items()))
-        )
-        return rows.join(pivot, [*DRAW, *by], "left")
+        return rows.join(self.pivot(by, nodes), [*DRAW, *by], "left")
 
     def for_every_draw(self, family: str, scores: DataFrame) -> DataFrame:
         """Complete per-draw scores with zeros for the family's draws that had nothing to score."""

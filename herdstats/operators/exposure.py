@@ -67,12 +67,23 @@ def observed_annual_rates(cells: DataFrame) -> DataFrame:
     return annual_rates(cells, ["dau_id", "sex", "yr", "study_id"], totals)
 
 
+def current_age(year_start_month: int = 1) -> Column:
+    """The age in a risk interval's month; null if the animal's class or date of capture is unknown."""
+    month = F.col("month") + (year_start_month - 1)
+    return age_after("age_class", octobers_between(month_index("captured_on"), month))
+
+
+def exposure_by_age(animal_tracks: DataFrame, year_start_month: int = 1) -> DataFrame:
+    """Animals at risk and their outcomes per cell and ``age``, for tracks whose years start in that month."""
+    intervals = risk_intervals(by_herd(animal_tracks)).withColumn("age", current_age(year_start_month))
+    return intervals.groupBy(*CELL, "study_id", "age").agg(*outcome_counts())
+
+
 def age_class_survival(intervals: DataFrame) -> DataFrame:
     """Monthly rates per study, current age and sex, the strata of the population model."""
-    age = age_after("age_class", octobers_between(month_index("captured_on"), F.col("month")))
     stratum = ("study_id", "age", "sex")
     per_animal = (
-        intervals.withColumn("age", age)
+        intervals.withColumn("age", current_age())
         .filter(F.col("age").isNotNull())
         .groupBy("animal_id", *stratum)
         .agg(*outcome_counts())
@@ -103,13 +114,15 @@ def survival_curves(intervals: DataFrame) -> DataFrame:
 
 
 def winter_values(winter_index: DataFrame) -> DataFrame:
-    """The winter severity of every herd-year that has a usable value."""
-    return winter_index.select("dau_id", "yr", "wsi").filter(finite("wsi").isNotNull())
+    """The winter severity of every herd-year that has a usable value. A ``study_id`` is part of the herd's key."""
+    herd = [name for name in ("study_id", "dau_id") if name in winter_index.columns]
+    return winter_index.select(*herd, "yr", "wsi").filter(finite("wsi").isNotNull())
 
 
 def with_winter(rows: DataFrame, winter_index: DataFrame) -> DataFrame:
     """Add the ``wsi`` of each row's herd and year. A missing value stays null; it is never filled in."""
-    return rows.join(winter_values(winter_index), ["dau_id", "yr"], "left")
+    values = winter_values(winter_index)
+    return rows.join(values, values.drop("wsi").columns, "left")
 
 
 def study_years(cells: DataFrame, herds: DataFrame) -> DataFrame:

@@ -196,19 +196,23 @@ def _matrix_states(matrix: DataFrame) -> DataFrame:
     return cells.filter(F.col("state").isNotNull() & F.col("occ").between(F.col("first_occ"), F.col("last_occ")))
 
 
-def impossible_moves(matrix: DataFrame) -> DataFrame:
-    """The steps between observed states in an encounter matrix that have probability 0 under any rates.
+def can_follow(before: Column, state: Column, months: Column) -> Column:
+    """Whether a state can be reached from another in so many months.
 
     The dead do not revive, and a death shows as harvested or otherwise dead for exactly one occasion.
     """
+    after_life = state.isin(ALIVE, HARVESTED, DEAD_OTHER) | ((state == DEAD_EARLIER) & (months > 1))
+    return F.when(before == ALIVE, after_life).otherwise(state == DEAD_EARLIER)
+
+
+def impossible_moves(matrix: DataFrame) -> DataFrame:
+    """The steps between observed states in an encounter matrix that have probability 0 under any rates."""
     animal = Window.partitionBy("animal_id").orderBy("occ")
     before, state = F.col("from_state"), F.col("state")
-    after_life = state.isin(ALIVE, HARVESTED, DEAD_OTHER) | ((state == DEAD_EARLIER) & (F.col("months") > 1))
-    possible = F.when(before == ALIVE, after_life).otherwise(state == DEAD_EARLIER)
     return (
         _matrix_states(matrix)
         .withColumns({"from_state": F.lag(state).over(animal), "months": F.col("occ") - F.lag("occ").over(animal)})
-        .filter(before.isNotNull() & ~possible)
+        .filter(before.isNotNull() & ~can_follow(before, state, F.col("months")))
         .select("animal_id", "occ", before, state.alias("to_state"))
     )
 

@@ -63,11 +63,16 @@ def estimate_range() -> tuple[Column, Column]:
     return lookup("kind", lower), lookup("kind", upper)
 
 
+def is_usable_estimate() -> Column:
+    """Whether an estimate has a known kind, a mean in its range, a precision and, for rates, a hunted class."""
+    has_class = ~F.col("kind").isin(*FATES) | _is_class_rate()
+    return finite("mean").between(*estimate_range()) & positive("tau").isNotNull() & has_class
+
+
 def usable_estimates(estimates: DataFrame) -> DataFrame:
-    """The estimates with a known kind, a mean in its range, a precision and, for rates, a hunted class."""
-    is_rate = F.col("kind").isin(*FATES)
-    usable = finite("mean").between(*estimate_range()) & positive("tau").isNotNull() & (~is_rate | _is_class_rate())
-    return estimates.filter(usable).withColumns({name: F.when(is_rate, F.col(name)) for name in ("age", "sex")})
+    """The usable estimates. Only rates keep their age and sex."""
+    classes = {name: F.when(F.col("kind").isin(*FATES), F.col(name)) for name in ("age", "sex")}
+    return estimates.filter(is_usable_estimate()).withColumns(classes)
 
 
 def herd_readiness(herds: DataFrame, yearly_harvest: DataFrame, priors: DataFrame) -> DataFrame:
@@ -98,6 +103,11 @@ def herd_readiness(herds: DataFrame, yearly_harvest: DataFrame, priors: DataFram
     )
 
 
+def left_out_herds(readiness: DataFrame) -> DataFrame:
+    """The herds that are not ready, with what they lack."""
+    return readiness.filter(~F.col("ready")).select(*READINESS_COLUMNS)
+
+
 def input_report(readiness: DataFrame, estimates: DataFrame) -> DataFrame:
     """``herd_readiness`` with the number of estimates that each herd's fit would use."""
     yearly = (

@@ -1,17 +1,12 @@
 """Jobs that turn the telemetry database's collar checks into histories, exposure and raw rates."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdstats.operators import checks, exposure, histories
 from herdstats.plans.inputs import Inputs
-from herdstats.sources.workspace import checkpointed, output_folder, side_by_side, write_table
-
-# Exports are filed by study id modulo this, and sorted by study, so that reading one study opens one folder
-# and skips most row groups. A folder per study would mean millions of tiny files.
-STUDY_FOLDERS = 16
+from herdstats.sources.exports import export_by_study
+from herdstats.sources.workspace import checkpointed, output_folder, write_table
 
 
 def encounter_histories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,39 +16,24 @@ def encounter_histories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def occasion_calendar(spark: SparkSession, data_dir: str, year_start_month: int = 1) -> DataFrame:
     """Each study's monthly occasions, numbered consecutively, with their model year and month."""
-    inputs = Inputs(spark, data_dir)
-    seen = histories.sightings(inputs.collar_checks)
-    return histories.occasion_calendar(histories.tracks(seen, inputs.placed_animals, year_start_month))
-
-
-def _write_by_study(rows: DataFrame, path: str) -> DataFrame:
-    filed = rows.withColumn("study_folder", F.pmod("study_id", F.lit(STUDY_FOLDERS)))
-    clustered = filed.hint("rebalance", "study_folder").sortWithinPartitions("study_folder", "study_id")
-    return write_table(clustered, path, ["study_folder"]).drop("study_folder")
-
-
-def read_study(spark: SparkSession, path: str, study_id: int) -> DataFrame:
-    """One study's rows of a table that ``encounter_matrix`` exported."""
-    wanted = (F.col("study_folder") == study_id % STUDY_FOLDERS) & (F.col("study_id") == study_id)
-    return spark.read.parquet(path).filter(wanted).drop("study_folder")
+    return histories.occasion_calendar(Inputs(spark, data_dir, year_start_month).tracks)
 
 
 def encounter_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the dense, consecutively indexed arrays that external survival samplers take.
 
-    Writes ``matrix``, ``calendar`` and ``dau_index``; ``read_study`` reads one study of each alone.
+    Writes ``matrix``, ``calendar`` and ``dau_index``; ``sources.exports.read_study`` reads one study of each alone.
     """
     inputs = Inputs(spark, data_dir)
     folder = output_folder(spark, output_dir, "encounter_matrix")
     tracks = checkpointed(inputs.tracks.select("animal_id", *histories.STRATUM, "months", "final_state"))
     dau_index = histories.herd_index(inputs.herds)
-    exports = {
-        "matrix": histories.encounter_matrix(tracks, dau_index),
-        "calendar": histories.occasion_calendar(tracks),
-        "dau_index": dau_index,
-    }
-    writes = [partial(_write_by_study, rows, f"{folder}/{name}") for name, rows in exports.items()]
-    return side_by_side(spark, *writes)[0]
+    return export_by_study(
+        folder,
+        matrix=histories.encounter_matrix(tracks, dau_index),
+        calendar=histories.occasion_calendar(tracks),
+        dau_index=dau_index,
+    )["matrix"]
 
 
 def risk_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,10 +50,7 @@ def exposure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def observed_annual_rates(spark: SparkSession, data_dir: str, year_start_month: int = 1) -> DataFrame:
     """Annual survival, harvest and other mortality per herd, sex and year, without a model."""
-    inputs = Inputs(spark, data_dir)
-    seen = histories.sightings(inputs.collar_checks)
-    tracks = histories.tracks(seen, inputs.placed_animals, year_start_month)
-    return exposure.observed_annual_rates(exposure.exposure_counts(tracks))
+    return exposure.observed_annual_rates(Inputs(spark, data_dir, year_start_month).exposure)
 
 
 def age_class_at_check(spark: SparkSession, data_dir: str) -> DataFrame:

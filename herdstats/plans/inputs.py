@@ -3,8 +3,9 @@
 from functools import cached_property
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from herdstats.functions.calendar import MONTHS
 from herdstats.models import RateFamily
 from herdstats.operators import exposure, harvest, histories, population, population_inputs, surveys, survival
 from herdstats.operators.draws import ParameterSets
@@ -13,7 +14,16 @@ from herdstats.sources.workspace import checkpointed
 
 
 class Inputs(Tables):
-    """The input tables of a folder, and lazy DataFrames of what the models take from them."""
+    """The input tables of a folder, and lazy DataFrames of what the models take from them.
+
+    Collar histories count their years and months from ``year_start_month``.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, year_start_month: int = 1):
+        if year_start_month not in MONTHS:
+            raise ValueError(f"A year cannot start in month {year_start_month}")
+        super().__init__(spark, data_dir)
+        self.year_start_month = year_start_month
 
     def keep(self, *names: str) -> Self:
         """Compute the named inputs now, in order, for a job that reads them in several actions."""
@@ -31,7 +41,7 @@ class Inputs(Tables):
 
     @cached_property
     def tracks(self) -> DataFrame:
-        return histories.tracks(histories.sightings(self.collar_checks), self.placed_animals)
+        return histories.tracks(histories.sightings(self.collar_checks), self.placed_animals, self.year_start_month)
 
     @cached_property
     def intervals(self) -> DataFrame:

@@ -7,11 +7,20 @@ from pyspark.sql import functions as F
 
 from herdstats.functions.demography import HARVESTS, class_totals
 from herdstats.functions.numeric import add_up
-from herdstats.models import FEMALE, MALE
-from herdstats.operators import exposure, harvest, population, population_inputs, population_scores, reconstruction
+from herdstats.models import FEMALE, INITIAL_SIZES, MALE
+from herdstats.operators import (
+    exposure,
+    harvest,
+    population,
+    population_arrays,
+    population_inputs,
+    population_scores,
+    reconstruction,
+)
 from herdstats.operators.draws import DRAW
 from herdstats.operators.population import HERD, HERD_YEAR, TOTALS
 from herdstats.plans.inputs import Inputs
+from herdstats.sources.exports import export_by_study
 from herdstats.sources.workspace import checkpointed, output_folder, write_table, write_tables
 
 
@@ -29,6 +38,27 @@ def check_population_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return population_inputs.input_report(inputs.readiness, inputs.field_estimates)
 
 
+def export_population_inputs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the consecutively indexed arrays that external population samplers take.
+
+    Ready herds of a study that cover the same years form a bundle, since the arrays are rectangular. Writes
+    ``arrays``, their ``dimensions`` and ``dau_index``, of which ``sources.exports.read_study`` reads one study alone,
+    and reports ``left_out_herds`` and ``left_out_estimates``.
+    """
+    inputs = Inputs(spark, data_dir).keep("readiness")
+    folder = output_folder(spark, output_dir, "export_population_inputs")
+    herds = checkpointed(population_arrays.bundled_herds(inputs.readiness))
+    arrays = population_arrays.input_arrays(herds, inputs.harvest, inputs.field_estimates, inputs.rate_priors)
+    saved = export_by_study(folder, arrays=arrays, dau_index=herds.drop(*INITIAL_SIZES))
+    export_by_study(folder, dimensions=population_arrays.dimensions(saved["arrays"]))
+    write_tables(
+        folder,
+        left_out_herds=population_inputs.left_out_herds(inputs.readiness),
+        left_out_estimates=population_arrays.left_out_estimates(inputs.field_estimates, herds),
+    )
+    return saved["arrays"]
+
+
 def prior_rate_logits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each study's prior survival, harvest and other mortality as logits and as rates that add to 1."""
     return population_inputs.prior_rate_logits(Inputs(spark, data_dir).rate_priors)

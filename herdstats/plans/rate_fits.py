@@ -1,34 +1,43 @@
 """Jobs that fit the survival and composition models to collar checks and surveys."""
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdstats.fitting import rates
-from herdstats.fitting.rates import FIT
-from herdstats.fitting.shards import convergence, table_of
+from herdstats.fitting.rates import FIT, NODE_COLUMNS
+from herdstats.fitting.shards import converged_table_of, convergence, table_of
+from herdstats.functions.calendar import AGEING_MONTH, MONTHS
 from herdstats.models import (
+    ADULT,
+    AGE_LABELS,
     COMPOSITION,
-    COMPOSITION_VARIANTS,
     FATES,
+    JUVENILE,
     KNOWN_FATE,
     MULTISTATE,
     RATE_FAMILIES,
     SEX_AND_WINTER,
-    SURVIVAL_VARIANTS,
     RateFamily,
     choose_variants,
 )
 from herdstats.operators import checks, exposure
+from herdstats.operators.distribution import join_splittable
 from herdstats.operators.surveys import RATIOS, VALID, with_verdict
 from herdstats.plans.inputs import Inputs
-from herdstats.sources.workspace import checkpointed, output_folder, side_by_side, write_tables
+from herdstats.sources.workspace import checkpointed, output_folder, scratch_table, side_by_side, write_tables
 
 # The sds at which the smoothed ratios and the range-wide model hold their effects.
 RATIO_POOLING_SD = 0.2
 RANGE_POOLING_SD = 0.5
+# The range-wide model is a single fit, so its herds are always dealt over several tasks.
+RANGE_SHARDS = 8
+
+FULLEST_SURVIVAL = "feSex_mreTime_dreSpace_wsi"
+AGE_CLASS_VARIANT = "feSex_mreTime_dreSpace_nCov"
 
 
 def family_shards(inputs: Inputs, family: RateFamily) -> DataFrame:
@@ -38,59 +47,126 @@ def family_shards(inputs: Inputs, family: RateFamily) -> DataFrame:
     return rates.rate_shards(rates.survival_counts(inputs.exposure, family), inputs.herds, inputs.winter_index)
 
 
+def stack_families(
+    spark: SparkSession, families: Iterable[RateFamily], analyse: Callable[[RateFamily], dict[str, DataFrame]]
+) -> dict[str, DataFrame]:
+    """Analyse the families side by side, and stack their tables of the same name under a ``model_family``."""
+    families, stacks = list(families), defaultdict(list)
+    for family, tables in zip(families, side_by_side(spark, *(partial(analyse, family) for family in families))):
+        for name, table in tables.items():
+            stacks[name].append(table.select(F.lit(family.name).alias("model_family"), "*"))
+    stack = partial(DataFrame.unionByName, allowMissingColumns=True)
+    return {name: reduce(stack, tables) for name, tables in stacks.items()}
+
+
 def for_each_family(
-    inputs: Inputs, variants: Sequence[str] | None, analyse: Callable[[DataFrame, RateFamily], DataFrame]
-) -> DataFrame:
-    """Analyse each family's shards under those of the variants that it has, and stack the results."""
-    variants = choose_variants(variants, SURVIVAL_VARIANTS + COMPOSITION_VARIANTS)
-    if set(variants) & set(SURVIVAL_VARIANTS):
+    inputs: Inputs,
+    variants: Sequence[str] | None,
+    analyse: Callable[[DataFrame, RateFamily], dict[str, DataFrame]],
+    families: Sequence[str] | None = None,
+) -> dict[str, DataFrame]:
+    """Analyse the shards of the ``families``, by default all, under those of the variants that each has."""
+    names = choose_variants(families, tuple(family.name for family in RATE_FAMILIES))
+    chosen = [family for family in RATE_FAMILIES if family.name in names]
+    variants = choose_variants(variants, tuple(dict.fromkeys(name for family in chosen for name in family.variants)))
+    wanted = {family: own for family in chosen if (own := [name for name in variants if name in family.variants])}
+    if KNOWN_FATE in wanted and MULTISTATE in wanted:
         inputs.keep("exposure")
 
-    def run(family: RateFamily, names: list[str]) -> DataFrame:
-        result = analyse(rates.with_variants(family_shards(inputs, family), family, names), family)
-        return result.select(F.lit(family.name).alias("model_family"), "*")
+    def run(family: RateFamily) -> dict[str, DataFrame]:
+        return analyse(rates.with_variants(family_shards(inputs, family), family, wanted[family]), family)
 
-    wanted = {family: [name for name in variants if name in family.variants] for family in RATE_FAMILIES}
-    results = side_by_side(inputs.spark, *(partial(run, family, names) for family, names in wanted.items() if names))
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), results)
+    return stack_families(inputs.spark, wanted, run)
+
+
+def fit_variants(inputs: Inputs, variants: Sequence[str], family: RateFamily) -> dict[str, DataFrame]:
+    """The ``survival_tables`` of the exposure counts under the variants, and the ``skipped_fits``."""
+    shards = family_shards(inputs, family)
+    tables = rates.survival_tables(rates.with_variants(shards, family, variants), family)
+    return tables | {"skipped_fits": rates.skipped_fits(shards, family, variants)}
 
 
 def _fit_survival(
     inputs: Inputs, family: RateFamily, output_dir: str | None, variants: Sequence[str] | None
 ) -> DataFrame:
     variants = choose_variants(variants, family.variants)
-    keys = [*FIT, "sample_size"]
-    shards = family_shards(inputs, family)
-    wanted = rates.with_variants(shards, family, variants)
-    fits = checkpointed(rates.fit_rates(wanted, family, ["nodes", "monthly", "annual"], keys))
-    parameters = table_of(fits, keys, "nodes").withColumn("n_intervals", F.col("sample_size"))
-    return write_tables(
-        output_folder(inputs.spark, output_dir, f"fit_{family.name}"),
-        parameters=parameters.drop("sample_size", "age"),
-        monthly_rates=table_of(fits, FIT, "monthly"),
-        annual_rates=table_of(fits, FIT, "annual"),
-        convergence=convergence(fits, FIT),
-        skipped_fits=rates.skipped_fits(shards, family, variants),
-        unusable_checks=checks.unusable_checks(inputs.collar_checks, inputs.placed_animals),
-    )["parameters"]
+    folder = output_folder(inputs.spark, output_dir, f"fit_{family.name}")
+
+    def fit() -> DataFrame:
+        return write_tables(folder, **fit_variants(inputs, variants, family))["parameters"]
+
+    def report() -> None:
+        write_tables(folder, unusable_checks=checks.unusable_checks(inputs.collar_checks, inputs.placed_animals))
+
+    return side_by_side(inputs.spark, fit, report)[0].drop("n_deaths")
 
 
 def fit_known_fate(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, variants: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    variants: Sequence[str] | None = None,
+    year_start_month: int = 1,
 ) -> DataFrame:
     """Estimate monthly survival for every study under the known-fate ``variants``, by default all 16.
 
     Returns the ``parameters``. Also writes ``monthly_rates`` and ``annual_rates`` with standard errors for
     every herd, sex and year, and reports ``convergence``, ``skipped_fits`` and ``unusable_checks``.
+
+    ``yr`` and ``mon`` count from ``year_start_month``. A year takes the winter index of the year it starts in.
     """
-    return _fit_survival(Inputs(spark, data_dir), KNOWN_FATE, output_dir, variants)
+    return _fit_survival(Inputs(spark, data_dir, year_start_month), KNOWN_FATE, output_dir, variants)
 
 
 def fit_multistate(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, variants: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    variants: Sequence[str] | None = None,
+    year_start_month: int = 1,
 ) -> DataFrame:
     """Estimate survival, harvest and other mortality as competing risks, with the outputs of ``fit_known_fate``."""
-    return _fit_survival(Inputs(spark, data_dir), MULTISTATE, output_dir, variants)
+    return _fit_survival(Inputs(spark, data_dir, year_start_month), MULTISTATE, output_dir, variants)
+
+
+def fit_age_class_rates(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    variant: str = AGE_CLASS_VARIANT,
+    year_start_month: int = AGEING_MONTH,
+) -> DataFrame:
+    """Fit the multi-state model to each study's juveniles and adults apart, over years that start when they age.
+
+    Returns the ``parameters`` together with the ``annual_rates``, whose terms are s, h and o. A herd, sex and year
+    has rates if it had animals of that age at risk and, under month effects, the fit saw all months of the year.
+    Writes both, and reports ``convergence`` and the ``left_out_animals`` whose age is unknown.
+    """
+    inputs = Inputs(spark, data_dir, year_start_month)
+    cells = exposure.exposure_by_age(inputs.tracks, year_start_month).filter(F.col("age").isin(JUVENILE, ADULT))
+    counts = checkpointed(rates.survival_counts(cells.withColumn("study_id", F.struct("study_id", "age")), MULTISTATE))
+    shards = rates.with_variants(rates.rate_shards(counts), MULTISTATE, [variant])
+    keys, year = ["study_id", "sample_size"], ["study_id", "dau_id", "sex", "yr"]
+    fits = scratch_table(rates.fit_rates(shards, MULTISTATE, ["nodes", "annual"], keys))
+
+    annual = table_of(fits, keys, "annual").join(counts, year, "left_semi")
+    if MULTISTATE.period_switch in variant:
+        months = counts.groupBy("study_id", "yr").agg(F.count_distinct("mon").alias("n_months"))
+        annual = join_splittable(annual, months.filter(F.col("n_months") == len(MONTHS)), ["study_id", "yr"])
+    unused = dict.fromkeys(("outcome", "mon"), F.lit(None).cast("int"))
+    annual = rates.by_kind(annual, [*year, "sample_size"], FATES).withColumns({"term": F.col("kind"), **unused})
+
+    node = (F.col(name).alias("mon_index") if name == "mon" else name for name in NODE_COLUMNS)
+    columns = ["study_id.*", *node, "estimate", "se", F.col("sample_size").alias("n_intervals")]
+    ageless = F.col("captured_on").isNull() | ~F.col("age_class").isin(*AGE_LABELS).eqNullSafe(True)
+    saved = write_tables(
+        output_folder(spark, output_dir, "fit_age_class_rates"),
+        parameters=table_of(fits, keys, "nodes").select(*columns),
+        annual_rates=annual.select(*columns),
+        convergence=convergence(fits, ["study_id.*"]),
+        left_out_animals=inputs.collar_animals.filter(ageless).select("animal_id", "age_class", "captured_on"),
+    )
+    return saved["parameters"].union(saved["annual_rates"])
 
 
 def fit_composition(
@@ -122,25 +198,35 @@ def predict_annual_rates(inputs: Inputs, variant: str = SEX_AND_WINTER) -> DataF
     """One multi-state variant's annual rates by ``kind``, wherever its sex and winter terms are known."""
     shards = family_shards(inputs, MULTISTATE)
     fits = rates.fit_rates(rates.with_variants(shards, MULTISTATE, [variant]), MULTISTATE, ["annual"])
-    return rates.by_kind(table_of(fits, [], "annual"), ["dau_id", "sex", "yr"], FATES)
+    return rates.by_kind(converged_table_of(fits, [], "annual"), ["dau_id", "sex", "yr"], FATES)
 
 
 def fitted_annual_rates(spark: SparkSession, data_dir: str, variant: str = SEX_AND_WINTER) -> DataFrame:
-    """Annual survival and mortality with standard errors for every herd, from sex and winter effects per study."""
+    """Annual survival and mortality with standard errors for every herd, from sex and winter effects per study.
+
+    A fit that does not converge is an error, as in the other jobs that write no ``convergence`` table.
+    """
     return predict_annual_rates(Inputs(spark, data_dir), variant)
 
 
-def predict_ratios(inputs: Inputs, sd: float = RATIO_POOLING_SD) -> DataFrame:
-    """The ratios by ``kind`` under herd and year effects, with the number of surveys behind each."""
-    inputs.keep("composition")
-    shards = family_shards(inputs, COMPOSITION)
+def fit_ratios(inputs: Inputs, sd: float = RATIO_POOLING_SD) -> DataFrame:
+    """The composition fits with herd and year effects, all of whose sds are held."""
+    shards = family_shards(inputs.keep("composition"), COMPOSITION)
     pooled = rates.with_variants(shards, COMPOSITION, ["tT_dD"]).withColumn("held_sds", F.lit(float(sd)))
-    shares = table_of(rates.fit_rates(pooled, COMPOSITION, ["composition"]), [], "composition")
+    return rates.fit_rates(pooled, COMPOSITION, ["composition"])
+
+
+def surveyed_ratios(shares: DataFrame, inputs: Inputs) -> DataFrame:
+    """The ratios of fitted shares by ``kind``, with the number of surveys behind each."""
     surveyed = shares.join(inputs.composition.select("dau_id", "yr", "n_surveys"), ["dau_id", "yr"], "left")
     ratios = rates.by_kind(surveyed.fillna({"n_surveys": 0}), ["dau_id", "yr", "n_surveys"], RATIOS)
     return ratios.select("dau_id", "yr", "kind", "n_surveys", "estimate", "se")
 
 
+def predict_ratios(inputs: Inputs, sd: float = RATIO_POOLING_SD) -> DataFrame:
+    return surveyed_ratios(converged_table_of(fit_ratios(inputs, sd), [], "composition"), inputs)
+
+
 def fitted_composition_ratios(spark: SparkSession, data_dir: str, sd: float = RATIO_POOLING_SD) -> DataFrame:
     """Fawn:doe and buck:doe ratios smoothed over herds and years with all sds held, filling unsurveyed years."""
     return predict_ratios(Inputs(spark, data_dir), sd)
@@ -157,8 +243,8 @@ def fit_rangewide_survival(
     inputs = Inputs(spark, data_dir)
     covered = inputs.exposure.join(exposure.winter_values(inputs.winter_index), ["dau_id", "yr"], "left_semi")
     counts = checkpointed(rates.survival_counts(covered.withColumn("study_id", F.lit(0)), KNOWN_FATE))
-    shards = rates.rate_shards(counts, winter_index=inputs.winter_index).withColumn("held_sds", F.lit(float(sd)))
-    pooled = rates.with_variants(shards, KNOWN_FATE, ["feSex_mreTime_dreSpace_wsi"])
+    shards = rates.rate_shards(counts, winter_index=inputs.winter_index, min_shards=RANGE_SHARDS)
+    pooled = rates.with_variants(shards.withColumn("held_sds", F.lit(float(sd))), KNOWN_FATE, [FULLEST_SURVIVAL])
     fits = checkpointed(rates.fit_rates(pooled, KNOWN_FATE, ["nodes", "annual"]))
     write_tables(
         output_folder(spark, output_dir, "fit_rangewide_survival"),
@@ -187,4 +273,8 @@ def rank_fitted_variants(spark: SparkSession, data_dir: str, variants: Sequence[
 
     There is a row per family, study and fitted variant, with its ``dic``, ``weight`` and ``place``.
     """
-    return for_each_family(Inputs(spark, data_dir), variants, rates.rank_variants)
+
+    def rank(shards: DataFrame, family: RateFamily) -> dict[str, DataFrame]:
+        return {"ranks": rates.rank_variants(shards, family)}
+
+    return for_each_family(Inputs(spark, data_dir), variants, rank)["ranks"]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from herdstats.functions.numeric import add_up, finite, strict_sum
 from herdstats.models import FATES, KNOWN_FATE, MULTISTATE, POPULATION, RATE_FAMILIES
 from herdstats.operators import composition, population, population_scores, priors, summaries, survival
+from herdstats.operators.distribution import broadcast_if_small
 from herdstats.operators.draws import DRAW, NODE, most_draws
 from herdstats.operators.population import TOTALS
 from herdstats.operators.surveys import RATIOS, SHARES
@@ -83,6 +84,10 @@ def score_draws(inputs: Inputs) -> DataFrame:
     def score(parts) -> DataFrame:
         return checkpointed(_sum_parts(parts(inputs)))
 
+    def pivot_draws() -> None:
+        inputs.parameter_sets = inputs.parameter_sets.pivoted()
+
+    side_by_side(inputs.spark, pivot_draws, partial(inputs.keep, "tracks"), partial(inputs.keep, "yearly_harvest"))
     # Four plans side by side, each reduced to a row per draw, are far cheaper to optimise than their union.
     groups = (_prior_parts, _survival_parts, _composition_parts, _population_parts)
     sums = _sum_parts(side_by_side(inputs.spark, *(partial(score, parts) for parts in groups)))
@@ -152,7 +157,9 @@ def summarize_population(spark: SparkSession, data_dir: str) -> DataFrame:
 def decline_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """All herds ranked by the probability that they are declining, by each study's latest population run."""
     sets = Inputs(spark, data_dir).parameter_sets
-    sets = replace(sets, runs=summaries.latest_runs(sets.runs, sets.draws, POPULATION))
+    latest = checkpointed(summaries.latest_runs(sets.runs, sets.draws, POPULATION))
+    draws = sets.draws.join(broadcast_if_small(latest.select("run_id")), "run_id", "left_semi")
+    sets = replace(sets, runs=latest, draws=draws)
     totals = population.with_totals(population.with_sizes(population.herd_years(sets), sets))
     growth = population.mean_growth(population.with_growth(totals))
     return summaries.decline_risk(growth, sets.herds, most_draws(sets.draws))

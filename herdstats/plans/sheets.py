@@ -1,14 +1,18 @@
 """Jobs on wide radio-collar sheets, given as folders of CSV files or as the ``collar_sheets`` archive."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from herdstats.models import KNOWN_FATE, MULTISTATE, SURVIVAL_VARIANTS, choose_variants
 from herdstats.operators import exposure, histories, records, sheets
 from herdstats.operators.distribution import with_enough_tasks
 from herdstats.operators.records import CausePatterns
 from herdstats.operators.sheets import LAYOUTS, LEGACY, MIXED, SEX_COLUMN, V2
+from herdstats.plans.inputs import Inputs
+from herdstats.plans.rate_fits import fit_variants, stack_families
 from herdstats.sources import sheet_files
 from herdstats.sources.tables import Tables
 from herdstats.sources.workspace import checkpointed, output_folder, side_by_side, write_table, write_tables
@@ -164,15 +168,8 @@ def audit_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheets.audit_animals(checkpointed(_archived_lines(spark, data_dir)))
 
 
-def sheets_to_annual_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """From raw sheets to annual survival and mortality by herd, sex and year.
-
-    Legacy sheets are left out, because their rule counts censored animals as dead. Writes ``records``,
-    ``histories``, ``annual_rates``, ``left_out_animals`` and ``rejected_files``.
-    """
-    tables = Tables(spark, data_dir)
-    folder = output_folder(spark, output_dir, "sheets_to_annual_rates")
-    files = _archived_files(tables, folder, V2, MIXED)
+def _follow_animals(files: DataFrame, tables: Tables, folder: str) -> DataFrame:
+    """The tracks of newer sheets' animals. Writes ``records``, ``histories`` and what was left out."""
     lines = checkpointed(sheets.animal_lines(files))
     saved = write_tables(folder, records=records.v2_records(lines), rejected_files=sheets.rejected_files(files))
 
@@ -180,10 +177,49 @@ def sheets_to_annual_rates(spark: SparkSession, data_dir: str, output_dir: str |
     placed = histories.place_animals(records.captured_animals(saved["records"]), units)
     seen = histories.sightings(records.records_as_checks(saved["records"]))
     tracks = checkpointed(histories.tracks(seen, placed))
-    cells = exposure.exposure_counts(tracks)
-    return write_tables(
+    write_tables(
         folder,
         left_out_animals=histories.unplaced_animals(placed).select("animal_id.*", "unit_code", "reason"),
         histories=histories.encounter_histories(tracks).select("animal_id.*", "*").drop("animal_id"),
-        annual_rates=exposure.observed_annual_rates(cells),
-    )["annual_rates"]
+    )
+    return tracks
+
+
+def sheets_to_annual_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """From raw sheets to annual survival and mortality by herd, sex and year.
+
+    Legacy sheets are left out, because their rule counts censored animals as dead. Writes ``records``,
+    ``histories``, ``annual_rates``, ``left_out_animals`` and ``rejected_files``.
+    """
+    tables = Tables(spark, data_dir)
+    folder = output_folder(spark, output_dir, "sheets_to_annual_rates")
+    cells = exposure.exposure_counts(_follow_animals(_archived_files(tables, folder, V2, MIXED), tables, folder))
+    return write_table(exposure.observed_annual_rates(cells), f"{folder}/annual_rates")
+
+
+def sheets_to_fitted_survival(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    variants: Sequence[str] | None = None,
+    path: str | None = None,
+    sex: str | None = None,
+) -> DataFrame:
+    """From raw sheets to known-fate and multi-state models per study, under ``variants``, by default all 16.
+
+    The sheets are the archive's newer ones or, given a ``path``, those there: of the v2 layout if ``sex`` is given,
+    else of the mixed one. Returns the ``parameters``, and writes the tables of ``fit_known_fate`` for both families
+    beside the ``records``, ``histories``, ``left_out_animals`` and ``rejected_files``.
+    """
+    variants = choose_variants(variants, SURVIVAL_VARIANTS)
+    inputs = Inputs(spark, data_dir)
+    folder = output_folder(spark, output_dir, "sheets_to_fitted_survival")
+    if path is None:
+        files = _archived_files(inputs, folder, V2, MIXED)
+    else:
+        sheet_files.require_outside(spark, f"{folder}/records", sheet_files.sheet_pattern(spark, path))
+        files = read_folder(spark, path, V2 if sex else MIXED, sex=sex)
+    inputs.tracks = _follow_animals(files, inputs, folder)
+    fitted = stack_families(spark, (KNOWN_FATE, MULTISTATE), partial(fit_variants, inputs.keep("exposure"), variants))
+    parameters = write_tables(folder, **fitted)["parameters"]
+    return parameters.select("study_id", *parameters.drop("study_id").columns)

@@ -41,6 +41,14 @@ SCHEMAS = {
         "run_id bigint, draw int, term string, outcome int, dau_id bigint, yr int, mon int, age int, "
         "sex int, val double"
     ),
+    "analyst_matrices": (
+        "matrix_id bigint, study_id bigint, model_family string, model_variant string, starts_on date, "
+        "submitted_at timestamp"
+    ),
+    "matrix_daus": "matrix_id bigint, dau_index bigint, dau_id bigint, wsi array<double>",
+    "matrix_rows": (
+        "row_id bigint, matrix_id bigint, dau_index bigint, sex int, first_occ int, last_occ int, eh array<int>"
+    ),
 }
 
 

@@ -1,26 +1,30 @@
 """Where jobs put checkpoints and outputs: storage that outlives any executor."""
 
+import json
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from herdstats.functions.numeric import as_column
 from herdstats.sources import filesystem
 
 log = logging.getLogger(__name__)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without the setting."""
+    """The folder named by ``spark.checkpoint.dir``. Only a session in a single process may go without it."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="herdstats-")
     if context.getCheckpointDir() is None:
@@ -54,6 +58,19 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return spark.read.schema(rows.schema).parquet(filesystem.literal_glob(path))
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but as Parquet, so that later steps read only the columns that they need."""
+    return write_table(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def temporary_table(spark: SparkSession, rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """A scratch table, read back through the given session, that lasts only until the end of the block."""
+    with filesystem.temporary_folder(spark, f"{shared_folder(spark)}/herdstats") as folder:
+        rows.write.parquet(f"{folder}/rows", partitionBy=list(partition_by) or None)
+        yield spark.read.schema(rows.schema).parquet(filesystem.literal_glob(f"{folder}/rows"))
+
+
 def side_by_side(spark: SparkSession, *actions: Callable) -> list:
     """Run independent Spark actions at once, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
@@ -68,14 +85,23 @@ def write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
     return dict(zip(tables, side_by_side(spark, *writes)))
 
 
+def fingerprint(*columns: str | Column) -> Column:
+    """Aggregate: a text that changes with the rows' values in these columns, whatever their order."""
+    # A hash skips nulls, so whether each value is null is hashed too.
+    values = [as_column(column) for column in columns]
+    hashes = F.xxhash64(*values, *(value.isNull() for value in values))
+    return F.concat_ws(":", F.count("*"), F.sum(hashes.cast("decimal(20, 0)")))
+
+
 def resumable_stage(
-    spark: SparkSession, path: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()
+    spark: SparkSession, path: str, build: Callable[[], DataFrame], sources: Sequence[DataFrame]
 ) -> DataFrame:
-    """The table at the path if an earlier run finished it; otherwise build and write it."""
+    """The table at the path if an earlier run finished it from the same source rows; otherwise build and write it."""
     marker = f"{path}/_FINISHED"
-    if filesystem.exists(spark, marker):
-        schema = filesystem.read_small_file(spark, marker).decode()
-        return spark.read.schema(schema).parquet(filesystem.literal_glob(path))
-    table = write_table(build(), path, partition_by)
-    filesystem.write_new_file(spark, marker, table.schema.toDDL().encode())
+    inputs = [row[0] for row in side_by_side(spark, *(rows.agg(fingerprint(*rows.columns)).first for rows in sources))]
+    finished = json.loads(filesystem.read_small_file(spark, marker)) if filesystem.exists(spark, marker) else {}
+    if finished.get("inputs") == inputs:
+        return spark.read.schema(finished["schema"]).parquet(filesystem.literal_glob(path))
+    table = write_table(build(), path)
+    filesystem.write_new_file(spark, marker, json.dumps({"inputs": inputs, "schema": table.schema.toDDL()}).encode())
     return table

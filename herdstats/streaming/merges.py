@@ -4,6 +4,7 @@ A batch recomputes and writes only the animals, surveys or cells that it touches
 """
 
 from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from herdstats.operators.distribution import with_enough_tasks
 from herdstats.operators.exposure import CELL, COUNTS, OUTCOME_STATES, raw_rates
 from herdstats.plans.inputs import Inputs
 from herdstats.sources.batch_store import BatchStore, StoredTable
-from herdstats.sources.workspace import checkpointed, output_folder, scratch_folder, write_table
+from herdstats.sources.workspace import checkpointed, fingerprint, output_folder, temporary_table
 from herdstats.streaming.streams import SURVEYS
 
 _CELL_SCHEMA = "dau_id bigint, sex int, yr int, mon int"
@@ -36,41 +37,45 @@ RECORDS = StoredTable(
     key=sheets.ANIMAL,
     one_row_per_key=False,
 )
+# Sightings and cell versions name the ``load`` that wrote them. Those of a year that was loaded again no longer count.
 SIGHTINGS = StoredTable(
-    "sightings", "animal_id bigint, months array<int>, death struct<checked_on: date, check_id: bigint, status: int>"
+    "sightings",
+    "load int, animal_id bigint, months array<int>, death struct<checked_on: date, check_id: bigint, status: int>",
 )
 EXPOSURE = StoredTable("exposure", f"{_CELL_SCHEMA}, study_id bigint, {_COUNTS_SCHEMA}, n_filled bigint", key=CELL)
-CHANGE_LOG = StoredTable("change_log", f"batch_yr int, {_CELL_SCHEMA}, action string, {_COUNTS_SCHEMA}")
+CHANGE_LOG = StoredTable("change_log", f"load int, batch_yr int, action string, {EXPOSURE.schema}")
 
 
-def _by_year(rows: DataFrame) -> DataFrame:
-    """File rows by ``batch_yr`` in the shared folder, so that the source is scanned once for all batches."""
-    return write_table(rows, scratch_folder(rows.sparkSession), ["batch_yr"])
+def _by_year(rows: DataFrame) -> AbstractContextManager[DataFrame]:
+    """File rows by ``batch_yr`` for the length of a load, so that the source is scanned once for all batches."""
+    return temporary_table(rows.sparkSession, rows, ["batch_yr"])
 
 
-def _due_years(arrivals: DataFrame, store: BatchStore) -> dict[int, int]:
-    """The row count of each year that has rows the store has not seen, in order of year.
+def _year_prints(arrivals: DataFrame, *key: str) -> dict[int, str]:
+    """A fingerprint of the keys that arrived in each year, in order of year."""
+    return dict(sorted(arrivals.groupBy("batch_yr").agg(fingerprint(*key)).collect()))
 
-    Rows only ever arrive, so a year whose count matches the recorded one is done.
-    """
-    loaded = store.progress
-    counts = sorted(arrivals.groupBy("batch_yr").count().collect())
-    return {year: count for year, count in counts if loaded.get(str(year)) != count}
+
+def _loaded_prints(store: BatchStore) -> dict[int, str]:
+    return {int(year): loaded["keys"] for year, loaded in store.progress.items()}
 
 
-def _batches(rows: DataFrame, due: dict[int, int], store: BatchStore) -> Iterator[tuple[int, DataFrame, dict]]:
-    """Each due year, its rows, and the progress to commit with them."""
-    filed = _by_year(rows.filter(F.col("batch_yr").isin(list(due)))) if due else None
-    for year, count in due.items():
-        batch = filed.filter(F.col("batch_yr") == year).drop("batch_yr")
-        yield year, batch, store.progress | {str(year): count}
+def _batches(rows: DataFrame, prints: dict[int, str], store: BatchStore) -> Iterator[tuple[int, DataFrame, dict]]:
+    """Each year whose keys are not those that the store has loaded, its rows, and the progress to commit with them."""
+    due = sorted(year for year, _ in prints.items() - _loaded_prints(store).items())
+    if not due:
+        return
+    with _by_year(rows.filter(F.col("batch_yr").isin(due))) as filed:
+        for year in due:
+            progress = store.progress | {str(year): {"keys": prints[year], "load": store.n_batches}}
+            yield year, filed.filter(F.col("batch_yr") == year).drop("batch_yr"), progress
 
 
 def load_surveys(revisions: DataFrame, herds: DataFrame, store: BatchStore) -> None:
     """Upsert survey revisions into ``SURVEYS``. A lower revision never replaces a higher one."""
     columns = ["survey_id", "revision", *surveys.SURVEY_VALUES]
     arrivals = revisions.select(*columns, utc_year("received_at").alias("batch_yr"))
-    for _, batch, progress in _batches(arrivals, _due_years(arrivals, store), store):
+    for _, batch, progress in _batches(arrivals, _year_prints(arrivals, "survey_id", "revision"), store):
         stored = store.read(SURVEYS, matching=batch.select("survey_id").distinct())
         current = surveys.latest_revisions(stored.select(*columns).unionByName(batch))
         store.commit({SURVEYS: surveys.with_verdict(current, herds)}, progress)
@@ -84,25 +89,29 @@ def load_sheets(uploads: DataFrame, store: BatchStore) -> None:
     years = sorted(row.batch_yr for row in files.select("batch_yr").distinct().collect())
     if not years:
         return
-    lines = _by_year(sheets.animal_lines(pending).filter("kept").join(arrival, "file_id"))
-    largest = records.most_encounters(store.read(SHEET_LINES).unionByName(lines.drop("batch_yr")))
-    for year in years:
-        in_batch = F.col("batch_yr") == year
-        new_lines = lines.filter(in_batch).drop("batch_yr")
-        earlier = store.read(SHEET_LINES, matching=new_lines.select(*sheets.ANIMAL).distinct())
-        derived = records.all_records(checkpointed(earlier.unionByName(new_lines)), largest)
-        store.commit(
-            {
-                RECORDS: derived.withColumn("batch_yr", F.lit(year)),
-                SHEET_LINES: new_lines,
-                LOADED_FILES: files.filter(in_batch),
-            }
-        )
+    with _by_year(sheets.animal_lines(pending).filter("kept").join(arrival, "file_id")) as lines:
+        largest = records.most_encounters(store.read(SHEET_LINES).unionByName(lines.drop("batch_yr")))
+        for year in years:
+            in_batch = F.col("batch_yr") == year
+            new_lines = lines.filter(in_batch).drop("batch_yr")
+            earlier = store.read(SHEET_LINES, matching=new_lines.select(*sheets.ANIMAL).distinct())
+            derived = records.all_records(checkpointed(earlier.unionByName(new_lines)), largest)
+            store.commit(
+                {
+                    RECORDS: derived.withColumn("batch_yr", F.lit(year)),
+                    SHEET_LINES: new_lines,
+                    LOADED_FILES: files.filter(in_batch),
+                }
+            )
+
+
+def _written_by(progress: dict) -> Column:
+    return F.col("load").isin([loaded["load"] for loaded in progress.values()])
 
 
 def _exposure_changes(new: DataFrame, placed: DataFrame, store: BatchStore) -> DataFrame:
     """The cells whose counts a batch of sightings moves: their new counts, and each one's ``_change``."""
-    stored = store.read(SIGHTINGS, matching=new.select("animal_id"))
+    stored = store.read(SIGHTINGS, matching=new.select("animal_id")).filter(_written_by(store.progress))
     both = stored.withColumn("known", F.lit(True)).unionByName(new.withColumn("known", F.lit(False)))
 
     def version(sign: int, included: Column) -> Column:
@@ -134,19 +143,43 @@ def _any_change(names: Iterable[str]) -> Column:
     return F.greatest(*(F.abs(f"{name}_change") for name in names)) > 0
 
 
+def _withdraw_from(year: int, store: BatchStore) -> None:
+    """Set ``EXPOSURE`` back to what it was before that year, so that it and all later years are due again."""
+    before = {loaded: entry for loaded, entry in store.progress.items() if int(loaded) < year}
+    if before == store.progress:
+        return
+    versions, stays = store.read(CHANGE_LOG).filter(_written_by(store.progress)), _written_by(before)
+    earlier = (F.zeroifnull(F.max_by(name, F.when(stays, F.col("load")))).alias(name) for name in (*COUNTS, "n_filled"))
+    cells = versions.groupBy(*CELL).agg(F.bool_and(stays).alias("stays"), F.max("study_id").alias("study_id"), *earlier)
+    nothing = {table: store.read(table).limit(0) for table in (SIGHTINGS, CHANGE_LOG)}
+    store.commit({EXPOSURE: cells.filter(~F.col("stays")), **nothing}, before)
+
+
 def load_checks(checks: DataFrame, placed: DataFrame, store: BatchStore) -> None:
     """Merge checks into ``EXPOSURE`` and record in ``CHANGE_LOG`` every cell whose counts they change.
 
-    A cell that loses all its animals keeps a row of zeros, which ``current_exposure`` hides.
+    A year that has gained checks is loaded anew with the years after it, so the log holds one net change per year
+    and cell. A cell that loses all its animals keeps a row of zeros, which ``current_exposure`` hides.
     """
     arrivals = checks.withColumn("batch_yr", utc_year("received_at"))
+    prints = _year_prints(arrivals, "check_id")
+    if differing := prints.items() ^ _loaded_prints(store).items():
+        _withdraw_from(min(year for year, _ in differing), store)
+
     placed = checkpointed(placed.select("animal_id", *histories.STRATUM))
     at_risk = F.col("at_risk")
     action = F.when(at_risk == 0, "delete").when(at_risk == F.col("at_risk_change"), "insert").otherwise("update")
-    for year, new, progress in _batches(histories.sightings(arrivals, "batch_yr"), _due_years(arrivals, store), store):
-        changed = checkpointed(_exposure_changes(new, placed, store))
-        logged = changed.filter(_any_change(COUNTS)).withColumns({"batch_yr": F.lit(year), "action": action})
-        store.commit({SIGHTINGS: new, EXPOSURE: changed, CHANGE_LOG: logged}, progress)
+    for year, new, progress in _batches(histories.sightings(arrivals, "batch_yr"), prints, store):
+        changed, load = checkpointed(_exposure_changes(new, placed, store)), F.lit(store.n_batches)
+        entry = {"load": load, "batch_yr": F.lit(year), "action": F.when(_any_change(COUNTS), action)}
+        changes = {SIGHTINGS: new.withColumn("load", load), EXPOSURE: changed, CHANGE_LOG: changed.withColumns(entry)}
+        store.commit(changes, progress)
+
+
+def current_changes(store: BatchStore) -> DataFrame:
+    """One row per year loaded and cell whose counts that year changed, with the new counts."""
+    logged = store.read(CHANGE_LOG).filter(_written_by(store.progress) & F.col("action").isNotNull())
+    return logged.select("batch_yr", *CELL, "action", *COUNTS)
 
 
 def current_exposure(store: BatchStore) -> DataFrame:
@@ -174,4 +207,4 @@ def refresh_exposure_counts(spark: SparkSession, data_dir: str, output_dir: str
     inputs = Inputs(spark, data_dir)
     store = BatchStore(spark, output_folder(spark, output_dir, "refresh_exposure_counts"))
     load_checks(inputs.collar_checks, inputs.placed_animals, store)
-    return store.read(CHANGE_LOG)
+    return current_changes(store)

@@ -1,7 +1,7 @@
 """Feeding file streams, and landing their micro-batches in a batch store exactly once."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,7 +12,7 @@ from herdstats.session import unless_configured
 from herdstats.sources import filesystem
 from herdstats.sources.batch_store import BatchStore, StoredTable
 from herdstats.sources.sheet_files import FOREVER
-from herdstats.sources.workspace import resumable_stage, scratch_folder
+from herdstats.sources.workspace import checkpointed, temporary_table
 
 # How many micro-batches the replay of an archive is cut into.
 REPLAY_BATCHES = 3
@@ -39,16 +39,21 @@ def batch_size(n_files: int) -> int:
     return max(1, math.ceil(n_files / REPLAY_BATCHES))
 
 
-def replay(archive: DataFrame, folder: str) -> DataFrame:
-    """Land an archived table in ``<folder>/landing`` once, and stream it from there in several batches.
+def replay(archive: DataFrame, key: Sequence[str], folder: str) -> DataFrame:
+    """Land those rows of an archived table whose ``key`` is not yet in ``<folder>/landing``, and stream that folder.
 
-    Files that are added to the landing folder later join the same stream.
+    Every run thus adds what has arrived since the last one, or what a stopped one did not get to land.
     """
     spark = archive.sparkSession
     landing = f"{folder}/landing"
-    landed = resumable_stage(spark, landing, lambda: with_enough_tasks(archive, at_least=REPLAY_BATCHES))
-    n_files = filesystem.count_matches(spark, f"{filesystem.literal_glob(landing)}/*.parquet")
-    return watch_table(spark, landing, landed.schema, batch_size(n_files))
+    files = f"{filesystem.literal_glob(landing)}/*.parquet"
+    n_landed = filesystem.count_matches(spark, files)
+    if n_landed:
+        landed = spark.read.schema(archive.schema).parquet(filesystem.literal_glob(landing))
+        archive = checkpointed(archive.join(landed, list(key), "left_anti"))
+    if not n_landed or not archive.isEmpty():
+        with_enough_tasks(archive, at_least=REPLAY_BATCHES).write.parquet(landing, mode="append")
+    return watch_table(spark, landing, archive.schema, batch_size(filesystem.count_matches(spark, files) - n_landed))
 
 
 def keep_current(
@@ -71,9 +76,8 @@ def keep_current(
             store.commit({target: rows})
         else:
             # Read back outside the stream, whose session has no adaptive execution to split hot keys.
-            staged = scratch_folder(spark)
-            rows.write.parquet(staged)
-            store.commit(target(spark.read.schema(rows.schema).parquet(staged), store))
+            with temporary_table(spark, rows) as staged:
+                store.commit(target(staged, store))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/_stream")

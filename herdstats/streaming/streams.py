@@ -2,7 +2,7 @@
 
 Field data comes months late and is re-sent years apart, so nothing here has a watermark: no row is dropped
 for being late. Each ``track_`` function takes any stream of rows. Each ``stream_`` job replays an archived
-table through one and returns the stored result.
+table through one and returns the stored result. Run again with the same ``output_dir``, it streams the new rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -134,7 +134,7 @@ def stream_animal_status(spark: SparkSession, data_dir: str, output_dir: str | N
     """Each collared animal's current status and first reported death, kept up as checks stream in."""
     folder = output_folder(spark, output_dir, "stream_animal_status")
     archive = Tables(spark, data_dir).collar_checks.select("check_id", "animal_id", "checked_on", "status")
-    track_animal_status(replay(archive, folder), folder).awaitTermination()
+    track_animal_status(replay(archive, ["check_id"], folder), folder).awaitTermination()
     return BatchStore(spark, folder).read(ANIMAL_STATUS)
 
 
@@ -142,7 +142,7 @@ def stream_monthly_checks(spark: SparkSession, data_dir: str, output_dir: str |
     """Monitoring effort and death signals per unit and month, kept up as checks stream in."""
     folder = output_folder(spark, output_dir, "stream_monthly_checks")
     archive = Tables(spark, data_dir).collar_checks.select("check_id", "unit_code", "checked_on", "status")
-    track_monthly_checks(replay(archive, folder), folder).awaitTermination()
+    track_monthly_checks(replay(archive, ["check_id"], folder), folder).awaitTermination()
     return BatchStore(spark, folder).read(MONTHLY_CHECKS)
 
 
@@ -151,7 +151,7 @@ def stream_composition_counts(spark: SparkSession, data_dir: str, output_dir: st
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, output_dir, "stream_composition_counts")
     archive = tables.herd_surveys.select("survey_id", "revision", *surveys.SURVEY_VALUES)
-    track_composition(replay(archive, folder), tables.herds, folder).awaitTermination()
+    track_composition(replay(archive, ["survey_id", "revision"], folder), tables.herds, folder).awaitTermination()
     return current_composition(spark, folder)
 
 
@@ -160,7 +160,7 @@ def stream_harvest_progress(spark: SparkSession, data_dir: str, output_dir: str
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, output_dir, "stream_harvest_progress")
     archive = tables.harvest_reports.select(*harvest.REPORT_COLUMNS)
-    track_harvest(replay(archive, folder), tables.game_units, tables.herds, folder).awaitTermination()
+    track_harvest(replay(archive, ["report_id"], folder), tables.game_units, tables.herds, folder).awaitTermination()
     return BatchStore(spark, folder).read(HARVEST_PROGRESS)
 
 

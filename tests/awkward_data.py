@@ -212,6 +212,28 @@ def _draws(dice: _Dice) -> list[tuple]:
     return draws
 
 
+def _matrices(dice: _Dice) -> dict[str, list[tuple]]:
+    models = [("kf", "feSex_mreTime_dreSpace_wsi"), ("ms", "cSex_cTime_dreSpace_wsi"), ("kf", "cSex_cTime_cSpace_wsi")]
+    models += [("MS", "cSex_cTime_cSpace_nCov"), ("ms", None), ("kf", "cSex_cTime_cSpace_nCov")]
+    # All matrices use the same indexes. The covariate of matrix 2 ends a year early, and matrix 5 has no lines.
+    strata = [
+        (matrix, index, dice.choice((11, None)), [dice.gauss() for _ in range(1 if matrix == 2 else 2)])
+        for matrix, index in product(range(len(models)), (1, 7, -3))
+    ]
+    lines = []
+    for row_id in range(600):
+        states = ([1] * dice.randint(1, 30) + [dice.choice((2, 3, None))] + [4] * 20)[:20]
+        states = [dice.spoil(dice.spoil(state, None, chance=0.2), 0, 1, 2, 4, 9, chance=0.02) for state in states]
+        place = dice.spoil(dice.randrange(5), 99), dice.spoil(dice.choice((1, 7, -3)), None, 2)
+        span = dice.spoil(dice.randint(1, 6), None, 0, 20), dice.spoil(dice.randint(6, 20), None, 21, 1)
+        lines.append((row_id, *place, dice.spoil(dice.randint(1, 2), None, 0), *span, dice.spoil(states, None, [])))
+    return {
+        "analyst_matrices": [(at, 1, *model, date(2019, 10, 31), dice.instant()) for at, model in enumerate(models)],
+        "matrix_daus": strata,
+        "matrix_rows": lines + lines[::7],
+    }
+
+
 def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     dice = _Dice(seed)
     animals, checks = _collars(dice)
@@ -238,4 +260,5 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
             for run_id, run in enumerate([*RUNS, (1, "ipm", "cR_cjS_caS", 2019, 2022)])
         ],
         "model_draws": _draws(dice),
+        **_matrices(dice),
     }

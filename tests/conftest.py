@@ -16,8 +16,8 @@ SETTINGS = {
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[*]", SETTINGS)
+def spark(tmp_path_factory):
+    session = build_session("local[*]", SETTINGS | {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))})
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

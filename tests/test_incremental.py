@@ -1,9 +1,14 @@
 """Streams and batch merges give the one-off result however they are stopped, repeated or fed."""
 
+from datetime import UTC, datetime
+from functools import partial
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from herdstats.jobs import all_jobs
+from herdstats.plans.population_fits import field_data_to_population, fit_population_variants
 from herdstats.plans.runs import draws_to_estimates
 from herdstats.sources import batch_store, filesystem
 from herdstats.sources.batch_store import BatchStore, StoredTable
@@ -44,6 +49,44 @@ def test_a_stopped_job_resumes_to_the_same_result(spark, awkward, tmp_path, monk
     assert BatchStore(spark, tmp_path).n_batches == n_batches
 
 
+@pytest.fixture(scope="module")
+def so_far(awkward, tmp_path_factory) -> str:
+    """The awkward tables as they stood in the middle of 2021."""
+
+    def has_arrived(row: dict) -> bool:
+        instant = row.get("received_at") or row.get("uploaded_at")
+        return instant is None or instant < datetime(2021, 7, 1, tzinfo=UTC)
+
+    tables = {name: list(filter(has_arrived, table)) for name, table in read_tables(awkward).items()}
+    return write_tables(tmp_path_factory.mktemp("so_far"), **tables)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_a_rerun_after_more_of_a_year_has_arrived_equals_a_fresh_run(spark, awkward, so_far, tmp_path, name):
+    assert JOBS[name](spark, so_far, str(tmp_path)).count() > 0
+    assert_same(JOBS[name](spark, awkward, str(tmp_path)), defined(awkward, name))
+
+
+@pytest.mark.parametrize("job", [partial(fit_population_variants, variants=["sR_cjS_caS"]), field_data_to_population])
+def test_finished_fits_are_redone_when_their_inputs_have_changed(spark, awkward, tmp_path, job):
+    tables = read_tables(awkward)
+    tables["harvest_reports"] = [report for report in tables["harvest_reports"] if report["yr"] != 2022]
+    tables |= {name: tables[name][::2] for name in ("collar_checks", "herd_surveys")}
+    earlier = job(spark, write_tables(tmp_path / "earlier", **tables), str(tmp_path / "out")).count()
+    rerun = job(spark, awkward, str(tmp_path / "out"))
+    assert 0 < earlier < rerun.count()
+    assert_same(rerun, job(spark, awkward), rel=1e-5, abs=1e-7)
+
+
+def test_a_year_with_other_rows_but_as_many_is_loaded_again(spark, tmp_path):
+    for survey_id in (1, 2):
+        survey = (survey_id, 1, 1, 2020, 1, 1, 1, 3, None, datetime(2020, 5, 1, tzinfo=UTC))
+        folder = write_tables(tmp_path / str(survey_id), herd_surveys=[survey])
+        stored = merges.merge_survey_revisions(spark, folder, str(tmp_path / "out"))
+    assert rows(stored, "survey_id") == [(1,), (2,)]
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("herdstats/temporary-*"))
+
+
 def every_other_row(source: str, name: str, folder, start: int = 0) -> str:
     tables = read_tables(source)
     return write_tables(folder, **tables | {name: tables[name][start::2]})

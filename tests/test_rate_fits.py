@@ -174,6 +174,17 @@ def test_variants_are_ranked_by_deviance_and_effective_parameters(spark, fitted)
         assert (row.deviance, row.n_effective, row.dic) == approx((deviance, n_effective, deviance + 2 * n_effective))
 
 
+def test_a_fit_may_count_years_from_any_month(spark, awkward):
+    variant = ["cSex_mreTime_cSpace_nCov"]
+    effects = (
+        rate_fits.fit_known_fate(spark, awkward, None, variant, start).selectExpr(
+            "study_id", "term", f"yr * 12 + mon + {start}", f"(mon + {start}) % 12", "estimate", "se"
+        )
+        for start in (1, 6)
+    )
+    assert_same(*effects, abs=1e-7)
+
+
 def test_unknown_variants_are_refused(spark, tiny):
     with pytest.raises(ValueError, match="tT_dD"):
         rate_fits.fit_known_fate(spark, tiny, variants=["tT_dD"])
