@@ -15,10 +15,8 @@ from pyspark.sql.types import DataType
 from herdstats.llm.arrays import runs
 from herdstats.llm.text import Chunk, chunks
 from herdstats.session import ship_package, unless_configured
-from herdstats.sources.workspace import scratch_folder, write_table
+from herdstats.sources.workspace import scratch_table
 
-# The most rows of a few numbers each that are sent to every executor.
-MAX_BROADCAST_ROWS = 2_000_000
 # How many distinct keys a task counts by itself before it hands its counts to Spark.
 MAX_TALLY_KEYS = 2_000_000
 
@@ -35,12 +33,7 @@ def staged(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     ship_package(spark)
     with unless_configured(spark, _DROP_SHUFFLE_FILES):
-        return write_table(rows, scratch_folder(spark, "corpus"))
-
-
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a staged table of numbers for a broadcast join if it has few enough rows; else the join shuffles."""
-    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+        return scratch_table(rows)
 
 
 def computed(schema: str, compute: Callable[..., Iterator[Mapping]], *inputs: Column) -> Column:

@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from herdstats.llm import frames
 from herdstats.llm.frames import staged, unused_name
+from herdstats.operators import distribution
 from herdstats.operators.distribution import spread, task_count
 
 # Where the distributions are too many to broadcast, this many of the largest sources are salted for the join.
@@ -94,7 +94,7 @@ def mix_sources(
 
     tables = tables.select(F.struct("*").alias(table))
     same_source = _source_key(F.col("source")) == F.col(table).key
-    if (entries or 0) <= frames.MAX_BROADCAST_ROWS:
+    if (entries or 0) <= distribution.MAX_BROADCAST_ROWS:
         joined = docs.join(F.broadcast(tables), same_source)
     else:
         largest = tables.orderBy(F.col(table).documents.desc()).limit(SALTED_SOURCES).select(F.col(table).key)

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from herdstats.llm.arrays import GOLDEN, from_lists, owners_of, scramble, sums, to_lists
 from herdstats.llm.components import connected_components
-from herdstats.llm.frames import broadcast_if_small, computed, staged, unused_name
+from herdstats.llm.frames import computed, staged, unused_name
 from herdstats.llm.shingles import tf_idf_vectors
-from herdstats.operators.distribution import join_splittable, spread
+from herdstats.operators.distribution import broadcast_if_small, join_splittable, spread
 
 # A pivot's members are compared in tiles whose two sides hold about this many shingles each.
 SLICE_SHINGLES = 100_000

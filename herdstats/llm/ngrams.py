@@ -16,10 +16,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from herdstats.llm import frames
 from herdstats.llm.arrays import owners_of, runs, to_lists
 from herdstats.llm.frames import chunks_by_group, computed, count_keys, staged, unused_name
 from herdstats.llm.text import CHUNK_ROW_BITS, Chunk
+from herdstats.operators import distribution
 from herdstats.sources.workspace import checkpointed
 
 # The symbol that ends a text, and that stands for what came before its start.
@@ -160,7 +160,7 @@ class NgramModel:
 
     @cached_property
     def _broadcast(self) -> Broadcast | None:
-        if self.entries.count() > frames.MAX_BROADCAST_ROWS:
+        if self.entries.count() > distribution.MAX_BROADCAST_ROWS:
             return None
         return self.entries.sparkSession.sparkContext.broadcast(self.load(self.packing, self.entries.toArrow()))
 

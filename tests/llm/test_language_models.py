@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from herdstats.llm import frames, ngrams, unigrams
+from herdstats.llm import ngrams, unigrams
 from herdstats.llm.kneser_ney import train_kneser_ney
 from herdstats.llm.language_id import characters
 from herdstats.llm.ngrams import Packing
 from herdstats.llm.partial_matching import score_partial_matching, train_partial_matching
 from herdstats.llm.unigrams import score_unigrams
+from herdstats.operators import distribution
 from tests.llm.support import assert_passed_through, awkward_documents, by_id, documents, prose
 
 TRAINING = [*(prose(seed, 60) for seed in range(8)), "Abracadabra", "", None, "né né"]
@@ -24,7 +25,7 @@ END = -1
 @pytest.fixture(params=["broadcast", "joined"])
 def either_plan(request, monkeypatch):
     if request.param == "joined":
-        monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
+        monkeypatch.setattr(distribution, "MAX_BROADCAST_ROWS", 0)
         monkeypatch.setattr(ngrams, "BLOCK_BYTES", 500)
 
 

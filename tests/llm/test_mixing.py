@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from herdstats.llm import frames, mixing
+from herdstats.llm import mixing
 from herdstats.llm.mixing import mix_sources, repetition_rates
+from herdstats.operators import distribution
 from tests.llm.support import awkward_documents, by_id
 
 WEIGHTS = {"hot": 2, "rare": 1, "single": 1, None: 1, "absent": 9}
@@ -48,7 +49,7 @@ def test_counts_invert_the_poisson_distribution_at_each_hash(docs):
 def test_the_mixture_depends_on_the_seed_but_not_on_the_plan(docs, monkeypatch):
     plain = mix_sources(docs, WEIGHTS).collect()
     assert mix_sources(docs, WEIGHTS, seed=1).collect() != plain
-    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(distribution, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(mixing, "SALTED_SOURCES", 2)
     monkeypatch.setattr(mixing, "COPIES_PER_TASK", 64)
     assert mix_sources(docs.repartition(5), WEIGHTS).collect() == plain

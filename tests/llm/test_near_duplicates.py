@@ -8,9 +8,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from herdstats.llm import frames, near_duplicates, shingles
+from herdstats.llm import near_duplicates, shingles
 from herdstats.llm.components import connected_components
 from herdstats.llm.near_duplicates import drop_near_duplicates, duplicate_classes, weighted_samples
+from herdstats.operators import distribution
 from tests.llm.support import (
     SCHEMAS,
     VERY_LONG,
@@ -68,7 +69,7 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity():
 @pytest.mark.parametrize("cramped", [False, True])
 def test_classes_are_those_of_all_pairs(spark, monkeypatch, family, cramped):
     if cramped:
-        monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
+        monkeypatch.setattr(distribution, "MAX_BROADCAST_ROWS", 0)
         monkeypatch.setattr(near_duplicates, "SLICE_SHINGLES", 700)
         monkeypatch.setattr(shingles, "BUCKET_BYTES", 200)
         monkeypatch.setattr(shingles, "HOT_SAMPLE_ONE_IN", 2)
