@@ -111,7 +111,7 @@ def _written_by(progress: dict) -> Column:
 
 def _exposure_changes(new: DataFrame, placed: DataFrame, store: BatchStore) -> DataFrame:
     """The cells whose counts a batch of sightings moves: their new counts, and each one's ``_change``."""
-    stored = store.read(SIGHTINGS, matching=new.select("animal_id")).filter(_written_by(store.progress))
+    stored = store.read(SIGHTINGS, matching=new.select("animal_id")).filter(_written_by(store.progress)).drop("load")
     both = stored.withColumn("known", F.lit(True)).unionByName(new.withColumn("known", F.lit(False)))
 
     def version(sign: int, included: Column) -> Column:
