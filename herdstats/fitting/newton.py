@@ -57,13 +57,15 @@ class Derivatives(NamedTuple):
 class Model(ABC):
     """One shard's data under one variant. ``unknowns`` lists the shared ones, then each block's own.
 
-    Methods that take the finished search give the columns of the tables that a fit can return.
+    Methods that take the finished search give the columns of the tables that a fit can return. A model with
+    ``sd_sets`` is searched once per row of them, and those methods get all the searches.
     """
 
     unknowns: np.ndarray
     sds: np.ndarray
     n_shared: int
     tolerance: float
+    sd_sets: np.ndarray | None = None
 
     @abstractmethod
     def derivatives(self, point: np.ndarray) -> Derivatives:
@@ -86,6 +88,10 @@ class Model(ABC):
             "se": np.append(np.sqrt(search.variances()), search.sds * np.nan)[wanted],
         }
 
+    def pools(self, search: "Search") -> dict[str, np.ndarray]:
+        """Every sd in order, and how many effects of the whole study it pools."""
+        return {"sd": search.sds, "size": search.pool_sizes}
+
     def adequacy(self, search: "Search") -> dict[str, np.ndarray]:
         """The shard's part of the deviance at the mode, and of the number of unknowns that the data determine."""
         determined = 1 - search.prior_precisions(self) * search.variances()

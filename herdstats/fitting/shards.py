@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import chain, repeat
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructField, StructType
 from herdstats.fitting.newton import NO_INDEX, Model, Search, Sums
 from herdstats.operators.distribution import join_splittable, task_count
 from herdstats.session import ship_package
-from herdstats.sources.workspace import checkpointed, scratch_folder, write_table
+from herdstats.sources.workspace import checkpointed, scratch_table, temporary_table
 
 NODE_SCHEMA = "term string, outcome int, dau_id bigint, yr int, mon int, age int, sex int"
 NODES_SCHEMA = f"{NODE_SCHEMA}, estimate double, se double"
@@ -114,7 +115,7 @@ class _Tasks:
                 shard = Shard(row)
                 model, given = self.build_model(shard), shard.settings
                 options = {name: given.get(name) for name in SEARCH_OPTIONS}
-                sd_sets = list(zip(*given.get("sd_sets") or ())) or [options["held_sds"]]
+                sd_sets = [options["held_sds"]] if model.sd_sets is None else model.sd_sets
                 yield row, model, [Search(model, **options | {"held_sds": sds}) for sds in sd_sets], given
 
     def _output(self, row: pa.RecordBatch, **values) -> pa.RecordBatch:
@@ -188,23 +189,25 @@ def added_up(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
 def _in_lockstep(shards: DataFrame, keys: Sequence[str], one_pass: Callable) -> Iterator[DataFrame]:
     """Advance all fits that span shards together, a pass at a time, and yield their rows as they finish.
 
-    Each pass is written to the shared folder, so a lost executor costs at most that pass. A checkpoint would
-    not do: it keeps the plan's size estimate, which these joins would square on every pass.
+    Each pass is written to the shared folder until the next one is, so a lost executor costs at most that pass. A
+    checkpoint would not do: it keeps the plan's size estimate, which these joins would square on every pass.
     """
     waiting, is_running = shards, F.col("converged").isNull()
     numbers = 3 * F.size(F.flatten("states.point")) + F.when(F.col("is_lead"), F.size("sums")).otherwise(0)
-    while True:
-        stepped = write_table(one_pass(waiting), scratch_folder(shards.sparkSession))
-        n_finished, n_numbers = stepped.agg(F.count("converged"), F.sum(F.when(is_running, numbers))).first()
-        if n_finished:
-            yield stepped.filter(~is_running).drop("states", "sums")
-        if n_numbers is None:
-            return
-        running = stepped.filter(is_running)
-        states, totals = running.select(*keys, "shard", "states"), added_up(running, keys, "sums")
-        if n_numbers <= MAX_BROADCAST_NUMBERS:
-            states, totals = F.broadcast(states), F.broadcast(totals)
-        waiting = join_splittable(shards.join(states, [*keys, "shard"]), totals, keys)
+    with ExitStack() as last_pass:
+        while True:
+            with last_pass.pop_all():
+                stepped = last_pass.enter_context(temporary_table(shards.sparkSession, one_pass(waiting)))
+            n_finished, n_numbers = stepped.agg(F.count("converged"), F.sum(F.when(is_running, numbers))).first()
+            if n_finished:
+                yield scratch_table(stepped.filter(~is_running).drop("states", "sums"))
+            if n_numbers is None:
+                return
+            running = stepped.filter(is_running)
+            states, totals = running.select(*keys, "shard", "states"), added_up(running, keys, "sums")
+            if n_numbers <= MAX_BROADCAST_NUMBERS:
+                states, totals = F.broadcast(states), F.broadcast(totals)
+            waiting = join_splittable(shards.join(states, [*keys, "shard"]), totals, keys)
 
 
 def fit(
@@ -214,7 +217,6 @@ def fit(
 
     The row has whether the fit ``converged`` and, for each of ``tables``, an array of structs of that schema
     from the model's method of that name. Columns named in ``SEARCH_OPTIONS`` are passed on to the search.
-    With ``sd_sets``, which lists several values of each sd, there is a search per set and the methods get them all.
     """
     ship_package(shards.sparkSession)
     arrays = (f"{name} array<struct<{schema}>>" for name, schema in tables.items())
