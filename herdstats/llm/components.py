@@ -39,7 +39,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     The number of edges never grows, the rounds are logarithmic in practice, and a node may have any degree.
     """
     ends = links.toDF("a", "b").filter("a != b")
-    edges = checkpointed(ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")))
-    while not _are_stars(edges):
+    edges = checkpointed(ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")).distinct())
+    while True:
         edges = checkpointed(_small_star(_large_star(edges)))
-    return edges.toDF("node", "root")
+        if _are_stars(edges):
+            return edges.toDF("node", "root")

@@ -1,9 +1,10 @@
 """Near-duplicate detection by weighted MinHash: consistent weighted samples, bands, and exact verification.
 
 Exact copies are set aside first. Of the other texts, only those that share enough of their weight with any other can
-reach the threshold. Each band bucket of these elects a *pivot*, which is compared with the bucket's members. Members
-that this leaves outside the pivot's class are then compared with all the rest, so the classes are those that
-verifying every pair in every bucket would give, while a large group of near copies costs one comparison a member.
+reach the threshold. Each band bucket of these elects a *pivot*, which is compared with the bucket's members. Where
+that leaves a bucket in several classes, its members are compared further, except in pairs that their rarest shingles
+prove too different. So no pair of any bucket is lost, while a large group of near copies costs about one comparison
+a member.
 """
 
 from collections.abc import Iterator
@@ -11,14 +12,15 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from herdstats.llm.arrays import GOLDEN, from_lists, owners_of, scramble, sums, to_lists
+from herdstats.llm.arrays import GOLDEN, from_lists, offsets_of, owners_of, scramble, sums, to_lists
 from herdstats.llm.components import connected_components
-from herdstats.llm.frames import computed, staged, unused_name
+from herdstats.llm.frames import computed, staged, unused_name, with_computed
 from herdstats.llm.shingles import tf_idf_vectors
 from herdstats.operators.distribution import broadcast_if_small, join_splittable, spread
+from herdstats.sources.workspace import checkpointed, side_by_side
 
 # A pivot's members are compared in tiles whose two sides hold about this many shingles each.
 SLICE_SHINGLES = 100_000
@@ -26,6 +28,8 @@ SLICE_SHINGLES = 100_000
 # Sampling passes over its shingles hundreds of times, so it takes few enough at once to stay in the CPU's cache.
 _SAMPLED_AT_ONCE = 1 << 14
 _ROUNDING = 1e-12
+_VECTOR = ("shingles", "weights", "private")
+_FACTS = ("doc_id", "size", "total", "rarity")
 
 
 def _uniforms(bits: np.ndarray) -> np.ndarray:
@@ -71,85 +75,111 @@ def _band_keys(
         first = end
 
 
-def _neighbourhoods(vectors: DataFrame, bands: int, rows: int) -> DataFrame:
-    """Each ``pivot`` with every ``doc_id`` in its buckets, its own included.
+def _rarest_shingles(threshold: float, shingles: pa.Array, weights: pa.Array, private: pa.Array) -> Iterator[dict]:
+    (features, offsets), (weights, _) = from_lists(shingles), from_lists(weights)
+    totals = (sums(weights, offsets) + private.to_numpy())[owners_of(offsets)]
+    from_here = np.concatenate([own[::-1].cumsum()[::-1] for own in np.split(weights, offsets[1:-1])])
+    rarest, limits = from_here >= threshold * totals, from_here * (1 + 1 / threshold) - totals
+    offsets = offsets_of(sums(rarest, offsets))
+    yield {"bucket": to_lists(features[rarest], offsets), "limit": to_lists(limits[rarest], offsets)}
+
+
+def _rare_shingle_buckets(vectors: DataFrame, threshold: float) -> DataFrame:
+    """Buckets by shingle in which every pair that reaches the threshold meets (after Xiao et al., 2008).
+
+    Two texts overlap only from the rarest shingle that they share onwards. The weight that a text has left from a
+    shingle on thus rules the shingle out, or sets a ``limit`` to the total weight of a partner there.
+    """
+    rarest = partial(_rarest_shingles, threshold)
+    listed = with_computed(vectors, "bucket array<long>, limit array<double>", rarest, *map(F.col, _VECTOR))
+    listed = checkpointed(listed.select(*_FACTS, F.arrays_zip("bucket", "limit").alias("buckets")))
+    return listed.select(*_FACTS, F.inline("buckets"))
+
+
+def _neighbourhoods(members: DataFrame) -> DataFrame:
+    """Each ``pivot`` with every ``doc_id`` in its buckets, but for those whose ``limit`` no member is within.
 
     The pivot is the member with the most common shingles, which in a group of edited copies is the original.
     """
-    inputs = map(F.col, ("doc_id", "shingles", "weights", "private"))
-    keys = computed("buckets array<long>", partial(_band_keys, bands, rows), *inputs)
-    signed = staged(spread(vectors, "doc_id").select("doc_id", "rarity", keys.buckets.alias("buckets")))
-    members = signed.select("doc_id", "rarity", F.explode("buckets").alias("bucket"))
-    pivots = (
-        members.groupBy("bucket")
-        .agg(F.min(F.struct("rarity", "doc_id")).doc_id.alias("pivot"), F.count("*").alias("members"))
-        .filter("members > 1")
+    pivots = members.groupBy("bucket").agg(
+        F.min(F.struct("rarity", "doc_id")).doc_id.alias("pivot"),
+        F.min("total").alias("lightest"),
+        F.count("*").alias("members"),
     )
-    return staged(join_splittable(members, pivots, ["bucket"]).select("pivot", "doc_id").distinct())
+    possible = join_splittable(members, pivots.filter("members > 1"), ["bucket"]).filter("lightest <= limit")
+    return possible.select("pivot", "doc_id", "size").distinct()
 
 
-def _compare_tile(threshold: float, tile: pa.Table) -> pa.Table:
-    """Link each probe to one member of every other class that has a member similar enough."""
+def _tiles(members: DataFrame, vectors: DataFrame) -> GroupedData:
+    """Groups of bounded size in which each member flagged ``probe`` meets all members of the same ``pivot``."""
+
+    def slices(size: Column) -> Column:
+        return F.least(F.ceil(F.sum(size) / SLICE_SHINGLES), F.count(size))
+
+    def tile(row: Column, column: Column) -> Column:
+        return F.struct(F.array(row, column).alias("tile"), (F.col("probe") & (row == own_row)).alias("probe"))
+
+    members = checkpointed(members)
+    grids = members.groupBy("pivot").agg(
+        slices(F.when(F.col("probe"), F.col("size"))).alias("height"), slices(F.col("size")).alias("width")
+    )
+    own_row, own_column = (F.pmod(F.xxhash64("doc_id"), F.col(side)) for side in ("height", "width"))
+    down = F.transform(F.sequence(F.lit(0), F.col("height") - 1), lambda row: tile(row, own_column))
+    across = F.transform(F.sequence(F.lit(0), F.col("width") - 1), lambda column: tile(own_row, column))
+    places = F.inline(F.when(F.col("probe"), F.array_union(down, across)).otherwise(down))
+    gridded = join_splittable(members, grids.filter("height > 0"), ["pivot"])
+    placed = gridded.select(*members.drop("probe", "size").columns, places)
+    return spread(placed.join(vectors.drop("buckets"), "doc_id"), "pivot", "tile").groupBy("pivot", "tile")
+
+
+def _similar_to_probes(tile: pa.Table, threshold: float) -> Iterator[tuple[int, np.ndarray]]:
+    """Each probe of a tile, and which members reach the threshold in exact weighted Jaccard similarity to it."""
     (features, offsets), (weights, _) = from_lists(tile["shingles"]), from_lists(tile["weights"])
-    classes, is_probe = tile["class_id"].to_numpy(), tile["probe"].to_numpy()
-    totals = sums(weights, offsets) + tile["private"].to_numpy()
     distinct, columns = np.unique(features, return_inverse=True)
-    dense, merged, links = np.zeros(len(distinct)), classes.copy(), []
-    for probe in np.flatnonzero(is_probe):
+    dense, totals = np.zeros(len(distinct)), tile["total"].to_numpy()
+    for probe in np.flatnonzero(tile["probe"].to_numpy()):
         own = slice(offsets[probe], offsets[probe + 1])
         dense[columns[own]] = weights[own]
         overlap = sums(np.minimum(dense[columns], weights), offsets)
         dense[columns[own]] = 0
-        similar = overlap >= threshold * (totals + totals[probe] - overlap)
-        reached = np.setdiff1d(merged[similar], merged[probe])
-        links += [(classes[probe], other) for other in reached]
-        merged[np.isin(merged, reached)] = merged[probe]
-    nodes, roots = np.array(links, np.int64).reshape(-1, 2).T
-    return pa.table({"node": nodes, "root": roots})
-
+        yield probe, overlap >= threshold * (totals + totals[probe] - overlap)
 
-def _verified_links(members: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
-    """Compare the members flagged ``probe`` with all members of the same ``pivot``, in tiles of bounded size."""
 
-    def slices(size: Column) -> Column:
-        return F.ceil(F.sum(size) / SLICE_SHINGLES)
+def _compare_with_pivots(vectors: DataFrame, threshold: float) -> DataFrame:
+    """Every member of a band bucket with its ``pivot``, whether the two are ``similar``, and the pivot's ``rarity``."""
 
-    def own(count: str) -> Column:
-        return F.pmod(F.xxhash64("doc_id"), F.col(count))
+    def compare(tile: pa.Table) -> pa.Table:
+        ((pivot, similar),) = _similar_to_probes(tile, threshold)
+        rarity = pa.repeat(tile["rarity"][pivot], len(tile))
+        return pa.table({"pivot": tile["pivot"], "doc_id": tile["doc_id"], "similar": similar, "rarity": rarity})
 
-    def tiles(count: str, place, probe: bool) -> Column:
-        def tile(number: Column) -> Column:
-            return F.struct(F.array(*place(number)).alias("tile"), F.lit(probe).alias("probe"))
+    buckets = vectors.select(*_FACTS, F.explode("buckets").alias("bucket"), (F.col("total") / threshold).alias("limit"))
+    tiles = _tiles(_neighbourhoods(buckets).withColumn("probe", F.col("doc_id") == F.col("pivot")), vectors)
+    return checkpointed(tiles.applyInArrow(compare, "pivot long, doc_id long, similar boolean, rarity double"))
 
-        return F.transform(F.sequence(F.lit(0), F.col(count) - 1), tile)
 
-    members = staged(members.join(vectors.select("doc_id", F.size("shingles").alias("size")), "doc_id"))
-    grids = members.groupBy("pivot").agg(
-        slices(F.when(F.col("probe"), F.col("size"))).alias("height"), slices(F.col("size")).alias("width")
-    )
-    as_member = tiles("height", lambda row: (row, own("width")), False)
-    as_probe = tiles("width", lambda column: (own("height"), column), True)
-    places = F.inline(F.when(F.col("probe"), F.concat(as_member, as_probe)).otherwise(as_member))
-    gridded = join_splittable(members, grids.filter("height > 0"), ["pivot"])
-    placed = gridded.select("pivot", "doc_id", "class_id", places)
-    once = placed.groupBy("pivot", "tile", "doc_id", "class_id").agg(F.max("probe").alias("probe"))
-    grouped = spread(once.join(vectors, "doc_id"), "pivot", "tile").groupBy("pivot", "tile")
-    return staged(grouped.applyInArrow(lambda tile: _compare_tile(threshold, tile), "node long, root long"))
+def _links_between_members(compared: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """The links still missing where a pivot is not similar to all its members: at most one a pair of classes a tile."""
 
+    def compare(tile: pa.Table) -> pa.Table:
+        classes, links = tile["class_id"].to_numpy().copy(), []
+        for probe, similar in _similar_to_probes(tile, threshold):
+            reached = np.setdiff1d(classes[similar], classes[probe])
+            links += [(classes[probe], other) for other in reached]
+            classes[np.isin(classes, reached)] = classes[probe]
+        return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
 
-def _near_classes(vectors: DataFrame, threshold: float, bands: int, rows: int) -> DataFrame:
-    """Links that connect the same texts as all verified pairs of all buckets do."""
-    members = _neighbourhoods(vectors, bands, rows)
-    around_pivots = members.withColumns({"class_id": F.col("doc_id"), "probe": F.col("doc_id") == F.col("pivot")})
-    classes = connected_components(_verified_links(around_pivots, vectors, threshold))
+    divided = compared.filter("NOT similar").select("pivot").distinct()
+    unsettled = join_splittable(compared, divided, ["pivot"])
+    members = _neighbourhoods(_rare_shingle_buckets(vectors.join(unsettled, "doc_id", "left_semi"), threshold))
 
-    known = members.join(classes.toDF("doc_id", "root"), "doc_id", "left").join(
-        classes.toDF("pivot", "pivot_root"), "pivot", "left"
-    )
-    class_id = F.coalesce("root", "doc_id")
-    outside = class_id != F.coalesce("pivot_root", "pivot")
-    remaining = known.select("pivot", "doc_id", class_id.alias("class_id"), outside.alias("probe"))
-    return classes.union(_verified_links(remaining, vectors, threshold))
+    # Texts that are similar to the same most original pivot are linked already, and need not be compared.
+    best = compared.filter("similar").groupBy("doc_id").agg(F.min(F.struct("rarity", "pivot")).pivot.alias("best"))
+    known = join_splittable(members.join(best, "doc_id", "left"), best.toDF("pivot", "pivot_best"), ["pivot"], "left")
+    class_id = F.coalesce("best", "doc_id")
+    outside = class_id != F.coalesce("pivot_best", "pivot")
+    flagged = known.select(*members.columns, class_id.alias("class_id"), outside.alias("probe"))
+    return _tiles(flagged, vectors).applyInArrow(compare, "a long, b long")
 
 
 def _duplicates(docs: DataFrame, threshold: float, shingle_words: int, bands: int, rows: int) -> tuple[DataFrame, bool]:
@@ -159,19 +189,25 @@ def _duplicates(docs: DataFrame, threshold: float, shingle_words: int, bands: in
     threshold -= _ROUNDING
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     digest = F.unhex(F.md5("text")).alias("digest")
-    prints = staged(texts.groupBy("doc_id", digest, F.octet_length("text").alias("bytes")).count())
-    repeated = not prints.filter("count > 1").isEmpty()
-
-    prints, texts = prints.dropna(), texts.dropna()
-    firsts = prints.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("bytes").alias("size"))
-    count, total_bytes = firsts.agg(F.count("*"), F.sum("size")).first()
-    copies = staged(join_splittable(prints, firsts, ["digest"]).filter("doc_id > first").select("doc_id", "first"))
-    originals = texts.join(broadcast_if_small(copies), "doc_id", "left_anti")
-    originals = originals.distinct() if repeated else originals
-
-    vectors = staged(tf_idf_vectors(originals, count, total_bytes or 0, shingle_words, threshold))
-    links = copies.union(_near_classes(vectors, threshold, bands, rows))
-    return broadcast_if_small(connected_components(links)), repeated
+    prints = staged(texts.select("doc_id", digest, F.octet_length("text").alias("bytes")))
+    firsts = prints.dropna().groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("bytes").alias("size"))
+    later = join_splittable(prints.dropna(), firsts, ["digest"]).filter("doc_id > first").select("doc_id", "first")
+    copies, (count, total_bytes), repeats = side_by_side(
+        docs.sparkSession,
+        partial(checkpointed, later),
+        firsts.agg(F.count("*"), F.sum("size")).first,
+        prints.groupBy("doc_id", "digest").count().filter("count > 1").count,
+    )
+    originals = texts.dropna().join(broadcast_if_small(copies), "doc_id", "left_anti")
+    originals = originals.distinct() if repeats else originals
+
+    keys = computed("buckets array<long>", partial(_band_keys, bands, rows), *map(F.col, ("doc_id", *_VECTOR)))
+    vectors = tf_idf_vectors(originals, count, total_bytes or 0, shingle_words, threshold)
+    vectors = staged(vectors.withColumns({"size": F.size("shingles"), "buckets": keys.buckets}))
+    compared = _compare_with_pivots(vectors, threshold)
+    to_pivots = compared.filter("similar").select("doc_id", "pivot")
+    links = copies.union(to_pivots).union(_links_between_members(compared, vectors, threshold))
+    return broadcast_if_small(connected_components(links)), repeats > 0
 
 
 def duplicate_classes(

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from herdstats.llm.arrays import GOLDEN, KeySet, runs, scramble, to_lists
 from herdstats.llm.frames import count_keys, staged
 from herdstats.llm.text import LOWER_ALPHANUMERIC, Chunk, chunks
-from herdstats.operators.distribution import spread, task_count
+from herdstats.operators.distribution import task_count
 
-# How much text's worth of shingles one task counts at a time.
+# How much text's worth of shingles is counted at a time, and how many such buckets a task takes.
 BUCKET_BYTES = 4 << 20
+BUCKETS_PER_TASK = 3
 # Shingles seen this often in one of so many documents are hot: they are dealt out by document and counted apart.
 # Which ones are found changes only the balance of the work.
 HOT_SAMPLE_ONE_IN = 256
@@ -73,7 +74,7 @@ def _pack(size: int, buckets: int, hot: Broadcast, batches: Iterator[pa.RecordBa
         homes, hashes, holders, own_buckets, ids, lengths = map(np.concatenate, zip(*parts))
         used = np.union1d(np.unique(homes), own_buckets)
         yield pa.record_batch(
-            {"bucket": used}
+            {"bucket": used.astype(np.int32)}
             | _by_bucket(used, homes, shingles=hashes, holders=holders)
             | _by_bucket(used, own_buckets, ids=ids, lengths=lengths)
         )
@@ -105,25 +106,27 @@ def tf_idf_vectors(texts: DataFrame, count: int, total_bytes: int, size: int, le
     """The vectors of those of the ``count`` texts whose shared shingles have at least the given share of the weight.
 
     A shingle weighs (1 + ln tf) * sqrt(1 + ln((1 + count) / (1 + df))). The columns are ``doc_id``, the shared
-    ``shingles`` in order, their ``weights``, the ``private`` weight of all others, and ``rarity``, the mean IDF.
+    ``shingles``, rarest first, their ``weights``, the ``private`` weight of all others, the ``total`` weight, and
+    ``rarity``, the mean IDF.
     """
     spark = texts.sparkSession
     hot = spark.sparkContext.broadcast(KeySet(_hot_shingles(texts, size)))
-    buckets = max(task_count(spark), math.ceil(total_bytes / BUCKET_BYTES))
+    tasks = max(task_count(spark), math.ceil(total_bytes / BUCKET_BYTES / BUCKETS_PER_TASK))
     packs = texts.select("doc_id", "text").mapInArrow(
-        partial(_pack, size, buckets, hot),
-        "bucket long, shingles array<long>, holders array<long>, ids array<long>, lengths array<long>",
+        partial(_pack, size, tasks * BUCKETS_PER_TASK, hot),
+        "bucket int, shingles array<long>, holders array<long>, ids array<long>, lengths array<long>",
     )
     postings = staged(
-        spread(packs, "bucket")
+        packs.repartitionById(tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(lambda rows: _count_bucket(hot, rows), "doc_id long, shingle long, tf long, df long, length long")
     )
     hot_counts = postings.filter("shingle IS NOT NULL AND df IS NULL").groupBy("shingle").count()
     counted = postings.join(F.broadcast(hot_counts), "shingle", "left").withColumn("df", F.coalesce("df", "count"))
-    listed = F.when(F.col("shingle").isNotNull(), F.struct("shingle", "tf", "df"))
+    listed = F.when(F.col("shingle").isNotNull(), F.struct("df", "shingle", "tf"))
     grouped = (
-        spread(counted.drop("count"), "doc_id")
+        counted.drop("count")
+        .repartition(tasks, "doc_id")
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(listed)).alias("terms"), (F.sum("length") - F.sum("tf")).alias("singles"))
     )
@@ -145,5 +148,6 @@ def tf_idf_vectors(texts: DataFrame, count: int, total_bytes: int, size: int, le
         shared.shingle.alias("shingles"),
         F.transform(shared, weight).alias("weights"),
         F.greatest(F.col("whole") - F.col("shared"), F.lit(0.0)).alias("private"),
+        F.col("whole").alias("total"),
         (F.col("whole") / (total(terms, frequency) + F.col("singles"))).alias("rarity"),
     )

@@ -71,7 +71,7 @@ def test_classes_are_those_of_all_pairs(spark, monkeypatch, family, cramped):
     if cramped:
         monkeypatch.setattr(distribution, "MAX_BROADCAST_ROWS", 0)
         monkeypatch.setattr(near_duplicates, "SLICE_SHINGLES", 700)
-        monkeypatch.setattr(shingles, "BUCKET_BYTES", 200)
+        monkeypatch.setattr(shingles, "BUCKETS_PER_TASK", 40)
         monkeypatch.setattr(shingles, "HOT_SAMPLE_ONE_IN", 2)
     pairs = similarities(family)
     assert sum(0.75 < each < 0.8 for each in pairs.values()) > 20 < sum(0.8 < each < 0.85 for each in pairs.values())
