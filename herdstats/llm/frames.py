@@ -51,12 +51,16 @@ def computed(schema: str, compute: Callable[..., Iterator[Mapping]], *inputs: Co
     return F.arrow_udf(evaluate, fields).asNondeterministic()(*inputs)
 
 
+def unpacked(rows: DataFrame, name: str) -> DataFrame:
+    """Replace a struct column by its fields."""
+    return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
+
+
 def with_computed(rows: DataFrame, schema: str, compute: Callable, *inputs: Column) -> DataFrame:
     """Add the fields of ``computed`` as columns. Only the inputs travel to Python."""
     ship_package(rows.sparkSession)
     name = unused_name()
-    packed = rows.withColumn(name, computed(schema, compute, *inputs))
-    return packed.withColumns({field: F.col(name)[field] for field in packed.schema[name].dataType.names}).drop(name)
+    return unpacked(rows.withColumn(name, computed(schema, compute, *inputs)), name)
 
 
 def chunks_by_group(texts: pa.Array, groups: pa.Array) -> Iterator[tuple[int, np.ndarray, Chunk]]:

@@ -165,22 +165,23 @@ class NgramModel:
         return self.entries.sparkSession.sparkContext.broadcast(self.load(self.packing, self.entries.toArrow()))
 
     def with_code_lengths(
-        self, docs: DataFrame, name: str, group: Column | None = None, compared: int | None = None
+        self, docs: DataFrame, name: str, group: Column | None = None, compared: int | None = None, **beside: Column
     ) -> DataFrame:
         """Add a struct with the number of ``symbols`` in the text, its end included, and the ``bits`` they take.
 
         ``bits`` has one element, for the model of the row's ``group``, or one for each of the ``compared`` models.
         A small model is broadcast. Of a larger one, each block of texts gets just the entries that it needs through
-        a join, so nothing is pruned and the result is the same.
+        a join, so nothing is pruned and the result is the same. Columns ``beside`` are added in the same projection,
+        where Python functions share one worker and one transfer of the text.
         """
         coder = _Coder(self.packing, self.encode, compared)
         group = F.lit(0) if group is None else group
         if self._broadcast is not None:
             code = partial(_code_with_broadcast, coder, self._broadcast)
-            return docs.withColumn(name, computed(_CODE_LENGTHS, code, F.col("text"), group))
+            return docs.withColumns({name: computed(_CODE_LENGTHS, code, F.col("text"), group), **beside})
 
         row, load = unused_name(), partial(self.load, self.packing)
-        numbered = checkpointed(docs.withColumn(row, F.monotonically_increasing_id()))
+        numbered = checkpointed(docs.withColumns({row: F.monotonically_increasing_id(), **beside}))
         size = numbered.agg(F.count("*") + F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
         block = F.pmod(F.xxhash64(row), F.lit(math.ceil((size or 1) / BLOCK_BYTES)))
         blocks = numbered.select(row, "text", group.alias("group"), block.alias("block")).groupBy("block")

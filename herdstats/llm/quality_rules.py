@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from herdstats.llm.arrays import KeySet, scramble, sums
-from herdstats.llm.frames import count_keys, unused_name, with_computed
+from herdstats.llm.frames import computed, count_keys, unpacked, unused_name, with_computed
 from herdstats.llm.kneser_ney import train_kneser_ney
 from herdstats.llm.ngrams import BOUNDARY, NgramModel, Packing, language_number, languages_of
 from herdstats.llm.text import LOWER_WHITE_SPACE, WHITE_SPACE, Chunk, Words, chunks
@@ -62,6 +62,11 @@ def _count(texts: pa.Array) -> Iterator[dict]:
         }
 
 
+def _fails(min_words: int, max_repeat_percent: int) -> Column:
+    words = F.col("n_words")
+    return (words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * words)
+
+
 def count_rules(docs: DataFrame, min_words: int = 20, max_repeat_percent: int = 30) -> DataFrame:
     """Add counts over the words of ``text``, split at ASCII white space, and ``base_failed``.
 
@@ -69,9 +74,8 @@ def count_rules(docs: DataFrame, min_words: int = 20, max_repeat_percent: int =
     that equal an earlier line; and ``n_repeat_words``, words within an 8-word window that the text has twice or more.
     A text fails if it is too short or too much of it repeats. A null text counts 0 throughout.
     """
-    words = F.col("n_words")
-    failed = (words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * words)
-    return with_computed(docs, _COUNTS, _count, F.col("text")).withColumn("base_failed", failed)
+    counted = with_computed(docs, _COUNTS, _count, F.col("text"))
+    return counted.withColumn("base_failed", _fails(min_words, max_repeat_percent))
 
 
 @dataclass(frozen=True)
@@ -143,15 +147,17 @@ def apply_quality_rules(
     than is typical get a wider band, as their perplexity varies more. A language that was not fitted has no
     band, so the counts alone decide. A null text is an empty one. Every row is judged by itself and in full.
     """
-    code, band = unused_name(), unused_name()
+    code, counts, band = (unused_name() for _ in range(3))
     language = language_number(fitted.languages, _language())
-    coded = fitted.model.with_code_lengths(count_rules(docs, min_words, max_repeat_percent), code, language)
+    coded = fitted.model.with_code_lengths(docs, code, language, **{counts: computed(_COUNTS, _count, F.col("text"))})
     bands = F.broadcast(fitted.bands.select(F.struct("*").alias(band)))
     own, symbols = F.col(band), F.col(code).symbols
     spread = own.spread * F.sqrt(F.greatest(own.length / symbols, F.lit(1.0)))
     within = F.col("perplexity").between(F.col("min_perplexity"), F.col("max_perplexity"))
     return (
-        coded.join(bands, language == own.language, "left")
+        unpacked(coded, counts)
+        .withColumn("base_failed", _fails(min_words, max_repeat_percent))
+        .join(bands, language == own.language, "left")
         .withColumns(
             {
                 "perplexity": 2 ** (F.col(code).bits[0] / symbols),
