@@ -20,8 +20,12 @@ from herdstats.llm.page_layouts import Layout
 from herdstats.llm.text import chunks
 from herdstats.operators.distribution import spread
 
-# The most nodes of one labelled page that are learned from.
+# With the number of pages, these bound the training sample: the nodes learned from one page, and the length of a
+# paragraph in a composed one. Extraction itself has no limits.
 MAX_NODES_PER_PAGE = 300
+MAX_PARAGRAPH_CHARS = 2_000
+# A page is taken to have an article if some text of it has at least this probability.
+LIKELY_ENOUGH = 0.1
 
 # Log-probabilities are added as whole multiples of this, so that a page's result does not depend on its neighbours.
 _LOG_STEP = 2.0**-20
@@ -32,12 +36,16 @@ def _forests(pages: pa.Array) -> Iterator[Forest]:
         yield Forest(page.decode(errors="replace") for page in chunk.texts())
 
 
-def _lay_out(pages: pa.Array, seeds: pa.Array) -> Iterator[dict]:
-    for row, seed in enumerate(seeds.to_pylist()):
-        blocks = list(next(_forests(pages[row : row + 1])).texts.values())
-        paragraphs = [block for block in blocks if block.count(" ") >= 2] or blocks
-        layout = Layout(paragraphs, seed) if paragraphs else None
-        yield {"html": [layout and layout.html], "main_text": [layout and "\n".join(layout.main)]}
+def _paragraphs(pages: pa.Array) -> Iterator[dict]:
+    for row in range(len(pages)):
+        blocks = [block[:MAX_PARAGRAPH_CHARS].strip() for block in next(_forests(pages[row : row + 1])).texts.values()]
+        yield {"paragraphs": [([block for block in blocks if block.count(" ") >= 2] or blocks)[:MAX_NODES_PER_PAGE]]}
+
+
+def _lay_out(paragraphs: pa.Array, seeds: pa.Array) -> Iterator[dict]:
+    for own, seed in zip(paragraphs, seeds):
+        layout = Layout(own.as_py(), seed.as_py())
+        yield {"html": [layout.html], "main_text": ["\n".join(layout.main)]}
 
 
 def _least_by_hash(pages: DataFrame, count: int) -> DataFrame:
@@ -47,13 +55,16 @@ def _least_by_hash(pages: DataFrame, count: int) -> DataFrame:
     return hashed.join(F.broadcast(least), "hash").dropDuplicates(["hash"])
 
 
-def compose_labelled_pages(pages: DataFrame, count: int = 1_000) -> DataFrame:
+def compose_labelled_pages(pages: DataFrame, count: int = 2_000) -> DataFrame:
     """Make up to ``count`` labelled pages (``html``, ``main_text``) by setting sampled pages' text in new layouts."""
-    sample = staged(_least_by_hash(pages.select("html"), count))
-    copies = F.explode(F.sequence(F.lit(1), F.lit(count // max(sample.count(), 1))))
-    repeated = spread(sample.withColumn("copy", copies), "hash", "copy")
-    inputs = F.col("html"), F.xxhash64("hash", "copy")
-    return staged(with_computed(repeated, "html string, main_text string", _lay_out, *inputs).drop("hash", "copy"))
+    sample = spread(_least_by_hash(pages.select("html"), count), "hash")
+    texts = with_computed(sample, "paragraphs array<string>", _paragraphs, F.col("html"))
+    texts = staged(texts.filter(F.size("paragraphs") > 0).drop("html"))
+    copies = F.explode(F.sequence(F.lit(1), F.lit(count // max(texts.count(), 1))))
+    repeated = spread(texts.withColumn("copy", copies), "hash", "copy")
+    inputs = F.col("paragraphs"), F.xxhash64("hash", "copy")
+    composed = with_computed(repeated, "html string, main_text string", _lay_out, *inputs)
+    return staged(composed.select("html", "main_text"))
 
 
 def _label_nodes(pages: pa.Array, main_texts: pa.Array) -> Iterator[dict]:
@@ -67,7 +78,7 @@ def _label_nodes(pages: pa.Array, main_texts: pa.Array) -> Iterator[dict]:
         yield {"features": [forest.features().T[decided].ravel()], "labels": [holds_main[decided].astype(np.int8)]}
 
 
-def train_extractor(labelled: DataFrame, max_pages: int = 1_000, trees: int = 50, depth: int = 5) -> list[Tree]:
+def train_extractor(labelled: DataFrame, max_pages: int = 2_000, trees: int = 60, depth: int = 6) -> list[Tree]:
     """Learn from at most ``max_pages`` pages whose ``main_text`` lists the wanted blocks of ``html``, one to a line.
 
     The pages may be labelled by hand or come from ``compose_labelled_pages``. Without any, all text is kept.
@@ -81,9 +92,12 @@ def train_extractor(labelled: DataFrame, max_pages: int = 1_000, trees: int = 50
 
 
 def decode(forest: Forest, margins: np.ndarray) -> np.ndarray:
-    """Which nodes more likely than not hold main text, from each one's log-odds given that its parent does."""
+    """Which nodes are over half as likely to hold main text as their page's likeliest text, from the trees' odds."""
     steps = np.rint(-np.logaddexp(0, -margins) / _LOG_STEP) * (forest.depths > 0)
-    return forest.above(steps) * _LOG_STEP > np.log(0.5)
+    probabilities = np.exp(forest.above(steps) * _LOG_STEP)
+    likeliest, texts = np.full(len(forest.roots), LIKELY_ENOUGH), list(forest.texts)
+    np.maximum.at(likeliest, forest.pages[texts], probabilities[texts])
+    return probabilities > likeliest[forest.pages] / 2
 
 
 def _extract(trees: list[Tree], pages: pa.Array) -> Iterator[dict]:

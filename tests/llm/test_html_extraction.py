@@ -70,8 +70,9 @@ def test_no_node_is_kept_below_a_dropped_one():
     probabilities = np.ones(len(forest))
     for node in np.flatnonzero(forest.depths):
         probabilities[node] = probabilities[forest.parents[node]] / (1 + np.exp(-margins[node]))
+    likeliest = [max(probabilities[at] for at in forest.texts if forest.pages[at] == page) for page in forest.pages]
     kept = decode(forest, margins)
-    assert (kept == (probabilities > 0.5)).all() and (kept <= kept[forest.parents]).all()
+    assert (kept == (2 * probabilities > likeliest)).all() and (kept <= kept[forest.parents]).all()
     assert (~kept & (margins > 0)).any()
 
 
@@ -108,4 +109,5 @@ def test_odd_and_huge_pages(spark, trees):
     assert set(found[1:]) == {""}
     pages = with_clashes(frame(spark, SCHEMAS["pages"], [(1, None, ARTICLE)] * 2 + [()]))
     assert_passed_through(extract_main_text(pages, trees), pages, ["text"])
-    assert compose_labelled_pages(pages, 10).count() == 10
+    composed = compose_labelled_pages(frame(spark, SCHEMAS["pages"], [(1, None, BODY[0] * 20_000), (2, None, "")]), 9)
+    assert composed.filter("length(html) < 500000").count() == 9
