@@ -14,8 +14,9 @@ from herdstats.llm.frames import computed, count_keys, staged, unused_name
 from herdstats.llm.text import LOWER_WHITE_SPACE, Chunk, chunks
 from herdstats.sources.workspace import checkpointed
 
-# The counts of this many most frequent tokens are broadcast. The rest, none of them hot, are joined.
-FREQUENT_TOKENS = 250_000
+# The counts of tokens that are at least one in so many are broadcast, and there can be no more of them than that.
+# The rest, none of them hot, are joined.
+FREQUENT_TOKENS = 2_000_000
 
 
 def _tokens(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
@@ -40,7 +41,7 @@ def score_unigrams(docs: DataFrame, training: DataFrame) -> DataFrame:
     """
     counts = staged(count_keys(training, lambda chunk, _: _tokens(chunk)[0]))
     total, kinds = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("count"), "key").limit(FREQUENT_TOKENS).toArrow()
+    top = counts.filter(F.col("count") >= total / FREQUENT_TOKENS).toArrow()
     frequent = KeySet(top["key"].to_numpy()), with_default(np.log10(top["count"].to_numpy() + 1.0))
     score = partial(_score_frequent, docs.sparkSession.sparkContext.broadcast(frequent))
 

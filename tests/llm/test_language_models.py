@@ -116,7 +116,7 @@ def test_awkward_rows_are_scored_and_an_empty_model_is_uniform(spark, either_pla
     assert list(by_id(untrained, "bits_per_byte").values()) == approx([math.log2(257)] * len(scores))
 
 
-@pytest.mark.parametrize("frequent", [1, 100])
+@pytest.mark.parametrize("frequent", [1, 2, 100])
 def test_the_word_baseline_by_hand(spark, monkeypatch, frequent):
     monkeypatch.setattr(unigrams, "FREQUENT_TOKENS", frequent)
     scored = score_unigrams(documents(spark, ["A b b new", None]), documents(spark, ["a a A", "b"]))
