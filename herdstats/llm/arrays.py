@@ -72,12 +72,14 @@ class KeySet:
     """Distinct 64-bit hashes in sorted order, with a directory on their leading bits that spares most searches."""
 
     def __init__(self, hashes: np.ndarray):
-        self.order = np.argsort(hashes.view(np.uint64))
+        self.order = np.argsort(hashes.view(np.uint64)).astype(np.int32)
         self.keys = hashes.view(np.uint64)[self.order]
-        bits = len(hashes).bit_length() + 2
+        bits = len(hashes).bit_length() + 1
         self._shift = np.uint64(64 - bits)
-        sizes = np.bincount((self.keys >> self._shift).view(np.int64), minlength=1 << bits)
-        self._firsts = np.where(sizes > 0, offsets_of(sizes)[:-1], -1).astype(np.int32)
+        leading = (self.keys >> self._shift).view(np.int64)
+        starts, _ = runs(leading)
+        self._firsts = np.full(1 << bits, -1, np.int32)
+        self._firsts[leading[starts]] = starts
 
     def __len__(self) -> int:
         return len(self.keys)

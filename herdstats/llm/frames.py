@@ -74,11 +74,13 @@ def chunks_by_group(texts: pa.Array, groups: pa.Array) -> Iterator[tuple[int, np
 
 
 def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Add up sorted keys with counts. The list is emptied, to free its memory before the sort."""
     keys, counts = map(np.concatenate, zip(*parts))
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    starts, _ = runs(keys)
-    return keys[starts], np.add.reduceat(counts[order], starts)
+    parts.clear()
+    counts = counts[np.argsort(keys, kind="stable")]
+    keys.sort(kind="stable")
+    starts = runs(keys)[0]
+    return keys[starts], np.add.reduceat(counts, starts)
 
 
 def _tally(keys_of: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

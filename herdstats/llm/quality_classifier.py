@@ -19,6 +19,9 @@ from herdstats.llm.training import labelled_sample, logistic, train_in_shards
 # The kinds of bytes whose shares of a text are statistics.
 BYTE_KINDS = (string.ascii_uppercase, string.digits, "#$%&*+<=>@\\^_`{}~", "|/", "!?", ".,;:", "\n")
 
+# Statistics and metadata have slots of their own, after those of the words.
+OTHER_SLOTS = 1 << 12
+
 _BATCH_ROWS = 16
 _LEARNING_RATE, _FACTOR_RATE, _PENALTY = 0.5, 0.05, 1e-4
 
@@ -63,10 +66,7 @@ def _statistics(chunk: Chunk, words: Words, distinct_words: np.ndarray) -> np.nd
 
 
 def _vectors(slots: int, texts: pa.Array, metadata: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Sparse vectors, chunk by chunk: features, values and where each text's start.
-
-    Statistics and metadata have a range of slots of their own, after that of the words.
-    """
+    """Sparse vectors, chunk by chunk: features, values and where each text's start."""
     waiting = from_lists(metadata)[0].reshape(len(texts), -1)
     for chunk in chunks(texts):
         tags, waiting = np.split(waiting, [len(chunk)])
@@ -75,7 +75,8 @@ def _vectors(slots: int, texts: pa.Array, metadata: pa.Array) -> Iterator[tuple[
         offsets = np.searchsorted(owners, np.arange(len(chunk) + 1))
         statistics = _statistics(chunk, words, np.diff(offsets))
         width = statistics.shape[1]
-        fixed = slots + np.hstack((np.broadcast_to(np.arange(width), statistics.shape), width + tags % (slots - width)))
+        tag_slots = width + tags % (OTHER_SLOTS - width)
+        fixed = slots + np.hstack((np.broadcast_to(np.arange(width), statistics.shape), tag_slots))
         before = np.repeat(offsets[:-1], fixed.shape[1])
         values = np.insert(
             np.sqrt(counts / words.counts[owners]), before, np.hstack((statistics, np.ones(tags.shape))).ravel()
@@ -135,20 +136,20 @@ def train_quality(
     """Learn from at most ``max_rows`` documents that ``labels`` (``doc_id``, ``label``) marks 1, good, or 0.
 
     ``metadata`` names categorical columns or expressions; null is a category. The model has a fixed size of
-    2 * 2**hash_bits * (1 + factors) numbers. Without examples, every text scores about 0.5.
+    about 2**hash_bits * (1 + factors) numbers. Without examples, every text scores about 0.5.
     """
     slots = 1 << hash_bits
     sample = labelled_sample(docs, labels, max_rows, _hashed(metadata).alias("metadata"))
     inputs = F.col("text"), F.col("metadata")
     examples = with_computed(sample, "features array<int>, values array<float>", partial(_encode, slots), *inputs)
-    state = np.zeros((2, 2 * slots, 1 + factors), np.float32)
-    state[0, :, 1:] = np.random.default_rng(0).normal(0, 0.03, (2 * slots, factors))
+    state = np.zeros((2, slots + OTHER_SLOTS, 1 + factors), np.float32)
+    state[0, :, 1:] = np.random.default_rng(0).normal(0, 0.03, (slots + OTHER_SLOTS, factors))
     parameters, _ = train_in_shards(staged(examples.drop("text", "metadata")), state, epochs, _learn)
     return QualityModel(parameters, metadata)
 
 
 def _score(parameters: Broadcast, texts: pa.Array, metadata: pa.Array) -> Iterator[dict]:
-    for features, values, offsets in _vectors(len(parameters.value) // 2, texts, metadata):
+    for features, values, offsets in _vectors(len(parameters.value) - OTHER_SLOTS, texts, metadata):
         terms = parameters.value.take(features, axis=0) * values[:, None]
         yield {"score": logistic(margins(terms, offsets)[0])}
 

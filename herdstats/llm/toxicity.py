@@ -99,18 +99,22 @@ def _present(known: KeySet, chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.nd
 def _telling_features(sample: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes and values of features that several toxic texts have and clean ones have more rarely."""
     in_toxic = count_keys(sample.filter("label = 1"), _once_per_text).filter("count > 1")
-    toxic = in_toxic.orderBy(F.desc("count"), "key").limit(max_features).toArrow()
-    hashes, toxic_counts = toxic["key"].to_numpy(), toxic["count"].to_numpy()
+    toxic = staged(in_toxic.orderBy(F.desc("count"), "key").limit(max_features).select("key", "count"))
+    hashes = np.sort(toxic.select("key").toArrow()["key"].to_numpy().view(np.uint64))
     candidates = sample.sparkSession.sparkContext.broadcast(KeySet(hashes))
-    clean = count_keys(sample.filter("label = 0"), lambda chunk, _: _present(candidates.value, chunk)[0]).toArrow()
-    candidates.destroy()
-    clean_counts = np.bincount(clean["key"].to_numpy(), clean["count"].to_numpy(), len(hashes))
+
+    def candidates_per_text(chunk: Chunk, _: int) -> np.ndarray:
+        return candidates.value.keys[_present(candidates.value, chunk)[0]]
+
+    in_clean = count_keys(sample.filter("label = 0"), candidates_per_text)
+    counts = toxic.toDF("key", "toxic").join(in_clean.select("key", F.col("count").alias("clean")), "key", "left")
 
     share = sample.agg((F.count_if(F.col("label") == 1) + 1) / (F.count("*") + 2)).first()[0]
-    log_ratio = np.log((toxic_counts / share + _PRIOR_TEXTS) / (clean_counts / (1 - share) + _PRIOR_TEXTS))
-    values = (log_ratio / _UNIT_LOG_RATIO) ** 2 * np.where(hashes & 1, _PAIR_VALUE, 1.0)
-    telling = log_ratio >= _LEAST_LOG_RATIO
-    return hashes[telling], values[telling]
+    ratio = (F.col("toxic") / share + _PRIOR_TEXTS) / (F.zeroifnull("clean") / (1 - share) + _PRIOR_TEXTS)
+    value = (F.log(ratio) / _UNIT_LOG_RATIO) ** 2 * F.when(F.col("key") % 2 == 0, 1.0).otherwise(_PAIR_VALUE)
+    telling = counts.filter(F.log(ratio) >= _LEAST_LOG_RATIO).select("key", value).toArrow().sort_by("key")
+    candidates.destroy()
+    return telling[0].to_numpy(), telling[1].to_numpy()
 
 
 def _encode(known: Broadcast, texts: pa.Array) -> Iterator[dict]:

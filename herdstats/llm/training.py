@@ -14,6 +14,8 @@ from herdstats.operators.distribution import broadcast_if_small
 
 ROWS_PER_SHARD = 2_500
 
+_PIECE_LENGTH = 1 << 14
+
 
 def logistic(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * margins)
@@ -33,6 +35,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, *extra: C
     return examples.groupBy("rank", "label").agg(F.max("example").alias("example")).select("example.*", "label", "rank")
 
 
+def _mean_change(piece: pa.Table) -> pa.Table:
+    changes = from_lists(piece.sort_by("shard")["change"])[0].reshape(len(piece), -1)
+    mean = changes.sum(axis=0) / np.maximum(np.count_nonzero(changes, axis=0), 1)
+    return pa.table({"piece": piece["piece"][:1], "change": [mean.astype(np.float32).tobytes()]})
+
+
 def train_in_shards(
     examples: DataFrame, state: np.ndarray, epochs: int, learn: Callable[[np.ndarray, pa.Table, int], None]
 ) -> np.ndarray:
@@ -40,7 +48,7 @@ def train_in_shards(
 
     In each epoch every shard calls ``learn(state, examples, epoch)`` on its own copy of the state, with its examples
     in a reproducible random order. Each number then moves by the mean change of the shards that changed it, so that
-    rare features learn as fast as common ones. Only states travel to the driver.
+    rare features learn as fast as common ones. Tasks take these means, so only one state is collected.
     """
     context = examples.sparkSession.sparkContext
     shards = math.ceil(examples.count() / ROWS_PER_SHARD)
@@ -54,11 +62,13 @@ def train_in_shards(
             order = np.argsort(table["rank"].to_numpy())[np.random.default_rng(epoch).permutation(len(table))]
             learned = start.value.copy()
             learn(learned, table.take(order), epoch)
-            moved = to_lists((learned - start.value).ravel().astype(np.float32), np.array([0, learned.size]))
-            return pa.table({"shard": table["shard"][:1], "change": moved})
+            moved = (learned - start.value).ravel().astype(np.float32)
+            pieces = to_lists(moved, np.append(np.arange(0, len(moved), _PIECE_LENGTH), len(moved)))
+            shard = pa.repeat(table["shard"][0], len(pieces))
+            return pa.table({"piece": np.arange(len(pieces)), "shard": shard, "change": pieces})
 
-        results = grouped.groupBy("shard").applyInArrow(change, "shard long, change array<float>").toArrow()
-        changes = from_lists(results.sort_by("shard")["change"])[0].reshape(len(results), *state.shape)
-        state = state + (changes.sum(axis=0) / np.maximum(np.count_nonzero(changes, axis=0), 1)).astype(state.dtype)
+        changes = grouped.groupBy("shard").applyInArrow(change, "piece long, shard long, change array<float>")
+        means = changes.groupBy("piece").applyInArrow(_mean_change, "piece long, change binary").collect()
+        state = state + np.frombuffer(b"".join(piece for _, piece in sorted(means)), np.float32).reshape(state.shape)
         start.destroy()
     return state
