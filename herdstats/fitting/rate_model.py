@@ -22,7 +22,12 @@ class Terms(NamedTuple):
 
 
 class RateModel(Model):
-    """Multinomial counts by sex, herd and period, with logits that add a term for each and for winter."""
+    """Multinomial counts by sex, herd and period, with logits that add a term for each and for winter.
+
+    Only the periods in which the study has counts get an effect of their own. All others rest on the prior alone, so
+    those of one calendar month share a spare effect. Likewise a run of years with neither counts nor a winter index is
+    predicted once, for ``n_years``. A stray year far from the rest thus costs no more than one next to them.
+    """
 
     tolerance = 1e-14
 
@@ -30,29 +35,23 @@ class RateModel(Model):
         given, variant = shard.settings, shard.settings["model_variant"]
         by_sex, by_winter = (family.monthly and switch in variant for switch in (SEX_SWITCH, WINTER_SWITCH))
         n_outcomes, n_sexes = len(family.outcomes), len(SEXES) if by_sex else 1
-        n_months = len(MONTHS) if family.monthly and family.period_switch in variant else 1
-        self.dau_ids, self.years = shard.herds["dau_id"], np.arange(given["first_yr"], given["last_yr"] + 1)
-
-        def period(month_index: np.ndarray) -> np.ndarray:
-            return (month_index - given["first_yr"] * len(MONTHS)) * n_months // len(MONTHS)
+        self.n_months = len(MONTHS) if family.monthly and family.period_switch in variant else 1
+        self.dau_ids = shard.herds["dau_id"]
+        self.periods = np.unique([month["month"] * self.n_months // len(MONTHS) for month in given["months"]])
+        self._choose_years(shard, by_winter)
+        levels = self._choose_levels()
 
         herd, cells = shard.rows("cells")
-        counts = np.zeros((n_outcomes + 1, n_sexes, len(shard), len(self.years) * n_months))
+        counts = np.zeros((n_outcomes + 1, n_sexes, len(shard), len(levels)))
+        places = (cells["sex"] - 1) % n_sexes, herd, self._level_of(cells["month"])
         for outcome, layer in enumerate(counts):
-            np.add.at(layer, ((cells["sex"] - 1) % n_sexes, herd, period(cells["month"])), cells[f"count_{outcome}"])
-        self.at_risk = counts.sum(axis=0).swapaxes(0, 1).reshape(len(shard), n_sexes, len(self.years), n_months)
-        self.wsi = np.full((len(shard), len(self.years)), np.nan if by_winter else 0.0)
-        if by_winter:
-            winter_herd, winters = shard.rows("winters")
-            needed = np.isin(winters["yr"], self.years)
-            self.wsi[winter_herd[needed], winters["yr"][needed] - given["first_yr"]] = winters["wsi"][needed]
+            np.add.at(layer, places, cells[f"count_{outcome}"])
+        self.at_risk = counts.sum(axis=0).swapaxes(0, 1)[..., self.calendar]
         features = np.empty((n_sexes + 1, *counts.shape[1:]))
         features[:-1] = np.eye(n_sexes)[..., None, None]
-        features[-1] = np.nan_to_num(self.wsi).repeat(n_months, axis=1)
+        features[-1][..., self.calendar] = np.nan_to_num(self.wsi)[..., None]
 
-        has_herd = np.isin(np.arange(len(shard)), herd)
-        has_period = np.isin(np.arange(counts.shape[-1]), [period(month["month"]) for month in given["months"]])
-        fixed, herds, periods = self._describe(family, given, n_sexes, has_herd, has_period)
+        fixed, herds, periods = self._describe(family, given, n_sexes, np.isin(np.arange(len(shard)), herd), levels)
 
         # Eliminate the factor with more levels. Herds are the blocks whenever a study spans shards.
         swapped = given["n_shards"] == 1 and len(periods) > len(herds)
@@ -66,11 +65,37 @@ class RateModel(Model):
         self.fixed_at, *factors = np.split(np.arange(self.unknowns.size).reshape(-1, n_outcomes), self.cuts)
         self.herd_at, self.period_at = factors if swapped else reversed(factors)
 
-    def _describe(self, family: RateFamily, given: dict, n_sexes: int, has_herd: np.ndarray, has_period: np.ndarray):
+    def _level_of(self, months: np.ndarray) -> np.ndarray:
+        """Which period effect applies in each of some months that have counts."""
+        return np.searchsorted(self.periods, months.astype(np.int64) * self.n_months // len(MONTHS))
+
+    def _choose_years(self, shard: Shard, by_winter: bool) -> None:
+        """Set the ``years`` to predict, the ``n_years`` that each stands for, and each herd's ``wsi`` in them."""
+        distinct = np.unique(self.periods // self.n_months)
+        if by_winter:
+            herd, winters = shard.rows("winters")
+            needed = (winters["yr"] >= distinct[0]) & (winters["yr"] <= distinct[-1])
+            distinct = np.union1d(distinct, winters["yr"][needed])
+        self.years = np.union1d(distinct, distinct[:-1] + 1)
+        self.n_years = np.diff(self.years, append=self.years[-1] + 1)
+        self.wsi = np.full((len(shard), len(self.years)), np.nan if by_winter else 0.0)
+        if by_winter:
+            self.wsi[herd[needed], np.searchsorted(self.years, winters["yr"][needed])] = winters["wsi"][needed]
+
+    def _choose_levels(self) -> np.ndarray:
+        """The periods with counts, then the spare months. Sets the ``calendar`` of these by year and month."""
+        periods = self.years[:, None] * self.n_months + np.arange(self.n_months)
+        empty = ~np.isin(periods, self.periods)
+        spare, places = np.unique(periods[empty] % self.n_months, return_inverse=True)
+        self.calendar = np.searchsorted(self.periods, periods)
+        self.calendar[empty] = len(self.periods) + places
+        return np.append(self.periods, spare)
+
+    def _describe(self, family: RateFamily, given: dict, n_sexes: int, has_herd: np.ndarray, levels: np.ndarray):
         """Set the sds; return the fixed terms, herd effects and period effects, with a column per outcome."""
-        n_outcomes, n_months = len(family.outcomes), len(has_period) // len(self.years)
-        outcome = np.arange(n_outcomes)
-        year, month = np.divmod(np.arange(len(has_period))[:, None], n_months)
+        n_outcomes, n_months = len(family.outcomes), self.n_months
+        outcome, has_period = np.arange(n_outcomes), np.arange(len(levels)) < len(self.periods)
+        year, month = np.divmod(levels[:, None], n_months)
 
         def term(name: str, n_levels: int, switch: str = "", **fields) -> np.ndarray:
             fields |= {} if switch in given["model_variant"] else SWITCHED_OFF
@@ -87,12 +112,12 @@ class RateModel(Model):
         slope = term("wsi_eff", 1, WINTER_SWITCH, tau=slope_tau, reported=on_survival)
         herd_fields = {"dau_id": self.dau_ids[:, None], "pool": outcome, "reported": has_herd[:, None]}
         period_pool = (month + 1) * n_outcomes + outcome
-        period_fields = {"yr": self.years[year], "pool": period_pool, "reported": has_period[:, None]}
+        period_fields = {"yr": year, "pool": period_pool, "reported": has_period[:, None]}
         herds = term("dau_eff", len(has_herd), family.herd_switch, **herd_fields)
         periods = term(family.period_term, len(has_period), family.period_switch, **period_fields)
         period_sds = term(family.period_sd, n_months)
         if family.monthly:
-            periods["mon"], period_sds["mon"] = month + 1, month[:n_months] + 1
+            periods["mon"], period_sds["mon"] = month + 1, np.arange(n_months)[:, None] + 1
         self.sds = np.concatenate([term("sd_dau", 1), period_sds]).ravel()
         return np.concatenate([intercepts, slope]), herds, periods
 
@@ -133,7 +158,7 @@ class RateModel(Model):
         terms = np.empty((len(self.wsi), len(self.fixed_at) - 1, len(self.years), 3 + n_months, n_outcomes), int)
         terms[..., 0, :], terms[..., 1, :] = self.fixed_at[:-1, None], self.fixed_at[-1]
         terms[..., 2, :] = self.herd_at[:, None, None]
-        terms[..., 3:, :] = self.period_at.reshape(len(self.years), -1, n_outcomes)
+        terms[..., 3:, :] = self.period_at[self.calendar]
         return terms
 
     def _terms(self, search: Search, n_months: int) -> Terms:
@@ -163,7 +188,7 @@ class RateModel(Model):
     def _table(self, names: tuple[str, ...], estimates: np.ndarray, errors: np.ndarray) -> dict[str, np.ndarray]:
         """Columns from arrays by herd, sex, year, month and quantity."""
         keys = np.ix_(self.dau_ids, SEXES, self.years, MONTHS)
-        columns = dict(zip(("dau_id", "sex", "yr", "mon"), keys))
+        columns = dict(zip(("dau_id", "sex", "yr", "mon"), keys), n_years=self.n_years[:, None])
         for name, estimate, error in zip(names, np.moveaxis(estimates, -1, 0), np.moveaxis(errors, -1, 0)):
             columns |= {name: estimate, f"{name}_se": error}
         return columns

@@ -75,9 +75,9 @@ def quantities(family: RateFamily) -> tuple[str, ...]:
 def _schemas(family: RateFamily) -> dict[str, str]:
     values = ", ".join(f"{name} double, {name}_se double" for name in quantities(family))
     return COMMON_TABLES | {
-        "monthly": f"dau_id bigint, sex int, yr int, mon int, {values}",
-        "annual": f"dau_id bigint, sex int, yr int, {values}",
-        "composition": f"dau_id bigint, yr int, {values}",
+        "monthly": f"dau_id bigint, sex int, yr int, n_years int, mon int, {values}",
+        "annual": f"dau_id bigint, sex int, yr int, n_years int, {values}",
+        "composition": f"dau_id bigint, yr int, n_years int, {values}",
     }
 
 
@@ -97,14 +97,12 @@ def rate_shards(
     month = (F.col("yr") * len(MONTHS) + F.col("mon") - 1).alias("month")
     counts = counts.withColumn("wsi", F.lit(None)) if winter_index is None else with_winter(counts, winter_index)
     counts = checkpointed(counts.select("*", month))
-    months = counts.groupBy("study_id", "yr", "month").agg(
+    months = counts.groupBy("study_id", "month").agg(
         F.collect_set("sex").alias("sexes"),
         *(F.sum(name).alias(name) for name in (*outcomes, "sample_size")),
         F.count_if(F.col("wsi").isNull()).alias("cells_without_wsi"),
     )
     studies = months.groupBy("study_id").agg(
-        F.min("yr").alias("first_yr"),
-        F.max("yr").alias("last_yr"),
         F.collect_list(F.struct("month", F.array(*outcomes).alias("counts"))).alias("months"),
         F.array_distinct(F.flatten(F.collect_set("sexes"))).alias("sexes"),
         F.array(*map(F.sum, outcomes)).alias("totals_by_outcome"),

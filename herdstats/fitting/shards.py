@@ -239,8 +239,11 @@ def fit(
 
 
 def table_of(fits: DataFrame, keys: Sequence[str | Column], name: str) -> DataFrame:
-    """One of the tables of ``fit`` as plain rows."""
-    return fits.select(*keys, F.inline(name))
+    """One of the tables of ``fit`` as plain rows. One that holds for ``n_years`` from its ``yr`` on is repeated."""
+    rows = fits.select(*keys, F.inline(name))
+    if "n_years" not in fits.schema[name].dataType.elementType.names:
+        return rows
+    return rows.withColumn("yr", F.explode(F.sequence("yr", F.col("yr") + (F.col("n_years") - 1)))).drop("n_years")
 
 
 def converged_table_of(fits: DataFrame, keys: Sequence[str | Column], name: str) -> DataFrame:

@@ -158,6 +158,24 @@ def test_a_mistyped_year_does_not_stop_a_fit_with_month_effects(spark):
     assert table_of(rates.fit_rates(wanted, KNOWN_FATE, ["annual"]), [], "annual").dropna().count() == 2 * 5001
 
 
+def test_a_mistyped_year_costs_a_split_study_no_more_than_a_near_one(spark):
+    winter_index = frame(spark, "dau_id bigint, yr int, wsi double", [(1, 2022, -1.0)])
+
+    def fit(stray: int, herds_per_shard: int):
+        cells = [(1, dau, 1, yr, dau, 9, dau, 9 + dau) for dau in (1, 2, 3, 4) for yr in (2020, stray)]
+        covered = frame(spark, "dau_id bigint, yr int, wsi double", [(cell[1], cell[3], cell[1] / 4) for cell in cells])
+        shards = rates.rate_shards(frame(spark, COUNTS, cells), None, winter_index.union(covered), herds_per_shard)
+        held = shards.selectExpr("*", "0.5D AS held_sds")
+        wanted = rates.with_variants(held, KNOWN_FATE, [FULLEST, "cSex_mreTime_dreSpace_nCov"])
+        return rates.fit_rates(wanted, KNOWN_FATE, ["annual"])
+
+    split, near = fit(7020, 1), fit(2025, 100)
+    assert split.count() > 2 and split.filter("size(point) > 30 OR size(annual) > 40").isEmpty()
+    annual = table_of(split, FIT, "annual")
+    assert annual.count() == 2 * 4 * 2 * 5001
+    assert_same(annual.filter("yr < 2025 OR yr = 7020").replace(7020, 2025), table_of(near, FIT, "annual"), abs=1e-7)
+
+
 def test_variants_are_ranked_by_deviance_and_effective_parameters(spark, fitted):
     family, source, _, fits = fitted
     variants = [family.variants[0], family.variants[-1]]
