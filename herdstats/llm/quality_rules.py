@@ -1,25 +1,23 @@
 """Rejecting documents by simple counts and by their n-gram perplexity relative to others of their language.
 
-The model of a language knows its most frequent words and reads all others as one unknown word. It so measures how
-ordinary a text's wording is, whatever its topic: word salad lies above the band, while lists, markup, repetition and
-gibberish, which have few ordinary words to predict, lie below it.
+The model of a language is a modified Kneser-Ney model over ``word_classes``, so every word counts, however rare. Word
+salad, gibberish and mangled words lie above the band, while lists, markup and boilerplate lie below it.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdstats.llm.arrays import KeySet, scramble, sums
-from herdstats.llm.frames import computed, count_keys, unpacked, unused_name, with_computed
+from herdstats.llm.frames import computed, unpacked, unused_name, with_computed
 from herdstats.llm.kneser_ney import train_kneser_ney
-from herdstats.llm.ngrams import BOUNDARY, NgramModel, Packing, language_number, languages_of
-from herdstats.llm.text import LOWER_WHITE_SPACE, WHITE_SPACE, Chunk, Words, chunks
+from herdstats.llm.ngrams import NgramModel, Packing, language_number, languages_of
+from herdstats.llm.text import WHITE_SPACE, Words, chunks
+from herdstats.llm.word_classes import WordClasses, fit_word_classes
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8
@@ -27,8 +25,6 @@ REPEAT_WINDOW = 8
 # Bytes that start a character of a word: neither white space nor the continuation of a UTF-8 sequence.
 _WORD_CHARACTERS = bytes(byte for byte in range(256) if WHITE_SPACE[byte] != ord(" ") and byte >> 6 != 0b10)
 _COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
-# After the boundary come the unknown word and then the vocabulary.
-_FIRST_WORD = BOUNDARY + 2
 _QUARTILES_APART = 1.349
 _LEAST_SPREAD = 0.2
 
@@ -78,59 +74,67 @@ def count_rules(docs: DataFrame, min_words: int = 20, max_repeat_percent: int =
     return counted.withColumn("base_failed", _fails(min_words, max_repeat_percent))
 
 
+def _language() -> Column:
+    return F.coalesce(F.col("lang").cast("string"), F.lit("und"))
+
+
 @dataclass(frozen=True)
-class PerplexityBands:
-    """Per language, a model and the typical log2 perplexity under it: ``centre``, ``spread`` and at what ``length``."""
+class WordModel:
+    """Per language, the classes of its words and an n-gram model of those."""
 
     languages: list[str]
-    model: NgramModel
-    bands: DataFrame
+    classes: WordClasses
+    ngrams: NgramModel
 
+    @property
+    def language(self) -> Column:
+        return language_number(self.languages, _language())
 
-def _language() -> Column:
-    return F.coalesce(F.col("lang").cast("string"), F.lit("und"))
+    def with_entropy(self, docs: DataFrame, name: str, **beside: Column) -> DataFrame:
+        """Add a struct with the number of ``symbols``, which are the words and an end, and their mean ``bits``."""
+        code, words = unused_name(), unused_name()
+        beside[words] = computed("bits double", self.classes.word_bits, F.col("text"), self.language)
+        coded, symbols = self.ngrams.with_code_lengths(docs, code, self.language, **beside), F.col(code).symbols
+        bits = (F.col(code).bits[0] + F.col(words).bits) / symbols
+        return coded.withColumn(name, F.struct(symbols.alias("symbols"), bits.alias("bits"))).drop(code, words)
 
 
-def _encode(vocabularies: Broadcast, chunk: Chunk, language: int) -> tuple[np.ndarray, np.ndarray]:
-    words = chunk.words(LOWER_WHITE_SPACE)
-    known = vocabularies.value.get(language)
-    places = np.full(len(words.starts), -1) if known is None else known.positions(words.hashes)
-    symbols = np.insert(places + _FIRST_WORD, words.offsets[1:], BOUNDARY)
-    return symbols, words.offsets + np.arange(len(words.offsets))
+@dataclass(frozen=True)
+class PerplexityBands:
+    """A model and each language's typical log2 perplexity under it: ``centre``, ``spread`` and at what ``length``."""
 
+    model: WordModel
+    bands: DataFrame
 
-def _vocabularies(docs: DataFrame, language: Column, size: int) -> dict[int, KeySet]:
-    counts = count_keys(docs, lambda chunk, _: chunk.words(LOWER_WHITE_SPACE).hashes, language)
-    rank = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("count"), "key"))
-    frequent = counts.withColumn("rank", rank).filter(F.col("rank") <= size).groupBy("group")
-    return {row[0]: KeySet(np.array(row[1])) for row in frequent.agg(F.sort_array(F.collect_list("key"))).collect()}
+
+def _train(docs: DataFrame, order: int, common_one_in: int) -> WordModel:
+    languages = languages_of(docs, _language())
+    language = language_number(languages, _language())
+    classes = fit_word_classes(docs, language, common_one_in)
+    ngrams = train_kneser_ney(docs, Packing(order, classes.alphabet), classes.encode, language)
+    return WordModel(languages, classes, ngrams)
 
 
 def fit_perplexity_bands(
-    docs: DataFrame, reference: DataFrame | None = None, order: int = 3, vocabulary: int = 126
+    docs: DataFrame, reference: DataFrame | None = None, order: int = 3, common_one_in: int = 512
 ) -> PerplexityBands:
     """Count a modified Kneser-Ney model per ``lang`` over all reference texts, and see how all documents score.
 
     The reference is the documents themselves unless a cleaner corpus is given. The bands come from the documents to
     be judged either way, since a model finds its own texts easier than any others. They rest on the exact median and
     quartiles, to a thousandth of a bit, so most documents must be sound. A null language is the language ``und``.
+    ``fit_word_classes`` explains ``common_one_in``.
     """
-    spark = docs.sparkSession
-    texts = (docs if reference is None else reference).select("text", "lang")
-    languages = languages_of(texts, _language())
-    language = language_number(languages, _language())
-    encode = partial(_encode, spark.sparkContext.broadcast(_vocabularies(texts, language, vocabulary)))
-    model = train_kneser_ney(texts, Packing(order, _FIRST_WORD + vocabulary), encode, language)
-
-    modelled = docs.select("text", "lang").filter(language >= 0)
-    coded = model.with_code_lengths(modelled, "code", language).filter("code.symbols > 1")
-    quartiles = F.percentile(F.round(F.col("code").bits[0] / F.col("code").symbols, 3), [0.25, 0.5, 0.75])
-    bands = coded.groupBy(language.alias("language")).agg(
+    model = _train((docs if reference is None else reference).select("text", "lang"), order, common_one_in)
+    modelled = docs.select("text", "lang").filter(model.language >= 0)
+    coded = model.with_entropy(modelled, "code").filter("code.symbols > 1")
+    quartiles = F.percentile(F.round("code.bits", 3), [0.25, 0.5, 0.75])
+    bands = coded.groupBy(model.language.alias("language")).agg(
         quartiles[1].alias("centre"),
         F.greatest((quartiles[2] - quartiles[0]) / _QUARTILES_APART, F.lit(_LEAST_SPREAD)).alias("spread"),
         F.median("code.symbols").alias("length"),
     )
-    return PerplexityBands(languages, model, spark.createDataFrame(bands.toArrow()))
+    return PerplexityBands(model, docs.sparkSession.createDataFrame(bands.toArrow()))
 
 
 def apply_quality_rules(
@@ -148,8 +152,7 @@ def apply_quality_rules(
     band, so the counts alone decide. A null text is an empty one. Every row is judged by itself and in full.
     """
     code, counts, band = (unused_name() for _ in range(3))
-    language = language_number(fitted.languages, _language())
-    coded = fitted.model.with_code_lengths(docs, code, language, **{counts: computed(_COUNTS, _count, F.col("text"))})
+    coded = fitted.model.with_entropy(docs, code, **{counts: computed(_COUNTS, _count, F.col("text"))})
     bands = F.broadcast(fitted.bands.select(F.struct("*").alias(band)))
     own, symbols = F.col(band), F.col(code).symbols
     spread = own.spread * F.sqrt(F.greatest(own.length / symbols, F.lit(1.0)))
@@ -157,10 +160,10 @@ def apply_quality_rules(
     return (
         unpacked(coded, counts)
         .withColumn("base_failed", _fails(min_words, max_repeat_percent))
-        .join(bands, language == own.language, "left")
+        .join(bands, fitted.model.language == own.language, "left")
         .withColumns(
             {
-                "perplexity": 2 ** (F.col(code).bits[0] / symbols),
+                "perplexity": 2 ** F.col(code).bits,
                 "min_perplexity": 2 ** (own.centre - spreads_below * spread),
                 "max_perplexity": 2 ** (own.centre + spreads_above * spread),
             }

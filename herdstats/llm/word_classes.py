@@ -1,0 +1,90 @@
+"""Word classes by frequency, which let a compact n-gram model give a probability to any word.
+
+P(word | history) = P(class | classes of the history) * P(word | class), after Brown et al. (1992). A language's
+commonest words are classes of their own, and the others are classed by the power of two of their frequency. Within
+its class a word is as likely as its count says. The rarest words and those never seen form one class of equals.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from herdstats.llm.arrays import KeySet, sums, with_default
+from herdstats.llm.frames import chunks_by_group, count_keys, staged
+from herdstats.llm.ngrams import BOUNDARY
+from herdstats.llm.text import LOWER_WHITE_SPACE, Chunk
+
+# With L languages, a word is rare if it occurs once, or less than L times in so many words of its language.
+# No corpus can have more words than this that are not rare, which bounds the broadcast.
+RARE_ONE_IN = 2_000_000
+RARE = BOUNDARY + 1
+
+
+@dataclass(frozen=True)
+class Lexicon:
+    """A language's words with the class of each and its ``bits`` within it. Both arrays end in a rare word's."""
+
+    words: KeySet
+    classes: np.ndarray
+    bits: np.ndarray
+
+    @classmethod
+    def of(cls, hashes: np.ndarray, counts: np.ndarray, total: int, kinds: int, common_one_in: int) -> "Lexicon":
+        """From the words that are not rare, in a language with ``total`` words of so many ``kinds``."""
+        own_class, octave = -1 - np.arange(len(counts)), np.floor(np.log2(total / counts))
+        _, classes = np.unique(np.where(counts * common_one_in >= total, own_class, octave), return_inverse=True)
+        bits = np.log2(np.bincount(classes, counts)[classes] / counts)
+        rare_bits = np.log2(kinds - len(hashes) + 1)
+        return cls(KeySet(hashes), with_default(classes + RARE + 1, RARE), with_default(bits, rare_bits))
+
+
+_NO_WORDS = Lexicon(KeySet(np.zeros(0, np.int64)), np.array([RARE]), np.zeros(1))
+
+
+@dataclass(frozen=True)
+class WordClasses:
+    """The lexicon of each numbered language, and how many symbols the largest needs."""
+
+    lexicons: Broadcast
+    alphabet: int
+
+    def _looked_up(self, chunk: Chunk, language: int) -> tuple[Lexicon, np.ndarray, np.ndarray]:
+        lexicon, words = self.lexicons.value.get(language, _NO_WORDS), chunk.words(LOWER_WHITE_SPACE)
+        return lexicon, lexicon.words.positions(words.hashes), words.offsets
+
+    def encode(self, chunk: Chunk, language: int) -> tuple[np.ndarray, np.ndarray]:
+        """The class of every word, with a boundary after each text, and where the texts start."""
+        lexicon, places, offsets = self._looked_up(chunk, language)
+        return np.insert(lexicon.classes[places], offsets[1:], BOUNDARY), offsets + np.arange(len(offsets))
+
+    def word_bits(self, texts: pa.Array, languages: pa.Array) -> Iterator[dict]:
+        """The ``bits`` that it takes to name each text's words once their classes are known."""
+        bits = np.zeros(len(texts))
+        for language, rows, chunk in chunks_by_group(texts, languages):
+            lexicon, places, offsets = self._looked_up(chunk, language)
+            bits[rows] = sums(lexicon.bits[places], offsets)
+        yield {"bits": bits}
+
+
+def fit_word_classes(docs: DataFrame, language: Column, common_one_in: int) -> WordClasses:
+    """Count all words of all texts, split at white space and with A-Z lower-cased, in each of a few numbered languages.
+
+    A word is a class of its own if at least one in ``common_one_in`` of its language's words is that word.
+    """
+    counts = staged(count_keys(docs, lambda chunk, _: chunk.words(LOWER_WHITE_SPACE).hashes, language))
+    sizes = counts.groupBy("group").agg(F.sum("count").alias("total"), F.count("*").alias("kinds"))
+    languages = sizes.collect()
+    least = F.greatest(F.col("total") * (len(languages) / RARE_ONE_IN), F.lit(2))
+    listed = counts.join(F.broadcast(sizes), "group").filter(F.col("count") >= least).select("group", "key", "count")
+    groups, hashes, occurrences = (column.to_numpy() for column in listed.toArrow().sort_by("key").columns)
+    lexicons = {
+        group: Lexicon.of(hashes[groups == group], occurrences[groups == group], total, kinds, common_one_in)
+        for group, total, kinds in languages
+    }
+    highest = max((int(lexicon.classes.max()) for lexicon in lexicons.values()), default=RARE)
+    return WordClasses(docs.sparkSession.sparkContext.broadcast(lexicons), highest + 1)

@@ -1,11 +1,17 @@
 """Counting rules by hand, and perplexity bands on text with known faults."""
 
+import math
 import random
+from collections import Counter
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from herdstats.llm.quality_rules import apply_quality_rules, count_rules, fit_perplexity_bands
-from tests.llm.support import assert_passed_through, awkward_documents, by_id, documents
+from herdstats.llm.text import Chunk
+from herdstats.llm.word_classes import fit_word_classes
+from tests.llm.support import assert_passed_through, awkward_documents, by_id, documents, prose
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -60,13 +66,46 @@ def test_each_language_has_its_own_band(spark, fitted):
 
 
 def test_a_text_that_is_too_predictable_is_rejected(spark):
-    listing = " | ".join(f"item{at}" for at in range(300))
-    docs = documents(spark, [listing, *(sentences(seed, 300, 6) for seed in range(30))])
+    listing = " | ".join(f"item{at}" for at in random.Random(0).choices(range(16), k=300))
+    docs = documents(spark, [listing, *(sentences(seed, 300, 40) for seed in range(30))])
     first, *others = apply_quality_rules(docs, fit_perplexity_bands(docs)).orderBy("doc_id").collect()
     assert not first.base_failed and not first.kept and first.perplexity < first.min_perplexity
     assert all(row.kept for row in others)
 
 
+def test_unheard_of_words_are_rejected_even_between_ordinary_ones(spark):
+    listing = " | ".join(f"item{at} of{at} kind{at}" for at in range(300))
+    # Made-up gibberish: the commonest words stay where they are, and all the others are mangled.
+    mangled = " ".join(word if len(word) < 3 else f"{word}x{at}" for at, word in enumerate(prose(0, 1200).split()))
+    ordinary = [" ".join(word[:3] for word in prose(seed, 1200).split()) for seed in range(30)]
+    docs = documents(spark, [listing, mangled, *ordinary])
+    judged = apply_quality_rules(docs, fit_perplexity_bands(docs)).orderBy("doc_id").collect()
+    assert all(not row.base_failed and not row.kept and row.perplexity > row.max_perplexity for row in judged[:2])
+    assert all(row.kept for row in judged[2:])
+
+
+def test_word_classes_match_plain_counting(spark, monkeypatch):
+    monkeypatch.setattr("herdstats.llm.word_classes.RARE_ONE_IN", 2_000)
+    texts = [prose(seed, 500) for seed in range(20)]
+    counts = Counter(" ".join(texts).split())
+
+    def class_of(word: str) -> str | int | None:
+        one_in = counts.total() / counts[word] if word in counts else math.inf
+        return word if one_in <= 64 else math.floor(math.log2(one_in)) if one_in <= 2_000 else None
+
+    def bits(word: str) -> float:
+        fellows = [count for other, count in counts.items() if class_of(other) == class_of(word)]
+        return math.log2(len(fellows) + 1 if class_of(word) is None else sum(fellows) / counts[word])
+
+    words = [*sorted(set(texts[0].split())), "unseen"]
+    fitted = fit_word_classes(documents(spark, texts), F.lit(0), 64)
+    (found,) = fitted.word_bits(pa.array(words), pa.array([0] * len(words)))
+    assert found["bits"] == pytest.approx(list(map(bits, words)))
+    symbols = fitted.encode(Chunk.of([" ".join(words).upper().encode()]), 0)[0][:-1]
+    classes = list(map(class_of, words))
+    assert len(set(zip(symbols, classes))) == len(set(symbols)) == len(set(classes)) > 10
+
+
 def test_awkward_rows_get_a_verdict(spark):
     docs = awkward_documents(spark)
     judged = apply_quality_rules(docs, fit_perplexity_bands(docs))
