@@ -1,6 +1,6 @@
 """Toxicity scores from logistic regression over hashed word n-grams and skip-grams, trained by FTRL-Proximal.
 
-A feature is present or absent in a text. Its value is scaled by how much more often toxic texts have it (Wang and
+A feature's value is the root of its frequency in the text, scaled by how much more often toxic texts have it (Wang and
 Manning, 2012), which lets a few telling words stand out from thousands of neutral ones even with few labels.
 """
 
@@ -29,7 +29,8 @@ STEMS = (5, 7)
 _LEAST_LOG_RATIO, _UNIT_LOG_RATIO = 1.0, 3.0
 _PRIOR_TEXTS = 2.0
 _PAIR_VALUE = 0.4
-_TYPICAL_WORDS, _FEWEST_WORDS = 400, 40
+# Frequencies are per text of typical length. They have a floor, so that a long text cannot dilute a toxic passage away.
+_TYPICAL_WORDS, _FEWEST_WORDS, _LEAST_FREQUENCY = 400, 40, 0.25
 
 
 @dataclass(frozen=True)
@@ -85,15 +86,17 @@ def _once_per_text(chunk: Chunk, _: int) -> np.ndarray:
 
 
 def _present(known: KeySet, chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The known features that each text has, where each text's start, and a factor that damps long texts."""
+    """The known features that each text has, where each text's start, and the roots of their frequencies."""
     words, found = chunk.words(LOWER_ALPHANUMERIC), []
     for hashes, owners in _features(words):
         positions = known.positions(hashes)
         found.append((owners << 32 | positions)[positions >= 0])
     pairs = np.sort(np.concatenate(found))
-    pairs = pairs[runs(pairs)[0]]
-    damping = np.sqrt(_TYPICAL_WORDS / np.clip(words.counts, _FEWEST_WORDS, 4 * _TYPICAL_WORDS))
-    return pairs & 0xFFFFFFFF, np.searchsorted(pairs >> 32, np.arange(len(chunk) + 1)), damping
+    starts, counts = runs(pairs)
+    owners, features = pairs[starts] >> 32, pairs[starts] & 0xFFFFFFFF
+    lengths = np.maximum(words.counts[owners], _FEWEST_WORDS) / _TYPICAL_WORDS
+    frequencies = np.maximum(counts / lengths, _LEAST_FREQUENCY)
+    return features, np.searchsorted(owners, np.arange(len(chunk) + 1)), np.sqrt(frequencies)
 
 
 def _telling_features(sample: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
@@ -120,9 +123,8 @@ def _telling_features(sample: DataFrame, max_features: int) -> tuple[np.ndarray,
 def _encode(known: Broadcast, texts: pa.Array) -> Iterator[dict]:
     features, values = known.value
     for chunk in chunks(texts):
-        present, offsets, damping = _present(features, chunk)
-        scaled = values[present] * np.repeat(damping, np.diff(offsets))
-        yield {"features": to_lists(present, offsets), "values": to_lists(scaled, offsets)}
+        present, offsets, roots = _present(features, chunk)
+        yield {"features": to_lists(present, offsets), "values": to_lists(values[present] * roots, offsets)}
 
 
 def train_toxicity(
@@ -148,8 +150,8 @@ def train_toxicity(
 
 def _score(model: Broadcast, texts: pa.Array) -> Iterator[dict]:
     for chunk in chunks(texts):
-        present, offsets, damping = _present(model.value.features, chunk)
-        yield {"score": logistic(model.value.intercept + damping * sums(model.value.weights[present], offsets))}
+        present, offsets, roots = _present(model.value.features, chunk)
+        yield {"score": logistic(model.value.intercept + sums(model.value.weights[present] * roots, offsets))}
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

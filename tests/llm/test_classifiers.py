@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from herdstats.llm import training
+from herdstats.llm.arrays import KeySet
 from herdstats.llm.quality_classifier import margins, score_quality, train_quality
-from herdstats.llm.toxicity import Ftrl, score_toxicity, train_toxicity
+from herdstats.llm.text import LOWER_ALPHANUMERIC, Chunk
+from herdstats.llm.toxicity import Ftrl, ToxicityModel, score_toxicity, train_toxicity
 from tests.llm.support import VERY_LONG, assert_passed_through, awkward_documents, by_id, documents, prose
 from tests.support import frame
 
@@ -69,6 +71,16 @@ def test_toxicity_lies_in_a_word_or_in_the_order_of_words(spark, monkeypatch):
     assert len(model.weights) < 100 and model.weights.all()
 
 
+def test_toxicity_grows_with_the_frequency_of_telling_words(spark):
+    # A made-up insult.
+    insult = Chunk.of([b"oaf"]).words(LOWER_ALPHANUMERIC).hashes & ~np.uint64(1)
+    model = ToxicityModel(KeySet(insult), np.array([2.0]), -3.0)
+    insults_and_words = [(0, 400), (1, 400), (4, 400), (40, 4_000), (1, 1_600), (1, 160_000)]
+    docs = documents(spark, ["oaf " * insults + "so " * (words - insults) for insults, words in insults_and_words])
+    expected = dict(enumerate(training.logistic(np.array([-3, -1, 1, 1, -2, -2]))))
+    assert by_id(score_toxicity(docs, model), "score") == approx(expected)
+
+
 def test_the_sample_is_bounded_and_takes_only_clear_labels(spark):
     docs = documents(spark, map(str, range(50)))
     unclear = [(0, None), (1, 7), (2, 0), (2, 1), (None, 1), (99, 1)]
