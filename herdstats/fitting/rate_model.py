@@ -43,9 +43,9 @@ class RateModel(Model):
 
         herd, cells = shard.rows("cells")
         counts = np.zeros((n_outcomes + 1, n_sexes, len(shard), len(levels)))
-        places = (cells["sex"] - 1) % n_sexes, herd, self._level_of(cells["month"])
+        period = np.searchsorted(self.periods, cells["month"] * self.n_months // len(MONTHS))
         for outcome, layer in enumerate(counts):
-            np.add.at(layer, places, cells[f"count_{outcome}"])
+            np.add.at(layer, ((cells["sex"] - 1) % n_sexes, herd, period), cells[f"count_{outcome}"])
         self.at_risk = counts.sum(axis=0).swapaxes(0, 1)[..., self.calendar]
         features = np.empty((n_sexes + 1, *counts.shape[1:]))
         features[:-1] = np.eye(n_sexes)[..., None, None]
@@ -65,10 +65,6 @@ class RateModel(Model):
         self.fixed_at, *factors = np.split(np.arange(self.unknowns.size).reshape(-1, n_outcomes), self.cuts)
         self.herd_at, self.period_at = factors if swapped else reversed(factors)
 
-    def _level_of(self, months: np.ndarray) -> np.ndarray:
-        """Which period effect applies in each of some months that have counts."""
-        return np.searchsorted(self.periods, months.astype(np.int64) * self.n_months // len(MONTHS))
-
     def _choose_years(self, shard: Shard, by_winter: bool) -> None:
         """Set the ``years`` to predict, the ``n_years`` that each stands for, and each herd's ``wsi`` in them."""
         distinct = np.unique(self.periods // self.n_months)
