@@ -49,7 +49,7 @@ class HashArrays:
             yield probability
 
 
-def _discounts(counts: DataFrame) -> DataFrame:
+def estimate_discounts(counts: DataFrame) -> DataFrame:
     """Per group and size, the discounts of counts 1, 2 and more; half the count where the estimate is unusable."""
     seen = {count: F.count_if(F.col("count") == count) for count in (1, 2, 3, 4)}
     scale = F.try_divide(seen[1], seen[1] + 2 * seen[2])
@@ -65,7 +65,7 @@ def train_kneser_ney(docs: DataFrame, packing: Packing, encode: Encoder, group:
     """Estimate one model per numbered group, of which there must be few, from all n-grams of all its texts."""
     counts = count_ngrams(docs, packing, encode, group)
     discount = F.element_at("discounts", F.least("count", F.lit(3)).cast("int"))
-    discounted = counts.join(F.broadcast(_discounts(counts)), ["group", "size"])
+    discounted = counts.join(F.broadcast(estimate_discounts(counts)), ["group", "size"])
     ngrams = discounted.select("group", "key", (F.col("count") - discount).alias("kept"))
     contexts = discounted.select(
         "group", F.col("context").alias("key"), discount.alias("freed"), F.col("count").alias("total")

@@ -149,20 +149,21 @@ def _code_with_broadcast(coder: _Coder, table: Broadcast, texts: pa.Array, group
     yield coder.code_lengths(table.value, texts, groups)
 
 
-@dataclass(frozen=True)
-class NgramModel:
-    """A model for each numbered group of texts: staged ``entries`` by ``group`` and ``key``, and how to load them."""
+class StagedModel:
+    """Scoring texts under a model of any size, whose staged ``entries`` have a ``key``."""
 
-    packing: Packing
-    encode: Encoder
     entries: DataFrame
-    load: Callable[[Packing, pa.Table], Table]
+
+    def _coding(self, compared: int | None) -> tuple[_Coder, Callable]:
+        """What adds up code lengths within a task, and what loads entries for it."""
+        raise NotImplementedError
 
     @cached_property
     def _broadcast(self) -> Broadcast | None:
         if self.entries.count() > distribution.MAX_BROADCAST_ROWS:
             return None
-        return self.entries.sparkSession.sparkContext.broadcast(self.load(self.packing, self.entries.toArrow()))
+        _, load = self._coding(None)
+        return self.entries.sparkSession.sparkContext.broadcast(load(self.entries.toArrow()))
 
     def with_code_lengths(
         self, docs: DataFrame, name: str, group: Column | None = None, compared: int | None = None, **beside: Column
@@ -174,13 +175,13 @@ class NgramModel:
         a join, so nothing is pruned and the result is the same. Columns ``beside`` are added in the same projection,
         where Python functions share one worker and one transfer of the text.
         """
-        coder = _Coder(self.packing, self.encode, compared)
+        coder, load = self._coding(compared)
         group = F.lit(0) if group is None else group
         if self._broadcast is not None:
             code = partial(_code_with_broadcast, coder, self._broadcast)
             return docs.withColumns({name: computed(_CODE_LENGTHS, code, F.col("text"), group), **beside})
 
-        row, load = unused_name(), partial(self.load, self.packing)
+        row = unused_name()
         numbered = checkpointed(docs.withColumns({row: F.monotonically_increasing_id(), **beside}))
         size = numbered.agg(F.count("*") + F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
         block = F.pmod(F.xxhash64(row), F.lit(math.ceil((size or 1) / BLOCK_BYTES)))
@@ -193,3 +194,16 @@ class NgramModel:
         paired = blocks.cogroup(needed.join(self.entries, "key").groupBy("block"))
         coded = paired.applyInArrow(code_block, f"{row} long, {_CODE_LENGTHS}")
         return numbered.join(coded.select(row, F.struct("bits", "symbols").alias(name)), row).drop(row)
+
+
+@dataclass(frozen=True)
+class NgramModel(StagedModel):
+    """A model for each numbered group of texts: staged ``entries`` by ``group`` and ``key``, and how to load them."""
+
+    packing: Packing
+    encode: Encoder
+    entries: DataFrame
+    load: Callable[[Packing, pa.Table], Table]
+
+    def _coding(self, compared: int | None) -> tuple[_Coder, Callable]:
+        return _Coder(self.packing, self.encode, compared), partial(self.load, self.packing)

@@ -1,7 +1,8 @@
 """Rejecting documents by simple counts and by their n-gram perplexity relative to others of their language.
 
-The model of a language is a modified Kneser-Ney model over ``word_classes``, so every word counts, however rare. Word
-salad, gibberish and mangled words lie above the band, while lists, markup and boilerplate lie below it.
+The model of a language is the modified Kneser-Ney model of ``word_ngrams``, so every word counts, however rare. Word
+salad, gibberish and mangled words lie above the band, while repetitive lists lie below it. In a menu, rare words and
+predictable separators average out to an ordinary perplexity, so markup is told by its count of symbols instead.
 """
 
 from collections.abc import Iterator
@@ -14,10 +15,9 @@ from pyspark.sql import functions as F
 
 from herdstats.llm.arrays import KeySet, scramble, sums
 from herdstats.llm.frames import computed, unpacked, unused_name, with_computed
-from herdstats.llm.kneser_ney import train_kneser_ney
-from herdstats.llm.ngrams import NgramModel, Packing, language_number, languages_of
+from herdstats.llm.ngrams import language_number, languages_of
 from herdstats.llm.text import WHITE_SPACE, Words, chunks
-from herdstats.llm.word_classes import WordClasses, fit_word_classes
+from herdstats.llm.word_ngrams import WordNgrams, train_word_ngrams
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8
@@ -80,52 +80,47 @@ def _language() -> Column:
 
 @dataclass(frozen=True)
 class WordModel:
-    """Per language, the classes of its words and an n-gram model of those."""
+    """Per language, an n-gram model of its words."""
 
     languages: list[str]
-    classes: WordClasses
-    ngrams: NgramModel
+    ngrams: WordNgrams
 
     @property
     def language(self) -> Column:
         return language_number(self.languages, _language())
 
     def with_entropy(self, docs: DataFrame, name: str, **beside: Column) -> DataFrame:
-        """Add a struct with the number of ``symbols``, which are the words and an end, and their mean ``bits``."""
-        code, words = unused_name(), unused_name()
-        beside[words] = computed("bits double", self.classes.word_bits, F.col("text"), self.language)
+        """Add a struct with the number of ``symbols``, which are the words and an end, and their mean ``bits``.
+
+        ``borrowed`` is how many more they would take without knowing the word order of other texts.
+        """
+        code = unused_name()
         coded, symbols = self.ngrams.with_code_lengths(docs, code, self.language, **beside), F.col(code).symbols
-        bits = (F.col(code).bits[0] + F.col(words).bits) / symbols
-        return coded.withColumn(name, F.struct(symbols.alias("symbols"), bits.alias("bits"))).drop(code, words)
+        means = ((F.col(code).bits[at] / symbols).alias(field) for at, field in enumerate(("bits", "borrowed")))
+        return coded.withColumn(name, F.struct(symbols.alias("symbols"), *means)).drop(code)
 
 
 @dataclass(frozen=True)
 class PerplexityBands:
-    """A model and each language's typical log2 perplexity under it: ``centre``, ``spread`` and at what ``length``."""
+    """A model and each language's typical log2 perplexity ``centre``, its ``spread``, ``length`` and ``borrowed``."""
 
     model: WordModel
     bands: DataFrame
 
 
-def _train(docs: DataFrame, order: int, common_one_in: int) -> WordModel:
+def _train(docs: DataFrame, order: int) -> WordModel:
     languages = languages_of(docs, _language())
-    language = language_number(languages, _language())
-    classes = fit_word_classes(docs, language, common_one_in)
-    ngrams = train_kneser_ney(docs, Packing(order, classes.alphabet), classes.encode, language)
-    return WordModel(languages, classes, ngrams)
+    return WordModel(languages, train_word_ngrams(docs, order, language_number(languages, _language())))
 
 
-def fit_perplexity_bands(
-    docs: DataFrame, reference: DataFrame | None = None, order: int = 3, common_one_in: int = 512
-) -> PerplexityBands:
+def fit_perplexity_bands(docs: DataFrame, reference: DataFrame | None = None, order: int = 3) -> PerplexityBands:
     """Count a modified Kneser-Ney model per ``lang`` over all reference texts, and see how all documents score.
 
     The reference is the documents themselves unless a cleaner corpus is given. The bands come from the documents to
-    be judged either way, since a model finds its own texts easier than any others. They rest on the exact median and
+    be judged either way, and one that the model counted is scored as if it were new. They rest on the exact median and
     quartiles, to a thousandth of a bit, so most documents must be sound. A null language is the language ``und``.
-    ``fit_word_classes`` explains ``common_one_in``.
     """
-    model = _train((docs if reference is None else reference).select("text", "lang"), order, common_one_in)
+    model = _train((docs if reference is None else reference).select("text", "lang"), order)
     modelled = docs.select("text", "lang").filter(model.language >= 0)
     coded = model.with_entropy(modelled, "code").filter("code.symbols > 1")
     quartiles = F.percentile(F.round("code.bits", 3), [0.25, 0.5, 0.75])
@@ -133,6 +128,7 @@ def fit_perplexity_bands(
         quartiles[1].alias("centre"),
         F.greatest((quartiles[2] - quartiles[0]) / _QUARTILES_APART, F.lit(_LEAST_SPREAD)).alias("spread"),
         F.median("code.symbols").alias("length"),
+        F.median(F.round("code.borrowed", 3)).alias("borrowed"),
     )
     return PerplexityBands(model, docs.sparkSession.createDataFrame(bands.toArrow()))
 
@@ -141,22 +137,29 @@ def apply_quality_rules(
     docs: DataFrame,
     fitted: PerplexityBands,
     spreads_below: float = 4.0,
-    spreads_above: float = 4.0,
+    spreads_above: float = 3.0,
     min_words: int = 20,
     max_repeat_percent: int = 30,
+    max_symbol_percent: int = 30,
 ) -> DataFrame:
     """Add the columns of ``count_rules``, ``perplexity``, ``min_perplexity``, ``max_perplexity`` and ``kept``.
 
-    A document is kept if it passes the counts and its perplexity lies in the band of its language. Texts shorter
-    than is typical get a wider band, as their perplexity varies more. A language that was not fitted has no
-    band, so the counts alone decide. A null text is an empty one. Every row is judged by itself and in full.
+    A document is kept if it passes the counts, has at most ``max_symbol_percent`` symbols per 100 words, and its
+    perplexity lies in the band of its language. Texts shorter than is typical get a wider band, as their perplexity
+    varies more. A language that was not fitted has no band, so the counts and symbols alone decide. A null text is an
+    empty one. Every row is judged by itself and in full.
+
+    The band reaches less far up than down, because shuffled prose lies only three to four spreads above the centre.
+    Its floor drops by what a text borrows from others beyond the usual, so that many near copies do not condemn it.
     """
     code, counts, band = (unused_name() for _ in range(3))
     coded = fitted.model.with_entropy(docs, code, **{counts: computed(_COUNTS, _count, F.col("text"))})
     bands = F.broadcast(fitted.bands.select(F.struct("*").alias(band)))
     own, symbols = F.col(band), F.col(code).symbols
     spread = own.spread * F.sqrt(F.greatest(own.length / symbols, F.lit(1.0)))
+    borrowed = F.greatest(F.col(code).borrowed - own.borrowed, F.lit(0.0))
     within = F.col("perplexity").between(F.col("min_perplexity"), F.col("max_perplexity"))
+    is_markup = 100 * F.col("n_symbols") > max_symbol_percent * F.col("n_words")
     return (
         unpacked(coded, counts)
         .withColumn("base_failed", _fails(min_words, max_repeat_percent))
@@ -164,10 +167,10 @@ def apply_quality_rules(
         .withColumns(
             {
                 "perplexity": 2 ** F.col(code).bits,
-                "min_perplexity": 2 ** (own.centre - spreads_below * spread),
+                "min_perplexity": 2 ** (own.centre - spreads_below * spread - borrowed),
                 "max_perplexity": 2 ** (own.centre + spreads_above * spread),
             }
         )
-        .withColumn("kept", ~F.col("base_failed") & F.coalesce(within, F.lit(True)))
+        .withColumn("kept", ~F.col("base_failed") & ~is_markup & F.coalesce(within, F.lit(True)))
         .drop(code, band)
     )

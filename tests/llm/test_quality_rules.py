@@ -2,15 +2,11 @@
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
-import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from herdstats.llm.quality_rules import apply_quality_rules, count_rules, fit_perplexity_bands
-from herdstats.llm.text import Chunk
-from herdstats.llm.word_classes import fit_word_classes
 from tests.llm.support import assert_passed_through, awkward_documents, by_id, documents, prose
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -65,6 +61,12 @@ def test_each_language_has_its_own_band(spark, fitted):
     assert [(row.kept, row.max_perplexity) for row in unknown] == [(True, None), (True, None), (False, None)]
 
 
+def test_markup_is_rejected_whatever_its_perplexity(spark, fitted):
+    texts = [" ".join(f"w{at}|" if at < symbols else f"w{at}" for at in range(100)) for symbols in (30, 31)]
+    judged = apply_quality_rules(documents(spark, texts, "unknown"), fitted)
+    assert by_id(judged, "base_failed", "kept") == {0: (False, True), 1: (False, False)}
+
+
 def test_a_text_that_is_too_predictable_is_rejected(spark):
     listing = " | ".join(f"item{at}" for at in random.Random(0).choices(range(16), k=300))
     docs = documents(spark, [listing, *(sentences(seed, 300, 40) for seed in range(30))])
@@ -84,26 +86,63 @@ def test_unheard_of_words_are_rejected_even_between_ordinary_ones(spark):
     assert all(row.kept for row in judged[2:])
 
 
-def test_word_classes_match_plain_counting(spark, monkeypatch):
-    monkeypatch.setattr("herdstats.llm.word_classes.RARE_ONE_IN", 2_000)
-    texts = [prose(seed, 500) for seed in range(20)]
-    counts = Counter(" ".join(texts).split())
+def phrases(seed: int, words: int = 300) -> list[str]:
+    """A made-up language of 5,000 equally rare words, each of which can be followed by only four others."""
+    dice = random.Random(seed)
+    text = [dice.randrange(5000)]
+    for _ in range(words - 1):
+        text.append((37 * text[-1] + 611 * dice.randrange(4)) % 5000)
+    return [f"w{word}" for word in text]
 
-    def class_of(word: str) -> str | int | None:
-        one_in = counts.total() / counts[word] if word in counts else math.inf
-        return word if one_in <= 64 else math.floor(math.log2(one_in)) if one_in <= 2_000 else None
 
-    def bits(word: str) -> float:
-        fellows = [count for other, count in counts.items() if class_of(other) == class_of(word)]
-        return math.log2(len(fellows) + 1 if class_of(word) is None else sum(fellows) / counts[word])
-
-    words = [*sorted(set(texts[0].split())), "unseen"]
-    fitted = fit_word_classes(documents(spark, texts), F.lit(0), 64)
-    (found,) = fitted.word_bits(pa.array(words), pa.array([0] * len(words)))
-    assert found["bits"] == pytest.approx(list(map(bits, words)))
-    symbols = fitted.encode(Chunk.of([" ".join(words).upper().encode()]), 0)[0][:-1]
-    classes = list(map(class_of, words))
-    assert len(set(zip(symbols, classes))) == len(set(symbols)) == len(set(classes)) > 10
+def test_shuffled_texts_of_a_large_vocabulary_are_rejected_and_copies_change_no_verdict(spark):
+    sound = [phrases(seed) for seed in range(400)]
+    # Made-up word salad: ordinary texts in random order, one of them several times.
+    salad = [random.Random(seed).sample(phrases(seed), 300) for seed in (*range(400, 410), 400, 400)]
+    copies = [sound[0], sound[0], *([word for at, word in enumerate(sound[1]) if at % 99 != gap] for gap in range(99))]
+    docs = documents(spark, map(" ".join, [*salad, *sound, *copies]))
+    judged = apply_quality_rules(docs, fit_perplexity_bands(docs)).orderBy("doc_id").collect()
+    assert all(not row.kept and row.perplexity > row.max_perplexity for row in judged[: len(salad)])
+    assert all(row.kept for row in judged[len(salad) :])
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1_000_000])
+def test_perplexities_match_counting_anew_for_every_word(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("herdstats.operators.distribution.MAX_BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr("herdstats.llm.ngrams.BLOCK_BYTES", 500)
+    training = [*(prose(seed, 50) for seed in range(6)), prose(0, 50).upper(), prose(1, 40), "a b " * 9, ""]
+
+    def passages(text: str) -> list[tuple]:
+        words = [None] * 4 + text.lower().split() + [None]
+        return [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
+
+    def levels(longer: set[tuple]) -> list[Counter]:
+        return [longer := Counter(ngram[-size:] for ngram in longer) for size in (3, 2, 1)][::-1]
+
+    counted = {passage for text in training for passage in passages(text)}
+    vocabulary, discounts = len(levels(counted)[0]), defaultdict(float)
+    for size, counts in enumerate(levels(counted), 1):
+        n = Counter(counts.values())
+        for count in (1, 2, 3):
+            estimate = n[count] and count - (count + 1) * n[1] / (n[1] + 2 * n[2]) * n[count + 1] / n[count]
+            discounts[size, count] = estimate if 0 < estimate < count else count / 2
+
+    def perplexity(text: str) -> float:
+        own, bits = passages(text), 0
+        others = counted - set(own) if text in training else counted
+        for at, passage in enumerate(own):
+            probability = 1 / (vocabulary + 1)
+            for size, counts in enumerate(levels(others | set(own[:at])), 1):
+                if after := [count for ngram, count in counts.items() if ngram[:-1] == passage[-size:-1]]:
+                    count, freed = counts[passage[-size:]], sum(discounts[size, min(each, 3)] for each in after)
+                    probability = (count - discounts[size, min(count, 3)] + freed * probability) / sum(after)
+            bits -= math.log2(probability)
+        return 2 ** (bits / len(own))
+
+    texts = [*training, prose(9, 50), "unseen words unseen words"]
+    reference = documents(spark, training).union(documents(spark, [prose(9, 50), prose(0, 30)], "de"))
+    found = by_id(apply_quality_rules(documents(spark, texts), fit_perplexity_bands(reference)), "perplexity")
+    assert found == pytest.approx(dict(enumerate(map(perplexity, texts))))
 
 
 def test_awkward_rows_get_a_verdict(spark):
