@@ -31,6 +31,8 @@ _PRIOR_TEXTS = 2.0
 _PAIR_VALUE = 0.4
 # Frequencies are per text of typical length. They have a floor, so that a long text cannot dilute a toxic passage away.
 _TYPICAL_WORDS, _FEWEST_WORDS, _LEAST_FREQUENCY = 400, 40, 0.25
+# A clean text's feature is only counted if so many leading bits of its hash are those of a toxic text's feature.
+_PREFIX_BITS = 26
 
 
 @dataclass(frozen=True)
@@ -79,8 +81,22 @@ def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield hashes | np.uint64(1), words.owners[at]
 
 
-def _once_per_text(chunk: Chunk, _: int) -> np.ndarray:
+def _prefixes(features: DataFrame) -> np.ndarray:
+    """A bit set of the prefixes of all ``key`` values, which has the same size however many they are."""
+    prefix = F.shiftrightunsigned("key", 64 - _PREFIX_BITS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (prefix % 64).cast("int"))
+    places, bits = features.groupBy(F.shiftright(prefix, 6)).agg(F.bit_or(bit)).toArrow().columns
+    prefixes = np.zeros((1 << _PREFIX_BITS) // 64, np.int64)
+    prefixes[places.to_numpy()] = bits.to_numpy()
+    return prefixes
+
+
+def _once_per_text(chunk: Chunk, _: int, prefixes: Broadcast | None = None) -> np.ndarray:
     hashes, owners = map(np.concatenate, zip(*_features(chunk.words(LOWER_ALPHANUMERIC))))
+    if prefixes is not None:
+        prefix = (hashes >> np.uint64(64 - _PREFIX_BITS)).view(np.int64)
+        wanted = np.flatnonzero(prefixes.value[prefix >> 6] >> (prefix & 63) & 1)
+        hashes, owners = hashes[wanted], owners[wanted]
     order = np.lexsort((owners, hashes))
     return hashes[order[runs(hashes[order], owners[order])[0]]]
 
@@ -99,17 +115,11 @@ def _present(known: KeySet, chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.nd
     return features, np.searchsorted(owners, np.arange(len(chunk) + 1)), np.sqrt(frequencies)
 
 
-def _telling_features(sample: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes and values of features that several toxic texts have and clean ones have more rarely."""
-    in_toxic = count_keys(sample.filter("label = 1"), _once_per_text).filter("count > 1")
-    toxic = staged(in_toxic.orderBy(F.desc("count"), "key").limit(max_features).select("key", "count"))
-    hashes = np.sort(toxic.select("key").toArrow()["key"].to_numpy().view(np.uint64))
-    candidates = sample.sparkSession.sparkContext.broadcast(KeySet(hashes))
-
-    def candidates_per_text(chunk: Chunk, _: int) -> np.ndarray:
-        return candidates.value.keys[_present(candidates.value, chunk)[0]]
-
-    in_clean = count_keys(sample.filter("label = 0"), candidates_per_text)
+def _telling_features(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes and values of all features that several toxic texts have and clean ones have more rarely."""
+    toxic = staged(count_keys(sample.filter("label = 1"), _once_per_text).filter("count > 1").select("key", "count"))
+    candidates = sample.sparkSession.sparkContext.broadcast(_prefixes(toxic))
+    in_clean = count_keys(sample.filter("label = 0"), partial(_once_per_text, prefixes=candidates))
     counts = toxic.toDF("key", "toxic").join(in_clean.select("key", F.col("count").alias("clean")), "key", "left")
 
     share = sample.agg((F.count_if(F.col("label") == 1) + 1) / (F.count("*") + 2)).first()[0]
@@ -131,16 +141,16 @@ def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_rows: int = 30_000,
-    max_features: int = 1_000_000,
     epochs: int = 5,
     optimiser: Ftrl = Ftrl(),
 ) -> ToxicityModel:
     """Learn from the texts of at most ``max_rows`` documents that ``labels`` (``doc_id``, ``label``) marks 1 or 0.
 
-    ``max_features`` bounds the model before the L1 penalty thins it. Without examples, every text scores 0.5.
+    All telling features of those texts are fitted, and the L1 penalty thins them. Without examples, every text
+    scores 0.5.
     """
     sample = staged(labelled_sample(docs, labels, max_rows))
-    hashes, values = _telling_features(sample, max_features)
+    hashes, values = _telling_features(sample)
     encode = partial(_encode, docs.sparkSession.sparkContext.broadcast((KeySet(hashes), values)))
     examples = with_computed(sample, "features array<long>, values array<double>", encode, F.col("text"))
     z, n = train_in_shards(staged(examples.drop("text")), np.zeros((2, len(hashes) + 1)), epochs, optimiser.learn)

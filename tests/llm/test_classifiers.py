@@ -71,6 +71,15 @@ def test_toxicity_lies_in_a_word_or_in_the_order_of_words(spark, monkeypatch):
     assert len(model.weights) < 100 and model.weights.all()
 
 
+def test_a_rare_telling_word_is_learned_beside_a_million_commoner_neutral_features(spark):
+    neutral = " ".join(map(str, range(260_000)))
+    # "grumpkin" is a made-up insult.
+    docs = documents(spark, [*[neutral] * 6, *["turnip", "grumpkin"] * 2])
+    model = train_toxicity(docs, frame(spark, LABELS, [(at, at % 2) for at in range(10)]))
+    scores = by_id(score_toxicity(docs.filter("doc_id >= 6"), model), "score")
+    assert scores[7] > 0.5 > scores[6]
+
+
 def test_toxicity_grows_with_the_frequency_of_telling_words(spark):
     # A made-up insult.
     insult = Chunk.of([b"oaf"]).words(LOWER_ALPHANUMERIC).hashes & ~np.uint64(1)
