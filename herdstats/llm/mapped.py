@@ -4,7 +4,7 @@ Mapped pages are shared by an executor's Python workers and can be evicted, so a
 The files lie in the shared folder, from where Spark hands them to any executor that joins later.
 """
 
-import uuid
+import posixpath
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from herdstats.session import ship_package
 from herdstats.sources import filesystem
@@ -22,39 +23,42 @@ Arrays = dict[str, np.ndarray]
 
 @dataclass(frozen=True)
 class MappedShards:
-    """The file of each shard that has rows."""
+    """The file of each shard that has rows. Its array ``shard`` tells which one it is."""
 
-    files: dict[int, str]
+    files: tuple[str, ...]
 
     def open(self) -> dict[int, Arrays]:
-        return {shard: _mapped(SparkFiles.get(name)) for shard, name in self.files.items()}
+        shards = (_mapped(SparkFiles.get(name)) for name in self.files)
+        return {arrays.pop("shard").item(): arrays for arrays in shards}
 
 
 def _mapped(path: str) -> Arrays:
-    row = pa.ipc.open_file(pa.memory_map(path)).get_batch(0)
+    row = pa.ipc.open_stream(pa.memory_map(path)).read_next_batch()
     return {name: row[name].values.to_numpy() for name in row.schema.names}
 
 
 def _file_content(arrays: Arrays) -> bytes:
     row = pa.record_batch({name: pa.LargeListArray.from_arrays([0, len(a)], a) for name, a in arrays.items()})
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_file(sink, row.schema) as writer:
+    with pa.ipc.new_stream(sink, row.schema) as writer:
         writer.write_batch(row)
     return sink.getvalue().to_pybytes()
 
 
 def build_shards(rows: DataFrame, shards: int, build: Callable[[pa.Table], Arrays]) -> MappedShards:
-    """Turn the rows of each value of the column ``shard`` into a file of arrays. Files are saved one at a time."""
+    """Turn the rows of each value of the column ``shard`` into a file of arrays, saved by the task that builds it."""
     spark = rows.sparkSession
     ship_package(spark)
 
     def built(table: pa.Table) -> pa.Table:
-        return pa.table({"shard": table["shard"][:1].cast(pa.int64()), "content": [_file_content(build(table))]})
-
-    contents = rows.groupBy("shard").applyInArrow(built, "shard long, content binary").repartition(shards)
-    folder, files = scratch_folder(spark, "index"), {}
-    for shard, content in contents.toLocalIterator():
-        files[shard] = f"shard-{uuid.uuid4().hex}.arrow"
-        filesystem.write_new_file(spark, f"{folder}/{files[shard]}", content)
-        spark.sparkContext.addFile(filesystem.qualified(spark, f"{folder}/{files[shard]}"))
-    return MappedShards(files)
+        return pa.table({"content": [_file_content(build(table) | {"shard": table["shard"][:1].to_numpy()})]})
+
+    contents = rows.repartition(shards, "shard").groupBy("shard").applyInArrow(built, "content binary")
+    folder = scratch_folder(spark, "index")
+    # The text writer reaches any file system and leaves the bytes as they are. Its line feed follows the stream's end.
+    contents.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1).text(folder, "none")
+    sizes = filesystem.file_sizes(spark, f"{filesystem.literal_glob(folder)}/part-*")
+    paths = sorted(path for path, size in sizes.items() if size)
+    for path in paths:
+        spark.sparkContext.addFile(path)
+    return MappedShards(tuple(map(posixpath.basename, paths)))
