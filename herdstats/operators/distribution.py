@@ -43,6 +43,16 @@ def join_splittable(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
     return joined.drop("_key")
 
 
+def join_salted(rows: DataFrame, other: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner") -> DataFrame:
+    """Join so that the rows of any one key are dealt over all tasks, by the hash of another of their columns.
+
+    ``other`` is copied only for the salts that occur with each key. ``rows`` is read twice, so it should be stored.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(task_count(rows.sparkSession))))
+    copies = salted.select(*keys, "_salt").distinct().join(other, list(keys))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark a narrow table that is cheap to count for a broadcast if it has few enough rows; else joins shuffle it."""
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored

@@ -71,6 +71,13 @@ def temporary_table(spark: SparkSession, rows: DataFrame, partition_by: Sequence
         yield spark.read.schema(rows.schema).parquet(filesystem.literal_glob(f"{folder}/rows"))
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like ``scratch_table``, whose tables last only until the end of the block."""
+    with filesystem.temporary_folder(spark, f"{shared_folder(spark)}/herdstats") as folder:
+        yield lambda rows: write_table(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
 def side_by_side(spark: SparkSession, *actions: Callable) -> list:
     """Run independent Spark actions at once, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
