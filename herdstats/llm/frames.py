@@ -3,11 +3,12 @@
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -15,7 +16,7 @@ from pyspark.sql.types import DataType
 from herdstats.llm.arrays import runs
 from herdstats.llm.text import Chunk, chunks
 from herdstats.session import ship_package, unless_configured
-from herdstats.sources.workspace import scratch_table
+from herdstats.sources.workspace import scratch_table, temporary_tables
 
 # How many distinct keys a task counts by itself before it hands its counts to Spark.
 MAX_TALLY_KEYS = 2_000_000
@@ -28,12 +29,19 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, store: Callable[[DataFrame], DataFrame] = scratch_table) -> DataFrame:
     """Compute rows once into a Parquet table in the shared folder, and release the shuffles that led to them."""
     spark = rows.sparkSession
     ship_package(spark)
     with unless_configured(spark, _DROP_SHUFFLE_FILES):
-        return scratch_table(rows)
+        return store(rows)
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like ``staged``, whose tables last only until the end of the block."""
+    with temporary_tables(spark) as store:
+        yield partial(staged, store=store)
 
 
 def computed(schema: str, compute: Callable[..., Iterator[Mapping]], *inputs: Column) -> Column:

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from herdstats.llm.arrays import GOLDEN, from_lists, offsets_of, owners_of, scramble, sums, to_lists
-from herdstats.llm.components import connected_components
 from herdstats.llm.frames import computed, staged, unused_name, with_computed
 from herdstats.llm.shingles import tf_idf_vectors
+from herdstats.operators.components import connected_components
 from herdstats.operators.distribution import broadcast_if_small, join_splittable, spread
 from herdstats.sources.workspace import checkpointed, side_by_side
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from herdstats.llm.decontamination import find_contamination, index_benchmark
 from herdstats.llm.html_extraction import compose_labelled_pages, extract_main_text, train_extractor
+from herdstats.llm.jaccard_join import similarity_components
 from herdstats.llm.language_id import identify_languages, train_language_id
 from herdstats.llm.mixing import mix_sources
 from herdstats.llm.near_duplicates import duplicate_classes
@@ -127,3 +128,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_documents(spark, data_dir), _in_fold(1, 3)
     model = train_toxicity(docs, read_labels(spark, data_dir, "toxic").filter(~held_out))
     return _predictions(score_toxicity(docs, model), held_out, TOXIC_FROM)
+
+
+def ngram_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of distinct 4-grams, and its component under links of Jaccard similarity 0.85 or more."""
+    return similarity_components(read_documents(spark, data_dir), threshold=0.85, ngram_words=4)

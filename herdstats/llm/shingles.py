@@ -5,14 +5,14 @@ the total weight of the rest. Occurrences are shuffled once, packed in arrays, a
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdstats.llm.arrays import GOLDEN, KeySet, runs, scramble, to_lists
@@ -31,10 +31,12 @@ MAX_HOT_SHINGLES = 500_000
 
 _CHUNKS_PER_PACK = 8
 
+Shingler = Callable[[Chunk], tuple[np.ndarray, np.ndarray]]
 
-def shingles(chunk: Chunk, size: int) -> tuple[np.ndarray, np.ndarray]:
+
+def shingles(chunk: Chunk, size: int, splitting: bytes = LOWER_ALPHANUMERIC) -> tuple[np.ndarray, np.ndarray]:
     """The hash and the text of every run of ``size`` words. A text of fewer words, but not none, is one shingle."""
-    words = chunk.words(LOWER_ALPHANUMERIC)
+    words = chunk.words(splitting)
     hashes, firsts = words.windows(range(size))
     short = np.flatnonzero((words.counts > 0) & (words.counts < size))
     whole = np.zeros(len(short), np.uint64)
@@ -44,9 +46,9 @@ def shingles(chunk: Chunk, size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate((hashes, scramble(whole))).view(np.int64), np.concatenate((words.owners[firsts], short))
 
 
-def _hot_shingles(texts: DataFrame, size: int) -> np.ndarray:
+def _hot_shingles(texts: DataFrame, shingler: Shingler) -> np.ndarray:
     sample = texts.filter(F.pmod(F.xxhash64("doc_id"), F.lit(HOT_SAMPLE_ONE_IN)) == 0)
-    counts = count_keys(sample, lambda chunk, _: shingles(chunk, size)[0]).filter(F.col("count") >= HOT_SAMPLE_COUNT)
+    counts = count_keys(sample, lambda chunk, _: shingler(chunk)[0]).filter(F.col("count") >= HOT_SAMPLE_COUNT)
     return counts.orderBy(F.desc("count"), "key").limit(MAX_HOT_SHINGLES).toArrow()["key"].to_numpy()
 
 
@@ -56,7 +58,9 @@ def _by_bucket(buckets: np.ndarray, homes: np.ndarray, **columns: np.ndarray) ->
     return {name: to_lists(values[order], offsets) for name, values in columns.items()}
 
 
-def _pack(size: int, buckets: int, hot: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(
+    shingler: Shingler, buckets: int, hot: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """One row per bucket and few megabytes of text, with its occurrences of shingles and its texts' lengths."""
 
     def occurrences() -> Iterator[tuple[np.ndarray, ...]]:
@@ -64,7 +68,7 @@ def _pack(size: int, buckets: int, hot: Broadcast, batches: Iterator[pa.RecordBa
             waiting = batch["doc_id"].to_numpy()
             for chunk in chunks(batch["text"]):
                 ids, waiting = np.split(waiting, [len(chunk)])
-                hashes, owners = shingles(chunk, size)
+                hashes, owners = shingler(chunk)
                 own_bucket = scramble(ids).view(np.int64) % buckets
                 homes = np.where(hot.value.positions(hashes) >= 0, own_bucket[owners], hashes % buckets)
                 lengths = np.bincount(owners, minlength=len(ids))
@@ -97,35 +101,46 @@ def _count_bucket(hot: Broadcast, packs: pa.Table) -> pa.Table:
     return pa.concat_tables([postings, pa.table({"doc_id": ids, "length": lengths})], promote_options="default")
 
 
-def _idf(df: Column, texts: int) -> Column:
-    # Plain IDF would discount what thousands of near copies share until they no longer looked alike.
-    return F.sqrt(1 + F.log((1 + texts) / (1 + df)))
+def counting_tasks(spark: SparkSession, total_bytes: int) -> int:
+    return max(task_count(spark), math.ceil(total_bytes / BUCKET_BYTES / BUCKETS_PER_TASK))
 
 
-def tf_idf_vectors(texts: DataFrame, count: int, total_bytes: int, size: int, least_shared: float) -> DataFrame:
-    """The vectors of those of the ``count`` texts whose shared shingles have at least the given share of the weight.
+def counted_postings(texts: DataFrame, shingler: Shingler, tasks: int, stage: Callable = staged) -> DataFrame:
+    """A row of ``doc_id, shingle, tf, df`` for all shingles that occur twice or more, and for hot ones.
 
-    A shingle weighs (1 + ln tf) * sqrt(1 + ln((1 + count) / (1 + df))). The columns are ``doc_id``, the shared
-    ``shingles``, rarest first, their ``weights``, the ``private`` weight of all others, the ``total`` weight, and
-    ``rarity``, the mean IDF.
+    Each text also has a row with only its ``length``, the number of its shingles with all repeats.
     """
-    spark = texts.sparkSession
-    hot = spark.sparkContext.broadcast(KeySet(_hot_shingles(texts, size)))
-    tasks = max(task_count(spark), math.ceil(total_bytes / BUCKET_BYTES / BUCKETS_PER_TASK))
+    hot = texts.sparkSession.sparkContext.broadcast(KeySet(_hot_shingles(texts, shingler)))
     packs = texts.select("doc_id", "text").mapInArrow(
-        partial(_pack, size, tasks * BUCKETS_PER_TASK, hot),
+        partial(_pack, shingler, tasks * BUCKETS_PER_TASK, hot),
         "bucket int, shingles array<long>, holders array<long>, ids array<long>, lengths array<long>",
     )
-    postings = staged(
+    postings = stage(
         packs.repartitionById(tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(lambda rows: _count_bucket(hot, rows), "doc_id long, shingle long, tf long, df long, length long")
     )
     hot_counts = postings.filter("shingle IS NOT NULL AND df IS NULL").groupBy("shingle").count()
     counted = postings.join(F.broadcast(hot_counts), "shingle", "left").withColumn("df", F.coalesce("df", "count"))
+    return counted.drop("count")
+
+
+def _idf(df: Column, texts: int) -> Column:
+    # Plain IDF would discount what thousands of near copies share until they no longer looked alike.
+    return F.sqrt(1 + F.log((1 + texts) / (1 + df)))
+
+
+def tf_idf_vectors(texts: DataFrame, count: int, total_bytes: int, size: int, least_shared: float) -> DataFrame:
+    """The vectors of those of the ``count`` texts whose shared shingles have at least the given share of the weight.
+
+    A shingle weighs (1 + ln tf) * sqrt(1 + ln((1 + count) / (1 + df))). The columns are ``doc_id``, the shared
+    ``shingles``, rarest first, their ``weights``, the ``private`` weight of all others, the ``total`` weight, and
+    ``rarity``, the mean IDF.
+    """
+    tasks = counting_tasks(texts.sparkSession, total_bytes)
     listed = F.when(F.col("shingle").isNotNull(), F.struct("df", "shingle", "tf"))
     grouped = (
-        counted.drop("count")
+        counted_postings(texts, partial(shingles, size=size), tasks)
         .repartition(tasks, "doc_id")
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(listed)).alias("terms"), (F.sum("length") - F.sum("tf")).alias("singles"))

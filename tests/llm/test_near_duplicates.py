@@ -9,9 +9,9 @@ import numpy as np
 import pytest
 
 from herdstats.llm import near_duplicates, shingles
-from herdstats.llm.components import connected_components
 from herdstats.llm.near_duplicates import drop_near_duplicates, duplicate_classes, weighted_samples
 from herdstats.operators import distribution
+from herdstats.operators.components import connected_components
 from tests.llm.support import (
     SCHEMAS,
     VERY_LONG,

@@ -16,6 +16,7 @@ DEFINED = {
     "word_counts": queries.quality_verdicts,
     "unigram_scores": queries.text_probabilities,
     "benchmark_overlap": queries.benchmark_overlap,
+    "ngram_components": queries.ngram_components,
 }
 OTHERS = (
     queries.source_mixture,
