@@ -10,6 +10,10 @@ from herdstats.operators.sheets import LAYOUTS, SEX_COLUMN
 from herdstats.plans.sheets import convert_folder
 from herdstats.session import build_session
 from herdstats.sources.workspace import write_table
+from herdstats.streaming.streams import watch_folder
+
+# The jobs that read folders of sheets instead of tables, and save their results themselves.
+FOLDER_JOBS = (convert_folder, watch_folder)
 
 # How the jobs' parameters are given on the command line.
 OPTIONS = {
@@ -31,6 +35,13 @@ OPTIONS = {
     "resamples": {"type": int},
     "percentages": {"type": int, "nargs": "+", "help": "future harvests, in percent of the last recorded one"},
     "years_ahead": {"type": int},
+    "first_month": {"type": int, "choices": range(1, 13), "help": "the calendar month that starts the season"},
+    "n_occasions": {"type": int, "choices": range(1, 13), "help": "the number of months in the season"},
+    "last_observed_yr": {"type": int, "help": "the last year whose harvest is an observation rather than a plan"},
+    "planned_harvests": {"help": "a Parquet table of planned harvests (default: the reported ones)"},
+    "max_rhat": {"type": float, "help": "the R-hat above which a node is reported as drifting"},
+    "files_per_batch": {"type": int, "help": "the most files that one micro-batch reads"},
+    "poll_seconds": {"type": float, "help": "keep running, and look for new files this often"},
     "year_start_month": {"type": int, "choices": range(1, 13), "help": "the calendar month that starts a model year"},
 }
 
@@ -49,7 +60,7 @@ def _add_job(commands, name: str, job: Callable) -> None:
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="herdstats", description="Wildlife population analytics on Spark.")
     commands = parser.add_subparsers(metavar="job", required=True)
-    for name, job in sorted({**all_jobs(), "convert_folder": convert_folder}.items()):
+    for name, job in sorted({**all_jobs(), **{job.__name__: job for job in FOLDER_JOBS}}.items()):
         _add_job(commands, name, job)
     given = vars(parser.parse_args(arguments))
     job, output_dir = given.pop("job"), given["output_dir"]
@@ -58,5 +69,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
     accepted = inspect.signature(job).parameters
     result = job(build_session(), **{name: value for name, value in given.items() if name in accepted})
-    if job is not convert_folder:
+    if job not in FOLDER_JOBS:
         write_table(result, f"{output_dir}/result")

@@ -1,8 +1,9 @@
 """Wide collar sheets: from file text to lines, long encounters, fates and audits.
 
 A sheet has a line per animal, a few id columns and one column per check date. ``files`` is a DataFrame with
-the columns of the ``collar_sheets`` table. Headers are read once per file, and whatever can be decided per
-line is decided before the lines are multiplied by their dates.
+the columns of the ``collar_sheets`` table, and may hold a file in several pieces, each with the header and with the
+number of ``rows_before`` it. Headers are read once per piece, and whatever can be decided per line is decided before
+the lines are multiplied by their dates.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,12 +27,18 @@ CENSORED_PATTERN = "cens"
 # Young of the year are born in May and become juveniles in October.
 YOY_CAPTURE_MONTHS = (5, 9)
 
+VERDICT_COLUMNS = ("file_id", "folder", "file_name", "verdict")
 ANIMAL = ("folder", "layout", "animal_tag")
 INPUT_ORDER = ("file_name", "col_no", "row_no", "file_id")
 LINE_ORDER = ("file_name", "row_no", "file_id")
 LINE_DETAILS = ("freq", "unit_code", "capture_date", "species", "age_class", "sex", "latitude", "longitude")
 
 
+def require_layout(layout: str) -> None:
+    if layout not in LAYOUTS:
+        raise ValueError(f"Expected a layout among {', '.join(LAYOUTS)}, but got {layout}")
+
+
 def _with_headers(files: DataFrame, sex_column: str) -> DataFrame:
     """Add each file's verdict, its data lines and the places of its id and date columns."""
     id_columns = {
@@ -53,6 +60,8 @@ def _with_headers(files: DataFrame, sex_column: str) -> DataFrame:
     # Never null: Spark would infer a not-null filter from it, which splits each file once per id column.
     layout_ids = lookup("layout", {layout: F.lit(list(names)) for layout, names in id_columns.items()})
     layout_ids = layout_ids.otherwise(F.array())
+    if "rows_before" not in files.columns:
+        files = files.withColumn("rows_before", F.lit(None).cast("long"))
     return (
         files.withColumns({"lines": text_lines("csv_text"), "ids": layout_ids})
         .withColumn("header", csv_fields(F.get(lines, 0)))
@@ -85,18 +94,24 @@ def check_files(files: DataFrame, sex_column: str = SEX_COLUMN) -> DataFrame:
         "n_rows": F.size("rows"),
         "n_ragged": F.size(F.filter("rows", lambda fields: F.size(fields) != F.size("header"))),
         "n_untagged": F.size(F.filter("rows", lambda fields: _id_field(fields, "Animal_ID").isNull())),
+    }
+    of_header = {
         "n_columns": F.size("headers"),
         "n_undated": F.size(F.filter("dates", lambda day: day.isNull())),
         "first_date": F.array_min("dates"),
         "last_date": F.array_max("dates"),
     }
-    described = [F.when(F.col("verdict") == "ok", fact).alias(name) for name, fact in facts.items()]
-    return parsed.select("file_id", "folder", "file_name", "verdict", *described)
+    described = [F.when(F.col("verdict") == "ok", fact).alias(name) for name, fact in (facts | of_header).items()]
+    pieces = parsed.select(*VERDICT_COLUMNS, *described)
+    if "rows_before" not in files.columns:
+        return pieces
+    totals = (F.sum(name).cast("int").alias(name) for name in facts)
+    return pieces.groupBy(*VERDICT_COLUMNS, *of_header).agg(*totals).select(*pieces.columns)
 
 
 def file_verdicts(files: DataFrame, sex_column: str = SEX_COLUMN) -> DataFrame:
     """Each file's verdict: 'ok' for a sheet, else 'not_csv', 'empty' or 'bad_header'."""
-    return _with_headers(files, sex_column).select("file_id", "folder", "file_name", "verdict")
+    return _with_headers(files, sex_column).filter(F.col("rows_before").isNull()).select(*VERDICT_COLUMNS)
 
 
 def rejected_files(files: DataFrame, sex_column: str = SEX_COLUMN) -> DataFrame:
@@ -113,12 +128,12 @@ def sheet_lines(files: DataFrame, sex_column: str = SEX_COLUMN) -> DataFrame:
     # Filters pushed below a projection repeat its parsing. An outer generator adds none and stops later ones.
     return (
         _with_headers(files, sex_column)
-        .select(*sheet, "sex", "id_places", "code_places", F.posexplode_outer("lines").alias("at", "line"))
+        .select(*sheet, "sex", "rows_before", "id_places", "code_places", F.posexplode_outer("lines").alias("at", "line"))
         .dropna(subset="at")
         .withColumn("fields", F.explode(F.array(csv_fields(F.col("line")))))
         .select(
             *sheet,
-            (F.col("at") + 1).alias("row_no"),
+            (F.zeroifnull("rows_before") + F.col("at") + 1).cast("int").alias("row_no"),
             _id_field(fields, "Animal_ID").alias("animal_tag"),
             _id_field(fields, "Freq").alias("freq"),
             _id_field(fields, "Unit").alias("unit_code"),

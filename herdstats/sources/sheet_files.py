@@ -1,32 +1,25 @@
 """Collar sheets as CSV files in cohort folders, and converted records as CSV.
 
-Spark's CSV source applies one header to all the files of a scan, which would misdate every other sheet's
-checks. Files are therefore scanned whole, in parallel, and each is split by its own header afterwards.
+Spark's CSV source applies one header to all the files of a scan, which would misdate every other sheet's checks.
+Files are therefore listed by ``listing`` and read by ``line_scan``, in pieces that each carry their own file's header.
 """
 
 import re
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager
-from functools import partial, reduce
-from urllib.parse import quote
+from functools import partial
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdstats.functions.text import MISSING
-from herdstats.operators.distribution import spread, task_count, with_enough_tasks
-from herdstats.session import ship_package, unless_configured
+from herdstats.operators.distribution import with_enough_tasks
+from herdstats.session import ship_package
 from herdstats.sources import filesystem
-
-_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_OPENED_SCHEMA = "path string, modificationTime timestamp, content binary"
-_HIDDEN_NAME = re.compile(r"/[_.][^/]*$|\._COPYING_$")
-
-# A file stream ignores files much older than the newest one it has seen. No upload is too late here.
-FOREVER = "36500d"
+from herdstats.sources.line_scan import read_pieces
+from herdstats.sources.listing import FileLedger, list_files, locate
+from herdstats.sources.workspace import checkpointed, scratch_folder
 
 
 def sheet_pattern(spark: SparkSession, path: str) -> str:
@@ -46,73 +39,25 @@ def sheet_pattern(spark: SparkSession, path: str) -> str:
     raise FileNotFoundError(f"There is no folder or sheet at {path}")
 
 
-def bulk_listing(spark: SparkSession) -> AbstractContextManager:
-    """List files with a task per core. Spark's default is a task per path, which takes far longer to schedule."""
-    tasks = str(task_count(spark))
-    return unless_configured(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
-
-
-def _described(files: DataFrame) -> DataFrame:
-    return files.select(
-        F.regexp_replace("path", "/[^/]*$", "").alias("folder"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("uploaded_at"),
-        F.col("content").cast("string").alias("csv_text"),
-    )
-
-
-def _file_texts(reader, pattern: str) -> DataFrame:
-    # Loading the folders, not each file, lets Spark list them in bulk. The depth test leaves out the files
-    # of subfolders before any of them is opened.
-    files = reader.format("binaryFile").schema(_FILE_SCHEMA).option("recursiveFileLookup", True)
-    path = F.col("_metadata.file_path")
-    wanted = (F.size(F.split(path, "/+")) == len(re.split("/+", pattern))) & ~path.rlike(_HIDDEN_NAME.pattern)
-    return _described(files.load(pattern.removesuffix("/*")).filter(wanted))
-
+def scan_files(spark: SparkSession, pattern: str, block_bytes: int | None = None) -> DataFrame:
+    """Folder, name, time and text of every file that a ``sheet_pattern`` matches, in the pieces of ``read_pieces``."""
+    return read_pieces(checkpointed(list_files(spark, pattern)), block_bytes)
 
-def _listed_files(spark: SparkSession, pattern: str) -> DataFrame:
-    with bulk_listing(spark):
-        return _file_texts(spark.read, pattern)
 
+def watch_files(spark: SparkSession, pattern: str, files_per_batch: int, ledger_dir: str | None = None) -> DataFrame:
+    """The files that a ``sheet_pattern`` matches now, as a stream of ``FileLedger`` entries for ``read_pieces``.
 
-def _uri(path: str) -> str:
-    return quote(re.sub(r"^s3[an]:", "s3:", path), safe="/:@")
-
-
-def _read_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for path in (path for batch in batches for path in batch["path"].to_pylist()):
-        system, location = FileSystem.from_uri(_uri(path))
-        with system.open_input_stream(location, compression=None) as stream:
-            content = stream.read()
-        changed = pa.array([system.get_file_info(location).mtime], pa.timestamp("us", "UTC"))
-        yield pa.record_batch({"path": [path], "modificationTime": changed, "content": [content]})
-
-
-def scan_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """Folder, name, time and text of every file that a ``sheet_pattern`` matches.
-
-    Spark's file source passes over empty files and those that it takes for hidden, so tasks open these themselves.
+    With the ``ledger_dir`` of an earlier call, a restarted stream gets only the files that have arrived since.
     """
-    sizes = filesystem.file_sizes(spark, pattern)
-    skipped = [path for path, size in sizes.items() if not size or _HIDDEN_NAME.search(path)]
-    scans = [_listed_files(spark, pattern)] if len(skipped) < len(sizes) else []
-    if skipped or not scans:
-        ship_package(spark)
-        paths = spark.createDataFrame([(path,) for path in skipped], "path string")
-        scans.append(_described(paths.mapInArrow(_read_paths, _OPENED_SCHEMA)))
-    return reduce(DataFrame.union, scans)
-
-
-def watch_files(spark: SparkSession, pattern: str, files_per_batch: int) -> DataFrame:
-    """The files of ``scan_files`` as a stream that delivers each of them once."""
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=FOREVER)
-    return _file_texts(reader, pattern)
+    ledger = FileLedger(spark, pattern, ledger_dir or scratch_folder(spark, "ledger"))
+    ledger.poll(files_per_batch)
+    return ledger.stream()
 
 
 def tag_cohort(
     files: DataFrame, layout: str, species: str | None, age_class: str | None, sex: str | None
 ) -> DataFrame:
-    """Give scanned files an id and the labels that hold for all their animals."""
+    """Give listed or scanned files an id and the labels that hold for all their animals."""
     labels = {"layout": layout, "species": species, "age_class": age_class, "sex": sex}
     columns = {name: F.lit(label).cast("string") for name, label in labels.items()}
     return files.withColumns({"file_id": F.xxhash64("folder", "file_name"), **columns})
@@ -123,15 +68,15 @@ def _safe_name(name: str) -> str:
     return re.sub(r"[^A-Za-z0-9_()-]|^_|^$", "-", name)[-150:]
 
 
-def _write_uploads(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, root = FileSystem.from_uri(uri)
+def _write_uploads(path: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, root = locate(path)
     for batch in batches:
         for upload in batch.to_pylist():
             folder = f"{root}/{_safe_name(upload['folder'])}"
             draft = f"{folder}/.{uuid.uuid4().hex}"
             system.create_dir(folder)
             with system.open_output_stream(draft, compression=None) as stream:
-                stream.write((upload["csv_text"] or "\n").encode())
+                stream.write((upload["csv_text"] or "").encode())
             system.move(draft, f"{folder}/{upload['file_id']}.csv")
         yield pa.record_batch({"n_files": [batch.num_rows]})
 
@@ -139,32 +84,29 @@ def _write_uploads(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 def unpack_uploads(uploads: DataFrame, root: str) -> tuple[str, int]:
     """Restore archived uploads as files in cohort folders; return their glob and their number.
 
-    Tasks write the files, each named by its id alone, so none looks hidden and a retried task changes nothing.
-    An empty upload becomes a blank line, since Spark does not list files without content.
+    Tasks write the files, each named by its id alone, so that a retried task changes nothing.
     """
     spark = uploads.sparkSession
     ship_package(spark)
     root = filesystem.qualified(spark, root)
     files = with_enough_tasks(uploads.select("file_id", "folder", "csv_text"))
-    written = files.mapInArrow(partial(_write_uploads, _uri(root)), "n_files long")
+    written = files.mapInArrow(partial(_write_uploads, root), "n_files long")
     n_files = written.agg(F.sum("n_files")).first()[0] or 0
-    filesystem.make_folder(spark, root)
-    return filesystem.literal_glob(root) + ("/*/*" if n_files else "/*"), n_files
+    return f"{filesystem.literal_glob(root)}/*/*.csv", n_files
 
 
 def label_unpacked(files: DataFrame, uploads: DataFrame, how: str = "inner") -> DataFrame:
-    """Give files restored by ``unpack_uploads`` the id, names and cohort labels they were uploaded with."""
+    """Give the listed files of ``unpack_uploads`` the id, names and cohort labels they were uploaded with."""
     file_id = F.substring_index("file_name", ".", 1).try_cast("long")
-    texts = spread(files.select(file_id.alias("file_id"), "csv_text"), "file_id")
-    return texts.join(uploads.drop("csv_text").hint("shuffle_hash"), "file_id", how)
+    return files.select(file_id.alias("file_id"), "path", "size").join(uploads.drop("csv_text"), "file_id", how)
 
 
 def read_unpacked(uploads: DataFrame, root: str) -> DataFrame:
     """Restore uploads under the root and read them from there as sheet files. One that is not found is an error."""
     pattern, _ = unpack_uploads(uploads, root)
-    files = label_unpacked(_listed_files(uploads.sparkSession, pattern), uploads, "right")
-    lost = F.raise_error(F.concat(F.lit("The restored file was not read for upload "), "file_id"))
-    return files.withColumn("csv_text", F.coalesce("csv_text", lost))
+    files = label_unpacked(list_files(uploads.sparkSession, pattern), uploads, "right")
+    lost = F.raise_error(F.concat(F.lit("The restored file was not found for upload "), "file_id"))
+    return read_pieces(checkpointed(files.withColumn("path", F.coalesce("path", lost))))
 
 
 def require_outside(spark: SparkSession, output_dir: str, pattern: str) -> None:

@@ -11,7 +11,7 @@ from herdstats.operators.distribution import with_enough_tasks
 from herdstats.session import unless_configured
 from herdstats.sources import filesystem
 from herdstats.sources.batch_store import BatchStore, StoredTable
-from herdstats.sources.sheet_files import FOREVER
+from herdstats.sources.listing import FOREVER
 from herdstats.sources.workspace import checkpointed, temporary_table
 
 # How many micro-batches the replay of an archive is cut into.

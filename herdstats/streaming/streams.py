@@ -14,6 +14,8 @@ from herdstats.operators import checks, harvest, histories, sheets, surveys
 from herdstats.operators.surveys import CLASS_COUNTS
 from herdstats.sources import sheet_files
 from herdstats.sources.batch_store import BatchStore, StoredTable
+from herdstats.sources.line_scan import read_pieces
+from herdstats.sources.listing import FileLedger
 from herdstats.sources.tables import Tables
 from herdstats.sources.workspace import output_folder
 from herdstats.streaming.runner import batch_size, keep_current, replay
@@ -57,6 +59,7 @@ OBSERVATIONS = StoredTable(
     "status int, cause string",
 )
 REJECTED_FILES = StoredTable("rejected_files", "file_id bigint, folder string, file_name string, verdict string")
+LEDGER = "_ledger"
 
 
 def track_animal_status(arriving: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
@@ -121,15 +124,49 @@ def track_harvest(
 
 
 def track_sheets(arriving: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Append the ``OBSERVATIONS`` of a stream of labelled files, and list the others in ``REJECTED_FILES``."""
+    """Append the ``OBSERVATIONS`` of a stream of labelled files, and list the others in ``REJECTED_FILES``.
+
+    The files come with their ``csv_text``, or as the entries of a ``FileLedger``, which tasks then read.
+    """
 
     def changes(files: DataFrame, _: BatchStore) -> dict[StoredTable, DataFrame]:
+        files = files if "csv_text" in files.columns else read_pieces(files)
         cells = sheets.unpivot(sheets.coded_lines(sheets.sheet_lines(files)))
         return {OBSERVATIONS: cells.filter(F.col("status").isNotNull()), REJECTED_FILES: sheets.rejected_files(files)}
 
     return keep_current(arriving, folder, changes, interval)
 
 
+def watch_folder(
+    spark: SparkSession,
+    path: str,
+    layout: str,
+    output_dir: str,
+    files_per_batch: int = 10_000,
+    poll_seconds: float | None = None,
+) -> DataFrame:
+    """Append the observations of the sheets that arrive in a folder, or a glob of folders, to a stored table.
+
+    Each file counts once, whatever its name or size, and one that is no sheet goes to ``rejected_files``. The job takes
+    what has arrived since its last run with this ``output_dir``, and returns all ``observations``. With
+    ``poll_seconds`` it keeps looking that often, until its streaming query is stopped.
+    """
+    sheets.require_layout(layout)
+    pattern = sheet_files.sheet_pattern(spark, path)
+    sheet_files.require_outside(spark, f"{output_dir}/{LEDGER}", pattern)
+    ledger = FileLedger(spark, pattern, f"{output_dir}/{LEDGER}")
+    ledger.poll(files_per_batch)
+    arriving = sheet_files.tag_cohort(ledger.stream(), layout, None, None, None)
+    query = track_sheets(arriving, str(output_dir), f"{poll_seconds} seconds" if poll_seconds else None)
+    try:
+        while poll_seconds and not query.awaitTermination(poll_seconds):
+            ledger.poll(files_per_batch)
+        query.awaitTermination()
+    finally:
+        query.stop()
+    return BatchStore(spark, output_dir).read(OBSERVATIONS)
+
+
 def stream_animal_status(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each collared animal's current status and first reported death, kept up as checks stream in."""
     folder = output_folder(spark, output_dir, "stream_animal_status")
@@ -169,7 +206,6 @@ def stream_sheet_arrivals(spark: SparkSession, data_dir: str, output_dir: str |
     uploads = Tables(spark, data_dir).collar_sheets
     folder = output_folder(spark, output_dir, "stream_sheet_arrivals")
     pattern, n_files = sheet_files.unpack_uploads(uploads, f"{folder}/sheets")
-    with sheet_files.bulk_listing(spark):
-        arriving = sheet_files.label_unpacked(sheet_files.watch_files(spark, pattern, batch_size(n_files)), uploads)
-        track_sheets(arriving, folder).awaitTermination()
+    arriving = sheet_files.watch_files(spark, pattern, batch_size(n_files), f"{folder}/{LEDGER}")
+    track_sheets(sheet_files.label_unpacked(arriving, uploads), folder).awaitTermination()
     return BatchStore(spark, folder).read(OBSERVATIONS)
