@@ -99,6 +99,16 @@ def monitored_animals(checks: DataFrame) -> DataFrame:
     )
 
 
+def on_air(animals: DataFrame, checks: DataFrame) -> DataFrame:
+    """The animals with a frequency and a capture date, with ``on_air_to``: their last signal, or else that date.
+
+    A collar goes on sending after its animal's death, so those signals count too.
+    """
+    signals = checks.filter(F.col("status").isin(*STATUSES)).groupBy("animal_id").agg(F.max("checked_on").alias("heard"))
+    collared = animals.dropna(subset=["frequency", "captured_on"]).join(signals, "animal_id", "left")
+    return collared.withColumn("on_air_to", F.greatest("captured_on", "heard")).drop("heard")
+
+
 def animal_status(checks: DataFrame) -> DataFrame:
     """Each animal's first and last signs of life and first reported death. Works on a stream."""
     day = F.col("checked_on")

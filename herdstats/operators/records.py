@@ -120,6 +120,13 @@ def legacy_records(
     return _labelled(rows.withColumns(dated), patterns)
 
 
+def captures(lines: DataFrame) -> DataFrame:
+    """One row per animal of ``animal_lines``, with the details and ``capture_cause`` of its first line, and its fate."""
+    first_line = F.min_by(F.struct(*LINE_DETAILS, F.col("cause").alias("capture_cause")), F.struct(*LINE_ORDER))
+    animals = lines.filter("kept").groupBy(*ANIMAL).agg(first_line.alias("line"), *fate_columns())
+    return animals.select(*ANIMAL, "line.*", "cause", "dead_v2")
+
+
 def v2_records(lines: DataFrame, patterns: CausePatterns = CausePatterns(), largest: int | None = None) -> DataFrame:
     """A capture record from each animal's first line, then one record per observed date.
 
@@ -127,13 +134,7 @@ def v2_records(lines: DataFrame, patterns: CausePatterns = CausePatterns(), larg
     copy of the capture. Copies are reduced first, so an animal's window has one row per date.
     """
     lines = gathered(lines, ANIMAL, most_encounters(lines) if largest is None else largest)
-    first_line = F.min_by(F.struct(*LINE_DETAILS, F.col("cause").alias("capture_cause")), F.struct(*LINE_ORDER))
-    captures = (
-        lines.filter("kept")
-        .groupBy(*ANIMAL)
-        .agg(first_line.alias("line"), *fate_columns())
-        .select(*ANIMAL, "line.*", "cause", "dead_v2", F.lit(ALIVE).alias("status"), F.lit(0).alias("copy"))
-    )
+    captured = captures(lines).withColumns({"status": F.lit(ALIVE), "copy": F.lit(0)})
     copies = Window.partitionBy(*ANIMAL, "seen_on").orderBy(*INPUT_ORDER)
     observations = (
         encounters(lines)
@@ -143,7 +144,7 @@ def v2_records(lines: DataFrame, patterns: CausePatterns = CausePatterns(), larg
 
     ordered = Window.partitionBy(*ANIMAL).orderBy("copy", F.asc_nulls_last("seen_on"))
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows = captures.unionByName(observations, allowMissingColumns=True).withColumns(
+    rows = captured.unionByName(observations, allowMissingColumns=True).withColumns(
         {
             "position": F.row_number().over(ordered),
             "size": F.count("*").over(whole),

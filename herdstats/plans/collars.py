@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdstats.operators import checks, exposure, histories
+from herdstats.operators.intervals import with_overlaps
 from herdstats.plans.inputs import Inputs
 from herdstats.sources.exports import export_by_study
 from herdstats.sources.workspace import checkpointed, output_folder, write_table
@@ -98,3 +99,18 @@ def stratum_grid(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def approx_monitored_animals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate sample sizes: distinct animals heard alive per unit and year, with subtotals."""
     return checks.monitored_animals(Inputs(spark, data_dir).collar_checks)
+
+
+def frequency_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each collar, the others that sent on its frequency at the same time and could be mistaken for it.
+
+    ``n_overlaps`` counts them anywhere, and ``n_in_study`` within the animal's study, if it has one. ``shared_days``
+    are its days on air with at least one of them. Frequencies are compared as text.
+    """
+    inputs = Inputs(spark, data_dir)
+    described = ("animal_id", "frequency", "study_id", "captured_on", "on_air_to")
+    collars = checkpointed(checks.on_air(inputs.placed_animals, inputs.collar_checks).select(*described))
+    anywhere = with_overlaps(collars, ["frequency"], "captured_on", "on_air_to")
+    in_study = with_overlaps(collars, ["frequency", "study_id"], "captured_on", "on_air_to")
+    both = anywhere.join(in_study.select("animal_id", F.col("n_overlaps").alias("n_in_study")), "animal_id")
+    return both.select(*described, "n_overlaps", "n_in_study", "shared_days")

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from herdstats.models import KNOWN_FATE, MULTISTATE, SURVIVAL_VARIANTS, choose_variants
 from herdstats.operators import exposure, histories, records, sheets
 from herdstats.operators.distribution import with_enough_tasks
+from herdstats.operators.linkage import link_near_labels
+from herdstats.operators.nearest import with_nearest
 from herdstats.operators.records import CausePatterns
-from herdstats.operators.sheets import LAYOUTS, LEGACY, MIXED, SEX_COLUMN, V2
+from herdstats.operators.sheets import LEGACY, MIXED, SEX_COLUMN, V2
 from herdstats.plans.inputs import Inputs
 from herdstats.plans.rate_fits import fit_variants, stack_families
 from herdstats.sources import sheet_files
@@ -23,6 +25,9 @@ LINE_COLUMNS = (
 ).split()
 OBSERVATION_COLUMNS = ("file_id", "row_no", "col_no", *sheets.ANIMAL, "seen_on", "status", "cause")
 
+# Captures whose distances from an animal's differ by no more than a millimetre are equally near.
+EQUALLY_NEAR_KM = 1e-6
+
 
 def _archived_files(tables: Tables, folder: str, *layouts: str) -> DataFrame:
     """Restore the archive's uploads, or those of some layouts, as cohort folders and read them."""
@@ -75,10 +80,9 @@ def read_folder(
 ) -> DataFrame:
     """The files of a folder, one sheet or a glob of either, in the form of the ``collar_sheets`` table.
 
-    Subfolders are not read. One sheet's path may leave out its ``.csv``.
+    Subfolders are not read. One sheet's path may leave out its ``.csv``. A large sheet comes in several pieces.
     """
-    if layout not in LAYOUTS:
-        raise ValueError(f"Expected a layout among {', '.join(LAYOUTS)}, but got {layout}")
+    sheets.require_layout(layout)
     files = sheet_files.scan_files(spark, sheet_files.sheet_pattern(spark, path))
     return sheet_files.tag_cohort(files, layout, species, age_class, sex)
 
@@ -168,6 +172,33 @@ def audit_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheets.audit_animals(checkpointed(_archived_lines(spark, data_dir)))
 
 
+def link_misspelt_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sheet animals that are one animal under differently typed tags, whose history conversion would split.
+
+    Two animals of a cohort are linked if their tags differ by case, outer spaces and at most one character, and some of
+    their lines have the same frequency and capture date. Every animal has its ``n_links``, and the lowest tag and the
+    size of the class that chains of links join it to.
+    """
+    lines = _archived_lines(spark, data_dir).filter("kept")
+    linked = link_near_labels(lines, ["folder", "layout"], "animal_tag", ["freq", "capture_date"])
+    return linked.withColumnRenamed("class_label", "class_tag")
+
+
+def place_by_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newer sheets' animals whose unit belongs to no herd, with the herd of the nearest capture that has one.
+
+    Survival fits would otherwise lose them. Of equally near captures the lowest herd wins, and ``distance_km`` lets a
+    user refuse a far-fetched one. An animal without valid coordinates is listed without a herd.
+    """
+    tables = Tables(spark, data_dir)
+    files = with_enough_tasks(tables.collar_sheets.filter(F.col("layout").isin(V2, MIXED)), "file_id")
+    captures = records.captures(sheets.animal_lines(files)).select(*sheets.ANIMAL, "unit_code", "latitude", "longitude")
+    placed = checkpointed(histories.place_animals(captures, histories.unit_herds(tables.game_units, tables.herds)))
+    known = placed.dropna(subset="dau_id").withColumn("herd", F.struct("dau_id", "study_id"))
+    found = with_nearest(placed.filter(F.col("dau_id").isNull()), known, "herd", EQUALLY_NEAR_KM)
+    return found.select(*sheets.ANIMAL, F.col("unit_code").alias("capture_unit"), "herd.*", "distance_km")
+
+
 def _follow_animals(files: DataFrame, tables: Tables, folder: str) -> DataFrame:
     """The tracks of newer sheets' animals. Writes ``records``, ``histories`` and what was left out."""
     lines = checkpointed(sheets.animal_lines(files))

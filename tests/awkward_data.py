@@ -114,7 +114,8 @@ def _collars(dice: _Dice) -> tuple[list, list]:
         sex = 1 if UNITS.get(unit) in STUDY_HERDS[3] else sex
         captured_on = dice.spoil(day, None, date(2020, 10, 1), chance=0.2)
         if animal_id < 145:
-            animals.append((animal_id, unit, None, sex, age, captured_on))
+            frequency = ("150.1", "150.100", "150.1", "", None)[animal_id % 5]
+            animals.append((animal_id, unit, None, sex, age, captured_on, frequency))
         for _ in range(dice.randint(0, 16)):
             day = min(day + timedelta(dice.choice((0, 0, 1, 30, 30, 30, 31, 100))), date(2022, 12, 31))
             status = dice.spoil(1, None, None, 0, 2, 3, 4, -1, chance=0.2)
