@@ -18,6 +18,9 @@ TAIL_NODES = tuple(((k + 0.5) * TAIL_SPACING) ** 2 for k in range(12))
 TAIL_WEIGHTS = tuple(TAIL_SPACING / math.pi * math.exp(-node / 2) for node in TAIL_NODES)
 TAIL_POLE = 2 * math.pi / TAIL_SPACING
 
+# Numerator and denominator, by rising power, of Hastings' guess at a normal quantile (Abramowitz and Stegun 26.2.23).
+QUANTILE_GUESS = ((2.515517, 0.802853, 0.010328), (1.0, 1.432788, 0.189269, 0.001308))
+
 # Stands in for an infinite number of standard deviations; its square is still finite.
 FAR_TAIL = 1e150
 
@@ -69,3 +72,23 @@ def with_log_mass(rows: DataFrame, mean: Column, tau: Column, lower: Column, upp
         F.col("_near") >= 0, near + F.log1p(-F.exp(far - near))
     )
     return tails.withColumn("log_mass", log_mass).drop("_near", "_far", "_near_z", "_far_z")
+
+
+def with_normal_quantile(rows: DataFrame, probability: Column, name: str) -> DataFrame:
+    """Add the standard normal quantile of a probability in (0, 1), to about thirteen digits.
+
+    A rational guess is corrected by the Taylor series of the quantile function around it.
+    """
+    tail, root, guess, step = map(F.col, ("_tail", "_root", "_guess", "_step"))
+    above, below = (add_up(factor * root**power for power, factor in enumerate(part)) for part in QUANTILE_GUESS)
+    miss = F.expm1(log_normal_tail(guess) - F.log(tail)) * F.exp(F.log(tail) + guess * guess / 2 + LOG_SQRT_2PI)
+    distance = guess + step * (1 + step * (guess / 2 + step * (1 + 2 * guess * guess) / 6))
+    return (
+        rows.withColumn(name, probability)
+        .withColumn("_tail", F.least(name, 1 - F.col(name)))
+        .withColumn("_root", F.sqrt(-2 * F.log(tail)))
+        .withColumn("_guess", F.abs(root - above / below))
+        .withColumn("_step", miss)
+        .withColumn(name, F.signum(F.col(name) - 0.5) * distance)
+        .drop("_tail", "_root", "_guess", "_step")
+    )

@@ -2,7 +2,7 @@
 
 import math
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -30,6 +30,21 @@ def add_up(values: Iterable[Column | str]) -> Column:
     return reduce(operator.add, map(as_column, values))
 
 
+def array_sum(values: Column, term: Callable[[Column], Column] = as_column) -> Column:
+    """The sum of a term over the elements of an array, in their order; 0 for none, and null if any term is."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + term(value))
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate a value once, however often ``use`` refers to it. Lambdas get no subexpression elimination."""
+    return F.transform(F.array(value), use)[0]
+
+
+def once(value: Column) -> Column:
+    """A value for ``withColumn`` that, being generated, is never folded into the lambdas that read it per element."""
+    return F.explode(F.array(value))
+
+
 def all_present(values: Iterable[Column | str]) -> Column:
     return reduce(operator.and_, (as_column(value).isNotNull() for value in values))
 
@@ -44,6 +59,16 @@ def log_probability(probability: Column) -> Column:
     return F.when(probability == 0, -math.inf).otherwise(F.log(probability))
 
 
+def log_add(first: Column, second: Column) -> Column:
+    """``ln(exp(first) + exp(second))`` without overflow, for values that are not null. Either may be -Infinity."""
+    return F.greatest(first, second) + F.log1p(F.exp(-F.abs(F.nanvl(first - second, F.lit(0.0)))))
+
+
+def log_sum_exp(values: Column) -> Column:
+    """``log_add`` over an array; -Infinity if it is empty."""
+    return F.aggregate(values, F.lit(-math.inf), log_add)
+
+
 def count_log(count: Column, probability: Column) -> Column:
     """``count * ln(probability)``. An outcome that never happened adds 0, unless its rate is null."""
     return F.when(count == 0, probability * 0.0).otherwise(count * log_probability(probability))

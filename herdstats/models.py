@@ -26,6 +26,7 @@ INITIAL_SIZES = ("fawn_f", "fawn_m", "juv_f", "juv_m", "adult_f", "adult_m")
 DEAD_UNKNOWN, ALIVE, HARVESTED, DEAD_OTHER = STATUSES = (0, 1, 2, 3)
 DEATH_STATUSES = (DEAD_UNKNOWN, HARVESTED, DEAD_OTHER)
 DEAD_EARLIER = 4
+STATES = (ALIVE, HARVESTED, DEAD_OTHER, DEAD_EARLIER)
 
 # Survival, harvest and other mortality, in the order of outcomes 1 to 3.
 FATES = ("s", "h", "o")
@@ -108,10 +109,17 @@ COMPOSITION = RateFamily(
     period_sd="sd_yr",
     monthly=False,
 )
-RATE_FAMILIES = (KNOWN_FATE, MULTISTATE, COMPOSITION)
+SURVIVAL_FAMILIES = (KNOWN_FATE, MULTISTATE)
+RATE_FAMILIES = (*SURVIVAL_FAMILIES, COMPOSITION)
 POPULATION = "ipm"
 
 
+def choose_families(wanted: Iterable[str] | None, known: tuple[RateFamily, ...]) -> list[RateFamily]:
+    """The known families with the wanted names, or all of them."""
+    names = choose_variants(wanted, tuple(family.name for family in known))
+    return [family for family in known if family.name in names]
+
+
 @dataclass(frozen=True)
 class VitalEffect:
     """An effect on one vital rate of the population model: absent, per herd or per year."""

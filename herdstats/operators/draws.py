@@ -121,6 +121,10 @@ class ParameterSets:
         by_one = {by: effects.filter(_at_level(by)) for by in (herd, year)}
         return replace(self, pivots={(): shared, both: sizes, **by_one})
 
+    def only(self, draws: DataFrame) -> Self:
+        """The ``pivoted`` sets without any draws but the given ones."""
+        return replace(self, pivots={**self.pivots, (): self.pivots[()].join(draws, list(DRAW), "left_semi")})
+
     def per_draw(self, families: Sequence[str], nodes: Mapping[str, Node] | None = None) -> DataFrame:
         """One row per draw of those families, with its run's settings and nodes that all herds share."""
         return self.pivot((), nodes or {}).join(self.runs_of(families), "run_id")

@@ -8,18 +8,8 @@ from pyspark.sql import functions as F
 
 from herdstats.functions.calendar import MONTHS, year_of
 from herdstats.functions.numeric import add_up, count_log, log_probability, softmax, strict_sum
-from herdstats.functions.rates import annual_rate_columns, survival_curve
-from herdstats.models import (
-    ALIVE,
-    DEAD_EARLIER,
-    FATES,
-    KNOWN_FATE,
-    MULTISTATE,
-    SEX_SWITCH,
-    SEXES,
-    WINTER_SWITCH,
-    RateFamily,
-)
+from herdstats.functions.rates import annual_rate_columns, survival_curve, transition_probabilities
+from herdstats.models import FATES, KNOWN_FATE, MULTISTATE, SEX_SWITCH, SEXES, STATES, WINTER_SWITCH, RateFamily
 from herdstats.operators.draws import DRAW, Node, ParameterSets, each_year, effect_if, switched_on
 from herdstats.operators.exposure import CELL, COUNTS, OUTCOME_STATES, with_winter
 from herdstats.operators.histories import STRATUM, each_month
@@ -86,6 +76,13 @@ def monthly_rates(years: DataFrame, *arrays: str) -> DataFrame:
     return months.select(*YEAR, "mon", *(F.get(name, F.col("mon") - 1).alias(name) for name in arrays))
 
 
+def monthly_series(years: DataFrame) -> DataFrame:
+    """``yearly_rates`` with one row per draw, herd and sex, whose arrays run through all the years."""
+    strata = years.groupBy(*DRAW, "dau_id", "sex", "model_family")
+    in_order = strata.agg(F.sort_array(F.collect_list(F.struct("yr", *FATES))).alias("years"))
+    return in_order.withColumns({fate: F.flatten(f"years.{fate}") for fate in FATES}).drop("years")
+
+
 def annual_rates(years: DataFrame) -> DataFrame:
     """Annual survival and cause-specific mortality of ``yearly_rates``; null unless every month has rates."""
     n_months = F.size(F.array_compact("s")).alias("n_months")
@@ -107,14 +104,13 @@ def monthly_incidence(years: DataFrame) -> DataFrame:
 
 def transition_rows(rates: DataFrame) -> DataFrame:
     """Expand monthly rates ``s``, ``h`` and ``o`` into the four rows of their transition matrix."""
+    matrix = transition_probabilities(*map(F.col, FATES))
 
-    def row(state: int, *targets: Column) -> Column:
-        to = (target.alias(f"to_{at}") for at, target in enumerate(targets, start=1))
-        return F.struct(F.lit(state).alias("from_state"), *to)
+    def row(old: int) -> Column:
+        targets = (matrix.get((old, new), F.lit(0.0)).alias(f"to_{new}") for new in STATES)
+        return F.struct(F.lit(old).alias("from_state"), *targets)
 
-    never, surely = F.lit(0.0), F.lit(1.0)
-    dead = (row(state, never, never, never, surely) for state in range(ALIVE + 1, DEAD_EARLIER + 1))
-    return rates.select("*", F.inline(F.array(row(ALIVE, *map(F.col, FATES), never), *dead))).drop(*FATES)
+    return rates.select("*", F.inline(F.array(*map(row, STATES)))).drop(*FATES)
 
 
 def mean_transitions(years: DataFrame) -> DataFrame:

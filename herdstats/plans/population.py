@@ -15,6 +15,7 @@ from herdstats.operators import (
     population_arrays,
     population_inputs,
     population_scores,
+    projection,
     reconstruction,
 )
 from herdstats.operators.draws import DRAW
@@ -99,6 +100,16 @@ def mean_growth_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return population.mean_growth(growth_rates(spark, data_dir))
 
 
+def long_run_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each herd is heading under every population parameter set, if its mean vital rates were to hold.
+
+    Gives the long-run ``growth``, the stable shares of the female age classes, and the elasticity of that growth to
+    recruitment and to harvest and other mortality at each age, which shows where management would matter most.
+    """
+    years = population.rated_herd_years(Inputs(spark, data_dir).parameter_sets)
+    return projection.long_run_growth(projection.mean_female_rates(years))
+
+
 def _prior_paths(inputs: Inputs) -> DataFrame:
     rates = population_inputs.prior_rates(inputs.rate_priors)
     return reconstruction.prior_paths(inputs.herds, inputs.yearly_harvest, rates)

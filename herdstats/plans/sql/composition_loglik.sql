@@ -1,11 +1,4 @@
--- uses: current_surveys, composition_shares, run_draws
-WITH scored AS (
-    SELECT run_id, draw, classified, lgamma(classified + 1) + 0 * py + list_sum(list_transform(
-        [{n: young, p: py}, {n: female, p: paf}, {n: male, p: pam}],
-        lambda c: CASE WHEN c.n = 0 THEN 0 WHEN c.p = 0 THEN '-inf'::DOUBLE ELSE c.n * ln(c.p) - lgamma(c.n + 1) END
-    )) AS term
-    FROM current_surveys JOIN composition_shares USING (dau_id, yr) WHERE verdict = 'valid'
-)
+-- uses: survey_terms, run_draws
 SELECT run_id, draw, count(classified) AS n_surveys, coalesce(sum(classified), 0)::BIGINT AS n_animals,
     if(count(term) = n_surveys, coalesce(sum(term), 0), NULL) AS loglik
-FROM run_draws LEFT JOIN scored USING (run_id, draw) WHERE model_family = 'comp' GROUP BY run_id, draw
+FROM run_draws LEFT JOIN survey_terms USING (run_id, draw) WHERE model_family = 'comp' GROUP BY run_id, draw

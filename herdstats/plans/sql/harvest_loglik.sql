@@ -1,13 +1,4 @@
--- uses: draw_classes
-WITH cells AS (
-    SELECT *, round(n) - harvested AS spared, CASE
-        WHEN spared + h IS NULL THEN NULL
-        WHEN spared < 0 THEN '-inf'::DOUBLE
-        ELSE lgamma(round(n) + 1) - lgamma(harvested + 1) - lgamma(spared + 1)
-            + if(harvested = 0, 0, harvested * ln(h)) + if(spared = 0, 0, spared * ln(1 - h))
-    END AS term
-    FROM draw_classes
-)
+-- uses: harvest_terms
 SELECT run_id, draw, dau_id, count(harvested)::INT AS n_cells, count(*) FILTER (spared < 0)::INT AS n_impossible,
     if(count(term) = count(harvested), coalesce(sum(term), 0), NULL) AS loglik
-FROM cells GROUP BY ALL
+FROM harvest_terms GROUP BY ALL
