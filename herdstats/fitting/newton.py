@@ -29,8 +29,9 @@ SHORTEST_STEP = 1e-10
 LONGEST_STEP = 1.5
 
 # What describes an unknown: its node, start, normal prior and bounds. One with a ``pool`` takes its precision
-# from that sd. One that is not ``reported`` has no data, and counts neither as a node nor towards an sd.
-_UNKNOWN = {"term": " " * 12} | dict.fromkeys(NODE_INDEXES, NO_INDEX)
+# from that sd. One that is not ``reported`` has no data, and counts neither as a node nor towards an sd. A shared
+# one may stand for several ``copies`` in consecutive years, which have the same data and so the same mode.
+_UNKNOWN = {"term": " " * 12, "copies": 1} | dict.fromkeys(NODE_INDEXES, NO_INDEX)
 _UNKNOWN |= {"start": 0.0, "mean": 0.0, "tau": 0.0, "lower": -np.inf, "upper": np.inf, "pool": -1, "reported": True}
 _BLANK = np.array(tuple(_UNKNOWN.values()), [(name, np.array(value).dtype) for name, value in _UNKNOWN.items()])
 
@@ -45,20 +46,25 @@ def unknowns(term: str, shape: int | tuple[int, ...], **fields) -> np.ndarray:
 
 
 class Derivatives(NamedTuple):
-    """A log density with its gradient, and its negative Hessian in three parts."""
+    """A log density with its gradient, and its negative Hessian in three parts.
+
+    ``apart`` has a matrix for each row of the model's ``copied_at``: what keeps those unknowns' copies from differing.
+    """
 
     value: float
     gradient: np.ndarray
     shared: np.ndarray
     cross: np.ndarray
     own: np.ndarray
+    apart: np.ndarray = np.zeros((0, 1, 1))
 
 
 class Model(ABC):
     """One shard's data under one variant. ``unknowns`` lists the shared ones, then each block's own.
 
     Methods that take the finished search give the columns of the tables that a fit can return. A model with
-    ``sd_sets`` is searched once per row of them, and those methods get all the searches.
+    ``sd_sets`` is searched once per row of them, and those methods get all the searches. ``copied_at`` has the places
+    of the unknowns with copies, a row for those that are copied together. Sds are held after ``sd_passes`` passes.
     """
 
     unknowns: np.ndarray
@@ -66,6 +72,8 @@ class Model(ABC):
     n_shared: int
     tolerance: float
     sd_sets: np.ndarray | None = None
+    copied_at: np.ndarray = np.zeros((0, 1), int)
+    sd_passes: float = np.inf
 
     @abstractmethod
     def derivatives(self, point: np.ndarray) -> Derivatives:
@@ -83,10 +91,13 @@ class Model(ABC):
     def nodes(self, search: "Search") -> dict[str, np.ndarray]:
         """The reported nodes with their estimates and standard errors."""
         described, wanted = self.reported_nodes(search)
-        return {name: described[name] for name in ("term", *NODE_INDEXES)} | {
+        columns = {name: described[name] for name in ("term", *NODE_INDEXES)} | {
             "estimate": np.append(search.point, search.sds)[wanted],
             "se": np.append(np.sqrt(search.variances()), search.sds * np.nan)[wanted],
         }
+        original = np.repeat(np.arange(len(described)), described["copies"])
+        columns = {name: column[original] for name, column in columns.items()}
+        return columns | {"yr": columns["yr"] + np.arange(len(original)) - np.searchsorted(original, original)}
 
     def pools(self, search: "Search") -> dict[str, np.ndarray]:
         """Every sd in order, and how many effects of the whole study it pools."""
@@ -94,7 +105,7 @@ class Model(ABC):
 
     def adequacy(self, search: "Search") -> dict[str, np.ndarray]:
         """The shard's part of the deviance at the mode, and of the number of unknowns that the data determine."""
-        determined = 1 - search.prior_precisions(self) * search.variances()
+        determined = self.unknowns["copies"] - search.prior_precisions(self) * search.variances()
         return {"deviance": -2 * self.derivatives(search.point).value, "n_effective": determined @ search.speaks_for}
 
 
@@ -107,6 +118,7 @@ class Sums(NamedTuple):
     information: np.ndarray
     pool_sizes: np.ndarray
     pool_moments: np.ndarray
+    apart: np.ndarray
 
 
 def _inverse(information: np.ndarray) -> np.ndarray:
@@ -153,7 +165,8 @@ class Search:
         self.converged = self.finished = self.has_covariance = False
 
         pools = np.where(model.unknowns["reported"], model.unknowns["pool"], -1)
-        self.shared_pools = pools[: model.n_shared] == np.arange(len(self.sds))[:, None]
+        in_shared_pool = pools[: model.n_shared] == np.arange(len(self.sds))[:, None]
+        self.shared_pools = in_shared_pool * model.unknowns["copies"][: model.n_shared]
         own_pools = pools[model.n_shared :]
         self.own_pools = np.setdiff1d(model.unknowns["pool"][model.n_shared :], [-1])
         in_pool = own_pools == self.own_pools[:, None]
@@ -164,14 +177,15 @@ class Search:
         return np.clip(self.point + self.length * self.step, model.unknowns["lower"], model.unknowns["upper"])
 
     def prior_precisions(self, model: Model) -> np.ndarray:
-        return model.unknowns["tau"] + np.append(self.sds**-2, 0)[model.unknowns["pool"]]
+        described = model.unknowns
+        return (described["tau"] + np.append(self.sds**-2, 0)[described["pool"]]) * described["copies"]
 
     def measure(self, model: Model) -> Sums:
         """Evaluate the next trial point and eliminate the shard's own unknowns."""
         described, n_shared = model.unknowns, model.n_shared
         self.trial = self._next_point(model)
         with np.errstate(all="ignore"):
-            value, gradient, shared, cross, own = model.derivatives(self.trial)
+            value, gradient, shared, cross, own, apart = model.derivatives(self.trial)
         if not np.isfinite(value + gradient.sum() + shared.sum() + own.sum()):
             value, gradient, shared, cross, own = np.nan, *map(np.zeros_like, (gradient, shared, cross, own))
 
@@ -197,7 +211,8 @@ class Search:
             moments[:, 0, 0] += (variances[self.members] * self.is_member).sum(axis=1)
         information = shared + np.diag(tau[:n_shared]) - cross.reshape(-1, n_shared).T @ coupling
         reduced = gradient[:n_shared] - slope.ravel() @ coupling
-        return Sums(value, own_gain, reduced, information, self.is_member.sum(axis=1), moments)
+        apart = np.nan_to_num(apart) + tau[model.copied_at][..., None] * np.eye(apart.shape[-1])
+        return Sums(value, own_gain, reduced, information, self.is_member.sum(axis=1), moments, apart)
 
     def decide(self, model: Model, totals: Sums, max_passes: int) -> None:
         """Given the sums of all shards, accept the trial point and plan the next step, or shorten the last."""
@@ -224,9 +239,14 @@ class Search:
         self.pool_sizes = self.shared_pools.sum(axis=1)
         self.pool_sizes[self.own_pools] = totals.pool_sizes
         gain += totals.own_gain
-
-        if self.learns_sds and gain < NEAR_MODE:
-            squares = self.shared_pools @ ((self.point[shared] + step) ** 2 + np.diag(self.shared_covariance))
+        # The covariance so far is that of each unknown's mean over its copies. A single copy also scatters around it.
+        at, self.scatter = model.copied_at, np.zeros_like(self.shared_covariance)
+        others = model.unknowns["copies"][at][..., None] - 1
+        self.scatter[at[..., None], at[:, None]] = others * np.linalg.inv(totals.apart)
+
+        if self.learns_sds and gain < NEAR_MODE and self.passes < model.sd_passes:
+            variances = np.diag(self.shared_covariance) + np.diag(self.scatter)
+            squares = self.shared_pools @ ((self.point[shared] + step) ** 2 + variances)
             spread = np.outer(*[np.append(1, step)] * 2)
             spread[1:, 1:] += self.shared_covariance * free
             squares[self.own_pools] = np.einsum("gij,ij->g", totals.pool_moments, spread)
@@ -248,7 +268,7 @@ class Search:
         """The diagonal of the inverse negative Hessian of the whole study's log posterior."""
         loadings = self._loadings()
         through_shared = (loadings @ self.shared_covariance * loadings).sum(axis=1)
-        return through_shared + np.pad(np.einsum("bii->bi", self.own_covariance).ravel(), (loadings.shape[1], 0))
+        return through_shared + np.append(np.diag(self.scatter), np.einsum("bii->bi", self.own_covariance))
 
     def own_parts(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For equally many own unknowns a block: their covariances given the shared ones, and loadings on those."""
@@ -267,4 +287,8 @@ class Search:
         block, place = np.divmod(chosen - loadings.shape[-1], self.own_covariance.shape[-1])
         together = (block[..., None] == block[..., None, :]) & (block[..., None] >= 0)
         within = self.own_covariance[np.maximum(block, 0)[..., None], place[..., None], place[..., None, :]]
-        return loadings @ self.shared_covariance @ loadings.mT + within * together
+        covariance = loadings @ self.shared_covariance @ loadings.mT + within * together
+        if self.scatter.any():
+            shared = np.minimum(chosen, len(self.scatter))
+            covariance += np.pad(self.scatter, (0, 1))[shared[..., None], shared[..., None, :]]
+        return covariance

@@ -13,6 +13,9 @@ from herdstats.operators.surveys import RATIOS, SHARES
 # A term that the variant lacks keeps its place, with a prior so tight that it stays at 0.
 SWITCHED_OFF = {"tau": 1e30, "pool": -1, "reported": False}
 
+# In a study of more years than this, runs of years with the same data are solved for as one. The result is the same.
+MAX_SEPARATE_YEARS = 30
+
 
 class Terms(NamedTuple):
     """By herd, sex and year: the intercept, slope, herd effect and period effects of each outcome."""
@@ -26,24 +29,29 @@ class RateModel(Model):
 
     Only the periods in which the study has counts get an effect of their own. All others rest on the prior alone, so
     those of one calendar month share a spare effect. Likewise a run of years with neither counts nor a winter index is
-    predicted once, for ``n_years``. A stray year far from the rest thus costs no more than one next to them.
+    predicted once, for ``n_years``. A stray year far from the rest thus costs no more than one next to them. Nor do the
+    centuries through which a mistyped date stretches a history: their equal years are ``copies`` of one.
+
+    A year has the first ``n_occasions`` of its months, if the settings name so many, and otherwise all.
     """
 
     tolerance = 1e-14
+    merges_years = True
+    couples_periods = False
 
     def __init__(self, family: RateFamily, shard: Shard):
         given, variant = shard.settings, shard.settings["model_variant"]
         by_sex, by_winter = (family.monthly and switch in variant for switch in (SEX_SWITCH, WINTER_SWITCH))
         n_outcomes, n_sexes = len(family.outcomes), len(SEXES) if by_sex else 1
         self.n_months = len(MONTHS) if family.monthly and family.period_switch in variant else 1
-        self.dau_ids = shard.herds["dau_id"]
-        self.periods = np.unique([month["month"] * self.n_months // len(MONTHS) for month in given["months"]])
+        self.dau_ids, self.n_occasions = shard.herds["dau_id"], given.get("n_occasions", len(MONTHS))
+        self._choose_periods(given["months"], self.merges_years and not by_winter)
         self._choose_years(shard, by_winter)
         levels = self._choose_levels()
 
         herd, cells = shard.rows("cells")
         counts = np.zeros((n_outcomes + 1, n_sexes, len(shard), len(levels)))
-        period = np.searchsorted(self.periods, cells["month"] * self.n_months // len(MONTHS))
+        period = np.searchsorted(self.periods, self._period_of(cells["month"]))
         for outcome, layer in enumerate(counts):
             np.add.at(layer, ((cells["sex"] - 1) % n_sexes, herd, period), cells[f"count_{outcome}"])
         self.at_risk = counts.sum(axis=0).swapaxes(0, 1)[..., self.calendar]
@@ -53,8 +61,9 @@ class RateModel(Model):
 
         fixed, herds, periods = self._describe(family, given, n_sexes, np.isin(np.arange(len(shard)), herd), levels)
 
-        # Eliminate the factor with more levels. Herds are the blocks whenever a study spans shards.
-        swapped = given["n_shards"] == 1 and len(periods) > len(herds)
+        # Eliminate the factor with more levels, but periods only in a whole study and if each stands on its own.
+        is_copied = periods["copies"][:, 0] > 1
+        swapped = given["n_shards"] == 1 and len(periods) > len(herds) and not (self.couples_periods or is_copied.any())
         across, blocks = (herds, periods) if swapped else (periods, herds)
         if swapped:
             counts, features = counts.mT, features.mT
@@ -64,16 +73,33 @@ class RateModel(Model):
         self.cuts = [len(fixed), len(fixed) + len(across)]
         self.fixed_at, *factors = np.split(np.arange(self.unknowns.size).reshape(-1, n_outcomes), self.cuts)
         self.herd_at, self.period_at = factors if swapped else reversed(factors)
+        self.copied_at = self.period_at[is_copied]
+
+    def _choose_periods(self, months: list[dict], may_merge: bool) -> None:
+        """Set the ``first_years`` of the study's runs of equal years, their ``copies``, and those years' ``periods``."""
+        numbers, marks = (np.array([month[name] for month in months]) for name in ("month", "mark"))
+        years, year = np.unique(numbers // len(MONTHS), return_inverse=True)
+        year_marks, is_first = np.zeros(len(years), np.int64), np.ones(len(years), bool)
+        np.bitwise_xor.at(year_marks, year, marks)
+        if may_merge and len(years) > MAX_SEPARATE_YEARS:
+            is_first[1:] = (np.diff(years) > 1) | (year_marks[1:] != year_marks[:-1])
+        self.first_years, self.copies = years[is_first], np.diff(np.flatnonzero(is_first), append=len(years))
+        self.periods = np.unique(self._period_of(numbers))
+
+    def _period_of(self, months: np.ndarray) -> np.ndarray:
+        year, month = np.divmod(months, len(MONTHS))
+        first_year = self.first_years[np.searchsorted(self.first_years, year, "right") - 1]
+        return first_year * self.n_months + month * self.n_months // len(MONTHS)
 
     def _choose_years(self, shard: Shard, by_winter: bool) -> None:
         """Set the ``years`` to predict, the ``n_years`` that each stands for, and each herd's ``wsi`` in them."""
-        distinct = np.unique(self.periods // self.n_months)
+        distinct, copies = self.first_years, self.copies
         if by_winter:
             herd, winters = shard.rows("winters")
             needed = (winters["yr"] >= distinct[0]) & (winters["yr"] <= distinct[-1])
-            distinct = np.union1d(distinct, winters["yr"][needed])
-        self.years = np.union1d(distinct, distinct[:-1] + 1)
-        self.n_years = np.diff(self.years, append=self.years[-1] + 1)
+            distinct, copies = np.union1d(distinct, winters["yr"][needed]), 1
+        edges = np.union1d(distinct, distinct + copies)
+        self.years, self.n_years = edges[:-1], np.diff(edges)
         self.wsi = np.full((len(shard), len(self.years)), np.nan if by_winter else 0.0)
         if by_winter:
             self.wsi[herd[needed], np.searchsorted(self.years, winters["yr"][needed])] = winters["wsi"][needed]
@@ -108,7 +134,9 @@ class RateModel(Model):
         slope = term("wsi_eff", 1, WINTER_SWITCH, tau=slope_tau, reported=on_survival)
         herd_fields = {"dau_id": self.dau_ids[:, None], "pool": outcome, "reported": has_herd[:, None]}
         period_pool = (month + 1) * n_outcomes + outcome
-        period_fields = {"yr": year, "pool": period_pool, "reported": has_period[:, None]}
+        copies = np.ones_like(year)
+        copies[has_period] = self.copies[np.searchsorted(self.first_years, year[has_period])]
+        period_fields = {"yr": year, "pool": period_pool, "reported": has_period[:, None], "copies": copies}
         herds = term("dau_eff", len(has_herd), family.herd_switch, **herd_fields)
         periods = term(family.period_term, len(has_period), family.period_switch, **period_fields)
         period_sds = term(family.period_sd, n_months)
@@ -117,17 +145,22 @@ class RateModel(Model):
         self.sds = np.concatenate([term("sd_dau", 1), period_sds]).ravel()
         return np.concatenate([intercepts, slope]), herds, periods
 
+    def _logits(self, point: np.ndarray) -> np.ndarray:
+        (n_fixed, n_levels), values = self.cuts, point.reshape(-1, len(self.counts)).T
+        effects = values[:, None, None, n_fixed:n_levels] + values[:, None, n_levels:, None]
+        return (values[:, :n_fixed] @ self.features.reshape(n_fixed, -1)).reshape(self.counts.shape) + effects
+
     def derivatives(self, point: np.ndarray) -> Derivatives:
+        return self._multinomial(self._logits(point), self.counts, self.trials)
+
+    def _multinomial(self, logits: np.ndarray, counts: np.ndarray, trials: np.ndarray) -> Derivatives:
         # Axes: f and g features, k and l outcomes, s sexes, b blocks, a levels of the other factor.
-        (n_outcomes, _, n_blocks, _), (n_fixed, n_levels) = self.counts.shape, self.cuts
-        values, design = point.reshape(-1, n_outcomes).T, self.features.reshape(n_fixed, -1)
-        effects = values[:, None, None, n_fixed:n_levels] + values[:, None, n_levels:, None]
-        logits = (values[:, :n_fixed] @ design).reshape(self.counts.shape) + effects
-        odds = np.exp(logits)
+        (n_outcomes, _, n_blocks, _), (n_fixed, n_levels) = counts.shape, self.cuts
+        design, odds = self.features.reshape(n_fixed, -1), np.exp(logits)
         total = 1 + odds.sum(axis=0)
         rates = odds / total
-        expected = self.trials * rates
-        residuals = self.counts - expected
+        expected = trials * rates
+        residuals = counts - expected
         pooled = residuals.sum(axis=1)
         gradient = [residuals.reshape(n_outcomes, -1) @ design.T, pooled.sum(axis=1), pooled.sum(axis=2)]
 
@@ -140,12 +173,14 @@ class RateModel(Model):
         shared[n_fixed:, :, :n_fixed] = shared[:n_fixed, :, n_fixed:].transpose(2, 3, 0, 1)
         np.einsum("akal->akl", shared)[n_fixed:] = np.einsum("klba->akl", crossed)
         cross = np.concatenate([np.einsum("fklsba->bkfl", weighted), crossed.transpose(2, 0, 3, 1)], axis=2)
+        shared = shared.reshape(self.n_shared, -1)
         return Derivatives(
-            np.vdot(self.counts, logits) - np.vdot(self.trials, np.log(total)),
+            np.vdot(counts, logits) - np.vdot(trials, np.log(total)),
             np.concatenate(gradient, axis=1).T.ravel(),
-            shared.reshape(self.n_shared, -1),
+            shared,
             cross.reshape(n_blocks, n_outcomes, -1),
             np.einsum("klba->bkl", crossed),
+            shared[self.copied_at[..., None], self.copied_at[:, None]],
         )
 
     def _terms_at(self, n_months: int) -> np.ndarray:
@@ -154,7 +189,7 @@ class RateModel(Model):
         terms = np.empty((len(self.wsi), len(self.fixed_at) - 1, len(self.years), 3 + n_months, n_outcomes), int)
         terms[..., 0, :], terms[..., 1, :] = self.fixed_at[:-1, None], self.fixed_at[-1]
         terms[..., 2, :] = self.herd_at[:, None, None]
-        terms[..., 3:, :] = self.period_at[self.calendar]
+        terms[..., 3:, :] = self.period_at[self.calendar[:, :n_months]]
         return terms
 
     def _terms(self, search: Search, n_months: int) -> Terms:
@@ -183,14 +218,14 @@ class RateModel(Model):
 
     def _table(self, names: tuple[str, ...], estimates: np.ndarray, errors: np.ndarray) -> dict[str, np.ndarray]:
         """Columns from arrays by herd, sex, year, month and quantity."""
-        keys = np.ix_(self.dau_ids, SEXES, self.years, MONTHS)
+        keys = np.ix_(self.dau_ids, SEXES, self.years, MONTHS[: self.n_occasions])
         columns = dict(zip(("dau_id", "sex", "yr", "mon"), keys), n_years=self.n_years[:, None])
         for name, estimate, error in zip(names, np.moveaxis(estimates, -1, 0), np.moveaxis(errors, -1, 0)):
             columns |= {name: estimate, f"{name}_se": error}
         return columns
 
     def monthly(self, search: Search) -> dict[str, np.ndarray]:
-        rates, log_errors = self._by_period(self._terms(search, len(MONTHS)))
+        rates, log_errors = self._by_period(self._terms(search, self.n_occasions))
         return self._table(FATES, rates, rates * log_errors)
 
     def _by_period(self, terms: Terms) -> tuple[np.ndarray, np.ndarray]:
@@ -201,12 +236,12 @@ class RateModel(Model):
         return rates, errors.reshape(rates.shape)
 
     def annual(self, search: Search) -> dict[str, np.ndarray]:
-        return self._annual(self._terms(search, len(MONTHS)))
+        return self._annual(self._terms(search, self.n_occasions))
 
     def _annual(self, terms: Terms) -> dict[str, np.ndarray]:
         rates, log_gradients, standard_errors = self._predict(terms)
         alive_before = np.cumprod(np.insert(rates[..., :-1, :1], 0, 1, axis=-2), axis=-2)
-        # The ways in which a year can end: alive after December, or dead of some cause in some month.
+        # The ways in which a year can end: alive after its last month, or dead of some cause in some month.
         endings = alive_before * rates
         endings[..., :-1, 0] = 0
         annual = endings.sum(axis=-2, keepdims=True)
@@ -223,6 +258,52 @@ class RateModel(Model):
         return self._table((*SHARES, *RATIOS), values, standard_errors(gradients.swapaxes(-3, -2))[..., None, :])
 
 
+class OpenDeathModel(RateModel):
+    """A survival model that also scores ``deaths`` of any cause in any month of a spell, as ln(1 - product of s).
+
+    Around a point, such a term acts like a negative number of survivors in each of its months, plus a curvature along
+    the gradient of that product. The latter ties months together, but never two herds. It can also give the posterior
+    several modes, between which the sds swing for ever, so they are held where they are after ``sd_passes``.
+    """
+
+    sd_passes = 600
+
+    def __init__(self, family: RateFamily, shard: Shard):
+        self.herd, deaths = shard.rows("deaths")
+        lengths = deaths["end"] - deaths["start"] + 1
+        self.couples_periods = len(lengths) > 0
+        super().__init__(family, shard)
+        self.n_deaths, self.spell = deaths["n_deaths"], np.repeat(np.arange(len(lengths)), lengths)
+        months = deaths["start"][self.spell] + np.arange(len(self.spell)) - np.searchsorted(self.spell, self.spell)
+        sexes = (deaths["sex"] - 1) % len(self.trials)
+        self.cells = sexes[self.spell], self.herd[self.spell], np.searchsorted(self.periods, self._period_of(months))
+
+    def derivatives(self, point: np.ndarray) -> Derivatives:
+        if not self.couples_periods:
+            return super().derivatives(point)
+        logits, (n_fixed, n_levels) = self._logits(point), self.cuts
+        odds = np.exp(logits[:, *self.cells])
+        log_s = -np.log1p((1 + odds[1:].sum(axis=0)) / odds[0])
+        survival_odds = 1 / np.expm1(-np.bincount(self.spell, log_s))
+
+        survivors, counts = np.zeros_like(self.trials), self.counts.copy()
+        np.add.at(survivors, self.cells, -(self.n_deaths * survival_odds)[self.spell])
+        counts[0] += survivors
+        parts = self._multinomial(logits, counts, self.trials + survivors)
+        certain = np.vdot(self.counts, logits) - np.vdot(self.trials, np.log1p(np.exp(logits).sum(axis=0)))
+
+        by_logit = np.eye(len(odds))[0] - (odds / (1 + odds.sum(axis=0))).T
+        slopes = np.zeros((len(self.n_deaths), n_levels, len(odds)))
+        np.add.at(slopes[:, :n_fixed], self.spell, self.features[:, *self.cells].T[..., None] * by_logit[:, None])
+        np.add.at(slopes, (self.spell, n_fixed + self.cells[-1]), by_logit)
+        by_herd, by_shared = slopes[:, n_fixed:].sum(axis=1), slopes.reshape(len(slopes), -1)
+        curvature = (self.n_deaths * survival_odds * (1 + survival_odds))[:, None]
+        np.add.at(parts.cross, self.herd, (curvature * by_herd)[..., None] * by_shared[:, None])
+        np.add.at(parts.own, self.herd, (curvature * by_herd)[..., None] * by_herd[:, None])
+        shared = parts.shared + by_shared.T @ (curvature * by_shared)
+        return parts._replace(value=certain - self.n_deaths @ np.log1p(survival_odds), shared=shared)
+
+
 class SpellModel(Model):
     """Known-fate survival by sex and winter, scored on whole spells: a death may lie anywhere in its spell."""
 

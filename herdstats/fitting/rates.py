@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from herdstats.fitting.rate_model import RateModel, SpellModel
+from herdstats.fitting.rate_model import OpenDeathModel, RateModel, SpellModel
 from herdstats.fitting.shards import (
     COMMON_TABLES,
     NODES_SCHEMA,
@@ -32,7 +32,7 @@ from herdstats.models import (
     choose_variants,
 )
 from herdstats.operators.distribution import join_splittable
-from herdstats.operators.exposure import CELL, OUTCOME_STATES, winter_values, with_winter
+from herdstats.operators.exposure import CELL, OUTCOME_STATES, certain_counts, open_deaths, winter_values, with_winter
 from herdstats.operators.surveys import CLASS_COUNTS, RATIOS, SHARES
 from herdstats.sources.workspace import checkpointed, scratch_table
 
@@ -49,7 +49,8 @@ FIXED_VARIANTS = tuple(
 
 def _as_counts(rows: DataFrame, outcomes: Iterable[Column], sample_size: str) -> DataFrame:
     counts = (count.alias(f"count_{at}") for at, count in enumerate(outcomes))
-    return rows.select("study_id", *CELL, *counts, F.col(sample_size).alias("sample_size"))
+    marks = [name for name in rows.columns if name == "open_spells"]
+    return rows.select("study_id", *CELL, *counts, F.col(sample_size).alias("sample_size"), *marks)
 
 
 def survival_counts(cells: DataFrame, family: RateFamily) -> DataFrame:
@@ -87,28 +88,36 @@ def rate_shards(
     winter_index: DataFrame | None = None,
     herds_per_shard: int = HERDS_PER_SHARD,
     min_shards: int = 1,
+    deaths: DataFrame | None = None,
 ) -> DataFrame:
     """Pack counts into shards. Given ``herds``, those of a study that have no counts get predictions too.
 
     ``cells_without_wsi`` says for each study how many of its cells ``winter_index`` does not cover. Where herds are
-    numbered within their study, the winter index needs a ``study_id`` too.
+    numbered within their study, the winter index needs a ``study_id`` too. ``deaths`` are the ``open_deaths`` that the
+    counts leave out.
     """
     outcomes = [name for name in counts.columns if name.startswith("count_")]
     month = (F.col("yr") * len(MONTHS) + F.col("mon") - 1).alias("month")
+    # Years with the same marks have the same data.
+    mark = F.bit_xor(F.xxhash64(*counts.drop("study_id", "yr").columns)).alias("mark")
     counts = counts.withColumn("wsi", F.lit(None)) if winter_index is None else with_winter(counts, winter_index)
     counts = checkpointed(counts.select("*", month))
     months = counts.groupBy("study_id", "month").agg(
+        mark,
         F.collect_set("sex").alias("sexes"),
         *(F.sum(name).alias(name) for name in (*outcomes, "sample_size")),
         F.count_if(F.col("wsi").isNull()).alias("cells_without_wsi"),
     )
     studies = months.groupBy("study_id").agg(
-        F.collect_list(F.struct("month", F.array(*outcomes).alias("counts"))).alias("months"),
+        F.collect_list(F.struct("month", "mark", F.array(*outcomes).alias("counts"))).alias("months"),
         F.array_distinct(F.flatten(F.collect_set("sexes"))).alias("sexes"),
         F.array(*map(F.sum, outcomes)).alias("totals_by_outcome"),
         *(F.sum(name).alias(name) for name in ("sample_size", "cells_without_wsi")),
     )
     rows = counts.groupBy("study_id", "dau_id").agg(F.collect_list(F.struct("sex", "month", *outcomes)).alias("cells"))
+    if deaths is not None:
+        spells = F.collect_list(F.struct("sex", "start", "end", "n_deaths")).alias("deaths")
+        rows = rows.join(deaths.groupBy("study_id", "dau_id").agg(spells), ["study_id", "dau_id"], "left")
     if herds is not None:
         rows = herds.select("study_id", "dau_id").join(rows, ["study_id", "dau_id"], "left")
     if winter_index is not None:
@@ -118,6 +127,14 @@ def rate_shards(
     return into_shards(rows, studies, herds_per_shard, min_shards)
 
 
+def open_death_shards(
+    tracks: DataFrame, family: RateFamily, herds: DataFrame, winter_index: DataFrame, herds_per_shard: int = HERDS_PER_SHARD
+) -> DataFrame:
+    """``rate_shards`` of tracks with an ``open_death``, whose month and cause the fit then leaves open."""
+    counts = survival_counts(certain_counts(tracks), family)
+    return rate_shards(counts, herds, winter_index, herds_per_shard, deaths=open_deaths(tracks))
+
+
 def _for_each(shards: DataFrame, family: RateFamily, variants: Iterable[str] | None) -> DataFrame:
     return shards.withColumn("model_variant", F.explode(F.lit(list(choose_variants(variants, family.variants)))))
 
@@ -138,10 +155,14 @@ def skipped_fits(shards: DataFrame, family: RateFamily, variants: Iterable[str]
     return every_fit.filter(lacks_winters()).select(*FIT, "cells_without_wsi")
 
 
+def _model_of(shards: DataFrame) -> type[RateModel]:
+    return OpenDeathModel if "deaths" in shards.schema["herds"].dataType.elementType.names else RateModel
+
+
 def fit_rates(shards: DataFrame, family: RateFamily, tables: Sequence[str], keys: Sequence[str] = FIT) -> DataFrame:
     """Fit shards that have a ``model_variant``. Their own ``tables`` are monthly, annual and composition."""
     schemas = _schemas(family)
-    return fit(shards, keys, partial(RateModel, family), {name: schemas[name] for name in tables})
+    return fit(shards, keys, partial(_model_of(shards), family), {name: schemas[name] for name in tables})
 
 
 def survival_tables(shards: DataFrame, family: RateFamily) -> dict[str, DataFrame]:
@@ -152,11 +173,12 @@ def survival_tables(shards: DataFrame, family: RateFamily) -> dict[str, DataFram
     sizes = {"n_intervals": F.col("sample_size"), "n_deaths": F.col("sample_size") - F.col("totals_by_outcome")[0]}
     keys = [*FIT, *sizes]
     fits = scratch_table(fit_rates(shards.withColumns(sizes), family, ["nodes", "monthly", "annual"], keys))
+    settled = F.col("converged") & (F.col("passes") < _model_of(shards).sd_passes)
     return {
         "parameters": table_of(fits, keys, "nodes").select(*FIT, *NODE_COLUMNS, "estimate", "se", *sizes),
         "monthly_rates": table_of(fits, FIT, "monthly"),
         "annual_rates": table_of(fits, FIT, "annual"),
-        "convergence": convergence(fits, FIT),
+        "convergence": convergence(fits, FIT, settled.alias("sds_settled")),
     }
 
 

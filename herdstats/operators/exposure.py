@@ -44,6 +44,33 @@ def spell_counts(animal_tracks: DataFrame) -> DataFrame:
     return spells(by_herd(animal_tracks)).groupBy(*STRATUM, "start", "end", died).agg(F.count("*").alias("n_spells"))
 
 
+def certain_counts(animal_tracks: DataFrame) -> DataFrame:
+    """``exposure_counts`` of tracks that may have an ``open_death``: one of any cause, from ``start`` to ``end``.
+
+    From that start on, an animal counts as at risk but has no outcome. ``open_spells`` tells such cells apart.
+    """
+    spell = F.when(F.col("month") >= F.col("open_death.start"), F.col("open_death"))
+    spell_hash = F.when(spell.isNotNull(), F.xxhash64(spell).cast("decimal(20, 0)"))
+    intervals = risk_intervals(by_herd(animal_tracks)).withColumn("to_state", F.when(spell.isNull(), F.col("to_state")))
+    return intervals.groupBy(*CELL, "study_id").agg(*outcome_counts(), F.sum(spell_hash).alias("open_spells"))
+
+
+def open_deaths(animal_tracks: DataFrame) -> DataFrame:
+    """How many animals of each herd and sex share the ``start`` and ``end`` of their ``open_death``."""
+    died = animal_tracks.select(*STRATUM, "open_death.*").dropna(subset="start")
+    return died.groupBy(*died.columns).agg(F.count("*").alias("n_deaths"))
+
+
+def in_season(cells: DataFrame, first_month: int, n_occasions: int) -> DataFrame:
+    """The calendar cells of a season's months. ``mon`` counts its occasions, and ``yr`` is that of its last one."""
+    if first_month not in MONTHS or n_occasions not in MONTHS:
+        raise ValueError(f"A season cannot have {n_occasions} occasions from month {first_month}")
+    occasion = F.pmod(F.col("mon") - first_month, F.lit(len(MONTHS))) + 1
+    ends_next_year = F.col("mon") + n_occasions - occasion > len(MONTHS)
+    renumbered = cells.withColumns({"mon": occasion, "yr": F.col("yr") + ends_next_year.cast("int")})
+    return renumbered.filter(F.col("mon") <= n_occasions)
+
+
 def annual_rates(
     monthly: DataFrame, keys: Sequence[str], totals: Sequence[Column] = (), months: int = 12
 ) -> DataFrame:

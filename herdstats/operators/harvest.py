@@ -86,3 +86,12 @@ def harvest_progress(unit_totals: DataFrame, game_units: DataFrame) -> DataFrame
         (F.col("n_units") - F.col("n_reporting")).cast("int").alias("units_missing"),
         all_present(HARVESTS.values()).alias("complete"),
     )
+
+
+def with_plans(yearly: DataFrame, plans: DataFrame, herds: DataFrame, last_observed_yr: int) -> DataFrame:
+    """``yearly_harvest`` up to a year, and after it the usable ``plans`` by herd, year, age and sex, which add up."""
+    plans = plans.select("dau_id", F.col("yr").cast("int"), "age", "sex", F.col("harvested").cast("long"))
+    for requirement in _requirements().values():
+        plans = plans.filter(requirement)
+    planned = yearly_harvest(plans.join(herds.select("dau_id", "study_id"), "dau_id"))
+    return yearly.filter(F.col("yr") <= last_observed_yr).unionByName(planned.filter(F.col("yr") > last_observed_yr))

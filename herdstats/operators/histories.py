@@ -71,6 +71,12 @@ def tracks(seen: DataFrame, placed: DataFrame, year_start_month: int = 1) -> Dat
     return seen.join(modelled, "animal_id").withColumns({"months": months, "final_state": state}).drop("death")
 
 
+def death_spell() -> Column:
+    """The months ``start`` to ``end`` that lead from a track's last sighting alive to its death; null without both."""
+    died = (F.col("final_state") != ALIVE) & (F.size("months") > 1)
+    return F.when(died, F.struct((F.element_at("months", -2) + 1).alias("start"), F.array_max("months").alias("end")))
+
+
 def by_herd(animal_tracks: DataFrame) -> DataFrame:
     """Bring each herd's tracks together, so that counts over their many months add up before any shuffle.
 

@@ -15,16 +15,20 @@ from herdstats.models import (
     ADULT,
     AGE_LABELS,
     COMPOSITION,
+    DEAD_UNKNOWN,
     FATES,
     JUVENILE,
     KNOWN_FATE,
     MULTISTATE,
     RATE_FAMILIES,
     SEX_AND_WINTER,
+    SURVIVAL_FAMILIES,
+    SURVIVAL_VARIANTS,
     RateFamily,
+    choose_families,
     choose_variants,
 )
-from herdstats.operators import checks, exposure
+from herdstats.operators import checks, exposure, histories
 from herdstats.operators.distribution import join_splittable
 from herdstats.operators.surveys import RATIOS, VALID, with_verdict
 from herdstats.plans.inputs import Inputs
@@ -36,6 +40,7 @@ RANGE_POOLING_SD = 0.5
 # The range-wide model is a single fit, so its herds are always dealt over several tasks.
 RANGE_SHARDS = 8
 
+FAMILY_FIT = ("study_id", "model_family", "model_variant")
 FULLEST_SURVIVAL = "feSex_mreTime_dreSpace_wsi"
 AGE_CLASS_VARIANT = "feSex_mreTime_dreSpace_nCov"
 
@@ -66,8 +71,7 @@ def for_each_family(
     families: Sequence[str] | None = None,
 ) -> dict[str, DataFrame]:
     """Analyse the shards of the ``families``, by default all, under those of the variants that each has."""
-    names = choose_variants(families, tuple(family.name for family in RATE_FAMILIES))
-    chosen = [family for family in RATE_FAMILIES if family.name in names]
+    chosen = choose_families(families, RATE_FAMILIES)
     variants = choose_variants(variants, tuple(dict.fromkeys(name for family in chosen for name in family.variants)))
     wanted = {family: own for family in chosen if (own := [name for name in variants if name in family.variants])}
     if KNOWN_FATE in wanted and MULTISTATE in wanted:
@@ -79,13 +83,16 @@ def for_each_family(
     return stack_families(inputs.spark, wanted, run)
 
 
-def fit_variants(inputs: Inputs, variants: Sequence[str], family: RateFamily) -> dict[str, DataFrame]:
-    """The ``survival_tables`` of the exposure counts under the variants, and the ``skipped_fits``."""
-    shards = family_shards(inputs, family)
+def _fit_shards(shards: DataFrame, variants: Sequence[str], family: RateFamily) -> dict[str, DataFrame]:
     tables = rates.survival_tables(rates.with_variants(shards, family, variants), family)
     return tables | {"skipped_fits": rates.skipped_fits(shards, family, variants)}
 
 
+def fit_variants(inputs: Inputs, variants: Sequence[str], family: RateFamily) -> dict[str, DataFrame]:
+    """The ``survival_tables`` of the exposure counts under the variants, and the ``skipped_fits``."""
+    return _fit_shards(family_shards(inputs, family), variants, family)
+
+
 def _fit_survival(
     inputs: Inputs, family: RateFamily, output_dir: str | None, variants: Sequence[str] | None
 ) -> DataFrame:
@@ -129,6 +136,81 @@ def fit_multistate(
     return _fit_survival(Inputs(spark, data_dir, year_start_month), MULTISTATE, output_dir, variants)
 
 
+def fit_uncertain_deaths(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    families: Sequence[str] | None = None,
+    variants: Sequence[str] | None = None,
+) -> DataFrame:
+    """Fit the survival models without guessing the month of a death found late, or the cause of an unexplained one.
+
+    Such a death may lie in any month since the animal was last heard. The multi-state family trusts the date of a
+    death only if its cause is known. ``families`` and ``variants`` default to all 32 models. Returns the
+    ``parameters`` with each study's numbers of such deaths, and writes the other tables of ``fit_known_fate``'s fits.
+    """
+    families, variants = choose_families(families, SURVIVAL_FAMILIES), choose_variants(variants, SURVIVAL_VARIANTS)
+    inputs = Inputs(spark, data_dir)
+    seen = histories.sightings(inputs.collar_checks).withColumn("is_unexplained", F.col("death.status") == DEAD_UNKNOWN)
+    tracks = checkpointed(histories.tracks(seen, inputs.placed_animals.select("animal_id", *histories.STRATUM)))
+    spell = histories.death_spell()
+    is_open = {KNOWN_FATE: spell.start < spell.end, MULTISTATE: spell.isNotNull() & F.col("is_unexplained")}
+
+    def fit(family: RateFamily) -> dict[str, DataFrame]:
+        opened = tracks.withColumn("open_death", F.when(is_open[family], spell))
+        shards = rates.open_death_shards(opened, family, inputs.herds, inputs.winter_index)
+        return _fit_shards(shards, variants, family)
+
+    fitted = stack_families(spark, families, fit)
+    doubts = tracks.groupBy("study_id").agg(
+        F.count_if(is_open[KNOWN_FATE]).alias("n_gap_deaths"), F.count_if(is_open[MULTISTATE]).alias("n_unknown_cause")
+    )
+    nodes = fitted["parameters"].select(*FAMILY_FIT, *NODE_COLUMNS, "estimate", "se")
+    fitted["parameters"] = join_splittable(nodes, doubts, ["study_id"])
+    return write_tables(output_folder(spark, output_dir, "fit_uncertain_deaths"), **fitted)["parameters"]
+
+
+def _supported(annual: DataFrame, counts: DataFrame, n_occasions: int = len(MONTHS)) -> DataFrame:
+    """The annual rates of herds, sexes and years with counts. Month effects need all the year's occasions counted."""
+    months = counts.groupBy("study_id", "yr").agg((F.count_distinct("mon") == n_occasions).alias("is_whole"))
+    counted = annual.join(counts, ["study_id", "dau_id", "sex", "yr"], "left_semi")
+    by_month = F.col("model_variant").contains(MULTISTATE.period_switch)
+    return join_splittable(counted, months, ["study_id", "yr"]).filter(F.col("is_whole") | ~by_month).drop("is_whole")
+
+
+def fit_seasonal_survival(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_month: int = 11,
+    n_occasions: int = 6,
+    families: Sequence[str] | None = None,
+    variants: Sequence[str] | None = None,
+) -> DataFrame:
+    """Fit the survival models over a season of ``n_occasions`` months from ``first_month``, by default the winter.
+
+    A season takes the year, and the winter index, of its last month. ``families`` and ``variants`` default to all 32
+    models. Returns the ``parameters`` together with the ``seasonal_rates``, whose terms are s, h and o, for the herds,
+    sexes and seasons that the data support. Also writes ``monthly_rates``, ``convergence`` and ``skipped_fits``.
+    """
+    families, variants = choose_families(families, SURVIVAL_FAMILIES), choose_variants(variants, SURVIVAL_VARIANTS)
+    inputs = Inputs(spark, data_dir)
+    inputs.exposure = checkpointed(exposure.in_season(inputs.exposure, first_month, n_occasions))
+    sizes = inputs.exposure.groupBy("study_id").agg(F.sum("at_risk").alias("n_intervals"))
+
+    def fit(family: RateFamily) -> dict[str, DataFrame]:
+        shards = family_shards(inputs, family).withColumn("n_occasions", F.lit(n_occasions))
+        tables = _fit_shards(shards, variants, family)
+        seasons = _supported(tables.pop("annual_rates"), inputs.exposure, n_occasions)
+        seasons = rates.by_kind(seasons, [*FIT, "dau_id", "yr", "sex"], rates.quantities(family))
+        tables["seasonal_rates"] = join_splittable(seasons, sizes, ["study_id"]).withColumnRenamed("kind", "term")
+        return {name: table.withColumnRenamed("mon", "mon_index") for name, table in tables.items()}
+
+    saved = write_tables(output_folder(spark, output_dir, "fit_seasonal"), **stack_families(spark, families, fit))
+    both = saved["parameters"].unionByName(saved["seasonal_rates"], allowMissingColumns=True)
+    return both.select(*FAMILY_FIT, *both.drop(*FAMILY_FIT, "n_deaths").columns)
+
+
 def fit_age_class_rates(
     spark: SparkSession,
     data_dir: str,
@@ -146,13 +228,10 @@ def fit_age_class_rates(
     cells = exposure.exposure_by_age(inputs.tracks, year_start_month).filter(F.col("age").isin(JUVENILE, ADULT))
     counts = checkpointed(rates.survival_counts(cells.withColumn("study_id", F.struct("study_id", "age")), MULTISTATE))
     shards = rates.with_variants(rates.rate_shards(counts), MULTISTATE, [variant])
-    keys, year = ["study_id", "sample_size"], ["study_id", "dau_id", "sex", "yr"]
+    keys, year = [*FIT, "sample_size"], ["study_id", "dau_id", "sex", "yr"]
     fits = scratch_table(rates.fit_rates(shards, MULTISTATE, ["nodes", "annual"], keys))
 
-    annual = table_of(fits, keys, "annual").join(counts, year, "left_semi")
-    if MULTISTATE.period_switch in variant:
-        months = counts.groupBy("study_id", "yr").agg(F.count_distinct("mon").alias("n_months"))
-        annual = join_splittable(annual, months.filter(F.col("n_months") == len(MONTHS)), ["study_id", "yr"])
+    annual = _supported(table_of(fits, keys, "annual"), counts)
     unused = dict.fromkeys(("outcome", "mon"), F.lit(None).cast("int"))
     annual = rates.by_kind(annual, [*year, "sample_size"], FATES).withColumns({"term": F.col("kind"), **unused})
 

@@ -149,10 +149,14 @@ def _normal(value: float, mean: float, variance: float, lower: float = -math.inf
 
 
 class PopulationPosterior:
-    """The log posterior of one study's ready herds, as a function of a dict of nodes."""
+    """The log posterior of one study's ready herds, as a function of a dict of nodes.
 
-    def __init__(self, folder: str, study_id: int, estimates: pd.DataFrame | None = None):
+    Given a year that harvests are ``observed_to``, herds run a year longer and process errors are standardised.
+    """
+
+    def __init__(self, folder: str, study_id: int, estimates: pd.DataFrame | None = None, observed_to=math.inf):
         herds = table(folder, "check_population_inputs").query("ready and study_id == @study_id")
+        self.observed_to, herds = observed_to, herds.assign(last_yr=herds.last_yr + (observed_to < math.inf))
         self.herds = {herd.dau_id: herd for herd in herds.merge(table(folder, "herds")).itertuples()}
         self.harvest = table(folder, "harvest_totals").set_index(["dau_id", "yr", "age", "sex"]).harvested.to_dict()
         priors = table(folder, "rate_priors").query("study_id == @study_id")
@@ -170,7 +174,8 @@ class PopulationPosterior:
     def _prior(self, values: dict, name: tuple) -> float:
         term, outcome, dau, yr, _, age, sex = name
         if term == "n":
-            return 0 if values[name] >= max(1, self.harvest.get((dau, yr, age, sex), 0)) else -math.inf
+            scored = self.harvest.get((dau, yr, age, sex), 0) * (yr <= self.observed_to)
+            return 0 if values[name] >= max(1, scored) else -math.inf
         if term == "r_mu":
             prior = self.priors["r", 3, 1]
             return _normal(values[name], math.log(prior.mean), 1 / prior.tau, -1, 2)
@@ -179,6 +184,9 @@ class PopulationPosterior:
             return _normal(values[name], prior.mean, 1 / prior.tau, 0, 1)
         return _normal(values[name], 0, values[sd_of(name)] ** 2, *((-5, 5) if term == "r_eff" else ()))
 
+    def _process(self, value: float, mean: float, variance: float) -> float:
+        return -((value - mean) ** 2) / variance / 2 if self.observed_to < math.inf else _normal(value, mean, variance)
+
     def _herd_year(self, values: dict, dau: int, yr: int) -> float:
         herd = self.herds[dau]
 
@@ -200,15 +208,16 @@ class PopulationPosterior:
             sizes = (herd.fawn_f, herd.fawn_m, herd.juv_f, herd.juv_m, herd.adult_f, herd.adult_m)
             total += sum(_normal(n(*group), size, 20 * size, 0) for group, size in zip(classes, sizes))
         else:
-            total += _normal(n(1, 1), 0.5 * r * n(3, 1), 0.5 * r * n(3, 1))
+            total += self._process(n(1, 1), 0.5 * r * n(3, 1), 0.5 * r * n(3, 1))
         for age, sex in classes[2:]:
-            size, taken, h = n(age, sex), self.harvest[dau, yr, age, sex], rates(age, sex)["h"]
-            total += math.lgamma(size + 1) - math.lgamma(taken + 1) - math.lgamma(size - taken + 1)
-            total += taken * math.log(h) + (size - taken) * math.log(1 - h)
+            size, taken, h = n(age, sex), self.harvest.get((dau, yr, age, sex)), rates(age, sex)["h"]
+            if taken is not None and yr <= self.observed_to:
+                total += math.lgamma(size + 1) - math.lgamma(taken + 1) - math.lgamma(size - taken + 1)
+                total += taken * math.log(h) + (size - taken) * math.log(1 - h)
             if yr > herd.first_yr:
                 left = n(age - 1, sex, yr - 1) + (age == 3) * n(3, sex, yr - 1) - self.harvest[dau, yr - 1, age, sex]
                 o = rates(age, sex, yr - 1)["o"]
-                total += _normal(size, left * (1 - o), abs(left * o * (1 - o) + 0.001))
+                total += self._process(size, left * (1 - o), abs(left * o * (1 - o) + 0.001))
         bucks_per_doe = (n(2, 2) + n(3, 2) + 0.001) / (n(2, 1) + n(3, 1) + 0.001)
         overall = {"n": sum(n(*group) for group in classes), "yf": r, "mf": bucks_per_doe}
         for seen in self.estimates[dau, yr]:

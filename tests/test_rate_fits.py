@@ -1,5 +1,6 @@
 """The survival and composition fits against dense, single-machine versions of the same models."""
 
+import tracemalloc
 from collections import defaultdict
 from itertools import product
 
@@ -9,9 +10,12 @@ import pytest
 from pytest import approx
 
 from herdstats.fitting import rates
+from herdstats.fitting.newton import Search
+from herdstats.fitting.rate_model import RateModel
 from herdstats.fitting.rates import FIT
-from herdstats.fitting.shards import table_of
+from herdstats.fitting.shards import Shard, table_of
 from herdstats.models import COMPOSITION, KNOWN_FATE, MULTISTATE
+from herdstats.operators import exposure
 from herdstats.plans import rate_fits
 from herdstats.plans.inputs import Inputs
 from tests.brute_force import (
@@ -311,3 +315,79 @@ def test_unusable_checks_and_invalid_surveys_are_reported(spark, fitted):
         invalid = table(source, "current_surveys").query("verdict != 'valid'")
         reported = rows(spark.read.parquet(str(output / "invalid_surveys")), "survey_id", "verdict")
         assert_same(reported, list(zip(invalid.survey_id, invalid.verdict)))
+
+
+def with_a_mistyped_year(spark, n_herds: int, year: int):
+    """The cells of herds with a death each, and of one animal that is heard in 2021 and once more in the year."""
+    tracks = [(1, dau, 1 + dau % 2, [2020 * 12, 2021 * 12 + dau % 9], 2 + dau % 2) for dau in range(n_herds)]
+    tracks.append((1, 0, 1, [2021 * 12 + 3, year * 12 + 4], 1))
+    schema = "study_id bigint, dau_id bigint, sex int, months array<int>, final_state int"
+    return exposure.exposure_counts(frame(spark, schema, tracks))
+
+
+@pytest.mark.parametrize("herds_per_shard, held", [(100, "NULL"), (2, "0.7D")])
+def test_equal_years_are_solved_as_one_with_the_same_result(spark, herds_per_shard, held):
+    variant, cells = "feSex_mreTime_dreSpace_nCov", with_a_mistyped_year(spark, 4, 2054)
+    shards = rates.rate_shards(rates.survival_counts(cells, MULTISTATE), herds_per_shard=herds_per_shard)
+    wanted = rates.with_variants(shards.selectExpr("*", f"double({held}) AS held_sds"), MULTISTATE, [variant])
+    fits = rates.fit_rates(wanted, MULTISTATE, ["nodes", "annual"]).cache()
+    (nodes,) = fits_by_key(table_of(fits, [], "nodes")).values()
+    assert len(fits.first().point) < len(nodes) / 5
+
+    cells = cells.toPandas().assign(wsi=0.0)
+    cells["counts"] = list(zip(cells.survived, cells.harvested, cells.other))
+    sds = {name: row["estimate"] for name, row in nodes.items() if row["se"] is None}
+    dense = DenseRates("ms", variant, cells).solve(sds)
+    assert set(nodes) == {*dense.nodes, *sds}
+    assert [nodes[name]["estimate"] for name in dense.nodes] == approx(dense.mode, abs=1e-6)
+    assert [nodes[name]["se"] ** 2 for name in dense.nodes] == approx(np.diag(dense.covariance), rel=1e-6)
+    if held == "NULL":
+        assert updated_sds(dict(zip(dense.nodes, dense.mode**2 + np.diag(dense.covariance)))) == approx(sds, rel=0.01)
+    annual = table_of(fits, [], "annual").toPandas().assign(wsi=0.0)
+    assert len(annual) == 4 * 2 * 35
+    for row in annual.query("yr in (2021, 2022, 2040)").itertuples():
+        values, errors = dense.predict(whole_year(row), annual_rates)
+        assert (row.s, row.h, row.s_se, row.h_se) == approx((*values[:2], *errors[:2]), rel=1e-5)
+
+
+def test_a_history_stretched_over_five_millennia_takes_little_memory(spark):
+    shards = rates.rate_shards(rates.survival_counts(with_a_mistyped_year(spark, 1000, 7021), MULTISTATE))
+    lead = rates.with_variants(shards, MULTISTATE, ["feSex_mreTime_dreSpace_nCov"]).filter("is_lead AND n_shards > 1")
+    (row,) = lead.toArrow().combine_chunks().to_batches()
+    tracemalloc.start()
+    model = RateModel(MULTISTATE, Shard(row))
+    search = Search(model, is_lead=True)
+    search.decide(model, search.measure(model), max_passes=1)
+    n_month_effects = (model.nodes(search)["term"] == "month_eff").sum()
+    model.monthly(search)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n_month_effects == 2 * (5001 * 12 + 4) and model.n_shared < 200 and peak < 300e6
+
+
+@pytest.mark.parametrize("first_month, n_occasions", [(11, 6), (3, 1)])
+def test_a_season_is_fitted_over_its_own_occasions(spark, tiny, tmp_path, first_month, n_occasions):
+    variants = ["cSex_cTime_cSpace_nCov", "feSex_mreTime_dreSpace_nCov", FULLEST]
+    result = rate_fits.fit_seasonal_survival(spark, tiny, str(tmp_path), first_month, n_occasions, variants=variants)
+    fits = fits_by_key(result.withColumnRenamed("mon_index", "mon"), "model_family", "model_variant")
+    # The last winter runs into a year that has no index yet.
+    skipped = set(pd.read_parquet(tmp_path / "skipped_fits").model_variant)
+    assert skipped == ({FULLEST} if first_month == 11 else set())
+    assert set(fits) == set(product(("kf", "ms"), set(variants) - skipped))
+    assert set(pd.read_parquet(tmp_path / "monthly_rates").mon_index) == set(range(1, n_occasions + 1))
+    occasions = {(first_month + at - 1) % 12 + 1: at + 1 for at in range(n_occasions)}
+    for (family, variant), nodes in fits.items():
+        cells = cells_of(tiny, family).query("mon in @occasions").drop(columns="wsi")
+        cells = cells.assign(yr=cells.yr + (cells.mon > [*occasions][-1]), mon=cells.mon.map(occasions))
+        cells = cells.merge(winters(tiny), how="left")
+        sds = {name: row["estimate"] for name, row in nodes.items() if row["se"] is None}
+        dense = DenseRates(family, variant, cells).solve(sds)
+        expected = dict(zip(dense.nodes, zip(dense.mode, np.diag(dense.covariance) ** 0.5)))
+        for season in cells.drop_duplicates(["dau_id", "sex", "yr"]).itertuples():
+            if "cTime" in variant or cells.mon[cells.yr == season.yr].nunique() == n_occasions:
+                predicted = zip(*dense.predict(whole_year(season)[:n_occasions], annual_rates))
+                for term, values in zip("sho" if family == "ms" else "s", predicted):
+                    expected[node(term, dau_id=season.dau_id, yr=season.yr, sex=season.sex)] = values
+        assert set(nodes) == {*expected, *sds} and {row["n_intervals"] for row in nodes.values()} == {cells.at_risk.sum()}
+        for name, values in expected.items():
+            assert (nodes[name]["estimate"], nodes[name]["se"]) == approx(values, rel=1e-5, abs=1e-6)
