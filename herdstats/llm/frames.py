@@ -3,7 +3,7 @@
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import partial
 
 import numpy as np
@@ -21,19 +21,21 @@ from herdstats.sources.workspace import scratch_table, temporary_tables
 # How many distinct keys a task counts by itself before it hands its counts to Spark.
 MAX_TALLY_KEYS = 2_000_000
 
-_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 
 def unused_name() -> str:
     """A name for a working column that no caller's column can have."""
     return f"_{uuid.uuid4().hex}"
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, an action's shuffle files are removed as soon as it ends."""
+    return unless_configured(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def staged(rows: DataFrame, store: Callable[[DataFrame], DataFrame] = scratch_table) -> DataFrame:
     """Compute rows once into a Parquet table in the shared folder, and release the shuffles that led to them."""
-    spark = rows.sparkSession
-    ship_package(spark)
-    with unless_configured(spark, _DROP_SHUFFLE_FILES):
+    ship_package(rows.sparkSession)
+    with releasing_shuffles(rows.sparkSession):
         return store(rows)
 
 

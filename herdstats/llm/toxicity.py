@@ -1,6 +1,7 @@
 """Toxicity scores from logistic regression over hashed word n-grams and skip-grams, trained by FTRL-Proximal.
 
-A feature's value is the root of its frequency in the text, scaled by how much more often toxic texts have it (Wang and
+All features are hashed into one vector of a fixed size, and the L1 penalty alone decides which keep a weight. A
+feature's value is the root of its frequency in the text, scaled by how unevenly toxic and clean texts have it (Wang and
 Manning, 2012), which lets a few telling words stand out from thousands of neutral ones even with few labels.
 """
 
@@ -15,8 +16,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from herdstats.llm.arrays import KeySet, from_lists, runs, sums, to_lists
-from herdstats.llm.frames import count_keys, staged, with_computed
+from herdstats.llm.arrays import from_lists, runs, sums, to_lists
+from herdstats.llm.frames import count_keys, releasing_shuffles, staging, with_computed
 from herdstats.llm.text import LOWER_ALPHANUMERIC, Chunk, Words, chunks
 from herdstats.llm.training import labelled_sample, logistic, train_in_shards
 
@@ -24,15 +25,15 @@ from herdstats.llm.training import labelled_sample, logistic, train_in_shards
 PATTERNS = ((0, 1), (0, 2), (0, 3))
 # Words also count as unigrams cut to these lengths in bytes, so that inflected forms share a weight.
 STEMS = (5, 7)
+# Single words have slots of their own, which the far more numerous pairs cannot crowd.
+WORD_SLOTS, PAIR_SLOTS = 1 << 20, 1 << 18
+SLOTS = WORD_SLOTS + PAIR_SLOTS
 
-# Features are used if toxic texts have them at least e times as often; at e**3 times their value is 1.
-_LEAST_LOG_RATIO, _UNIT_LOG_RATIO = 1.0, 3.0
-_PRIOR_TEXTS = 2.0
-_PAIR_VALUE = 0.4
-# Frequencies are per text of typical length. They have a floor, so that a long text cannot dilute a toxic passage away.
-_TYPICAL_WORDS, _FEWEST_WORDS, _LEAST_FREQUENCY = 400, 40, 0.25
-# A clean text's feature is only counted if so many leading bits of its hash are those of a toxic text's feature.
-_PREFIX_BITS = 26
+# A feature's scale is 1 if one class has it e**3 times as often as the other, after adding so many texts to both.
+_UNIT_LOG_RATIO, _PRIOR_TEXTS = 3.0, 2.0
+_PAIR_SCALE = 0.4
+# Frequencies are per text of typical length. Every text is padded, so that one word cannot make up most of it.
+_TYPICAL_WORDS, _PADDING_WORDS = 400, 40
 
 
 @dataclass(frozen=True)
@@ -66,75 +67,55 @@ class Ftrl:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The features that the L1 penalty left, with their weights."""
+    """The ``slots`` that the L1 penalty left, at most ``SLOTS`` and typically some hundreds, with their weights."""
 
-    features: KeySet
+    slots: np.ndarray
     weights: np.ndarray
     intercept: float
 
 
 def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each kind of feature: hashes, odd for pairs and even for single words, and the texts that they are in."""
+    """Each kind of feature: the slots of its occurrences, and the texts that they are in."""
     for hashes, at in ((words.hashes, slice(None)), *map(words.stems, STEMS)):
-        yield hashes & ~np.uint64(1), words.owners[at]
+        yield hashes.view(np.int64) & WORD_SLOTS - 1, words.owners[at]
     for hashes, at in map(words.windows, PATTERNS):
-        yield hashes | np.uint64(1), words.owners[at]
+        yield WORD_SLOTS + (hashes.view(np.int64) & PAIR_SLOTS - 1), words.owners[at]
 
 
-def _prefixes(features: DataFrame) -> np.ndarray:
-    """A bit set of the prefixes of all ``key`` values, which has the same size however many they are."""
-    prefix = F.shiftrightunsigned("key", 64 - _PREFIX_BITS)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (prefix % 64).cast("int"))
-    places, bits = features.groupBy(F.shiftright(prefix, 6)).agg(F.bit_or(bit)).toArrow().columns
-    prefixes = np.zeros((1 << _PREFIX_BITS) // 64, np.int64)
-    prefixes[places.to_numpy()] = bits.to_numpy()
-    return prefixes
-
-
-def _once_per_text(chunk: Chunk, _: int, prefixes: Broadcast | None = None) -> np.ndarray:
-    hashes, owners = map(np.concatenate, zip(*_features(chunk.words(LOWER_ALPHANUMERIC))))
-    if prefixes is not None:
-        prefix = (hashes >> np.uint64(64 - _PREFIX_BITS)).view(np.int64)
-        wanted = np.flatnonzero(prefixes.value[prefix >> 6] >> (prefix & 63) & 1)
-        hashes, owners = hashes[wanted], owners[wanted]
-    order = np.lexsort((owners, hashes))
-    return hashes[order[runs(hashes[order], owners[order])[0]]]
-
-
-def _present(known: KeySet, chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The known features that each text has, where each text's start, and the roots of their frequencies."""
+def _present(chunk: Chunk, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The slots, or the ``wanted`` ones, that each text has, where each text's start, and their frequencies' roots."""
     words, found = chunk.words(LOWER_ALPHANUMERIC), []
-    for hashes, owners in _features(words):
-        positions = known.positions(hashes)
-        found.append((owners << 32 | positions)[positions >= 0])
+    for slots, owners in _features(words):
+        found.append((owners << 32 | slots)[slice(None) if wanted is None else wanted[slots]])
     pairs = np.sort(np.concatenate(found))
     starts, counts = runs(pairs)
-    owners, features = pairs[starts] >> 32, pairs[starts] & 0xFFFFFFFF
-    lengths = np.maximum(words.counts[owners], _FEWEST_WORDS) / _TYPICAL_WORDS
-    frequencies = np.maximum(counts / lengths, _LEAST_FREQUENCY)
-    return features, np.searchsorted(owners, np.arange(len(chunk) + 1)), np.sqrt(frequencies)
-
+    owners, slots = pairs[starts] >> 32, pairs[starts] & 0xFFFFFFFF
+    frequencies = counts * (_TYPICAL_WORDS + _PADDING_WORDS) / (words.counts[owners] + _PADDING_WORDS)
+    return slots, np.searchsorted(owners, np.arange(len(chunk) + 1)), np.sqrt(frequencies)
 
-def _telling_features(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes and values of all features that several toxic texts have and clean ones have more rarely."""
-    toxic = staged(count_keys(sample.filter("label = 1"), _once_per_text).filter("count > 1").select("key", "count"))
-    candidates = sample.sparkSession.sparkContext.broadcast(_prefixes(toxic))
-    in_clean = count_keys(sample.filter("label = 0"), partial(_once_per_text, prefixes=candidates))
-    counts = toxic.toDF("key", "toxic").join(in_clean.select("key", F.col("count").alias("clean")), "key", "left")
 
+def _scales(sample: DataFrame) -> np.ndarray:
+    """Each slot's scale, by the log ratio of its shares of toxic and of clean texts. One text alone gives no ratio."""
+    texts, is_toxic = F.col("count"), F.col("group")
+    counts = count_keys(sample, lambda chunk, _: _present(chunk)[0], F.col("label").cast("int"))
+    counts = counts.groupBy("key").agg(F.sum(texts * is_toxic).alias("toxic"), F.sum(texts * (1 - is_toxic)).alias("clean"))
     share = sample.agg((F.count_if(F.col("label") == 1) + 1) / (F.count("*") + 2)).first()[0]
-    ratio = (F.col("toxic") / share + _PRIOR_TEXTS) / (F.zeroifnull("clean") / (1 - share) + _PRIOR_TEXTS)
-    value = (F.log(ratio) / _UNIT_LOG_RATIO) ** 2 * F.when(F.col("key") % 2 == 0, 1.0).otherwise(_PAIR_VALUE)
-    telling = counts.filter(F.log(ratio) >= _LEAST_LOG_RATIO).select("key", value).toArrow().sort_by("key")
-    candidates.destroy()
-    return telling[0].to_numpy(), telling[1].to_numpy()
+    ratio = (F.col("toxic") / share + _PRIOR_TEXTS) / (F.col("clean") / (1 - share) + _PRIOR_TEXTS)
+    scale = (F.log(ratio) / _UNIT_LOG_RATIO) ** 2 * F.when(F.col("key") < WORD_SLOTS, 1.0).otherwise(_PAIR_SCALE)
+    with releasing_shuffles(sample.sparkSession):
+        found = counts.filter("toxic + clean > 1").select(F.col("key").cast("int"), scale.cast("float")).toArrow()
+    scales = np.zeros(SLOTS, np.float32)
+    scales[found[0].to_numpy()] = found[1].to_numpy()
+    return scales
 
 
-def _encode(known: Broadcast, texts: pa.Array) -> Iterator[dict]:
-    features, values = known.value
-    for chunk in chunks(texts):
-        present, offsets, roots = _present(features, chunk)
-        yield {"features": to_lists(present, offsets), "values": to_lists(values[present] * roots, offsets)}
+def _learn(optimiser: Ftrl, scales: Broadcast, state: np.ndarray, examples: pa.Table, epoch: int) -> None:
+    waiting = examples["label"].to_numpy()
+    for chunk in chunks(examples["text"]):
+        labels, waiting = np.split(waiting, [len(chunk)])
+        slots, offsets, roots = _present(chunk)
+        values = to_lists(scales.value[slots] * roots, offsets)
+        optimiser.learn(state, pa.table({"features": to_lists(slots, offsets), "values": values, "label": labels}), epoch)
 
 
 def train_toxicity(
@@ -144,30 +125,36 @@ def train_toxicity(
     epochs: int = 5,
     optimiser: Ftrl = Ftrl(),
 ) -> ToxicityModel:
-    """Learn from the texts of at most ``max_rows`` documents that ``labels`` (``doc_id``, ``label``) marks 1 or 0.
+    """Learn from the whole texts of at most ``max_rows`` documents that ``labels`` (``doc_id``, ``label``) marks 1 or 0.
 
-    All telling features of those texts are fitted, and the L1 penalty thins them. Without examples, every text
+    Whatever those texts, only vectors of ``SLOTS`` numbers are collected or broadcast. Without examples, every text
     scores 0.5.
     """
-    sample = staged(labelled_sample(docs, labels, max_rows))
-    hashes, values = _telling_features(sample)
-    encode = partial(_encode, docs.sparkSession.sparkContext.broadcast((KeySet(hashes), values)))
-    examples = with_computed(sample, "features array<long>, values array<double>", encode, F.col("text"))
-    z, n = train_in_shards(staged(examples.drop("text")), np.zeros((2, len(hashes) + 1)), epochs, optimiser.learn)
-    weights, (intercept,) = np.split(optimiser.weights(z, n, epochs), [-1])
-    return ToxicityModel(KeySet(hashes[weights != 0]), (weights * values)[weights != 0], intercept)
+    with staging(docs.sparkSession) as stage:
+        sample = stage(labelled_sample(docs, labels, max_rows))
+        scales = docs.sparkSession.sparkContext.broadcast(_scales(sample))
+        z, n = train_in_shards(sample, np.zeros((2, SLOTS + 1), np.float32), epochs, partial(_learn, optimiser, scales))
+    weights, (intercept,) = np.split(optimiser.weights(z, n, epochs).astype(float), [-1])
+    weights *= scales.value
+    scales.destroy()
+    return ToxicityModel(np.flatnonzero(weights), weights[weights != 0], intercept)
 
 
 def _score(model: Broadcast, texts: pa.Array) -> Iterator[dict]:
+    model, has_weight = model.value, np.zeros(SLOTS, bool)
+    has_weight[model.slots] = True
     for chunk in chunks(texts):
-        present, offsets, roots = _present(model.value.features, chunk)
-        yield {"score": logistic(model.value.intercept + sums(model.value.weights[present] * roots, offsets))}
+        slots, offsets, roots = _present(chunk, has_weight)
+        terms = model.weights[np.searchsorted(model.slots, slots)] * roots
+        yield {"score": logistic(model.intercept + sums(terms, offsets))}
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``: the probability that the whole ``text`` is toxic.
 
-    A null or empty text scores as one without any telling feature. Every row is scored by itself, without a shuffle.
+    The score follows frequencies, so length alone neither raises nor lowers it; to find one toxic passage in a book,
+    score its passages. A null or empty text scores as one without any weighted feature. Every row is scored by itself,
+    without a shuffle, so equal texts tie and an empty table stays empty. Other columns pass through, but for a ``score``.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return with_computed(docs, "score double", partial(_score, shared), F.col("text"))

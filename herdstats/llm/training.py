@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdstats.llm.arrays import from_lists, to_lists
-from herdstats.llm.frames import staged
+from herdstats.llm.frames import releasing_shuffles, staged
 from herdstats.operators.distribution import broadcast_if_small
 
 ROWS_PER_SHARD = 2_500
@@ -68,7 +68,8 @@ def train_in_shards(
             return pa.table({"piece": np.arange(len(pieces)), "shard": shard, "change": pieces})
 
         changes = grouped.groupBy("shard").applyInArrow(change, "piece long, shard long, change array<float>")
-        means = changes.groupBy("piece").applyInArrow(_mean_change, "piece long, change binary").collect()
+        with releasing_shuffles(examples.sparkSession):
+            means = changes.groupBy("piece").applyInArrow(_mean_change, "piece long, change binary").collect()
         state = state + np.frombuffer(b"".join(piece for _, piece in sorted(means)), np.float32).reshape(state.shape)
         start.destroy()
     return state

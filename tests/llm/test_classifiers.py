@@ -1,6 +1,8 @@
 """The factorisation machine and FTRL against their definitions, and both classifiers on made-up labelled text."""
 
 import math
+import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -10,11 +12,10 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from herdstats.llm import training
-from herdstats.llm.arrays import KeySet
-from herdstats.llm.quality_classifier import margins, score_quality, train_quality
-from herdstats.llm.text import LOWER_ALPHANUMERIC, Chunk
-from herdstats.llm.toxicity import Ftrl, ToxicityModel, score_toxicity, train_toxicity
-from tests.llm.support import VERY_LONG, assert_passed_through, awkward_documents, by_id, documents, prose
+from herdstats.llm.quality_classifier import BYTE_KINDS, OTHER_SLOTS, QualityModel, margins, score_quality, train_quality
+from herdstats.llm.text import LOWER_ALPHANUMERIC, WHITE_SPACE, Chunk
+from herdstats.llm.toxicity import PAIR_SLOTS, WORD_SLOTS, Ftrl, ToxicityModel, score_toxicity, train_toxicity
+from tests.llm.support import ODD_TEXTS, VERY_LONG, assert_passed_through, awkward_documents, by_id, documents, prose
 from tests.support import frame
 
 LABELS = "doc_id bigint, label int"
@@ -31,6 +32,30 @@ def test_the_sum_of_squares_identity_equals_all_pairs():
     assert margins(parameters * values[:, None], np.array([0, 1, 9]))[0] == approx(expected)
 
 
+def test_quality_scores_equal_those_of_a_plain_sum_over_all_pairs(spark):
+    slots, texts = 64, [*ODD_TEXTS, prose(1, 300), VERY_LONG]
+    model = QualityModel(np.random.default_rng(0).normal(0, 0.2, (slots + OTHER_SLOTS, 4)), ["source"])
+    docs = documents(spark, texts)
+    source = docs.select(F.xxhash64(F.lit(0), "source")).first()[0]
+
+    def score(text: bytes) -> float:
+        words = text.split()
+        count, trigrams = max(len(words), 1), list(zip(words, words[1:], words[2:]))
+        slot_of = {word: int(Chunk.of([word]).words(WHITE_SPACE).hashes[0]) % slots for word in set(words)}
+        x = {slot: (seen / count) ** 0.5 for slot, seen in Counter(map(slot_of.get, words)).items()}
+        sizes = [1, not words, math.log1p(len(words)) / 5 - 1, math.log1p(sum(map(len, words)) / count) - 2]
+        lengths = [sum(len(word) == 1 for word in words), sum(len(word) > 20 for word in words)]
+        repeats = [len(x) - count / 2, len(trigrams) - len(set(trigrams)), sum(a == b for a, b, _ in trigrams)]
+        kinds = [2 * (sum(map(text.count, kind.encode())) / (len(text) + 1)) ** 0.5 for kind in BYTE_KINDS]
+        statistics = [*sizes, *(each / count for each in lengths + repeats), *kinds]
+        x |= dict(enumerate(statistics, slots)) | {slots + len(statistics) + source % (OTHER_SLOTS - len(statistics)): 1}
+        rows = [model.parameters[slot] * value for slot, value in x.items()]
+        return training.logistic(sum(row[0] for row in rows) + sum(a[1:] @ b[1:] for a, b in combinations(rows, 2)))
+
+    expected = {at: score((text or "").encode()) for at, text in enumerate(texts)}
+    assert by_id(score_quality(docs, model), "score") == approx(expected, abs=1e-6)
+
+
 def test_the_machine_learns_how_a_word_interacts_with_metadata(spark):
     # Good means that word and source agree, which no linear model can express.
     docs = documents(spark, ["left", "right"] * 400).withColumn("source", F.col("doc_id") % 4 < 2)
@@ -67,7 +92,7 @@ def test_toxicity_lies_in_a_word_or_in_the_order_of_words(spark, monkeypatch):
     model = train_toxicity(docs, frame(spark, LABELS, [(at, int(at % 5 < 2)) for at in range(600)]))
     scores = by_id(score_toxicity(docs, model), "score")
     assert all((scores[at] > 0.5) == (at % 5 < 2) for at in range(600, 800))
-    assert scores[801] > scores[800]
+    assert scores[801] > scores[800] < 0.5
     assert len(model.weights) < 100 and model.weights.all()
 
 
@@ -82,14 +107,61 @@ def test_a_rare_telling_word_is_learned_beside_a_million_commoner_neutral_featur
 
 def test_toxicity_grows_with_the_frequency_of_telling_words(spark):
     # A made-up insult.
-    insult = Chunk.of([b"oaf"]).words(LOWER_ALPHANUMERIC).hashes & ~np.uint64(1)
-    model = ToxicityModel(KeySet(insult), np.array([2.0]), -3.0)
-    insults_and_words = [(0, 400), (1, 400), (4, 400), (40, 4_000), (1, 1_600), (1, 160_000)]
+    model = ToxicityModel(np.array([word_slot("oaf")]), np.array([2.0]), -3.0)
+    insults_and_words = [(0, 400), (1, 400), (4, 400), (40, 4_360), (1, 1_720), (100, 175_960)]
     docs = documents(spark, ["oaf " * insults + "so " * (words - insults) for insults, words in insults_and_words])
     expected = dict(enumerate(training.logistic(np.array([-3, -1, 1, 1, -2, -2]))))
     assert by_id(score_toxicity(docs, model), "score") == approx(expected)
 
 
+def split(text: str):
+    return Chunk.of([text.encode()]).words(LOWER_ALPHANUMERIC)
+
+
+def word_slot(word: str) -> int:
+    return int(split(word).hashes[0]) % WORD_SLOTS
+
+
+def test_toxicity_scores_equal_those_of_a_plain_version(spark):
+    def frequencies(text: str) -> dict[int, float]:
+        words = re.findall("[a-z0-9]+", text.lower())
+        slots = [*map(word_slot, words)]
+        slots += [int(stem) % WORD_SLOTS for word in words for size in (5, 7) for stem in split(word).stems(size)[0]]
+        for gap in (1, 2, 3):
+            pairs = (split(" ".join([a, *"x" * (gap - 1), b])).windows((0, gap))[0] for a, b in zip(words, words[gap:]))
+            slots += [WORD_SLOTS + int(pair[0]) % PAIR_SLOTS for pair in pairs]
+        return {slot: count * 440 / (len(words) + 40) for slot, count in Counter(slots).items()}
+
+    # Made-up insults and pleasantries.
+    endings = ["Grumpkins!", "you old turnip", "kindly", "turnip, you"]
+    texts = [f"{prose(at, 5 + at % 9)} {endings[at % 4]}" for at in range(40)]
+    docs, labels = documents(spark, texts), frame(spark, LABELS, [(at, int(at % 4 < 2)) for at in range(30)])
+    sample = training.labelled_sample(docs, labels, 100).orderBy("rank").collect()
+    examples = [(frequencies(row.text), row.label) for row in sample]
+    clean, toxic = (Counter(slot for slots, label in examples if label == kind for slot in slots) for kind in (0, 1))
+    share, z, n = (sum(row.label for row in sample) + 1) / 32, Counter(), Counter()
+
+    def values(own: dict[int, float]) -> dict:
+        ratios = {at: (toxic[at] / share + 2) / (clean[at] / (1 - share) + 2) for at in own if toxic[at] + clean[at] > 1}
+        scales = {at: (math.log(ratio) / 3) ** 2 * (1 if at < WORD_SLOTS else 0.4) for at, ratio in ratios.items()}
+        return {at: scale * own[at] ** 0.5 for at, scale in scales.items()} | {"intercept": 1}
+
+    def weight(at, epochs: int) -> float:
+        return -math.copysign(max(abs(z[at]) - 0.1 * epochs, 0), z[at]) / ((1 + n[at] ** 0.5) / 3 + 0.001 * epochs)
+
+    def score(x: dict, epochs: int) -> float:
+        return 1 / (1 + math.exp(-sum(weight(at, epochs) * x[at] for at in x)))
+
+    for epoch in (1, 2):
+        for own, label in (examples[at] for at in np.random.default_rng(epoch - 1).permutation(30)):
+            error = score(x := values(own), epoch) - label
+            for at, gradient in ((at, error * x[at]) for at in x):
+                z[at] += gradient - (math.sqrt(n[at] + gradient**2) - math.sqrt(n[at])) / 3 * weight(at, epoch)
+                n[at] += gradient**2
+    expected = {at: score(values(frequencies(text)), 2) for at, text in enumerate(texts)}
+    assert by_id(score_toxicity(docs, train_toxicity(docs, labels, epochs=2)), "score") == approx(expected, abs=1e-5)
+
+
 def test_the_sample_is_bounded_and_takes_only_clear_labels(spark):
     docs = documents(spark, map(str, range(50)))
     unclear = [(0, None), (1, 7), (2, 0), (2, 1), (None, 1), (99, 1)]
