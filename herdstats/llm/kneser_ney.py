@@ -1,54 +1,146 @@
-"""Interpolated modified Kneser-Ney models (Chen and Goodman, 1999), estimated by Spark, kept in sorted hash arrays.
+"""Interpolated modified Kneser-Ney models of characters (Chen and Goodman, 1999), kept in sorted hash arrays.
 
 P(symbol | context) = (kept + freed * P(symbol | shorter context)) / total, where ``kept`` is the n-gram's count less
 its discount, and ``freed`` and ``total`` add up the discounts and counts of the context. The recursion ends in the
-uniform distribution.
+uniform distribution over all of Unicode. Spark counts n-grams of whole code points, so no two scripts share a symbol.
 """
 
-from collections.abc import Iterable, Iterator
+import sys
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from herdstats.llm.arrays import find, scramble, with_default
-from herdstats.llm.frames import staged
-from herdstats.llm.ngrams import Encoder, NgramModel, Packing, count_ngrams
+from herdstats.llm.arrays import GOLDEN, KeySet, find, offsets_of, runs, scramble, sums, to_lists, with_default
+from herdstats.llm.frames import chunks_by_group, staged, staging, with_computed
+from herdstats.llm.ngrams import BOUNDARY, EMPTY, StagedModel
+from herdstats.llm.text import Chunk
+from herdstats.session import ship_package
+
+# The boundary, and every code point.
+ALPHABET = 1 + sys.maxunicode + 1
 
 # The values of an n-gram or context that was never seen, which pass the shorter context's probability through.
 _UNSEEN = {"kept": 0, "freed": 1, "total": 1}
+_CHUNKS_PER_TALLY = 8
+
+
+def _keys(ngrams: np.ndarray) -> np.ndarray:
+    """The hash of each n-gram. Here and below, n-grams are columns, with their latest symbols in the first row."""
+    keys = np.full(ngrams.shape[1], EMPTY, np.uint64)
+    for symbols in ngrams:
+        keys *= GOLDEN
+        keys ^= keys >> np.uint64(32)
+        keys += symbols
+    return scramble(keys).view(np.int64)
+
+
+def _ngrams(chunk: Chunk, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct n-grams of lower-cased texts, which of them ends at each symbol, and where the texts start."""
+    texts = [text.decode(errors="replace").lower() for text in chunk.texts()]
+    offsets = offsets_of([len(text) + 1 for text in texts])
+    ngrams = np.empty((order, offsets[-1]), np.uint32)
+    ngrams[0] = np.frombuffer(" ".join([*texts, ""]).encode("utf-32-le"), np.uint32) + 1
+    ngrams[0, offsets[1:] - 1] = BOUNDARY
+    for back in range(1, order):
+        ngrams[back, 1:] = ngrams[back - 1, :-1]
+        ngrams[back, offsets[:-1]] = BOUNDARY
+    keys = _keys(ngrams)
+    ordered = np.sort(keys)
+    distinct = KeySet(ordered[runs(ordered)[0]])
+    which, examples = distinct.positions(keys), np.empty(len(distinct), np.int64)
+    examples[which] = np.arange(len(which))
+    return ngrams[:, examples], which, offsets
+
+
+def _needed_keys(ngrams: np.ndarray) -> np.ndarray:
+    """The keys of the n-grams' endings and of their contexts: an array by size, by those two, and by n-gram."""
+    return np.array([[_keys(ngrams[:size]), _keys(ngrams[1:size])] for size in range(1, len(ngrams) + 1)])
 
 
 class HashArrays:
-    """Each group's entries in the order of their keys' hashes, found by binary search."""
-
-    def __init__(self, packing: Packing, entries: pa.Table):
-        groups, hashes = entries["group"].to_numpy(), scramble(entries["key"].to_numpy())
-        order = np.lexsort((hashes, groups))
-        self.packing, self.hashes = packing, hashes[order]
-        found, starts, sizes = np.unique(groups[order], return_index=True, return_counts=True)
-        self.ranges = dict(zip(found.tolist(), zip(starts, starts + sizes)))
-        self.kept, self.freed, self.total = (
-            with_default(entries[name].to_numpy()[order], unseen) for name, unseen in _UNSEEN.items()
-        )
+    """Each group's entries in the order of their keys, found by binary search."""
+
+    def __init__(self, entries: pa.Table):
+        entries = entries.sort_by([("group", "ascending"), ("key", "ascending")])
+        found, starts, sizes = np.unique(entries["group"].to_numpy(), return_index=True, return_counts=True)
+        self.keys, self.ranges = entries["key"].to_numpy(), dict(zip(found.tolist(), zip(starts, starts + sizes)))
+        self.kept, self.freed, self.total = (with_default(entries[name].to_numpy(), _UNSEEN[name]) for name in _UNSEEN)
 
-    def probabilities(self, keys: np.ndarray, groups: Iterable[int]) -> Iterator[np.ndarray]:
-        levels = self.packing.levels(keys)
-        wanted = [part for level in levels for part in level[:2]]
-        probes, places = np.unique(scramble(np.concatenate(wanted)), return_inverse=True)
-        places = np.split(places, np.cumsum([len(part) for part in wanted[:-1]]))
+    def probabilities(self, ngrams: np.ndarray, groups: Iterable[int]) -> Iterator[np.ndarray]:
+        """Under each group's model, the probability of each n-gram's latest symbol given its others."""
+        probes, places = np.unique(_needed_keys(ngrams), return_inverse=True)
         for group in groups:
             start, end = self.ranges.get(group, (0, 0))
-            entries = find(self.hashes[start:end], probes)
+            entries = find(self.keys[start:end], probes)
             entries[entries >= 0] += start
-            probability = np.array([1 / self.packing.alphabet])
-            for (_, _, shorter), ngrams, contexts in zip(levels, places[0::2], places[1::2]):
-                ngram, context = entries[ngrams], entries[contexts]
-                probability = (self.kept[ngram] + self.freed[context] * probability[shorter]) / self.total[context]
+            probability = 1 / ALPHABET
+            for ngram, context in entries[places]:
+                probability = (self.kept[ngram] + self.freed[context] * np.float64(probability)) / self.total[context]
             yield probability
 
 
+@dataclass(frozen=True)
+class _CharacterCoder:
+    """Adds up code lengths under all of the first ``compared`` groups."""
+
+    order: int
+    compared: int
+
+    def code_lengths(self, table: HashArrays, texts: pa.Array, groups: pa.Array) -> dict:
+        bits, lengths = np.zeros((len(texts), self.compared)), np.zeros(len(texts), np.int64)
+        for _, rows, chunk in chunks_by_group(texts, groups):
+            ngrams, which, offsets = _ngrams(chunk, self.order)
+            lengths[rows] = np.diff(offsets)
+            for model, probabilities in enumerate(table.probabilities(ngrams, range(self.compared))):
+                bits[rows, model] = -sums(np.log2(probabilities)[which], offsets)
+        return {"bits": to_lists(bits.ravel(), self.compared * np.arange(len(texts) + 1)), "symbols": lengths}
+
+    def needed_keys(self, block: pa.Table) -> np.ndarray:
+        parts = chunks_by_group(block["text"], block["group"])
+        return np.concatenate([np.unique(_needed_keys(_ngrams(chunk, self.order)[0])) for _, _, chunk in parts])
+
+
+@dataclass(frozen=True)
+class CharacterModels(StagedModel):
+    """A model for each numbered group of texts, as staged ``entries`` by ``group`` and ``key``."""
+
+    order: int
+    entries: DataFrame
+
+    def _coding(self, compared: int | None) -> tuple[_CharacterCoder, Callable]:
+        return _CharacterCoder(self.order, 1 if compared is None else compared), HashArrays
+
+
+def _tally(names: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(group: int, chunk: Chunk) -> pa.Table:
+        ngrams, which, _ = _ngrams(chunk, len(names))
+        columns = [np.full(ngrams.shape[1], group, np.int32), *ngrams.astype(np.int32), np.bincount(which)]
+        return pa.table(columns, ["group", *names, "count"])
+
+    tables = (counted(group, chunk) for batch in batches for group, _, chunk in chunks_by_group(*batch.columns))
+    for some in batched(tables, _CHUNKS_PER_TALLY):
+        merged = pa.concat_tables(some).group_by(["group", *names], use_threads=False).aggregate([("count", "sum")])
+        yield from merged.rename_columns(some[0].column_names).to_batches()
+
+
+def count_characters(docs: DataFrame, order: int, group: Column) -> DataFrame:
+    """The ``count`` of every n-gram in each numbered ``group`` of texts. Its ``symbols`` run from the latest back."""
+    if order < 1:
+        raise ValueError("The order must be positive")
+    ship_package(docs.sparkSession)
+    names = [f"back_{steps}" for steps in range(order)]
+    schema = ", ".join(f"{name} int" for name in ("group", *names)) + ", count long"
+    tallies = docs.select("text", group).mapInArrow(partial(_tally, names), schema)
+    counts = tallies.groupBy("group", *names).agg(F.sum("count").alias("count"))
+    return counts.select("group", F.array(*names).alias("symbols"), "count")
+
+
 def estimate_discounts(counts: DataFrame) -> DataFrame:
     """Per group and size, the discounts of counts 1, 2 and more; half the count where the estimate is unusable."""
     seen = {count: F.count_if(F.col("count") == count) for count in (1, 2, 3, 4)}
@@ -61,15 +153,29 @@ def estimate_discounts(counts: DataFrame) -> DataFrame:
     return counts.groupBy("group", "size").agg(F.array(*map(discount, (1, 2, 3))).alias("discounts"))
 
 
-def train_kneser_ney(docs: DataFrame, packing: Packing, encode: Encoder, group: Column) -> NgramModel:
-    """Estimate one model per numbered group, of which there must be few, from all n-grams of all its texts."""
-    counts = count_ngrams(docs, packing, encode, group)
-    discount = F.element_at("discounts", F.least("count", F.lit(3)).cast("int"))
-    discounted = counts.join(F.broadcast(estimate_discounts(counts)), ["group", "size"])
-    ngrams = discounted.select("group", "key", (F.col("count") - discount).alias("kept"))
-    contexts = discounted.select(
-        "group", F.col("context").alias("key"), discount.alias("freed"), F.col("count").alias("total")
-    )
-    summed = (F.coalesce(F.sum(name), F.lit(unseen)).cast("float").alias(name) for name, unseen in _UNSEEN.items())
-    entries = ngrams.unionByName(contexts, allowMissingColumns=True).groupBy("group", "key").agg(*summed)
-    return NgramModel(packing, encode, staged(entries), HashArrays)
+def _hash_ngrams(symbols: pa.Array) -> Iterator[dict]:
+    for start, count in zip(*runs(symbols.value_lengths().to_numpy())):
+        ngrams = symbols[start : start + count].flatten().to_numpy().view(np.uint32).reshape(count, -1).T
+        yield {"key": _keys(ngrams), "context": _keys(ngrams[1:])}
+
+
+def train_kneser_ney(counted: DataFrame, order: int) -> CharacterModels:
+    """Estimate one model per group from stored rows of ``count_characters``. Rows of one n-gram add up.
+
+    A shorter n-gram counts the distinct symbols seen before it.
+    """
+    levels = [counted.groupBy("group", "symbols").agg(F.sum("count").alias("count"))]
+    for size in range(order - 1, 0, -1):
+        levels.append(levels[-1].groupBy("group", F.slice("symbols", 1, size).alias("symbols")).count())
+    hashed = with_computed(reduce(DataFrame.union, levels), "key long, context long", _hash_ngrams, F.col("symbols"))
+    with staging(counted.sparkSession) as stage:
+        counts = stage(hashed.withColumn("size", F.size("symbols")).drop("symbols"))
+        discount = F.element_at("discounts", F.least("count", F.lit(3)).cast("int"))
+        discounted = counts.join(F.broadcast(estimate_discounts(counts)), ["group", "size"])
+        ngrams = discounted.select("group", "key", (F.col("count") - discount).alias("kept"))
+        contexts = discounted.select(
+            "group", F.col("context").alias("key"), discount.alias("freed"), F.col("count").alias("total")
+        )
+        summed = (F.coalesce(F.sum(name), F.lit(unseen)).cast("float").alias(name) for name, unseen in _UNSEEN.items())
+        entries = ngrams.unionByName(contexts, allowMissingColumns=True).groupBy("group", "key").agg(*summed)
+        return CharacterModels(order, staged(entries))

@@ -1,48 +1,32 @@
 """Language identification by interpolated Kneser-Ney character models, with calibrated confidence and rejection."""
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from herdstats.llm.arrays import offsets_of
-from herdstats.llm.frames import staged, unused_name
-from herdstats.llm.kneser_ney import train_kneser_ney
-from herdstats.llm.ngrams import BOUNDARY, NgramModel, Packing, language_number, languages_of
-from herdstats.llm.text import Chunk
+from herdstats.llm.frames import staging, unused_name
+from herdstats.llm.kneser_ney import CharacterModels, count_characters, train_kneser_ney
+from herdstats.llm.ngrams import language_number, languages_of
+from herdstats.sources.workspace import side_by_side
 
 UNDETERMINED = "und"
 # Confidence is a softmax of the cross-entropies times the root of the length, at the best of these sharpnesses.
 SHARPNESSES = (0.05, 0.1, 0.2, 0.5, 1.0, 2.0)
 
-# Code points below the first number, which covers most alphabets, are symbols of their own. The rest share the others.
-_OWN_SYMBOLS, _SHARED_SYMBOLS = 0x1800, 2039
-
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
     """Per language, a model and the cross-entropy above which it rejects a text."""
 
     languages: list[str]
-    model: NgramModel
+    model: CharacterModels
     limits: list[float]
     sharpness: float
 
 
-def characters(chunk: Chunk, _: int) -> tuple[np.ndarray, np.ndarray]:
-    """The symbols of lower-cased texts."""
-    texts = [text.decode(errors="replace").lower() for text in chunk.texts()]
-    points = np.frombuffer(" ".join([*texts, ""]).encode("utf-32-le"), np.uint32)
-    symbols = points.astype(np.uint16)
-    high = np.flatnonzero(points >= _OWN_SYMBOLS)
-    symbols[high] = _OWN_SYMBOLS + points[high] % _SHARED_SYMBOLS
-    symbols += 1
-    offsets = offsets_of([len(text) + 1 for text in texts])
-    symbols[offsets[1:] - 1] = BOUNDARY
-    return symbols, offsets
-
-
 def _has_letter() -> Column:
     return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
 
@@ -54,25 +38,28 @@ def _log_confidence(code: Column, bits: Column, sharpness: float) -> Column:
     return scale * (least - bits) - F.log(total)
 
 
-def train_language_id(
-    labelled: DataFrame, order: int = 4, acceptance: float = 0.99, slack: float = 0.25
-) -> LanguageIdentifier:
-    """Learn from all rows that have a ``lang`` and a ``text`` with a letter.
+def train_language_id(labelled: DataFrame, order: int = 4, acceptance: float = 0.995) -> LanguageIdentifier:
+    """Learn a model per ``lang`` from all rows that have one and a ``text`` with a letter.
 
-    A language's limit is the cross-entropy that the share ``acceptance`` of its own texts stay under, plus ``slack``
-    bits a character because the model has seen these texts. The sharpness is that with the least log-loss on them.
+    Rejection and confidence are calibrated on unseen text: each half of the texts is scored by models of the other
+    half, with copies on one side. A language's limit is the cross-entropy that the share ``acceptance`` of its texts
+    then stay under, and the sharpness is that with the least log-loss.
     """
     texts = labelled.filter(F.col("lang").isNotNull() & _has_letter()).select("text", "lang")
     languages = languages_of(texts, F.col("lang"))
-    language = language_number(languages, F.col("lang"))
-    model = train_kneser_ney(texts, Packing(order, 1 + _OWN_SYMBOLS + _SHARED_SYMBOLS), characters, language)
-
-    coded = model.with_code_lengths(texts, "code", compared=len(languages))
-    code, own_bits = F.col("code"), F.col("code").bits[F.col("language")]
-    losses = (-F.sum(_log_confidence(code, own_bits, sharpness)) for sharpness in SHARPNESSES)
-    limit = F.percentile(F.round(own_bits / code.symbols, 3), acceptance) + slack
-    by_language = staged(coded.select(language.alias("language"), "code")).groupBy("language")
-    found = sorted(by_language.agg(limit.alias("limit"), F.array(*losses).alias("losses")).collect())
+    language, half = language_number(languages, F.col("lang")), F.pmod(F.xxhash64("text"), F.lit(2)).cast("int")
+    with staging(labelled.sparkSession) as stage:
+        counts = stage(count_characters(texts, order, 2 * language + half))
+        counts = counts.withColumns({"half": F.col("group") % 2, "group": F.shiftright("group", 1)})
+        parts = counts, counts.filter("half = 1"), counts.filter("half = 0")
+        model, *blind = side_by_side(labelled.sparkSession, *(partial(train_kneser_ney, part, order) for part in parts))
+        unseen = (blind[at].with_code_lengths(texts.filter(half == at), "code", compared=len(languages)) for at in (0, 1))
+        coded = stage(DataFrame.union(*unseen).select(language.alias("language"), "code"))
+
+        code, own_bits = F.col("code"), F.col("code").bits[F.col("language")]
+        losses = (-F.sum(_log_confidence(code, own_bits, sharpness)) for sharpness in SHARPNESSES)
+        limit = F.percentile(F.ceil(own_bits / code.symbols, 3).cast("double"), acceptance)
+        found = sorted(coded.groupBy("language").agg(limit.alias("limit"), F.array(*losses).alias("losses")).collect())
     best = np.argmin(sum((np.array(row.losses) for row in found), np.zeros(len(SHARPNESSES))))
     return LanguageIdentifier(languages, model, [row.limit for row in found], SHARPNESSES[best])
 
@@ -82,7 +69,8 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier, min_conf
 
     The prediction is the language with the lowest cross-entropy over the whole ``text``, the first by name in a tie.
     It is accepted if that is within the language's limit and the confidence is high enough. A text that is null or
-    has no letter is ``und`` with score 0, as is every text if nothing was learned. Rows are judged one by one.
+    has no letter is ``und`` with score 0, as is every text if nothing was learned. Rows are judged one by one, so
+    repeated ones get the same answer and an empty table stays empty. Columns named like the results are replaced.
     """
     name = unused_name()
     code, least = F.col(name), F.array_min(F.col(name).bits)

@@ -13,14 +13,13 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from herdstats.llm.arrays import owners_of, runs, to_lists
+from herdstats.llm.arrays import from_lists, offsets_of, owners_of, runs, spans, to_lists
 from herdstats.llm.frames import chunks_by_group, computed, count_keys, staged, unused_name
 from herdstats.llm.text import CHUNK_ROW_BITS, Chunk
 from herdstats.operators import distribution
-from herdstats.sources.workspace import checkpointed
 
 # The symbol that ends a text, and that stands for what came before its start.
 BOUNDARY = 0
@@ -28,7 +27,8 @@ BOUNDARY = 0
 EMPTY = 1
 # Under a model too large to broadcast, texts are scored in blocks of this size.
 BLOCK_BYTES = 8 << 20
-MAX_LANGUAGES = 1_000
+# Such a model is searched in sorted arrays of about this many entries.
+BUCKET_ENTRIES = 500_000
 
 _CODE_LENGTHS = "bits array<double>, symbols long"
 
@@ -86,11 +86,8 @@ Encoder = Callable[[Chunk, int], tuple[np.ndarray, np.ndarray]]
 
 
 def languages_of(docs: DataFrame, language: Column) -> list[str]:
-    """The distinct values other than null, in order. Each gets a model of its own."""
-    found = docs.select(language.cast("string")).dropna().distinct().limit(MAX_LANGUAGES + 1).collect()
-    if len(found) > MAX_LANGUAGES:
-        raise ValueError(f"There are more than {MAX_LANGUAGES} languages")
-    return sorted(row[0] for row in found)
+    """The distinct values other than null, in order. Each gets a model of its own, however many they are."""
+    return sorted(row[0] for row in docs.select(language.cast("string")).dropna().distinct().collect())
 
 
 def language_number(languages: list[str], language: Column) -> Column:
@@ -138,11 +135,31 @@ class _Coder:
                 bits[rows, model] = np.bincount(owners, np.repeat(-np.log2(probabilities), sizes), len(rows))
         return {"bits": to_lists(bits.ravel(), bits.shape[1] * np.arange(len(texts) + 1)), "symbols": lengths}
 
-    def needed_keys(self, block: pa.Table) -> pa.Table:
+    def needed_keys(self, block: pa.Table) -> np.ndarray:
         parts = chunks_by_group(block["text"], block["group"])
         longest = np.unique(np.concatenate([np.unique(self.packing.keys(*self.encode(c, g))) for g, _, c in parts]))
-        keys = np.unique(np.concatenate([keys for level in self.packing.levels(longest) for keys in level[:2]]))
-        return pa.table({"block": np.full(len(keys), block["block"][0].as_py()), "key": keys})
+        return np.concatenate([keys for level in self.packing.levels(longest) for keys in level[:2]])
+
+
+def _requests(coder: _Coder, buckets: int, block: pa.Table) -> pa.Table:
+    """The distinct keys that a block of texts needs, as one array for each bucket of the model."""
+    keys = np.sort(coder.needed_keys(block))
+    keys = keys[runs(keys)[0]]
+    keys = keys[np.argsort((keys % buckets).astype(np.min_scalar_type(buckets)), kind="stable")]
+    starts, _ = runs(keys % buckets)
+    asked = {"bucket": keys[starts] % buckets, "keys": to_lists(keys, np.append(starts, len(keys)))}
+    return pa.table({"block": pa.repeat(block["block"][0], len(starts)), **asked})
+
+
+def _replies(requests: pa.Table, entries: pa.Table) -> pa.Table:
+    """For each block's request to one bucket, the entries with those keys, as one array a column."""
+    entries = entries.sort_by("key")
+    keys, (asked, offsets) = entries["key"].to_numpy(), from_lists(requests["keys"])
+    firsts = np.searchsorted(keys, asked)
+    counts = np.searchsorted(keys, asked, "right") - firsts
+    found, offsets = entries.take(spans(firsts, counts)), offsets_of(counts)[offsets]
+    packed = {name: to_lists(found[name].combine_chunks(), offsets) for name in found.column_names}
+    return pa.table({"block": requests["block"], **packed})
 
 
 def _code_with_broadcast(coder: _Coder, table: Broadcast, texts: pa.Array, groups: pa.Array) -> Iterator[dict]:
@@ -150,9 +167,13 @@ def _code_with_broadcast(coder: _Coder, table: Broadcast, texts: pa.Array, group
 
 
 class StagedModel:
-    """Scoring texts under a model of any size, whose staged ``entries`` have a ``key``."""
+    """Scoring texts under a model of any size, whose staged ``entries`` have a ``key``.
+
+    ``store`` keeps the tables that scoring under a large model writes.
+    """
 
     entries: DataFrame
+    store: Callable[[DataFrame], DataFrame] = staticmethod(staged)
 
     def _coding(self, compared: int | None) -> tuple[_Coder, Callable]:
         """What adds up code lengths within a task, and what loads entries for it."""
@@ -171,9 +192,9 @@ class StagedModel:
         """Add a struct with the number of ``symbols`` in the text, its end included, and the ``bits`` they take.
 
         ``bits`` has one element, for the model of the row's ``group``, or one for each of the ``compared`` models.
-        A small model is broadcast. Of a larger one, each block of texts gets just the entries that it needs through
-        a join, so nothing is pruned and the result is the same. Columns ``beside`` are added in the same projection,
-        where Python functions share one worker and one transfer of the text.
+        A small model is broadcast. Of a larger one, each block of texts asks each bucket of the model for just the
+        entries that it needs, packed in arrays, so nothing is pruned and the result is the same. Columns ``beside`` are
+        added in the same projection, where Python functions share one worker and one transfer of the text.
         """
         coder, load = self._coding(compared)
         group = F.lit(0) if group is None else group
@@ -181,19 +202,36 @@ class StagedModel:
             code = partial(_code_with_broadcast, coder, self._broadcast)
             return docs.withColumns({name: computed(_CODE_LENGTHS, code, F.col("text"), group), **beside})
 
-        row = unused_name()
-        numbered = checkpointed(docs.withColumns({row: F.monotonically_increasing_id(), **beside}))
-        size = numbered.agg(F.count("*") + F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-        block = F.pmod(F.xxhash64(row), F.lit(math.ceil((size or 1) / BLOCK_BYTES)))
-        blocks = numbered.select(row, "text", group.alias("group"), block.alias("block")).groupBy("block")
-        needed = blocks.applyInArrow(lambda texts: coder.needed_keys(texts), "block long, key long")
+        row, columns = unused_name(), self.entries.columns
+        numbered = self.store(docs.withColumns({row: F.monotonically_increasing_id(), **beside}))
+        size = numbered.agg(F.count("*") + F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
+        tasks = distribution.task_count(docs.sparkSession)
+        n_blocks = max(math.ceil(size / BLOCK_BYTES), tasks)
+        # An odd number of buckets spreads even keys that are not hashes.
+        n_buckets = max(math.ceil(self.entries.count() / BUCKET_ENTRIES), tasks) | 1
+
+        def dealt(rows: DataFrame, count: int, by: str) -> GroupedData:
+            return rows.withColumn(by, F.col(by).cast("int")).repartitionById(count, by).groupBy(by)
 
-        def code_block(texts: pa.Table, entries: pa.Table) -> pa.Table:
+        def code_block(texts: pa.Table, replies: pa.Table) -> pa.Table:
+            entries = pa.table({column: replies[column].combine_chunks().flatten() for column in columns})
             return pa.table({row: texts[row]} | coder.code_lengths(load(entries), texts["text"], texts["group"]))
 
-        paired = blocks.cogroup(needed.join(self.entries, "key").groupBy("block"))
-        coded = paired.applyInArrow(code_block, f"{row} long, {_CODE_LENGTHS}")
-        return numbered.join(coded.select(row, F.struct("bits", "symbols").alias(name)), row).drop(row)
+        block = F.pmod(F.xxhash64(row), F.lit(n_blocks)).alias("block")
+        blocks = dealt(numbered.select(row, "text", group.alias("group"), block), n_blocks, "block")
+        requests = blocks.applyInArrow(
+            lambda texts: _requests(coder, n_buckets, texts), "block int, bucket long, keys array<long>"
+        )
+        buckets = dealt(self.entries.withColumn("bucket", F.pmod("key", F.lit(n_buckets))), n_buckets, "bucket")
+        packed = ", ".join(f"{column} array<{kind}>" for column, kind in self.entries.dtypes)
+        replies = (
+            dealt(requests, n_buckets, "bucket")
+            .cogroup(buckets)
+            .applyInArrow(lambda asked, held: _replies(asked, held.select(columns)), f"block int, {packed}")
+        )
+        coded = blocks.cogroup(dealt(replies, n_blocks, "block")).applyInArrow(code_block, f"{row} long, {_CODE_LENGTHS}")
+        coded = self.store(coded.select(row, F.struct("bits", "symbols").alias(name)))
+        return numbered.join(coded, row).drop(row)
 
 
 @dataclass(frozen=True)

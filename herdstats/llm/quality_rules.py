@@ -2,10 +2,10 @@
 
 The model of a language is the modified Kneser-Ney model of ``word_ngrams``, so every word counts, however rare. Word
 salad, gibberish and mangled words lie above the band, while repetitive lists lie below it. In a menu, rare words and
-predictable separators average out to an ordinary perplexity, so markup is told by its count of symbols instead.
+predictable separators average out to an ordinary perplexity, so markup has a flag of its own beside the verdict.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdstats.llm.arrays import KeySet, scramble, sums
-from herdstats.llm.frames import computed, unpacked, unused_name, with_computed
+from herdstats.llm.frames import computed, staged, staging, unpacked, unused_name, with_computed
 from herdstats.llm.ngrams import language_number, languages_of
 from herdstats.llm.text import WHITE_SPACE, Words, chunks
 from herdstats.llm.word_ngrams import WordNgrams, train_word_ngrams
@@ -108,69 +108,98 @@ class PerplexityBands:
     bands: DataFrame
 
 
-def _train(docs: DataFrame, order: int) -> WordModel:
+@dataclass(frozen=True)
+class QualityLimits:
+    """The counts that a text must meet, and how many spreads its perplexity may lie from its language's centre.
+
+    The band reaches less far up than down, because shuffled prose lies only three to four spreads above the centre.
+    """
+
+    spreads_below: float = 4.0
+    spreads_above: float = 3.0
+    min_words: int = 20
+    max_repeat_percent: int = 30
+    max_symbol_percent: int = 30
+
+
+def _train(docs: DataFrame, order: int, store: Callable = staged) -> WordModel:
     languages = languages_of(docs, _language())
-    return WordModel(languages, train_word_ngrams(docs, order, language_number(languages, _language())))
+    return WordModel(languages, train_word_ngrams(docs, order, language_number(languages, _language()), store))
 
 
-def fit_perplexity_bands(docs: DataFrame, reference: DataFrame | None = None, order: int = 3) -> PerplexityBands:
-    """Count a modified Kneser-Ney model per ``lang`` over all reference texts, and see how all documents score.
+def _measured(docs: DataFrame, model: WordModel, code: str) -> DataFrame:
+    counts = unused_name()
+    return unpacked(model.with_entropy(docs, code, **{counts: computed(_COUNTS, _count, F.col("text"))}), counts)
 
-    The reference is the documents themselves unless a cleaner corpus is given. The bands come from the documents to
-    be judged either way, and one that the model counted is scored as if it were new. They rest on the exact median and
-    quartiles, to a thousandth of a bit, so most documents must be sound. A null language is the language ``und``.
-    """
-    model = _train((docs if reference is None else reference).select("text", "lang"), order)
-    modelled = docs.select("text", "lang").filter(model.language >= 0)
-    coded = model.with_entropy(modelled, "code").filter("code.symbols > 1")
-    quartiles = F.percentile(F.round("code.bits", 3), [0.25, 0.5, 0.75])
-    bands = coded.groupBy(model.language.alias("language")).agg(
+
+def _bands(coded: DataFrame, model: WordModel, code: Column) -> PerplexityBands:
+    quartiles = F.percentile(F.round(code.bits, 3), [0.25, 0.5, 0.75])
+    modelled = coded.filter((model.language >= 0) & (code.symbols > 1))
+    bands = modelled.groupBy(model.language.alias("language")).agg(
         quartiles[1].alias("centre"),
         F.greatest((quartiles[2] - quartiles[0]) / _QUARTILES_APART, F.lit(_LEAST_SPREAD)).alias("spread"),
-        F.median("code.symbols").alias("length"),
-        F.median(F.round("code.borrowed", 3)).alias("borrowed"),
+        F.median(code.symbols).alias("length"),
+        F.median(F.round(code.borrowed, 3)).alias("borrowed"),
     )
-    return PerplexityBands(model, docs.sparkSession.createDataFrame(bands.toArrow()))
+    return PerplexityBands(model, coded.sparkSession.createDataFrame(bands.toArrow()))
 
 
-def apply_quality_rules(
-    docs: DataFrame,
-    fitted: PerplexityBands,
-    spreads_below: float = 4.0,
-    spreads_above: float = 3.0,
-    min_words: int = 20,
-    max_repeat_percent: int = 30,
-    max_symbol_percent: int = 30,
-) -> DataFrame:
-    """Add the columns of ``count_rules``, ``perplexity``, ``min_perplexity``, ``max_perplexity`` and ``kept``.
-
-    A document is kept if it passes the counts, has at most ``max_symbol_percent`` symbols per 100 words, and its
-    perplexity lies in the band of its language. Texts shorter than is typical get a wider band, as their perplexity
-    varies more. A language that was not fitted has no band, so the counts and symbols alone decide. A null text is an
-    empty one. Every row is judged by itself and in full.
-
-    The band reaches less far up than down, because shuffled prose lies only three to four spreads above the centre.
-    Its floor drops by what a text borrows from others beyond the usual, so that many near copies do not condemn it.
-    """
-    code, counts, band = (unused_name() for _ in range(3))
-    coded = fitted.model.with_entropy(docs, code, **{counts: computed(_COUNTS, _count, F.col("text"))})
+def _judged(measured: DataFrame, fitted: PerplexityBands, limits: QualityLimits, code: str) -> DataFrame:
+    band = unused_name()
     bands = F.broadcast(fitted.bands.select(F.struct("*").alias(band)))
     own, symbols = F.col(band), F.col(code).symbols
     spread = own.spread * F.sqrt(F.greatest(own.length / symbols, F.lit(1.0)))
     borrowed = F.greatest(F.col(code).borrowed - own.borrowed, F.lit(0.0))
     within = F.col("perplexity").between(F.col("min_perplexity"), F.col("max_perplexity"))
-    is_markup = 100 * F.col("n_symbols") > max_symbol_percent * F.col("n_words")
     return (
-        unpacked(coded, counts)
-        .withColumn("base_failed", _fails(min_words, max_repeat_percent))
-        .join(bands, fitted.model.language == own.language, "left")
+        measured.join(bands, fitted.model.language == own.language, "left")
         .withColumns(
             {
+                "base_failed": _fails(limits.min_words, limits.max_repeat_percent),
+                "is_markup": 100 * F.col("n_symbols") > limits.max_symbol_percent * F.col("n_words"),
                 "perplexity": 2 ** F.col(code).bits,
-                "min_perplexity": 2 ** (own.centre - spreads_below * spread - borrowed),
-                "max_perplexity": 2 ** (own.centre + spreads_above * spread),
+                "min_perplexity": 2 ** (own.centre - limits.spreads_below * spread - borrowed),
+                "max_perplexity": 2 ** (own.centre + limits.spreads_above * spread),
             }
         )
-        .withColumn("kept", ~F.col("base_failed") & ~is_markup & F.coalesce(within, F.lit(True)))
+        .withColumn("kept", ~F.col("base_failed") & F.coalesce(within, F.lit(True)))
         .drop(code, band)
     )
+
+
+def fit_perplexity_bands(docs: DataFrame, reference: DataFrame | None = None, order: int = 3) -> PerplexityBands:
+    """Count a modified Kneser-Ney model per ``lang`` over all reference texts, and see how all documents score.
+
+    The reference is the documents themselves unless a cleaner corpus is given. The bands come from the documents to
+    be judged either way, and one that the model counted is scored as if it were new. They rest on the exact median and
+    quartiles, to a thousandth of a bit, so most documents must be sound. A null language is the language ``und``.
+    """
+    model = _train((docs if reference is None else reference).select("text", "lang"), order)
+    return _bands(model.with_entropy(docs.select("text", "lang"), "code"), model, F.col("code"))
+
+
+def apply_quality_rules(docs: DataFrame, fitted: PerplexityBands, limits: QualityLimits = QualityLimits()) -> DataFrame:
+    """Add the columns of ``count_rules``, ``perplexity``, ``min_perplexity``, ``max_perplexity`` and two verdicts.
+
+    A document is ``kept`` if it passes the counts and its perplexity lies in the band of its language. Apart from
+    that, it ``is_markup`` if it has too many symbols for its words. Texts shorter than is typical get a wider band, as
+    their perplexity varies more. Its floor drops by what a text borrows from others beyond the usual, so that many near
+    copies do not condemn it. A language that was not fitted has no band, so the counts alone decide.
+
+    A null text is an empty one. Every row is judged by itself and in full, so an empty table stays empty. Columns
+    named like the results are replaced.
+    """
+    code = unused_name()
+    return _judged(_measured(docs, fitted.model, code), fitted, limits, code)
+
+
+def judge_corpus(docs: DataFrame, order: int = 3, limits: QualityLimits = QualityLimits()) -> DataFrame:
+    """``apply_quality_rules`` under the documents' own model and bands, but without the ``text`` in the result.
+
+    Each text is scored only once, into a narrow table from which both the bands and the verdicts follow. The
+    model is removed again.
+    """
+    with staging(docs.sparkSession) as stage:
+        code, model = unused_name(), _train(docs.select("text", "lang"), order, stage)
+        measured = staged(_measured(docs, model, code).drop("text"))
+    return _judged(measured, _bands(measured, model, F.col(code)), limits, code)

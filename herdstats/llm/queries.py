@@ -11,7 +11,7 @@ from herdstats.llm.mixing import mix_sources
 from herdstats.llm.near_duplicates import duplicate_classes
 from herdstats.llm.partial_matching import score_partial_matching, train_partial_matching
 from herdstats.llm.quality_classifier import score_quality, train_quality
-from herdstats.llm.quality_rules import apply_quality_rules, fit_perplexity_bands
+from herdstats.llm.quality_rules import judge_corpus
 from herdstats.llm.toxicity import score_toxicity, train_toxicity
 from herdstats.llm.unigrams import score_unigrams
 from herdstats.llm.url_filter import index_rules, judge_urls
@@ -68,10 +68,10 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts and perplexity, and whether it passes the rules and the band of its language."""
-    docs = read_documents(spark, data_dir)
+    judged = judge_corpus(read_documents(spark, data_dir).select("doc_id", "text", "lang"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    judged = apply_quality_rules(docs, fit_perplexity_bands(docs))
-    return judged.select("doc_id", *counts, "base_failed", "kept", "perplexity", "min_perplexity", "max_perplexity")
+    band = ("perplexity", "min_perplexity", "max_perplexity")
+    return judged.select("doc_id", *counts, "base_failed", "kept", *band, "is_markup")
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

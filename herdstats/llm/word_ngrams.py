@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdstats.llm.arrays import GOLDEN, KeySet, owners_of, runs, scramble, sums, to_lists, with_default
-from herdstats.llm.frames import chunks_by_group, count_keys, staged
+from herdstats.llm.frames import chunks_by_group, count_keys, staged, staging
 from herdstats.llm.kneser_ney import estimate_discounts
 from herdstats.llm.ngrams import BOUNDARY, StagedModel
 from herdstats.llm.text import LOWER_WHITE_SPACE, Chunk
@@ -131,14 +131,13 @@ class _WordCoder:
             lengths[rows] = np.diff(split.offsets)
         return {"bits": to_lists(bits.ravel(), 2 * np.arange(len(texts) + 1)), "symbols": lengths}
 
-    def needed_keys(self, block: pa.Table) -> pa.Table:
+    def needed_keys(self, block: pa.Table) -> np.ndarray:
         parts = []
         for group, _, chunk in chunks_by_group(block["text"], block["group"]):
             texts = _Texts(chunk, group)
             levels = (keys for size in range(self.order) for keys in (texts.keys(size + 1), texts.keys(size, back=1)))
             parts.append(_distinct([texts.fingerprints(), *levels]))
-        keys = _distinct(parts)
-        return pa.table({"block": np.full(len(keys), block["block"][0].as_py()), "key": keys})
+        return np.concatenate(parts)
 
 
 @dataclass(frozen=True)
@@ -150,6 +149,7 @@ class WordNgrams(StagedModel):
 
     entries: DataFrame
     coder: _WordCoder
+    store: Callable[[DataFrame], DataFrame]
 
     def _coding(self, compared: int | None) -> tuple[_WordCoder, Callable]:
         if compared is not None:
@@ -166,27 +166,28 @@ def _passages(words: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterat
             yield pa.record_batch([np.full(len(at), group, np.int32), passages, *endings], ["group", "passage", *words])
 
 
-def train_word_ngrams(docs: DataFrame, order: int, group: Column) -> WordNgrams:
-    """Count all n-grams of all texts, split at white space and with A-Z lower-cased, in a few numbered groups."""
+def train_word_ngrams(docs: DataFrame, order: int, group: Column, store: Callable = staged) -> WordNgrams:
+    """Count all n-grams of all texts, split at white space and with A-Z lower-cased, in numbered groups."""
     if order < 1:
         raise ValueError("The order must be positive")
     known = count_keys(docs, lambda chunk, number: _Texts(chunk, number).fingerprints(), group).drop("group")
     words, levels = [f"word_{at}" for at in range(order)], []
     schema = ", ".join(["group int", *(f"{name} long" for name in ("passage", *words))])
     level = docs.select("text", group.alias("group")).mapInArrow(partial(_passages, words), schema).distinct()
-    for size in range(order, 0, -1):
-        level = staged(level.groupBy("group", *words[-size:]).count())
-        key, context = _key_column(words[-size:]).alias("key"), _key_column(words[-size:-1]).alias("context")
-        levels.append(level.select("group", F.lit(size).alias("size"), key, context, "count"))
-    vocabularies = dict(level.groupBy("group").count().collect())
-
-    counts = reduce(DataFrame.unionByName, levels)
-    discounts = staged(estimate_discounts(counts))
-    discount = F.element_at("discounts", F.least("count", F.lit(3)).cast("int"))
-    contexts = counts.join(F.broadcast(discounts), ["group", "size"]).select(
-        F.col("context").alias("key"), F.col("count").alias("total"), discount.alias("freed")
-    )
-    parts = counts.select("key", "count").unionByName(known).unionByName(contexts, allowMissingColumns=True)
-    entries = parts.groupBy("key").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _VALUES))
-    by_size = {(number, size): found for number, size, found in discounts.collect()}
-    return WordNgrams(staged(entries), _WordCoder(order, by_size, vocabularies))
+    with staging(docs.sparkSession) as stage:
+        for size in range(order, 0, -1):
+            level = stage(level.groupBy("group", *words[-size:]).count())
+            key, context = _key_column(words[-size:]).alias("key"), _key_column(words[-size:-1]).alias("context")
+            levels.append(level.select("group", F.lit(size).alias("size"), key, context, "count"))
+        vocabularies = dict(level.groupBy("group").count().collect())
+
+        counts = reduce(DataFrame.unionByName, levels)
+        discounts = stage(estimate_discounts(counts))
+        discount = F.element_at("discounts", F.least("count", F.lit(3)).cast("int"))
+        contexts = counts.join(F.broadcast(discounts), ["group", "size"]).select(
+            F.col("context").alias("key"), F.col("count").alias("total"), discount.alias("freed")
+        )
+        parts = counts.select("key", "count").unionByName(known).unionByName(contexts, allowMissingColumns=True)
+        entries = parts.groupBy("key").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _VALUES))
+        by_size = {(number, size): found for number, size, found in discounts.collect()}
+        return WordNgrams(store(entries), _WordCoder(order, by_size, vocabularies), store)

@@ -2,11 +2,13 @@
 
 import random
 
+import numpy as np
 import pytest
 
-from herdstats.llm import ngrams
-from herdstats.llm.language_id import identify_languages, train_language_id
+from herdstats.llm.kneser_ney import ALPHABET
+from herdstats.llm.language_id import SHARPNESSES, identify_languages, train_language_id
 from tests.llm.support import SCHEMAS, assert_passed_through, awkward_documents, by_id, documents
+from tests.llm.test_language_models import events, followers, kneser_ney
 from tests.support import frame
 
 SYLLABLES = {"aa": "ka ki to no mi", "bb": "ak ik ot on im", "cc": "漢 字 語 文 中"}
@@ -53,7 +55,42 @@ def test_awkward_rows_and_no_training_at_all(spark):
     assert set(by_id(untrained, "lang_pred", "score").values()) == {("und", 0)}
 
 
-def test_a_column_that_cannot_be_languages_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(ngrams, "MAX_LANGUAGES", 1)
-    with pytest.raises(ValueError, match="languages"):
-        train_language_id(frame(spark, SCHEMAS["documents"], [(1, "a", "x"), (2, "b", "y")]))
+def test_a_thousand_and_one_languages_with_scripts_of_their_own_are_told_apart(spark):
+    # Made-up scripts of five characters each, spread evenly from the Chinese characters up.
+    scripts = {f"l{at:04}": " ".join(chr(0x20000 + 128 * at + step) for step in range(5)) + " a" for at in range(999)}
+    scripts |= {"zh": "一 丁 七 万 丈", "ko": " ".join(chr(ord(each) + 12 * 2039) for each in "一丁七万丈")}
+    rows = [(seed, speak(script, 0, 8), lang) for seed, (lang, script) in enumerate(scripts.items())]
+    identifier = train_language_id(frame(spark, SCHEMAS["documents"], rows))
+    asked = ["zh", "ko", "l0000", "l0512", "l0998"]
+    found = identify_languages(documents(spark, [speak(scripts[lang], 9) for lang in asked]), identifier)
+    assert len(identifier.languages) == 1001 and by_id(found, "lang_pred") == dict(enumerate(asked))
+
+
+def test_confidence_and_rejection_are_calibrated_on_texts_that_were_not_counted(spark):
+    dialects = {"aa": "ka ki to no mi", "ab": "ka ki to no mu"}
+    rows = [(seed, speak(dialects[lang], f"{lang}{seed}", 3), lang) for lang in dialects for seed in range(25)]
+    labelled = frame(spark, SCHEMAS["documents"], rows)
+    halves = dict(labelled.selectExpr("text", "pmod(xxhash64(text), 2)").collect())
+
+    def coder(counted: list[tuple]):
+        seen = (followers([list(map(ord, row[1])) for row in counted if row[2] == lang], 4) for lang in dialects)
+        models = [kneser_ney(own, 4, ALPHABET) for own in seen]
+        return lambda text: -np.log2([[p(e[:-1], e[-1]) for e in events([*map(ord, text)], 4)] for p in models]).sum(1)
+
+    def confidences(bits: np.ndarray, text: str, sharpness: float) -> np.ndarray:
+        odds = np.exp(-sharpness * (bits - bits.min()) / (len(text) + 1) ** 0.5)
+        return odds / odds.sum()
+
+    blind = [coder([row for row in rows if halves[row[1]] != half]) for half in (0, 1)]
+    unseen = [(blind[halves[text]](text), text, list(dialects).index(lang)) for _, text, lang in rows]
+    best = max(SHARPNESSES, key=lambda each: sum(np.log(confidences(b, text, each)[at]) for b, text, at in unseen))
+    limits = [np.quantile([b[at] / (len(text) + 1) for b, text, at in unseen if at == own], 0.7) for own in (0, 1)]
+
+    texts, final = [speak(dialects[lang], seed, 3) for lang in dialects for seed in range(15)], coder(rows)
+    identifier = train_language_id(labelled, acceptance=0.7)
+    found = by_id(identify_languages(documents(spark, texts), identifier, 0.6), "score", "accepted")
+    assert identifier.sharpness == best and identifier.limits == pytest.approx(limits, abs=1e-3)
+    for at, (text, bits) in enumerate(zip(texts, map(final, texts))):
+        score = confidences(bits, text, best).max()
+        assert found[at] == (pytest.approx(score), score >= 0.6 and bits.min() / (len(text) + 1) <= limits[bits.argmin()])
+    assert {accepted for _, accepted in found.values()} == {True, False}

@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from herdstats.llm import ngrams, unigrams
-from herdstats.llm.kneser_ney import train_kneser_ney
-from herdstats.llm.language_id import characters
-from herdstats.llm.ngrams import Packing
+from herdstats.llm.kneser_ney import ALPHABET, HashArrays, count_characters, train_kneser_ney
 from herdstats.llm.partial_matching import score_partial_matching, train_partial_matching
 from herdstats.llm.unigrams import score_unigrams
 from herdstats.operators import distribution
@@ -78,10 +76,10 @@ def test_kneser_ney_code_lengths_under_every_model(spark, either_plan):
     def symbols(text: str | None) -> list[int]:
         return list(map(ord, (text or "").lower()))
 
-    model = train_kneser_ney(documents(spark, TRAINING), Packing(3, 300), characters, F.col("doc_id") % 2)
+    model = train_kneser_ney(count_characters(documents(spark, TRAINING), 3, F.col("doc_id") % 2), 3)
     actual = by_id(model.with_code_lengths(documents(spark, SCORED), "code", compared=2), "code.bits")
     for group in (0, 1):
-        probability = kneser_ney(followers(list(map(symbols, TRAINING[group::2])), 3), 3, 300)
+        probability = kneser_ney(followers(list(map(symbols, TRAINING[group::2])), 3), 3, ALPHABET)
         expected = [-sum(math.log2(probability(e[:-1], e[-1])) for e in events(symbols(text), 3)) for text in SCORED]
         assert [actual[at][group] for at in range(len(SCORED))] == approx(expected, rel=1e-6)
 
@@ -98,12 +96,15 @@ def test_partial_matching_scores(spark, either_plan):
 
 def test_both_models_are_distributions_in_any_context(spark):
     docs = documents(spark, TRAINING)
-    for model in (train_partial_matching(docs, 2), train_kneser_ney(docs, Packing(3, 257), characters, F.lit(0))):
-        table = model.load(model.packing, model.entries.toArrow())
-        for context in (b" w", b"ra", b"zw", b"zz"):
-            symbols = np.array([[context[0] + 1, context[1] + 1, last] for last in range(257)]).ravel()
-            keys = model.packing.keys(symbols, np.array([0, len(symbols)]))[2::3]
-            assert next(table.probabilities(keys, [0])).sum() == approx(1, rel=1e-6)
+    model = train_partial_matching(docs, 2)
+    of_bytes = model.load(model.packing, model.entries.toArrow())
+    of_characters = HashArrays(train_kneser_ney(count_characters(docs, 3, F.lit(0)), 3).entries.toArrow())
+    for context in (b" w", b"ra", b"zw", b"zz"):
+        symbols = np.array([[context[0] + 1, context[1] + 1, last] for last in range(257)]).ravel()
+        keys = model.packing.keys(symbols, np.array([0, len(symbols)]))[2::3]
+        assert next(of_bytes.probabilities(keys, [0])).sum() == approx(1, rel=1e-6)
+        trigrams = np.array(np.broadcast_arrays(np.arange(ALPHABET), context[1] + 1, context[0] + 1), np.uint32)
+        assert next(of_characters.probabilities(trigrams, [0])).sum() == approx(1, rel=1e-6)
 
 
 def test_awkward_rows_are_scored_and_an_empty_model_is_uniform(spark, either_plan):

@@ -3,11 +3,13 @@
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 
-from herdstats.llm.quality_rules import apply_quality_rules, count_rules, fit_perplexity_bands
+from herdstats.llm.quality_rules import apply_quality_rules, count_rules, fit_perplexity_bands, judge_corpus
 from tests.llm.support import assert_passed_through, awkward_documents, by_id, documents, prose
+from tests.support import assert_same, plan_of
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -61,10 +63,10 @@ def test_each_language_has_its_own_band(spark, fitted):
     assert [(row.kept, row.max_perplexity) for row in unknown] == [(True, None), (True, None), (False, None)]
 
 
-def test_markup_is_rejected_whatever_its_perplexity(spark, fitted):
+def test_markup_is_flagged_apart_from_the_verdict(spark, fitted):
     texts = [" ".join(f"w{at}|" if at < symbols else f"w{at}" for at in range(100)) for symbols in (30, 31)]
     judged = apply_quality_rules(documents(spark, texts, "unknown"), fitted)
-    assert by_id(judged, "base_failed", "kept") == {0: (False, True), 1: (False, False)}
+    assert by_id(judged, "base_failed", "kept", "is_markup") == {0: (False, True, False), 1: (False, True, True)}
 
 
 def test_a_text_that_is_too_predictable_is_rejected(spark):
@@ -149,6 +151,17 @@ def test_awkward_rows_get_a_verdict(spark):
     docs = awkward_documents(spark)
     judged = apply_quality_rules(docs, fit_perplexity_bands(docs))
     perplexities = ("perplexity", "min_perplexity", "max_perplexity")
-    assert_passed_through(judged, docs, [*COUNTS, "base_failed", *perplexities, "kept"])
+    assert_passed_through(judged, docs, [*COUNTS, "base_failed", *perplexities, "kept", "is_markup"])
     kept = by_id(judged, "kept")
     assert None not in kept.values() and (kept[0], kept[1], kept[100]) == (False, False, True)
+
+
+def test_judging_a_corpus_at_once_leaves_only_the_narrow_table(spark, monkeypatch):
+    docs = documents(spark, [prose(seed, 30) for seed in range(1100)]).selectExpr("doc_id", "text", "doc_id % 1001 lang")
+    in_two_steps = apply_quality_rules(docs, fit_perplexity_bands(docs)).drop("text").toArrow()
+    monkeypatch.setattr("herdstats.operators.distribution.MAX_BROADCAST_ROWS", 0)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"), "herdstats")
+    before = set(shared.iterdir())
+    judged = judge_corpus(docs)
+    assert len(set(shared.iterdir()) - before) == 1 and "Python" not in plan_of(judged)
+    assert_same(judged, in_two_steps)

@@ -8,7 +8,8 @@ import pytest
 
 from herdstats.llm import queries
 from herdstats.llm.sql_definitions import definition
-from tests.llm.support import ODD_TEXTS, run_sql, write_corpus
+from herdstats.llm.toxicity import score_toxicity, train_toxicity
+from tests.llm.support import ODD_TEXTS, by_id, documents, run_sql, write_corpus
 from tests.support import assert_same, plan_of
 
 DEFINED = {
@@ -59,8 +60,11 @@ def test_job_gives_no_rows_without_input(spark, tmp_path, job):
 
 
 def test_the_rules_keep_good_documents_and_reject_junk(spark, typical):
-    kept = with_table(queries.quality_verdicts(spark, typical), typical, "labels").groupby("quality").kept.mean()
+    judged = with_table(queries.quality_verdicts(spark, typical), typical, "labels")
+    kept = (judged.kept & ~judged.is_markup).groupby(judged.quality).mean()
     assert kept[1] > 0.95 and kept[0] < 0.1
+    by_band_alone = judged.groupby("quality").kept.mean()
+    assert by_band_alone[1] > 0.95 and by_band_alone[0] < 0.5
 
 
 def test_held_out_languages_are_identified(spark, typical):
@@ -80,6 +84,14 @@ def test_held_out_toxicity_is_predicted(spark, typical):
     assert predicted[1] > 0.7 and predicted[0] < 0.02
 
 
+def test_clean_texts_stay_clean_however_many_are_joined(spark, typical):
+    docs = queries.read_documents(spark, typical)
+    labels = queries.read_labels(spark, typical, "toxic")
+    clean = [row.text for row in docs.join(labels.filter("label = 0"), "doc_id").orderBy("doc_id").collect()]
+    joined = documents(spark, [" ".join((clean * 9)[:count]) for count in (50, 200, 800, 3000)])
+    assert max(by_id(score_toxicity(joined, train_toxicity(docs, labels)), "score").values()) < 0.1
+
+
 def test_main_texts_are_the_articles(spark, typical):
     for page in with_table(queries.main_texts(spark, typical), typical, "pages").itertuples():
         blocks = re.split("</?(?:h1|p|br)>", re.search("<article>(.*)</article>", page.html, re.DOTALL)[1])
