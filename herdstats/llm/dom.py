@@ -1,11 +1,13 @@
 """The block structure of HTML pages as flat arrays, and the features of its nodes.
 
-Nodes are block-level elements and the runs of text between block boundaries, numbered in page order. A node's subtree
-is then a range of numbers, so subtree totals and inherited values are differences of running sums.
+Nodes are block-level elements, the inline and custom elements that are named as boilerplate, and the runs of text
+between these, numbered in page order. A node's subtree is then a range of numbers, so subtree totals and inherited
+values are differences of running sums.
 """
 
 import html
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterable
 from functools import lru_cache
@@ -19,8 +21,13 @@ BLOCK_TAGS = frozenset(
     "form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre section summary table tbody td tfoot th "
     "thead tr ul".split()
 )
-# Elements whose content is never prose, and the form controls.
-OPAQUE_TAGS = "script style title template noscript iframe svg textarea select button".split()
+# Elements whose content is never prose: those that hold raw text, and those that hold more markup. One of the latter
+# that is left open ends with its parent, or where one of the page's landmarks starts.
+OPAQUE_TAGS = "script style title noscript iframe textarea".split()
+MUTED_TAGS = frozenset(("template", "svg", "select", "button"))
+LANDMARK_TAGS = frozenset("article main section header footer nav aside h1".split())
+# Elements that hold nothing, or everything.
+UNNESTED_TAGS = frozenset("area base col embed img input link meta source track wbr html head body".split())
 CONTROL_TAGS = frozenset(("input", "textarea", "select", "button"))
 # The open elements that a start tag ends, besides a paragraph.
 IMPLIED_ENDS = {
@@ -60,8 +67,19 @@ ROLE_WORDS = {
     "form": "form newsletter subscribe signup login search",
 }
 BOILERPLATE_ROLES = ("menu", "header", "footer", "sidebar", "notice", "advert", "comment", "social", "form", "hidden")
-
-ROLES = {role: 1 << place for place, role in enumerate({**ROLE_TAGS, **ROLE_WORDS, "hidden": "", "text": ""})}
+# Role words that an article's own sections are also called by, and the prefixes of names that state a topic or a state.
+EVERYDAY_WORDS = frozenset(
+    "related recommended popular trending complementary legal copyright disclaimer notice alert consent discussion "
+    "responses social sharing follow search form head foot side rail navigation advertising popup modal overlay".split()
+)
+DESCRIBING_PREFIXES = ("tag", "category", "topic", "author", "has", "with", "no")
+# Every word of a name also sets one of so many hashed features, from which labelled pages can teach a site's own names.
+NAME_BUCKETS = 24
+
+_OTHER_ROLES = dict.fromkeys(("hidden", "text", "inline", "doubtful"))
+ROLES = {role: 1 << place for place, role in enumerate(ROLE_TAGS | ROLE_WORDS | _OTHER_ROLES)}
+_BOILERPLATE = sum(ROLES[role] for role in BOILERPLATE_ROLES)
+_INTRUDING = ROLES["advert"] | ROLES["notice"] | ROLES["hidden"]
 _TAG_ROLES = {tag: ROLES[role] for role, tags in ROLE_TAGS.items() for tag in tags.split()}
 _WORD_ROLES = {word: ROLES[role] for role, words in ROLE_WORDS.items() for word in words.split()}
 
@@ -72,80 +90,119 @@ _MARKUP = re.compile(
     rf"""|(/?[a-z][^\s/>]*+)({_ATTRIBUTES})>?|!--.*?(?:-->|\Z)|[!?][^>]*+>?)""",
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
-_NAMING = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+_NAMING = re.compile(r"""(?<![\w-])(class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _HIDING = re.compile(r"""\shidden(?:\s*=|\s*$|\s+[\w-]+=)|display\s*:\s*none|aria-hidden=["']?true""", re.IGNORECASE)
 
 
+def _words(name: str) -> list[str]:
+    return [word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)]
+
+
 @lru_cache(maxsize=1 << 12)
-def _roles(tag: str, attributes: str) -> int:
-    roles = _TAG_ROLES.get(tag, 0) | (ROLES["hidden"] if _HIDING.search(attributes) else 0)
-    for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", " ".join(_NAMING.findall(attributes))):
-        roles |= _WORD_ROLES.get(word.lower(), 0)
-    return roles
+def _naming(tag: str, attributes: str) -> tuple[int, int]:
+    """An element's roles and the buckets of its names' words, as bit sets.
+
+    A boilerplate word is only ``doubtful`` in a name such as tag-social, or in an id that could be a section's anchor.
+    """
+    roles, buckets = _TAG_ROLES.get(tag, 0) | (ROLES["hidden"] if _HIDING.search(attributes) else 0), 0
+    is_heading = roles & (ROLES["title"] | ROLES["heading"])
+    for attribute, names in _NAMING.findall(attributes) + [("", tag)] * ("-" in tag):
+        for words in map(_words, names.split()):
+            for word in words:
+                role, is_anchor = _WORD_ROLES.get(word, 0), attribute == "id" and (is_heading or word in EVERYDAY_WORDS)
+                roles |= ROLES["doubtful"] if role & _BOILERPLATE and (is_anchor or words[0] in DESCRIBING_PREFIXES) else role
+                buckets |= 1 << zlib.crc32(word.encode()) % NAME_BUCKETS
+    return roles, buckets
 
 
 class _Reader:
-    """Appends the nodes of one page, mending unclosed and stray tags as browsers commonly do."""
+    """Appends the nodes of one page to a forest, mending unclosed and stray tags as browsers commonly do."""
 
-    def __init__(self, nodes: list[list[int]], texts: dict[int, str]):
-        self.nodes, self.texts = nodes, texts
-        self.open, self.open_tags = [], Counter()
-        self.pieces, self.in_link, self.link_chars, self.tags = [], False, 0, 0
+    def __init__(self, nodes: list[list[int]], forest: "Forest"):
+        self.nodes, self.forest = nodes, forest
+        self.open, self.open_tags, self.muted, self.muted_tags = [], Counter(), None, Counter()
+        self.pieces, self.in_link, self.link_chars, self.tags, self.block, self.gaps = [], False, 0, 0, 0, 0
 
-    def _add(self, roles: int, chars: int = 0, links: int = 0, stops: int = 0, tags: int = 1, controls: int = 0) -> int:
+    def _add(self, roles=0, buckets=0, chars=0, links=0, stops=0, tags=1, controls=0) -> int:
         node = len(self.nodes)
         parent = self.open[-1][1] if self.open else node
-        self.nodes.append([node + 1, parent, len(self.open), roles, chars, links, stops, tags, controls])
+        self.nodes.append([node + 1, parent, len(self.open), roles, buckets, chars, links, stops, tags, controls])
         return node
 
-    def _end_text(self) -> None:
+    def _end_text(self, ends_block: bool = True) -> None:
         if self.pieces:
-            if text := " ".join("".join(self.pieces).split()):
+            raw = "".join(self.pieces)
+            self.gaps += raw[:1].isspace()
+            if text := " ".join(raw.split()):
                 links, stops = min(self.link_chars, len(text)), text.count(".") + text.count(",")
-                self.texts[self._add(ROLES["text"], len(text), links, stops, self.tags)] = text
+                node = self._add(ROLES["text"], 0, len(text), links, stops, self.tags)
+                self.forest.texts[node], self.forest.places[node] = text, (self.block, self.gaps)
+            self.gaps += raw[-1:].isspace()
             self.pieces, self.link_chars, self.tags = [], 0, 0
+        self.block += ends_block
 
     def _close(self) -> str:
+        self._end_text(self.open[-1][0] in BLOCK_TAGS)
         tag, node = self.open.pop()
         self.open_tags[tag] -= 1
         self.nodes[node][0] = len(self.nodes)
         return tag
 
-    def _start(self, tag: str, attributes: str) -> None:
-        while self.open[-1][0] == "p" or self.open[-1][0] in IMPLIED_ENDS.get(tag, ()):
+    def _start(self, tag: str, roles: int, buckets: int) -> None:
+        self._end_text(tag in BLOCK_TAGS)
+        while tag in BLOCK_TAGS and (self.open_tags["p"] or self.open[-1][0] in IMPLIED_ENDS.get(tag, ())):
             self._close()
-        self.open.append((tag, self._add(_roles(tag, attributes))))
+        self.open.append((tag, self._add(roles, buckets)))
         self.open_tags[tag] += 1
 
+    def _is_muted(self, name: str, tag: str, is_empty: bool) -> bool:
+        """Follow a tag within a muted element, and say whether it still belongs to that."""
+        if tag != name and self.muted_tags[tag]:
+            self.muted_tags[tag] -= 1
+            self.muted = self.muted if self.muted_tags[self.muted] else None
+            return True
+        if self.open_tags[tag] if tag != name else tag in LANDMARK_TAGS and self.muted != "template":
+            self.muted = None
+            return False
+        self.muted_tags[tag] += tag == name and not is_empty
+        return True
+
     def _tag(self, name: str, attributes: str) -> None:
         tag = name.lstrip("/")
-        if tag in BLOCK_TAGS:
-            self._end_text()
-            if tag == name:
-                self._start(tag, attributes)
-            elif self.open_tags[tag]:
-                self.in_link = False
-                while self._close() != tag:
-                    pass
-        elif tag in ("br", "hr"):
+        is_empty = tag in UNNESTED_TAGS or attributes.endswith("/")
+        if self.muted and self._is_muted(name, tag, is_empty):
+            return
+        self.in_link = name == "a" or self.in_link and name != "/a" and (tag == name or tag not in BLOCK_TAGS)
+        if name in CONTROL_TAGS:
+            self._add(controls=1)
+        if tag != name and self.open_tags[tag]:
+            while self._close() != tag:
+                pass
+        elif name in BLOCK_TAGS:
+            self._start(tag, *_naming(tag, attributes))
+        elif tag in BLOCK_TAGS or tag in ("br", "hr"):
             self._end_text()
         else:
             self.tags += 1
-            if tag == "a":
-                self.in_link = tag == name
-            elif name in CONTROL_TAGS:
-                self._add(0, controls=1)
+            if tag == name and not is_empty:
+                self._start_inline(tag, attributes)
+
+    def _start_inline(self, tag: str, attributes: str) -> None:
+        roles, buckets = _naming(tag, attributes)
+        if tag in MUTED_TAGS:
+            self.muted, self.muted_tags = tag, Counter([tag])
+        elif roles & (_BOILERPLATE if "-" in tag else _INTRUDING) or self.open_tags[tag]:
+            self._start(tag, roles | ROLES["inline"], buckets)
 
     def read(self, page: str) -> None:
-        self.open.append(("", self._add(0)))
+        self.open.append(("", self._add()))
         parts = _MARKUP.split(page.removeprefix("\N{BYTE ORDER MARK}")) + [None] * 3
         for text, opaque, name, attributes in zip(parts[0::4], parts[1::4], parts[2::4], parts[3::4]):
-            if text:
+            if text and not self.muted:
                 self.pieces.append(_unescaped(text) if "&" in text else text)
                 self.link_chars += len(text) * self.in_link
             if name or opaque:
-                self._tag((name or opaque).lower(), attributes)
-        self._end_text()
+                self._tag((name or opaque).lower(), "/" if opaque else attributes)
         while self.open:
             self._close()
 
@@ -156,19 +213,32 @@ def _unescaped(text: str) -> str:
 
 
 class Forest:
-    """The nodes of several pages. Each page has a root, which is its own parent; ``texts`` holds the text nodes."""
+    """The nodes of several pages. Each page has a root, which is its own parent.
+
+    ``texts`` holds the text nodes, and ``places`` how many block ends and how many gaps precede each in its page.
+    """
 
     def __init__(self, pages: Iterable[str]):
-        nodes, self.texts = [], {}
+        nodes, self.texts, self.places = [], {}, {}
         for page in pages:
-            _Reader(nodes, self.texts).read(page)
-        self.ends, self.parents, self.depths, self.roles, *self._own = np.array(nodes).T.copy()
+            _Reader(nodes, self).read(page)
+        self.ends, self.parents, self.depths, self.roles, self.buckets, *self._own = np.array(nodes).T.copy()
         self.roots = np.flatnonzero(self.depths == 0)
         self.pages = np.cumsum(self.depths == 0) - 1
 
     def __len__(self) -> int:
         return len(self.ends)
 
+    def joined(self, kept: np.ndarray) -> list[str]:
+        """Each page's text in the kept nodes, one block to a line."""
+        parts, page_of, kept, (last_block, last_gaps) = [[] for _ in self.roots], self.pages.tolist(), kept.tolist(), (0, 0)
+        for node, text in self.texts.items():
+            if kept[node]:
+                block, gaps = self.places[node]
+                parts[page_of[node]] += "\n" if block != last_block else " " * (gaps != last_gaps), text
+                last_block, last_gaps = block, gaps
+        return ["".join(page[1:]) for page in parts]
+
     def below(self, values: np.ndarray) -> np.ndarray:
         """The total over each node's subtree."""
         running = offsets_of(values)
@@ -212,7 +282,7 @@ class Forest:
         return features
 
     def features(self) -> np.ndarray:
-        """A row per feature and a column per node: roles, depth, subtree densities, siblings and landmarks."""
+        """A row per feature and a column per node: roles, names, depth, subtree densities, siblings and landmarks."""
         chars, links, stops, tags, controls = map(self.below, self._own)
         blocks, titles, content = self.below(self._has("text")), self.below(self._has("title")), self._has("content")
         # A wrapper such as class="with-sidebar" that holds the headline does not make its content boilerplate.
@@ -222,6 +292,7 @@ class Forest:
         link_density, earlier = links / (chars + 1), offsets_of(own_prose)[:-1]
         columns = [
             *map(self._has, ROLES),
+            *(self.buckets >> bucket & 1 for bucket in range(NAME_BUCKETS)),
             *(self._has(*BOILERPLATE_ROLES), marked, self.above(content), self.below(content)),
             *(self.depths, chars, blocks, titles, controls, np.bincount(self.parents, minlength=len(self))),
             *(link_density, link_density[self.parents], stops / (chars + 1), chars / (tags + 1), chars / (blocks + 1)),

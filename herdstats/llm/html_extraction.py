@@ -4,6 +4,7 @@ The trees estimate the probability that a node holds main text given that its pa
 the product of these along its path from the root, so no node is ever kept below one that was dropped.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 
@@ -20,10 +21,8 @@ from herdstats.llm.page_layouts import Layout
 from herdstats.llm.text import chunks
 from herdstats.operators.distribution import spread
 
-# With the number of pages, these bound the training sample: the nodes learned from one page, and the length of a
-# paragraph in a composed one. Extraction itself has no limits.
-MAX_NODES_PER_PAGE = 300
-MAX_PARAGRAPH_CHARS = 2_000
+# A longer block is set in a composed page as several paragraphs.
+PARAGRAPH_CHARS = 2_000
 # A page is taken to have an article if some text of it has at least this probability.
 LIKELY_ENOUGH = 0.1
 
@@ -38,8 +37,9 @@ def _forests(pages: pa.Array) -> Iterator[Forest]:
 
 def _paragraphs(pages: pa.Array) -> Iterator[dict]:
     for row in range(len(pages)):
-        blocks = [block[:MAX_PARAGRAPH_CHARS].strip() for block in next(_forests(pages[row : row + 1])).texts.values()]
-        yield {"paragraphs": [([block for block in blocks if block.count(" ") >= 2] or blocks)[:MAX_NODES_PER_PAGE]]}
+        texts = next(_forests(pages[row : row + 1])).texts.values()
+        blocks = [text[at : at + PARAGRAPH_CHARS].strip() for text in texts for at in range(0, len(text), PARAGRAPH_CHARS)]
+        yield {"paragraphs": [[block for block in blocks if block.count(" ") >= 2] or blocks]}
 
 
 def _lay_out(paragraphs: pa.Array, seeds: pa.Array) -> Iterator[dict]:
@@ -67,25 +67,29 @@ def compose_labelled_pages(pages: DataFrame, count: int = 2_000) -> DataFrame:
     return staged(composed.select("html", "main_text"))
 
 
-def _label_nodes(pages: pa.Array, main_texts: pa.Array) -> Iterator[dict]:
-    for row, main_text in enumerate(main_texts.to_pylist()):
-        forest, wanted = next(_forests(pages[row : row + 1])), set((main_text or "").split("\n"))
-        is_main = np.zeros(len(forest), bool)
-        is_main[[node for node, text in forest.texts.items() if text in wanted]] = True
+def _label_nodes(per_page: int, pages: pa.Array, main_texts: pa.Array) -> Iterator[dict]:
+    for row, main_text in enumerate(main_texts.fill_null("").to_pylist()):
+        forest, lines = next(_forests(pages[row : row + 1])), set(main_text.split("\n"))
+        is_main, n_pieces = np.zeros(len(forest), bool), Counter(block for block, _ in forest.places.values())
+        for node, text in forest.texts.items():
+            is_main[node] = text in (lines if n_pieces[forest.places[node][0]] == 1 else main_text)
         holds_main = forest.below(is_main) > 0
         decided = np.flatnonzero((forest.depths == 1) | (forest.depths > 1) & holds_main[forest.parents])
-        decided = np.random.default_rng(0).permutation(decided)[:MAX_NODES_PER_PAGE]
+        decided = np.random.default_rng(0).permutation(decided)[:per_page]
         yield {"features": [forest.features().T[decided].ravel()], "labels": [holds_main[decided].astype(np.int8)]}
 
 
-def train_extractor(labelled: DataFrame, max_pages: int = 2_000, trees: int = 60, depth: int = 6) -> list[Tree]:
+def train_extractor(
+    labelled: DataFrame, max_pages: int = 2_000, max_nodes: int = 600_000, trees: int = 60, depth: int = 6
+) -> list[Tree]:
     """Learn from at most ``max_pages`` pages whose ``main_text`` lists the wanted blocks of ``html``, one to a line.
 
+    At most ``max_nodes`` labelled nodes are fitted: each page has an equal share, drawn at random from all of its own.
     The pages may be labelled by hand or come from ``compose_labelled_pages``. Without any, all text is kept.
     """
     sample = spread(_least_by_hash(labelled.select("html", "main_text"), max_pages), "hash")
-    schema = "features array<float>, labels array<tinyint>"
-    nodes = with_computed(sample, schema, _label_nodes, F.col("html"), F.col("main_text"))
+    schema, label_nodes = "features array<float>, labels array<tinyint>", partial(_label_nodes, max_nodes // max_pages)
+    nodes = with_computed(sample, schema, label_nodes, F.col("html"), F.col("main_text"))
     nodes = nodes.select("hash", "features", "labels").toArrow().sort_by("hash")
     (features, _), (labels, _) = from_lists(nodes["features"]), from_lists(nodes["labels"])
     return fit_trees(features.reshape(len(labels), -1).T.copy(), labels, trees, depth) if len(labels) else []
@@ -102,18 +106,15 @@ def decode(forest: Forest, margins: np.ndarray) -> np.ndarray:
 
 def _extract(trees: list[Tree], pages: pa.Array) -> Iterator[dict]:
     for forest in _forests(pages):
-        kept = decode(forest, log_odds(trees, forest.features()) if trees else np.full(len(forest), np.inf)).tolist()
-        page_of, blocks = forest.pages.tolist(), [[] for _ in forest.roots]
-        for node, text in forest.texts.items():
-            if kept[node]:
-                blocks[page_of[node]].append(text)
-        yield {"text": ["\n".join(page) for page in blocks]}
+        margins = log_odds(trees, forest.features()) if trees else np.full(len(forest), np.inf)
+        yield {"text": forest.joined(decode(forest, margins))}
 
 
 def extract_main_text(pages: DataFrame, trees: list[Tree]) -> DataFrame:
     """Add ``text``: the article in the whole ``html``, one block to a line in page order.
 
     Character references are decoded, and white space within a block becomes one space; ``<br>`` ends a block. A page
-    that is null, empty or all boilerplate gives an empty text. Every row is read by itself, without a shuffle.
+    that is null, empty or all boilerplate gives an empty text. Every row is read by itself, without a shuffle, so
+    repeated rows stay and an empty table stays empty. Other columns pass through, but for a ``text``.
     """
     return with_computed(pages, "text string", partial(_extract, trees), F.col("html"))

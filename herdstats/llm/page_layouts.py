@@ -2,9 +2,10 @@
 
 import html
 import random
+import string
 from collections.abc import Callable, Sequence
 
-from herdstats.llm.dom import ROLE_TAGS, ROLE_WORDS
+from herdstats.llm.dom import DESCRIBING_PREFIXES, EVERYDAY_WORDS, ROLE_TAGS, ROLE_WORDS
 
 # How often a site marks a part by a semantic tag, and how often by a telling class or id.
 SITE_HABITS = ((0.9, 0.3), (0.9, 0.9), (0.0, 0.95), (0.5, 0.6), (0.0, 0.0))
@@ -51,14 +52,42 @@ class Layout:
         for _ in range(self.random.choice((0, 0, 0, 1, 1, 3)) if len(words) > 5 else 0):
             at, tag = self.random.randrange(len(words)), self.random.choice(("a", "a", "b", "em", "span"))
             words[at : at + 2] = [f"<{tag}>{' '.join(words[at : at + 2])}</{tag}>"]
+        if self._chance(0.04):
+            words.insert(self.random.randint(0, len(words)), self._intruder())
         return " ".join(words)
 
+    def _coinage(self) -> str:
+        """A word of the site's own, which says nothing about what it names."""
+        return "".join(self.random.choices(string.ascii_lowercase, k=7))
+
+    def _role_word(self, *roles: str) -> str:
+        return self.random.choice(" ".join(ROLE_WORDS[role] for role in roles or ROLE_WORDS).split())
+
+    def _intruder(self) -> str:
+        """An advert or a notice in an inline or custom element."""
+        while (word := self._role_word("advert", "notice")) in EVERYDAY_WORDS:
+            pass
+        tag = self.random.choice(("span", "span", "ins", "a", f"{self._coinage()}-{word}"))
+        naming = "" if "-" in tag else self.random.choice((f' class="{word}"',) * 5 + (" hidden",))
+        return f"<{tag}{naming}>{self._other(1, 25)} {self._coinage()}</{tag}>"
+
+    def _section(self, inner: Callable[[], str]) -> str:
+        """A part of the article whose anchor sounds like boilerplate."""
+        anchor = self.random.choice(sorted(EVERYDAY_WORDS)) + self._maybe(0.6, lambda: f"-{self._coinage()}")
+        tag, heading = self.random.choice(("section", "section", "div")), "<h2>{}</h2>".format
+        return f'<{tag} id="{anchor}">{self._maybe(0.8, lambda: heading(self._own(self._phrase(1, 4))))}{inner()}</{tag}>'
+
     def _box(self, role: str | None, inner: str, named: bool = False) -> str:
         tag = self.random.choice(ROLE_TAGS[role].split()) if role in ROLE_TAGS and self._chance(self.tagging) else None
         name = self.random.choice(NEUTRAL_CLASSES)
         if role and (named or self._chance(self.naming if tag else max(self.naming, self.tagging))):
-            name = self.random.choice(("", "", "", "site-", "post-")) + self.random.choice(ROLE_WORDS[role].split())
+            name = self.random.choice(("", "", "", "site-", "post-")) + self._role_word(role)
         tag = tag or self.random.choice(("div", "div", "div", "section"))
+        if not named and self._chance(0.15):
+            return f'<{tag} id="{name}">{inner}</{tag}>'
+        name += self._maybe(0.5, lambda: self._several(1, 4, lambda: f" {self._coinage()}"))
+        if role == "content" and self._chance(0.3):
+            name += self._several(1, 2, lambda: f" {self.random.choice(DESCRIBING_PREFIXES)}-{self._role_word()}")
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
     def _text(self, fewest: int, most: int) -> str:
@@ -112,7 +141,7 @@ class Layout:
 
     def _interruption(self) -> str:
         """Boilerplate within the article, which only a name, links or controls can give away."""
-        word = self.random.choice(" ".join(ROLE_WORDS[role] for role in ("advert", "notice", "social")).split())
+        word = self._role_word("advert", "notice", "social")
         parts = (
             lambda: self._advert(named=True),
             lambda: self._notice(named=True),
@@ -122,6 +151,7 @@ class Layout:
             lambda: f"<footer>{self._text(3, 30)}</footer>",
             lambda: f'<p class="{word}">{self._other(3, 40)}</p>',
             lambda: f"<div hidden>{self._text(3, 40)}</div>",
+            self._intruder,
             self._menu,
             self._form,
         )
@@ -136,6 +166,7 @@ class Layout:
 
         extras = (
             short("<h2>{}</h2>", 8),
+            short(f'<h2 id="{self._role_word()}">{{}}</h2>', 3),
             short(paragraph, 3),
             short("<blockquote><p>{}</p></blockquote>", 50),
             short("<pre>{}</pre>", 30),
@@ -157,8 +188,11 @@ class Layout:
 
         role = self.random.choice(("content", None))
         body = passages() if self._chance(0.6) else self._several(1, 3, lambda: self._box(role, passages()))
-        inner = headline + body + self._maybe(0.15, lambda: self._comments(named=True))
-        return self._box("content", inner) if self._chance(0.93) else inner
+        body += self._maybe(0.25, lambda: self._several(1, 3, lambda: self._section(passages)))
+        body += self._maybe(0.15, lambda: self._comments(named=True))
+        if self._chance(0.15):
+            return headline + self._box("content", body)
+        return self._box("content", headline + body) if self._chance(0.93) else headline + body
 
     def _page(self) -> str:
         before = [self._maybe(0.5, part) for part in (self._header, self._menu, self._notice, self._advert)]

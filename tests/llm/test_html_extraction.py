@@ -34,6 +34,15 @@ PAGES = {
     "interrupted": f"""<article><h1>{TITLE}</h1><p>{BODY[0]}<div class="ad-slot">Buy two boots, get one free.</div>
         <p>{BODY[1]}<form><p>Sign up for our weekly letter.</p><input></form><p>{BODY[2]}<p>{BODY[3]}
         <div class="share">{LINKS}</div><div class="comments">{CHATTER * 2}</div></article>""",
+    "tagged": f"<nav>{LINKS}</nav>" + ARTICLE.replace("</h1>", '</h1><article class="post tag-social category-legal">'),
+    "anchored": f"""<article><h1>{TITLE}</h1><p>{BODY[0]}<section id="related-work"><p>{BODY[1]}</section>
+        <section id="legal-status"><h2 id="discussion">{BODY[2]}</h2><p>{BODY[3]}</section></article>
+        <div id="related"><h3>Read on</h3>{LINKS}</div>""",
+    "open button": f"<header><button>Menu<div>{LINKS}</div></header><article>{ARTICLE}</article>",
+    "inline adverts": f"""<article><h1>{TITLE}</h1><p>{BODY[0]}</p><ins class="adsbygoogle">Buy two boots now.</ins>
+        <p>{BODY[1][:27]}<span class="cookie-notice">We use <span>cookies</span> here.</span>{BODY[1][27:]}</p>
+        <amp-ad>A truck for every hunter, at a price you will like.</amp-ad><p>{BODY[2]}
+        <svg><svg></svg><text>Chart</text></svg><p>{BODY[3]}</article>""",
 }
 
 
@@ -56,14 +65,83 @@ def extracted(spark, trees, pages) -> list[str]:
         ("<title>t</title><script>x='</p>'</script><style>p{}</style><!-- <p>c -->a", ["a"]),
         ('<a title="1 > 0" href=it\'s>a</a><svg/>b</div></li>', ["ab"]),
         ("a<script>never closed <p>b", ["a"]),
+        ("<div>a<select><option>x</div>b<template><p>y</template><button>z<main>c", ["a", "b", "c"]),
         ("a&#" + "9" * 5000 + ";", ["a\N{REPLACEMENT CHARACTER}"]),
     ],
-    ids=range(6),
+    ids=range(7),
 )
 def test_blocks_of_text(page, blocks):
     assert list(Forest([page]).texts.values()) == blocks
 
 
+def test_inline_nodes_do_not_split_their_block():
+    forest = Forest(['<p>a<b class="ad">b </b>c<i hidden>d</i> <b class="ad">e</b></p>f', "g"])
+    assert forest.joined(np.ones(len(forest), bool)) == ["ab cd e\nf", "g"]
+    assert forest.joined(forest.depths < 3) == ["a c\nf", "g"]
+
+
+def test_node_features_equal_those_of_walking_the_tree():
+    forest = Forest(PAGES.values())
+    children = {node: [at for at in np.flatnonzero(forest.parents == node) if at != node] for node in range(len(forest))}
+
+    def texts(node: int) -> list[str]:
+        return [forest.texts[node]] if node in forest.texts else [text for at in children[node] for text in texts(at)]
+
+    def depth(node: int) -> int:
+        return 0 if forest.parents[node] == node else 1 + depth(forest.parents[node])
+
+    def siblings(node: int) -> list[int]:
+        return children[forest.parents[node]] if depth(node) else [node]
+
+    walked = {
+        "depth": depth,
+        "characters": lambda node: len("".join(texts(node))),
+        "blocks": lambda node: len(texts(node)),
+        "density": lambda node: len("".join(texts(node))) / (len(texts(node)) + 1),
+        "punctuation": lambda node: sum(map("".join(texts(node)).count, ".,")) / (len("".join(texts(node))) + 1),
+        "earlier siblings": lambda node: siblings(node).index(node),
+        "later siblings": lambda node: siblings(node)[::-1].index(node),
+        "next sibling": lambda node: sum(len("".join(texts(at))) for at in [a for a in siblings(node) if a > node][:1]),
+    }
+    features = forest.features()
+    for name, of_node in walked.items():
+        assert np.isclose(features, list(map(of_node, children))).all(axis=1).any(), name
+
+
+def test_a_tree_takes_the_best_of_all_splits():
+    dice = np.random.default_rng(0)
+    features = dice.integers(0, 9, (2, 2000)).astype(np.float32)
+    labels = dice.random(2000) < np.where(features[0] > 2, features[1] / 9, 0.9)
+
+    def grown(cases: np.ndarray, depth: int) -> np.ndarray:
+        def leaf(chosen: np.ndarray) -> float:
+            return (labels[chosen] - 0.5).sum() / (chosen.sum() / 4 + 1)
+
+        if not depth:
+            return 0.35 * leaf(cases) * cases
+        splits = [(cases & (row <= cut), cases & (row > cut)) for row in features for cut in range(9)]
+        best = max(splits, key=lambda sides: sum(leaf(side) ** 2 * (side.sum() / 4 + 1) for side in sides))
+        return sum(grown(side, depth - 1) for side in best)
+
+    np.testing.assert_allclose(log_odds(fit_trees(features, labels, 1, 3), features), grown(np.ones(2000, bool), 3))
+
+
+def test_labelled_pages_teach_names_that_no_list_has(spark):
+    def page(seed: int) -> tuple[str, str]:
+        names = np.random.default_rng(seed).choice(["haupttext", "reklame"], len(BODY))
+        html = "".join(f'<p class="{name}">{text}</p>' for name, text in zip(names, BODY))
+        return f"{html}<!--{seed}-->", "\n".join(text for name, text in zip(names, BODY) if name == "haupttext")
+
+    learned = train_extractor(frame(spark, "html string, main_text string", map(page, range(100))))
+    pages, wanted = zip(*map(page, range(100, 120)))
+    assert extracted(spark, learned, pages) == list(wanted)
+
+
+def test_all_of_a_long_block_can_be_trained_on(spark):
+    pages = frame(spark, SCHEMAS["pages"], [(1, None, "early word " * 200 + "late word " * 200)])
+    assert compose_labelled_pages(pages, 20).filter("main_text LIKE '%late word late%'").count() > 0
+
+
 def test_no_node_is_kept_below_a_dropped_one():
     forest = Forest(PAGES.values())
     margins = np.random.default_rng(0).normal(2, 3, len(forest))
