@@ -136,7 +136,8 @@ def find_contamination(docs: DataFrame, index: MappedShards) -> DataFrame:
     """Add ``n_words``, ``n_hit`` (words within matches), the sorted ``item_ids`` matched, and the matches' ``spans``.
 
     A span runs from ``start`` up to ``end`` in characters from 0; matches that touch are one span. A null or empty
-    text has no words and no matches. Every row is searched by itself and in full, without a shuffle.
+    text has no words and no matches. Every row is searched by itself and in full, without a shuffle, so repeated rows
+    stay and an empty table stays empty. Columns named like the results are replaced.
     """
     return with_computed(docs, _FOUND, partial(_find, index), F.col("text"))
 

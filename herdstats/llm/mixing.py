@@ -84,8 +84,9 @@ def mix_sources(
 
     ``repetition_rates`` explains the targets. Adds ``copy``, from 1, and ``shuffle_key``, by which the result is
     sorted. Both follow from ``seed`` and ``doc_id`` alone, so neither partitioning nor a retry changes the mixture.
-    A row without an id is drawn by its text, and repeated rows get the same count each. Texts pass through as they
-    are, null or not, and an empty table stays empty.
+    A row without an id is drawn by its text. Rows that share an id get the same count and the same keys, so their
+    copies come out side by side. Texts pass through as they are, null or not, and an empty table stays empty. Other
+    columns pass through too, but for those named like the two results.
     """
     tables = staged(_poisson_tables(repetition_rates(docs, weights, exponent, epochs, size)))
     entries, highest = tables.agg(F.sum(F.size("at_most")), F.max(F.col("lowest") + F.size("at_most"))).first()

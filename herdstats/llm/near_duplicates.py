@@ -220,7 +220,8 @@ def duplicate_classes(
     default bands miss a pair at 0.8 three times in a million.
 
     A text of fewer words than a shingle is one shingle. One without words is linked to its exact copies only, and a
-    null text to nothing. Rows that share an id are one document, and a row without an id has no class.
+    null text to nothing. Rows that share an id are one document, and a row without an id has no class. An empty
+    table stays empty, and other columns pass through, but for a ``class_id``.
     """
     duplicates, _ = _duplicates(docs, threshold, shingle_words, bands, rows_per_band)
     node, root = unused_name(), unused_name()

@@ -92,7 +92,8 @@ def score_partial_matching(docs: DataFrame, model: NgramModel) -> DataFrame:
     """Add ``score``, the log10 probability of the whole ``text`` and its end, and ``bits_per_byte``.
 
     A null text is an empty one, which is just its end. A model trained on nothing finds all bytes equally likely.
-    Every row is scored by itself.
+    Every row is scored by itself, so equal texts tie and an empty table stays empty. Columns named like the results
+    are replaced.
     """
     name = unused_name()
     bits = F.col(name).bits[0]

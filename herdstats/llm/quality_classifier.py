@@ -157,7 +157,8 @@ def _score(parameters: Broadcast, texts: pa.Array, metadata: pa.Array) -> Iterat
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``: the probability that the whole ``text`` is good, in time linear in its length.
 
-    A null text scores as an empty one does. Every row is scored by itself, without a shuffle.
+    A null text scores as an empty one does. Every row is scored by itself, without a shuffle, so equal texts tie and
+    an empty table stays empty. Other columns pass through, but for a ``score``.
     """
     score = partial(_score, docs.sparkSession.sparkContext.broadcast(model.parameters))
     return with_computed(docs, "score double", score, F.col("text"), _hashed(model.metadata))

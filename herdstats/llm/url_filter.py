@@ -137,7 +137,8 @@ def judge_urls(pages: DataFrame, index: RuleIndex, default: str = "allow") -> Da
 
     A rule fits its host and all subdomains if the path starts with its own. The longest host + path wins, then the
     longer host. Without a fitting rule, ``rule`` is null and the verdict is ``default``. So it is for a URL that is
-    null or lacks ``://``, whose host and path are empty. Every row is judged by itself, at any length.
+    null or lacks ``://``, whose host and path are empty. Every row is judged by itself, at any length, so repeated
+    rows stay and an empty table stays empty. Columns named like the results are replaced.
     """
     if default not in VERDICTS:
         raise ValueError(f"The default verdict must be one of {VERDICTS}")

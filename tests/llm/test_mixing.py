@@ -73,3 +73,9 @@ def test_awkward_rows_are_copied_as_they_are(spark):
     assert set(copies) == set(given)
     assert all(copies[row] % given[row] == 0 for row in given)
     assert mix_sources(docs, {"absent": 1}).count() == 0
+
+
+def test_the_copies_of_a_repeated_row_come_out_side_by_side(spark):
+    mixed = mix_sources(awkward_documents(spark), epochs=20).select("doc_id", "copy").collect()
+    places = [at for at, row in enumerate(mixed) if row.doc_id == 100]
+    assert places and all(mixed[at] == mixed[at + 1] for at in places[::2])

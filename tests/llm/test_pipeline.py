@@ -1,5 +1,6 @@
 """Each stage of the corpus pipeline does its part on what the one before it kept."""
 
+from collections import Counter
 from itertools import pairwise
 
 import pandas as pd
@@ -8,7 +9,8 @@ import pytest
 import corpus_pipeline
 from corpus_pipeline import COLUMNS, STAGES
 from herdstats.llm.sql_definitions import definition
-from tests.llm.support import awkward_documents, run_sql, write_corpus
+from tests.llm.support import SCHEMAS, awkward_documents, run_sql, with_clashes, write_corpus
+from tests.support import frame
 
 
 def test_every_stage_takes_effect(spark, typical, tmp_path):
@@ -35,8 +37,24 @@ def test_every_stage_takes_effect(spark, typical, tmp_path):
 
 @pytest.mark.parametrize("name, stage", STAGES)
 def test_a_stage_takes_awkward_rows(spark, tiny, name, stage):
-    result = stage(spark, awkward_documents(spark), tiny)
-    assert result.columns[: len(COLUMNS)] == list(COLUMNS) and result.collect()
+    labelled = pd.read_parquet(f"{tiny}/documents.parquet").merge(pd.read_parquet(f"{tiny}/labels.parquet"))
+    sound = labelled.query("quality == 1 and toxic == 0 and n_chars > 1000").text.iloc[0]
+    extra = with_clashes(frame(spark, SCHEMAS["documents"], [(200, sound)] * 2))
+    docs = awkward_documents(spark).union(extra)
+    result = stage(spark, docs, tiny)
+    assert result.columns[: len(COLUMNS)] == list(COLUMNS)
+
+    given, kept = (Counter(rows.select(*COLUMNS).collect()) for rows in (docs, result))
+    ids = Counter(row.doc_id for row in kept.elements())
+    assert kept and set(kept) <= set(given)
+    if name in ("quality_classifier", "toxicity"):
+        assert ids[200] == 2 and ids[100] in (0, 2) and ids[0] == ids[1] and ids[10] == ids[11]
+    if name in ("toxicity", "decontamination"):
+        assert kept == given
+    if name == "near_duplicates":
+        assert sorted(row.doc_id for row in (given - kept).elements()) == [11, 100, 200]
+    if name == "source_mixing":
+        assert ids[100] % 2 == ids[200] % 2 == 0
 
 
 def test_empty_tables_give_an_empty_mixture(spark, tmp_path):
