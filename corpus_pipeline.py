@@ -20,24 +20,36 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    Each whole text is judged by itself, a null one as empty, so equal texts and repeated rows stay or go together.
+    """
     model = train_quality(read_documents(spark, sf_dir), read_labels(spark, sf_dir, "quality"), quality_metadata())
     return score_quality(docs, model).filter(F.col("score") >= GOOD_FROM).select(*COLUMNS)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the toxicity classifier rejects."""
+    """Drop the documents that the toxicity classifier rejects.
+
+    Each whole text is judged by the frequencies in it, a null one as empty. Repeated rows stay or go together.
+    """
     model = train_toxicity(read_documents(spark, sf_dir), read_labels(spark, sf_dir, "toxic"))
     return score_toxicity(docs, model).filter(F.col("score") < TOXIC_FROM).select(*COLUMNS)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    Of a repeated row, one stays. Null texts and rows without an id are copies of nothing, and long texts count whole.
+    """
     return drop_near_duplicates(docs.select(*COLUMNS))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut benchmark passages out, drop documents that were mostly such passages, and recount those that were cut."""
+    """Cut benchmark passages out, drop documents that were mostly such passages, and recount those that were cut.
+
+    Every other row stays exactly as it is, be it null, empty, very long or repeated.
+    """
     sized = docs.select(*COLUMNS, F.octet_length("text").alias("bytes_before"))
     cleaned = remove_contamination(sized, index_benchmark(read_table(spark, sf_dir, "benchmark")))
     n_chars = F.when(F.octet_length("text") < F.col("bytes_before"), F.length("text")).otherwise(F.col("n_chars"))
@@ -45,7 +57,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and shuffle the documents so that a source's share follows the square root of its size."""
+    """Repeat and shuffle the documents so that a source's share follows the square root of its size.
+
+    A null source is a source like any other, texts pass through untouched, and repeated rows are repeated alike.
+    """
     return mix_sources(docs.select(*COLUMNS))
 
 
