@@ -110,7 +110,8 @@ def _naming(tag: str, attributes: str) -> tuple[int, int]:
         for words in map(_words, names.split()):
             for word in words:
                 role, is_anchor = _WORD_ROLES.get(word, 0), attribute == "id" and (is_heading or word in EVERYDAY_WORDS)
-                roles |= ROLES["doubtful"] if role & _BOILERPLATE and (is_anchor or words[0] in DESCRIBING_PREFIXES) else role
+                is_doubtful = role & _BOILERPLATE and (is_anchor or words[0] in DESCRIBING_PREFIXES)
+                roles |= ROLES["doubtful"] if is_doubtful else role
                 buckets |= 1 << zlib.crc32(word.encode()) % NAME_BUCKETS
     return roles, buckets
 
@@ -231,7 +232,8 @@ class Forest:
 
     def joined(self, kept: np.ndarray) -> list[str]:
         """Each page's text in the kept nodes, one block to a line."""
-        parts, page_of, kept, (last_block, last_gaps) = [[] for _ in self.roots], self.pages.tolist(), kept.tolist(), (0, 0)
+        parts, page_of, kept = [[] for _ in self.roots], self.pages.tolist(), kept.tolist()
+        last_block = last_gaps = 0
         for node, text in self.texts.items():
             if kept[node]:
                 block, gaps = self.places[node]

@@ -38,7 +38,8 @@ def _forests(pages: pa.Array) -> Iterator[Forest]:
 def _paragraphs(pages: pa.Array) -> Iterator[dict]:
     for row in range(len(pages)):
         texts = next(_forests(pages[row : row + 1])).texts.values()
-        blocks = [text[at : at + PARAGRAPH_CHARS].strip() for text in texts for at in range(0, len(text), PARAGRAPH_CHARS)]
+        cuts = ((text, at) for text in texts for at in range(0, len(text), PARAGRAPH_CHARS))
+        blocks = [text[at : at + PARAGRAPH_CHARS].strip() for text, at in cuts]
         yield {"paragraphs": [[block for block in blocks if block.count(" ") >= 2] or blocks]}
 
 

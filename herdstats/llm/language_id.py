@@ -53,7 +53,8 @@ def train_language_id(labelled: DataFrame, order: int = 4, acceptance: float = 0
         counts = counts.withColumns({"half": F.col("group") % 2, "group": F.shiftright("group", 1)})
         parts = counts, counts.filter("half = 1"), counts.filter("half = 0")
         model, *blind = side_by_side(labelled.sparkSession, *(partial(train_kneser_ney, part, order) for part in parts))
-        unseen = (blind[at].with_code_lengths(texts.filter(half == at), "code", compared=len(languages)) for at in (0, 1))
+        halves = (texts.filter(half == at) for at in (0, 1))
+        unseen = (other.with_code_lengths(own, "code", compared=len(languages)) for own, other in zip(halves, blind))
         coded = stage(DataFrame.union(*unseen).select(language.alias("language"), "code"))
 
         code, own_bits = F.col("code"), F.col("code").bits[F.col("language")]

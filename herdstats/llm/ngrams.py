@@ -229,7 +229,8 @@ class StagedModel:
             .cogroup(buckets)
             .applyInArrow(lambda asked, held: _replies(asked, held.select(columns)), f"block int, {packed}")
         )
-        coded = blocks.cogroup(dealt(replies, n_blocks, "block")).applyInArrow(code_block, f"{row} long, {_CODE_LENGTHS}")
+        answered = blocks.cogroup(dealt(replies, n_blocks, "block"))
+        coded = answered.applyInArrow(code_block, f"{row} long, {_CODE_LENGTHS}")
         coded = self.store(coded.select(row, F.struct("bits", "symbols").alias(name)))
         return numbered.join(coded, row).drop(row)
 

@@ -74,8 +74,9 @@ class Layout:
     def _section(self, inner: Callable[[], str]) -> str:
         """A part of the article whose anchor sounds like boilerplate."""
         anchor = self.random.choice(sorted(EVERYDAY_WORDS)) + self._maybe(0.6, lambda: f"-{self._coinage()}")
-        tag, heading = self.random.choice(("section", "section", "div")), "<h2>{}</h2>".format
-        return f'<{tag} id="{anchor}">{self._maybe(0.8, lambda: heading(self._own(self._phrase(1, 4))))}{inner()}</{tag}>'
+        tag = self.random.choice(("section", "section", "div"))
+        heading = self._maybe(0.8, lambda: f"<h2>{self._own(self._phrase(1, 4))}</h2>")
+        return f'<{tag} id="{anchor}">{heading}{inner()}</{tag}>'
 
     def _box(self, role: str | None, inner: str, named: bool = False) -> str:
         tag = self.random.choice(ROLE_TAGS[role].split()) if role in ROLE_TAGS and self._chance(self.tagging) else None

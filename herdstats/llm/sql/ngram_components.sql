@@ -12,7 +12,9 @@ WITH RECURSIVE texts AS (
     SELECT doc_id, count(ngram) AS n_shingles FROM texts LEFT JOIN ngrams USING (doc_id) GROUP BY doc_id
 ), links AS (
     SELECT a, b
-    FROM (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common FROM ngrams x JOIN ngrams y USING (ngram) GROUP BY ALL)
+    FROM (
+        SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common FROM ngrams x JOIN ngrams y USING (ngram) GROUP BY ALL
+    )
     JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
     WHERE 100 * common >= 85 * (x.n_shingles + y.n_shingles - common)
 ), reached AS (

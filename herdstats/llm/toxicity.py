@@ -98,7 +98,8 @@ def _scales(sample: DataFrame) -> np.ndarray:
     """Each slot's scale, by the log ratio of its shares of toxic and of clean texts. One text alone gives no ratio."""
     texts, is_toxic = F.col("count"), F.col("group")
     counts = count_keys(sample, lambda chunk, _: _present(chunk)[0], F.col("label").cast("int"))
-    counts = counts.groupBy("key").agg(F.sum(texts * is_toxic).alias("toxic"), F.sum(texts * (1 - is_toxic)).alias("clean"))
+    by_class = F.sum(texts * is_toxic).alias("toxic"), F.sum(texts * (1 - is_toxic)).alias("clean")
+    counts = counts.groupBy("key").agg(*by_class)
     share = sample.agg((F.count_if(F.col("label") == 1) + 1) / (F.count("*") + 2)).first()[0]
     ratio = (F.col("toxic") / share + _PRIOR_TEXTS) / (F.col("clean") / (1 - share) + _PRIOR_TEXTS)
     scale = (F.log(ratio) / _UNIT_LOG_RATIO) ** 2 * F.when(F.col("key") < WORD_SLOTS, 1.0).otherwise(_PAIR_SCALE)
@@ -115,7 +116,8 @@ def _learn(optimiser: Ftrl, scales: Broadcast, state: np.ndarray, examples: pa.T
         labels, waiting = np.split(waiting, [len(chunk)])
         slots, offsets, roots = _present(chunk)
         values = to_lists(scales.value[slots] * roots, offsets)
-        optimiser.learn(state, pa.table({"features": to_lists(slots, offsets), "values": values, "label": labels}), epoch)
+        encoded = pa.table({"features": to_lists(slots, offsets), "values": values, "label": labels})
+        optimiser.learn(state, encoded, epoch)
 
 
 def train_toxicity(
@@ -125,7 +127,7 @@ def train_toxicity(
     epochs: int = 5,
     optimiser: Ftrl = Ftrl(),
 ) -> ToxicityModel:
-    """Learn from the whole texts of at most ``max_rows`` documents that ``labels`` (``doc_id``, ``label``) marks 1 or 0.
+    """Learn from the texts of at most ``max_rows`` documents that ``labels`` (``doc_id``, ``label``) marks 1 or 0.
 
     Whatever those texts, only vectors of ``SLOTS`` numbers are collected or broadcast. Without examples, every text
     scores 0.5.
@@ -154,7 +156,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     The score follows frequencies, so length alone neither raises nor lowers it; to find one toxic passage in a book,
     score its passages. A null or empty text scores as one without any weighted feature. Every row is scored by itself,
-    without a shuffle, so equal texts tie and an empty table stays empty. Other columns pass through, but for a ``score``.
+    without a shuffle, so equal texts tie and an empty table stays empty. Other columns pass through, but for a
+    ``score``.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return with_computed(docs, "score double", partial(_score, shared), F.col("text"))

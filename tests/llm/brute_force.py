@@ -37,7 +37,7 @@ def manifest_of(docs: list[dict], fanout: int = 3) -> tuple[str, list[tuple]]:
         leaf = leaf_of(*(doc[name] for name in ("doc_id", "source", "lang", "n_chars", "text")))
         by_source[doc["source"]].append((doc["doc_id"], leaf))
     sources = sorted(by_source, key=lambda source: (source is not None, (source or "").encode()))
-    groups = [sorted(by_source[source], key=lambda row: (row[0] is not None, row[0] or 0, row[1])) for source in sources]
+    groups = [sorted(by_source[name], key=lambda row: (row[0] is not None, row[0] or 0, row[1])) for name in sources]
     trees = [merkle_tree([leaf for _, leaf in group], fanout) for group in groups]
     root, upper_proofs = merkle_tree([subroot for subroot, _ in trees], fanout)
     return root, [

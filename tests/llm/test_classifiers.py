@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from herdstats.llm import training
-from herdstats.llm.quality_classifier import BYTE_KINDS, OTHER_SLOTS, QualityModel, margins, score_quality, train_quality
+from herdstats.llm.quality_classifier import (
+    BYTE_KINDS,
+    OTHER_SLOTS,
+    QualityModel,
+    margins,
+    score_quality,
+    train_quality,
+)
 from herdstats.llm.text import LOWER_ALPHANUMERIC, WHITE_SPACE, Chunk
 from herdstats.llm.toxicity import PAIR_SLOTS, WORD_SLOTS, Ftrl, ToxicityModel, score_toxicity, train_toxicity
 from tests.llm.support import ODD_TEXTS, VERY_LONG, assert_passed_through, awkward_documents, by_id, documents, prose
@@ -48,7 +55,8 @@ def test_quality_scores_equal_those_of_a_plain_sum_over_all_pairs(spark):
         repeats = [len(x) - count / 2, len(trigrams) - len(set(trigrams)), sum(a == b for a, b, _ in trigrams)]
         kinds = [2 * (sum(map(text.count, kind.encode())) / (len(text) + 1)) ** 0.5 for kind in BYTE_KINDS]
         statistics = [*sizes, *(each / count for each in lengths + repeats), *kinds]
-        x |= dict(enumerate(statistics, slots)) | {slots + len(statistics) + source % (OTHER_SLOTS - len(statistics)): 1}
+        x |= dict(enumerate(statistics, slots))
+        x[slots + len(statistics) + source % (OTHER_SLOTS - len(statistics))] = 1
         rows = [model.parameters[slot] * value for slot, value in x.items()]
         return training.logistic(sum(row[0] for row in rows) + sum(a[1:] @ b[1:] for a, b in combinations(rows, 2)))
 
@@ -142,7 +150,8 @@ def test_toxicity_scores_equal_those_of_a_plain_version(spark):
     share, z, n = (sum(row.label for row in sample) + 1) / 32, Counter(), Counter()
 
     def values(own: dict[int, float]) -> dict:
-        ratios = {at: (toxic[at] / share + 2) / (clean[at] / (1 - share) + 2) for at in own if toxic[at] + clean[at] > 1}
+        repeated = (at for at in own if toxic[at] + clean[at] > 1)
+        ratios = {at: (toxic[at] / share + 2) / (clean[at] / (1 - share) + 2) for at in repeated}
         scales = {at: (math.log(ratio) / 3) ** 2 * (1 if at < WORD_SLOTS else 0.4) for at, ratio in ratios.items()}
         return {at: scale * own[at] ** 0.5 for at, scale in scales.items()} | {"intercept": 1}
 

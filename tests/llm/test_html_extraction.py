@@ -82,7 +82,8 @@ def test_inline_nodes_do_not_split_their_block():
 
 def test_node_features_equal_those_of_walking_the_tree():
     forest = Forest(PAGES.values())
-    children = {node: [at for at in np.flatnonzero(forest.parents == node) if at != node] for node in range(len(forest))}
+    nodes = range(len(forest))
+    children = {node: [at for at in nodes if forest.parents[at] == node != at] for node in nodes}
 
     def texts(node: int) -> list[str]:
         return [forest.texts[node]] if node in forest.texts else [text for at in children[node] for text in texts(at)]

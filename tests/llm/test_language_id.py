@@ -92,5 +92,6 @@ def test_confidence_and_rejection_are_calibrated_on_texts_that_were_not_counted(
     assert identifier.sharpness == best and identifier.limits == pytest.approx(limits, abs=1e-3)
     for at, (text, bits) in enumerate(zip(texts, map(final, texts))):
         score = confidences(bits, text, best).max()
-        assert found[at] == (pytest.approx(score), score >= 0.6 and bits.min() / (len(text) + 1) <= limits[bits.argmin()])
+        is_typical = bits.min() / (len(text) + 1) <= limits[bits.argmin()]
+        assert found[at] == (pytest.approx(score), score >= 0.6 and is_typical)
     assert {accepted for _, accepted in found.values()} == {True, False}

@@ -59,7 +59,8 @@ def test_runs_and_collapsed_texts(spark, min_length, min_repeats):
 
 def test_very_long_runs_and_periods(spark):
     phrase = " ".join(f"w{at}" for at in range(60_000))
-    found = by_id(find_periodic_runs(documents(spark, ["so " + "on " * 500_000, f"{phrase} " * 4])), "runs", "collapsed")
+    docs = documents(spark, ["so " + "on " * 500_000, f"{phrase} " * 4])
+    found = by_id(find_periodic_runs(docs), "runs", "collapsed")
     assert found == {0: ([(1, 500_000, 1)], "so on"), 1: ([(0, 240_000, 60_000)], phrase)}
 
 

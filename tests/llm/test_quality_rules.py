@@ -157,7 +157,8 @@ def test_awkward_rows_get_a_verdict(spark):
 
 
 def test_judging_a_corpus_at_once_leaves_only_the_narrow_table(spark, monkeypatch):
-    docs = documents(spark, [prose(seed, 30) for seed in range(1100)]).selectExpr("doc_id", "text", "doc_id % 1001 lang")
+    texts = [prose(seed, 30) for seed in range(1100)]
+    docs = documents(spark, texts).selectExpr("doc_id", "text", "doc_id % 1001 AS lang")
     in_two_steps = apply_quality_rules(docs, fit_perplexity_bands(docs)).drop("text").toArrow()
     monkeypatch.setattr("herdstats.operators.distribution.MAX_BROADCAST_ROWS", 0)
     shared = Path(spark.conf.get("spark.checkpoint.dir"), "herdstats")
