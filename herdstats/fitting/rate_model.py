@@ -76,7 +76,7 @@ class RateModel(Model):
         self.copied_at = self.period_at[is_copied]
 
     def _choose_periods(self, months: list[dict], may_merge: bool) -> None:
-        """Set the ``first_years`` of the study's runs of equal years, their ``copies``, and those years' ``periods``."""
+        """Set the ``first_years`` of the study's runs of equal years, their ``copies`` and their ``periods``."""
         numbers, marks = (np.array([month[name] for month in months]) for name in ("month", "mark"))
         years, year = np.unique(numbers // len(MONTHS), return_inverse=True)
         year_marks, is_first = np.zeros(len(years), np.int64), np.ones(len(years), bool)

@@ -128,7 +128,11 @@ def rate_shards(
 
 
 def open_death_shards(
-    tracks: DataFrame, family: RateFamily, herds: DataFrame, winter_index: DataFrame, herds_per_shard: int = HERDS_PER_SHARD
+    tracks: DataFrame,
+    family: RateFamily,
+    herds: DataFrame,
+    winter_index: DataFrame,
+    herds_per_shard: int = HERDS_PER_SHARD,
 ) -> DataFrame:
     """``rate_shards`` of tracks with an ``open_death``, whose month and cause the fit then leaves open."""
     counts = survival_counts(certain_counts(tracks), family)

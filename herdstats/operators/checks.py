@@ -104,7 +104,8 @@ def on_air(animals: DataFrame, checks: DataFrame) -> DataFrame:
 
     A collar goes on sending after its animal's death, so those signals count too.
     """
-    signals = checks.filter(F.col("status").isin(*STATUSES)).groupBy("animal_id").agg(F.max("checked_on").alias("heard"))
+    heard = checks.filter(F.col("status").isin(*STATUSES))
+    signals = heard.groupBy("animal_id").agg(F.max("checked_on").alias("heard"))
     collared = animals.dropna(subset=["frequency", "captured_on"]).join(signals, "animal_id", "left")
     return collared.withColumn("on_air_to", F.greatest("captured_on", "heard")).drop("heard")
 

@@ -23,7 +23,9 @@ def _pearson(count: Column, expected: Column) -> Column:
     return F.when(expected == 0, 0.0).otherwise((count - expected) ** 2 / expected)
 
 
-def _parts(rows: DataFrame, source: Column, chi2: Column, freedom: Column | int = 1, n_obs: Column | int = 1) -> DataFrame:
+def _parts(
+    rows: DataFrame, source: Column, chi2: Column, freedom: Column | int = 1, n_obs: Column | int = 1
+) -> DataFrame:
     columns = {"source": source, "freedom": F.lit(freedom), "n_obs": F.lit(n_obs), "chi2": chi2}
     return rows.select(*DRAW, "dau_id", *(column.alias(name) for name, column in columns.items()))
 

@@ -16,7 +16,7 @@ from herdstats.operators.distribution import join_splittable
 def _daily_totals(intervals: DataFrame, group: Sequence[str], first: str, last: str) -> DataFrame:
     """For each day on which an interval starts or has just ended, the running totals up to that ``_day``."""
     ends = ((F.unix_date(first), 1, 0), (F.unix_date(last) + 1, 0, 1))
-    events = (F.struct(day.alias("_day"), F.lit(opens).alias("opens"), F.lit(shuts).alias("shuts")) for day, opens, shuts in ends)
+    events = (F.struct(*map(F.lit, end)).cast("struct<_day: int, opens: int, shuts: int>") for end in ends)
     days = Window.partitionBy(*group).orderBy("_day")
     is_shared = F.lag(F.col("started") - F.col("over")).over(days) > 1
     return (

@@ -71,8 +71,8 @@ def link_near_labels(records: DataFrame, scope: Sequence[str], label: str, block
         .withColumn("spelling", F.lower(F.trim("label")))
     )
     alike = ["scope", "profile", "spelling"]
-    nodes = labels.dropna(subset="profile").groupBy(*alike).agg(F.min("label").alias("node"), F.count("*").alias("size"))
-    nodes = scratch_table(nodes)
+    alike_labels = labels.dropna(subset="profile").groupBy(*alike)
+    nodes = scratch_table(alike_labels.agg(F.min("label").alias("node"), F.count("*").alias("size")))
     node_blocks = places.dropna(subset="block").withColumnRenamed("label", "node")
     keys = scratch_table(join_splittable(_keys(nodes), node_blocks, ["scope", "node"]))
 

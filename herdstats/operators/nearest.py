@@ -6,6 +6,7 @@ bounding box lies farther off than some site that it has already met. It thus me
 its neighbour is a metre away or on another continent. Nothing is broadcast by force and no distance is capped.
 """
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -90,16 +91,16 @@ def _descend(frontier: DataFrame, branches: DataFrame, slack: float) -> DataFram
 def with_nearest(rows: DataFrame, sites: DataFrame, value: str, tolerance_km: float = 0.0) -> DataFrame:
     """Add to each row the ``distance_km`` to the nearest of the sites, and that site's column ``value``.
 
-    Both tables have ``latitude`` and ``longitude`` in degrees. Among the sites at most ``tolerance_km`` farther than the
-    nearest, the lowest value wins. Sites without valid coordinates do not count. Both results are null for a row
+    Both tables have ``latitude`` and ``longitude`` in degrees. Among the sites at most ``tolerance_km`` farther than
+    the nearest, the lowest value wins. Sites without valid coordinates do not count. Both results are null for a row
     without them, and if there is no site. Rows or sites at one place are searched as one, however many they are.
     """
     rows = rows.withColumn("query", _point())
     with temporary_tables(rows.sparkSession) as stored:
         sites = sites.groupBy(_point().alias("site")).agg(F.min(value).alias("value")).dropna(subset="site")
         sites = stored(sites.withColumn("is_leaf", F.lit(False)))
-        queries = rows.select("query").dropna().distinct()
-        frontier = queries.withColumn("site", F.col("query")).select("query", _cell(0).alias("cell"), F.lit(3.0).alias("bound"))
+        queries = rows.select("query").dropna().distinct().withColumn("site", F.col("query"))
+        frontier = queries.select("query", _cell(0).alias("cell"), F.lit(math.inf).alias("bound"))
         # A chord grows no faster than its arc, so the tolerance is slack enough, with a little more for rounding.
         level, met, slack = 0, [], tolerance_km / EARTH_RADIUS_KM + 1e-15
         while not met or not frontier.isEmpty():
@@ -109,7 +110,8 @@ def with_nearest(rows: DataFrame, sites: DataFrame, value: str, tolerance_km: fl
             frontier = reached.select("query", F.col("child").alias("cell"), "bound").dropna()
             level += 1
             is_leaf = (F.col("n_sites") <= SITES_PER_LEAF) | F.lit(level == FINEST_LEVEL)
-            cells = branches.select(F.col("child").alias("cell"), is_leaf.alias("is_leaf")).join(frontier, "cell", "semi")
+            cells = branches.select(F.col("child").alias("cell"), is_leaf.alias("is_leaf"))
+            cells = cells.join(frontier.select("cell").distinct(), "cell")
             sites = stored(join_splittable(sites.select("site", "value", _cell(level).alias("cell")), cells, ["cell"]))
 
         distance = F.col("distance_km")

@@ -121,7 +121,7 @@ def legacy_records(
 
 
 def captures(lines: DataFrame) -> DataFrame:
-    """One row per animal of ``animal_lines``, with the details and ``capture_cause`` of its first line, and its fate."""
+    """One row per animal of ``animal_lines``, with its fate and its first line's details and ``capture_cause``."""
     first_line = F.min_by(F.struct(*LINE_DETAILS, F.col("cause").alias("capture_cause")), F.struct(*LINE_ORDER))
     animals = lines.filter("kept").groupBy(*ANIMAL).agg(first_line.alias("line"), *fate_columns())
     return animals.select(*ANIMAL, "line.*", "cause", "dead_v2")

@@ -128,7 +128,7 @@ def sheet_lines(files: DataFrame, sex_column: str = SEX_COLUMN) -> DataFrame:
     # Filters pushed below a projection repeat its parsing. An outer generator adds none and stops later ones.
     return (
         _with_headers(files, sex_column)
-        .select(*sheet, "sex", "rows_before", "id_places", "code_places", F.posexplode_outer("lines").alias("at", "line"))
+        .select("*", F.posexplode_outer("lines").alias("at", "line"))
         .dropna(subset="at")
         .withColumn("fields", F.explode(F.array(csv_fields(F.col("line")))))
         .select(

@@ -23,7 +23,10 @@ WITH RECURSIVE chains AS (
     FROM ranked JOIN newton USING (p) WHERE step = 20
 ), variances AS (
     SELECT node, n, avg(variance) AS w, w * (n - 1) / n + var_samp(mean) AS v
-    FROM (SELECT node, n, half, var_samp(z) AS variance, avg(z) AS mean, min(z) < max(z) AS varies FROM scores GROUP BY ALL)
+    FROM (
+        SELECT node, n, half, var_samp(z) AS variance, avg(z) AS mean, min(z) < max(z) AS varies
+        FROM scores GROUP BY ALL
+    )
     GROUP BY node, n HAVING bool_or(varies)
 ), correlations AS (
     SELECT node, b.place - a.place AS t, if(t = 0, 1, 1 - (w - sum(a.centred * b.centred) / (2 * a.n)) / v) AS rho

@@ -11,6 +11,7 @@ WITH collars AS (
         least(a.on_air_to, b.on_air_to) - a.captured_on AS last_day
     FROM collars a JOIN collars b USING (frequency) WHERE a.animal_id <> b.animal_id AND first_day <= last_day
 )
-SELECT collars.*, count(first_day) AS n_overlaps, if(study_id IS NULL, NULL, count(*) FILTER (same_study)) AS n_in_study,
+SELECT collars.*, count(first_day) AS n_overlaps,
+    if(study_id IS NULL, NULL, count(*) FILTER (same_study)) AS n_in_study,
     list_unique(flatten(list(range(first_day, last_day + 1))))::INT AS shared_days
 FROM collars LEFT JOIN pairs USING (animal_id) GROUP BY animal_id, frequency, study_id, captured_on, on_air_to

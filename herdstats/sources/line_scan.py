@@ -40,8 +40,8 @@ def _lines_starting_in(path: str, start: int, end: int, size: int) -> bytes:
 
 def _read_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        contents, held = [], 0
-        for done, (path, start, size) in enumerate(zip(*batch.select(["path", "start", "size"]).to_pydict().values()), 1):
+        contents, held, places = [], 0, batch.select(["path", "start", "size"]).to_pydict()
+        for done, (path, start, size) in enumerate(zip(*places.values()), 1):
             contents.append(_lines_starting_in(path, start, min(start + block_bytes, size), size))
             held += len(contents[-1])
             if held >= block_bytes or done == batch.num_rows:

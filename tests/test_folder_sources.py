@@ -107,7 +107,8 @@ def test_a_watched_folder_reads_or_rejects_every_file_once(spark, tmp_path):
     assert watch_folder(spark, str(folder), "legacy", str(output), files_per_batch=3).count() == 2 * per_sheet
     store = BatchStore(spark, output)
     assert store.n_batches == 2
-    assert rows(store.read(REJECTED_FILES), "file_name", "verdict") == [("slow.csv", "empty"), ("stock.csv", "bad_header")]
+    rejected = rows(store.read(REJECTED_FILES), "file_name", "verdict")
+    assert rejected == [("slow.csv", "empty"), ("stock.csv", "bad_header")]
     (folder / "slow.csv").write_text(SHEET)
     observations = watch_folder(spark, str(folder), "legacy", str(output))
     assert rows(observations.groupBy("file_id").count(), "count") == [(per_sheet,)] * 3

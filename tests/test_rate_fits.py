@@ -388,6 +388,7 @@ def test_a_season_is_fitted_over_its_own_occasions(spark, tiny, tmp_path, first_
                 predicted = zip(*dense.predict(whole_year(season)[:n_occasions], annual_rates))
                 for term, values in zip("sho" if family == "ms" else "s", predicted):
                     expected[node(term, dau_id=season.dau_id, yr=season.yr, sex=season.sex)] = values
-        assert set(nodes) == {*expected, *sds} and {row["n_intervals"] for row in nodes.values()} == {cells.at_risk.sum()}
+        assert set(nodes) == {*expected, *sds}
+        assert {row["n_intervals"] for row in nodes.values()} == {cells.at_risk.sum()}
         for name, values in expected.items():
             assert (nodes[name]["estimate"], nodes[name]["se"]) == approx(values, rel=1e-5, abs=1e-6)

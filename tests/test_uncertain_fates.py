@@ -19,7 +19,7 @@ from herdstats.plans.inputs import Inputs
 from herdstats.plans.matrices import infer_unobserved_states
 from herdstats.plans.rate_fits import fit_uncertain_deaths
 from tests.brute_force import INTERCEPT_PRIORS, DenseRates, fits_by_key, jacobian, softmax, updated_sds, winters
-from tests.support import assert_same, rows, table, write_tables
+from tests.support import assert_same, table, write_tables
 
 ANY, DEAD = (1, 2, 3, 4), (2, 3, 4)
 FULLEST = "feSex_mreTime_dreSpace_wsi"
@@ -76,7 +76,8 @@ def test_forward_backward_equals_listing_all_paths(spark, family):
             cases[seen] = np.full((len(monthly), 4), np.nan)
     lines = [([(state, *chances) for state, chances in zip(seen, monthly)],) for seen in cases]
     steps = spark.createDataFrame(lines, "steps array<struct<state: int, s: double, h: double, o: double>>")
-    for seen, found in steps.select("steps.state", state_probabilities(F.col("steps"), F.lit(family == "ms"))).collect():
+    smoothed = state_probabilities(F.col("steps"), F.lit(family == "ms"))
+    for seen, found in steps.select("steps.state", smoothed).collect():
         assert np.array(found, float) == approx(cases[tuple(seen)], nan_ok=True)
 
 
@@ -117,7 +118,8 @@ def test_matrices_are_fitted_and_filled_over_all_paths(spark, request, tmp_path,
         own = own.assign(history=own.row_id, dau_id=own.dau_index, yr=(own.occ + 11) // 12, mon=(own.occ - 1) % 12 + 1)
         own["wsi"] = [wsi[matrix, dau][yr - 1] for dau, yr in zip(own.dau_id, own.yr)]
         own["allowed"] = [allowed_states(state, family) for state in own.state]
-        ends = own[own.state > 1].groupby("row_id").occ.min().combine_first(own[own.state == 1].groupby("row_id").occ.max())
+        last_alive = own[own.state == 1].groupby("row_id").occ.max()
+        ends = own[own.state > 1].groupby("row_id").occ.min().combine_first(last_alive)
         assert_posterior_maximum(nodes, family, variant, own[own.occ <= own.row_id.map(ends)])
 
         dense = DenseRates(family, variant, own.assign(counts=0))
@@ -130,7 +132,8 @@ def test_matrices_are_fitted_and_filled_over_all_paths(spark, request, tmp_path,
                 reported = (ANY if family == "ms" else (1,)) * pd.isna(month.state)
                 expected += [(matrix, row_id, month.yr, month.mon, state, of_month[state - 1]) for state in reported]
     assert expected
-    assert_same(rows(result.filter("term = 'state'"), "matrix_id", "row_id", "yr", "mon", "outcome", "estimate"), expected)
+    states = result.filter("term = 'state'").select("matrix_id", "row_id", "yr", "mon", "outcome", "estimate")
+    assert_same(states, expected)
 
 
 def test_late_and_unexplained_deaths_are_left_open(spark, awkward, tmp_path):
@@ -160,7 +163,8 @@ def test_late_and_unexplained_deaths_are_left_open(spark, awkward, tmp_path):
 
 def test_open_deaths_give_the_same_fit_across_shards(spark, awkward):
     inputs = Inputs(spark, awkward).keep("tracks")
-    tracks = inputs.tracks.filter("study_id = 1").withColumn("open_death", F.when(F.col("dau_id") != 12, histories.death_spell()))
+    open_death = F.when(F.col("dau_id") != 12, histories.death_spell())
+    tracks = inputs.tracks.filter("study_id = 1").withColumn("open_death", open_death)
 
     def nodes(herds_per_shard: int):
         shards = rates.open_death_shards(tracks, MULTISTATE, inputs.herds, inputs.winter_index, herds_per_shard)
