@@ -54,6 +54,7 @@ class RateModel(Model):
         period = np.searchsorted(self.periods, self._period_of(cells["month"]))
         for outcome, layer in enumerate(counts):
             np.add.at(layer, ((cells["sex"] - 1) % n_sexes, herd, period), cells[f"count_{outcome}"])
+        self.herd_counts = counts.sum(axis=(1, 3)).T
         self.at_risk = counts.sum(axis=0).swapaxes(0, 1)[..., self.calendar]
         features = np.empty((n_sexes + 1, *counts.shape[1:]))
         features[:-1] = np.eye(n_sexes)[..., None, None]
