@@ -196,12 +196,6 @@ def encounter_matrix(animal_tracks: DataFrame, indexed_herds: DataFrame) -> Data
     )
 
 
-def _matrix_states(matrix: DataFrame) -> DataFrame:
-    """One row per observed occasion ``occ`` of each animal's span in an encounter matrix."""
-    cells = matrix.select("*", F.posexplode("eh").alias("at", "state")).withColumn("occ", F.col("at") + 1)
-    return cells.filter(F.col("state").isNotNull() & F.col("occ").between(F.col("first_occ"), F.col("last_occ")))
-
-
 def can_follow(before: Column, state: Column, months: Column) -> Column:
     """Whether a state can be reached from another in so many months.
 
@@ -209,30 +203,3 @@ def can_follow(before: Column, state: Column, months: Column) -> Column:
     """
     after_life = state.isin(ALIVE, HARVESTED, DEAD_OTHER) | ((state == DEAD_EARLIER) & (months > 1))
     return F.when(before == ALIVE, after_life).otherwise(state == DEAD_EARLIER)
-
-
-def impossible_moves(matrix: DataFrame) -> DataFrame:
-    """The steps between observed states in an encounter matrix that have probability 0 under any rates."""
-    animal = Window.partitionBy("animal_id").orderBy("occ")
-    before, state = F.col("from_state"), F.col("state")
-    return (
-        _matrix_states(matrix)
-        .withColumns({"from_state": F.lag(state).over(animal), "months": F.col("occ") - F.lag("occ").over(animal)})
-        .filter(before.isNotNull() & ~can_follow(before, state, F.col("months")))
-        .select("animal_id", "occ", before, state.alias("to_state"))
-    )
-
-
-def matrix_tracks(matrix: DataFrame, calendar: DataFrame, indexed_herds: DataFrame) -> DataFrame:
-    """Tracks from an encounter matrix and its indexes, so that histories kept in that form can be modelled.
-
-    An animal that is first seen as dead earlier counts as found dead then. See also ``impossible_moves``.
-    """
-    checks = _matrix_states(matrix).join(calendar, ["study_id", "occ"]).select(
-        "animal_id",
-        F.col("occ").alias("check_id"),
-        F.make_date("yr", "mon", F.lit(1)).alias("checked_on"),
-        F.when(F.col("state") == DEAD_EARLIER, DEAD_OTHER).otherwise(F.col("state")).alias("status"),
-    )
-    placed = matrix.join(indexed_herds, ["study_id", "dau_index"]).select("animal_id", *STRATUM)
-    return tracks(sightings(checks), placed)

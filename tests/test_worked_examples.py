@@ -6,7 +6,7 @@ from itertools import count
 
 import pytest
 
-from herdstats.operators import exposure, histories
+from herdstats.operators import exposure, matrices
 from herdstats.plans import collars, composition, population, survival
 from tests.support import assert_same, frame, rows, write_tables
 
@@ -85,9 +85,10 @@ def test_a_model_year_may_start_in_any_month(spark, tmp_path):
 
 def test_impossible_moves_in_a_matrix(spark):
     states = [[1, 1, 2, 4], [1, None, 4, 4], [1, 2, 1, 1], [1, 4, 4, 4], [1, 3, None, 3]]
-    schema = "animal_id int, first_occ int, last_occ int, eh array<int>"
-    matrix = spark.createDataFrame([(animal, 1, 4, eh) for animal, eh in enumerate(states)], schema)
-    assert rows(histories.impossible_moves(matrix)) == [(2, 3, 2, 1), (3, 2, 1, 4), (4, 4, 3, 3)]
+    schema = "row_id int, first_occ int, last_occ int, eh array<int>, reason string"
+    judged = matrices.judged_lines(frame(spark, schema, [(animal, 1, 4, eh) for animal, eh in enumerate(states)]))
+    moves = judged.filter("NOT accepted").selectExpr("row_id", "array_position(issues, 'move')")
+    assert rows(moves) == [(2, 3), (3, 2), (4, 4)]
 
 
 def test_composition(spark, tmp_path):
