@@ -188,6 +188,7 @@ class Search:
             value, gradient, shared, cross, own, apart = model.derivatives(self.trial)
         if not np.isfinite(value + gradient.sum() + shared.sum() + own.sum()):
             value, gradient, shared, cross, own = np.nan, *map(np.zeros_like, (gradient, shared, cross, own))
+            apart = np.zeros_like(apart)
 
         tau = self.prior_precisions(model) * self.speaks_for
         pull = tau * (self.trial - described["mean"])
@@ -211,7 +212,8 @@ class Search:
             moments[:, 0, 0] += (variances[self.members] * self.is_member).sum(axis=1)
         information = shared + np.diag(tau[:n_shared]) - cross.reshape(-1, n_shared).T @ coupling
         reduced = gradient[:n_shared] - slope.ravel() @ coupling
-        apart = np.nan_to_num(apart) + tau[model.copied_at][..., None] * np.eye(apart.shape[-1])
+        if len(apart):
+            apart = apart + tau[model.copied_at][..., None] * np.eye(apart.shape[-1])
         return Sums(value, own_gain, reduced, information, self.is_member.sum(axis=1), moments, apart)
 
     def decide(self, model: Model, totals: Sums, max_passes: int) -> None:
@@ -239,10 +241,11 @@ class Search:
         self.pool_sizes = self.shared_pools.sum(axis=1)
         self.pool_sizes[self.own_pools] = totals.pool_sizes
         gain += totals.own_gain
-        # The covariance so far is that of each unknown's mean over its copies. A single copy also scatters around it.
-        at, self.scatter = model.copied_at, np.zeros_like(self.shared_covariance)
-        others = model.unknowns["copies"][at][..., None] - 1
-        self.scatter[at[..., None], at[:, None]] = others * np.linalg.inv(totals.apart)
+        at, self.scatter = model.copied_at, np.zeros(self.shared_covariance.shape)
+        if len(at):
+            # The covariance so far is that of each unknown's mean over its copies. One copy also scatters around that.
+            others = model.unknowns["copies"][at][..., None] - 1
+            self.scatter[at[..., None], at[:, None]] = others * np.linalg.inv(totals.apart)
 
         if self.learns_sds and gain < NEAR_MODE and self.passes < model.sd_passes:
             variances = np.diag(self.shared_covariance) + np.diag(self.scatter)

@@ -15,6 +15,8 @@ SWITCHED_OFF = {"tau": 1e30, "pool": -1, "reported": False}
 
 # In a study of more years than this, runs of years with the same data are solved for as one. The result is the same.
 MAX_SEPARATE_YEARS = 30
+# How many spells' gradients are held at a time.
+SPELLS_AT_ONCE = 4096
 
 
 class Terms(NamedTuple):
@@ -282,7 +284,7 @@ class OpenDeathModel(RateModel):
     def derivatives(self, point: np.ndarray) -> Derivatives:
         if not self.couples_periods:
             return super().derivatives(point)
-        logits, (n_fixed, n_levels) = self._logits(point), self.cuts
+        logits = self._logits(point)
         odds = np.exp(logits[:, *self.cells])
         log_s = -np.log1p((1 + odds[1:].sum(axis=0)) / odds[0])
         survival_odds = 1 / np.expm1(-np.bincount(self.spell, log_s))
@@ -294,15 +296,23 @@ class OpenDeathModel(RateModel):
         certain = np.vdot(self.counts, logits) - np.vdot(self.trials, np.log1p(np.exp(logits).sum(axis=0)))
 
         by_logit = np.eye(len(odds))[0] - (odds / (1 + odds.sum(axis=0))).T
-        slopes = np.zeros((len(self.n_deaths), n_levels, len(odds)))
-        np.add.at(slopes[:, :n_fixed], self.spell, self.features[:, *self.cells].T[..., None] * by_logit[:, None])
-        np.add.at(slopes, (self.spell, n_fixed + self.cells[-1]), by_logit)
+        curvatures = self.n_deaths * survival_odds * (1 + survival_odds)
+        for first in range(0, len(curvatures), SPELLS_AT_ONCE):
+            self._add_curvatures(parts, by_logit, first, curvatures[first : first + SPELLS_AT_ONCE, None])
+        return parts._replace(value=certain - self.n_deaths @ np.log1p(survival_odds))
+
+    def _add_curvatures(self, parts: Derivatives, by_logit: np.ndarray, first: int, curvatures: np.ndarray) -> None:
+        """Add the curvatures of the spells from the ``first`` on, given the gradient of ln s in each spell's months."""
+        (n_fixed, n_levels), herds = self.cuts, self.herd[first : first + len(curvatures)]
+        months = slice(*np.searchsorted(self.spell, [first, first + len(curvatures)]))
+        spells, cells, by_logit = self.spell[months] - first, [axis[months] for axis in self.cells], by_logit[months]
+        slopes = np.zeros((len(curvatures), n_levels, len(self.counts)))
+        np.add.at(slopes[:, :n_fixed], spells, self.features[:, *cells].T[..., None] * by_logit[:, None])
+        np.add.at(slopes, (spells, n_fixed + cells[-1]), by_logit)
         by_herd, by_shared = slopes[:, n_fixed:].sum(axis=1), slopes.reshape(len(slopes), -1)
-        curvature = (self.n_deaths * survival_odds * (1 + survival_odds))[:, None]
-        np.add.at(parts.cross, self.herd, (curvature * by_herd)[..., None] * by_shared[:, None])
-        np.add.at(parts.own, self.herd, (curvature * by_herd)[..., None] * by_herd[:, None])
-        shared = parts.shared + by_shared.T @ (curvature * by_shared)
-        return parts._replace(value=certain - self.n_deaths @ np.log1p(survival_odds), shared=shared)
+        np.add.at(parts.cross, herds, (curvatures * by_herd)[..., None] * by_shared[:, None])
+        np.add.at(parts.own, herds, (curvatures * by_herd)[..., None] * by_herd[:, None])
+        parts.shared[:] += by_shared.T @ (curvatures * by_shared)
 
 
 class SpellModel(Model):
