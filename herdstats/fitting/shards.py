@@ -38,7 +38,7 @@ MAX_PASSES = 2000
 MAX_BROADCAST_NUMBERS = 8_000_000
 
 # Enough work for a task to outweigh starting it, and little enough to redo if its executor is lost.
-SHARDS_PER_TASK = 500
+SEARCHES_PER_TASK = 500
 
 # Arrays are added up in pieces of this length, so a task gathers two kilobytes from each shard of a fit.
 PIECE_LENGTH = 256
@@ -87,16 +87,25 @@ class Shard:
 
 
 def _as_list(columns: Mapping[str, np.ndarray] | list[dict], list_type: pa.ListType) -> pa.ListArray:
-    """Rows, or columns that broadcast against each other, as one list of structs; NaN and NO_INDEX become null."""
+    """Rows, or columns that broadcast against each other, as one list of structs; NaN and NO_INDEX become null.
+
+    A column of arrays has their elements on a further, last axis.
+    """
     if isinstance(columns, list):
         return pa.array([columns], list_type)
     fields = list(list_type.value_type)
-    arrays = []
-    for field, column in zip(fields, np.broadcast_arrays(*(columns[field.name] for field in fields))):
-        values = column.ravel()
+    shape = np.broadcast_shapes(*(np.shape(columns[f.name]) for f in fields if not pa.types.is_list(f.type)))
+
+    def as_array(field: pa.Field) -> pa.Array:
+        if pa.types.is_list(field.type):
+            elements = columns[field.name]
+            return pa.FixedSizeListArray.from_arrays(elements.ravel(), elements.shape[-1]).cast(field.type)
+        values = np.broadcast_to(columns[field.name], shape).ravel()
         missing = values == NO_INDEX if values.dtype.kind == "i" else None
-        arrays.append(pa.array(values, field.type, mask=missing, from_pandas=True))
-    return pa.ListArray.from_arrays([0, len(arrays[0])], pa.StructArray.from_arrays(arrays, fields=fields), list_type)
+        return pa.array(values, field.type, mask=missing, from_pandas=True)
+
+    structs = pa.StructArray.from_arrays(list(map(as_array, fields)), fields=fields)
+    return pa.ListArray.from_arrays([0, len(structs)], structs, list_type)
 
 
 @dataclass(frozen=True)
@@ -167,8 +176,8 @@ class _Tasks:
                 yield self._output(row, states=states, sums=np.concatenate(list(map(np.ravel, chain(*sums)))))
 
 
-def _dealt(shards: DataFrame, n_shards: int) -> DataFrame:
-    tasks = max(min(task_count(shards.sparkSession), n_shards), math.ceil(n_shards / SHARDS_PER_TASK), 1)
+def _dealt(shards: DataFrame, n_shards: int, searches: int) -> DataFrame:
+    tasks = max(min(task_count(shards.sparkSession), n_shards), math.ceil(n_shards * searches / SEARCHES_PER_TASK), 1)
     return shards.repartition(tasks)
 
 
@@ -211,12 +220,17 @@ def _in_lockstep(shards: DataFrame, keys: Sequence[str], one_pass: Callable) ->
 
 
 def fit(
-    shards: DataFrame, keys: Sequence[str], build_model: Callable[[Shard], Model], tables: Mapping[str, str]
+    shards: DataFrame,
+    keys: Sequence[str],
+    build_model: Callable[[Shard], Model],
+    tables: Mapping[str, str],
+    searches: int = 1,
 ) -> DataFrame:
     """Fit a model to each group of shards with the same ``keys``; returns a row per shard.
 
     The row has whether the fit ``converged`` and, for each of ``tables``, an array of structs of that schema
-    from the model's method of that name. Columns named in ``SEARCH_OPTIONS`` are passed on to the search.
+    from the model's method of that name. Columns named in ``SEARCH_OPTIONS`` are passed on to the search. The
+    more ``searches`` a model takes, the fewer shards go to a task.
     """
     ship_package(shards.sparkSession)
     arrays = (f"{name} array<struct<{schema}>>" for name, schema in tables.items())
@@ -230,11 +244,11 @@ def fit(
 
     is_split = F.col("n_shards") > 1
     n_whole, n_split = shards.agg(F.count_if(~is_split), F.count_if(is_split)).first()
-    whole = run(_dealt(shards.filter(~is_split), n_whole), _Tasks.whole_fits)
+    whole = run(_dealt(shards.filter(~is_split), n_whole, searches), _Tasks.whole_fits)
     if not n_split:
         return whole
     progress = StructType.fromDDL(f"states array<struct<{STATE_SCHEMA}>>, sums array<double>")
-    split = checkpointed(_dealt(shards.filter(is_split), n_split))
+    split = checkpointed(_dealt(shards.filter(is_split), n_split, searches))
     return reduce(DataFrame.union, _in_lockstep(split, keys, lambda rows: run(rows, _Tasks.one_pass, *progress)), whole)
 
 
