@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from herdstats.llm.arrays import GOLDEN, KeySet, find, offsets_of, runs, scramble, sums, to_lists, with_default
+from herdstats.llm.arrays import GOLDEN, find, offsets_of, runs, scramble, sums, to_lists, with_default
 from herdstats.llm.frames import chunks_by_group, staged, staging, with_computed
 from herdstats.llm.ngrams import BOUNDARY, EMPTY, StagedModel
 from herdstats.llm.text import Chunk
@@ -40,22 +40,33 @@ def _keys(ngrams: np.ndarray) -> np.ndarray:
     return scramble(keys).view(np.int64)
 
 
+def _ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, none negative, and each value's rank among them. Small values need no sort."""
+    bound = values.max() + 1
+    if bound > 8 * len(values):
+        return np.unique(values, return_inverse=True)
+    seen, ranks = np.zeros(bound, bool), np.empty(bound, np.int64)
+    seen[values] = True
+    distinct = np.flatnonzero(seen)
+    ranks[distinct] = np.arange(len(distinct))
+    return distinct, ranks[values]
+
+
 def _ngrams(chunk: Chunk, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct n-grams of lower-cased texts, which of them ends at each symbol, and where the texts start."""
     texts = [text.decode(errors="replace").lower() for text in chunk.texts()]
     offsets = offsets_of([len(text) + 1 for text in texts])
-    ngrams = np.empty((order, offsets[-1]), np.uint32)
-    ngrams[0] = np.frombuffer(" ".join([*texts, ""]).encode("utf-32-le"), np.uint32) + 1
-    ngrams[0, offsets[1:] - 1] = BOUNDARY
-    for back in range(1, order):
-        ngrams[back, 1:] = ngrams[back - 1, :-1]
-        ngrams[back, offsets[:-1]] = BOUNDARY
-    keys = _keys(ngrams)
-    ordered = np.sort(keys)
-    distinct = KeySet(ordered[runs(ordered)[0]])
-    which, examples = distinct.positions(keys), np.empty(len(distinct), np.int64)
-    examples[which] = np.arange(len(which))
-    return ngrams[:, examples], which, offsets
+    symbols = np.frombuffer(" ".join([*texts, ""]).encode("utf-32-le"), np.uint32) + np.int64(1)
+    symbols[offsets[1:] - 1] = BOUNDARY
+    alphabet, earlier = _ranked(symbols)
+    ngrams, which = alphabet[None], earlier
+    for _ in range(order - 1):
+        # The boundary is the lowest symbol, so it is its own rank.
+        earlier = np.roll(earlier, 1)
+        earlier[offsets[:-1]] = BOUNDARY
+        longer, which = _ranked(which * len(alphabet) + earlier)
+        ngrams = np.vstack([ngrams[:, longer // len(alphabet)], alphabet[longer % len(alphabet)]])
+    return ngrams.astype(np.uint32), which, offsets
 
 
 def _needed_keys(ngrams: np.ndarray) -> np.ndarray:
