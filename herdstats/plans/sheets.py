@@ -133,7 +133,7 @@ def convert_mixed_sex_sheets(spark: SparkSession, data_dir: str, output_dir: str
 def read_sheets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read every sheet by its own header into lines of one schema; other files go to ``rejected_files``."""
     folder = output_folder(spark, output_dir, "read_sheets")
-    files = _archived_files(Tables(spark, data_dir), folder)
+    files = checkpointed(_archived_files(Tables(spark, data_dir), folder))
     write_table(sheets.rejected_files(files), f"{folder}/rejected_files")
     return sheets.sheet_lines(files).select(*LINE_COLUMNS)
 
