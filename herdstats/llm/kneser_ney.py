@@ -152,9 +152,12 @@ def count_characters(docs: DataFrame, order: int, group: Column) -> DataFrame:
     return counts.select("group", F.array(*names).alias("symbols"), "count")
 
 
-def estimate_discounts(counts: DataFrame) -> DataFrame:
-    """Per group and size, the discounts of counts 1, 2 and more; half the count where the estimate is unusable."""
-    seen = {count: F.count_if(F.col("count") == count) for count in (1, 2, 3, 4)}
+def estimate_discounts(counts: DataFrame, n_ngrams: Column | int = 1) -> DataFrame:
+    """Per group and size, the discounts of counts 1, 2 and more; half the count where the estimate is unusable.
+
+    A row stands for ``n_ngrams`` n-grams with its ``count``.
+    """
+    seen = {count: F.sum(F.when(F.col("count") == count, n_ngrams).otherwise(0)) for count in (1, 2, 3, 4)}
     scale = F.try_divide(seen[1], seen[1] + 2 * seen[2])
 
     def discount(count: int) -> Column:

@@ -13,11 +13,12 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from herdstats.llm.arrays import from_lists, offsets_of, owners_of, runs, spans, to_lists
+from herdstats.llm.arrays import owners_of, runs, to_lists
 from herdstats.llm.frames import chunks_by_group, computed, count_keys, staged, unused_name
+from herdstats.llm.packs import PACKS, REQUEST, PackedTable, as_records, as_table, by_bucket, pack, unpack
 from herdstats.llm.text import CHUNK_ROW_BITS, Chunk
 from herdstats.operators import distribution
 
@@ -26,9 +27,7 @@ BOUNDARY = 0
 # The key of no symbols at all.
 EMPTY = 1
 # Under a model too large to broadcast, texts are scored in blocks of this size.
-BLOCK_BYTES = 8 << 20
-# Such a model is searched in sorted arrays of about this many entries.
-BUCKET_ENTRIES = 500_000
+BLOCK_BYTES = 4 << 20
 
 _CODE_LENGTHS = "bits array<double>, symbols long"
 
@@ -141,25 +140,11 @@ class _Coder:
         return np.concatenate([keys for level in self.packing.levels(longest) for keys in level[:2]])
 
 
-def _requests(coder: _Coder, buckets: int, block: pa.Table) -> pa.Table:
-    """The distinct keys that a block of texts needs, as one array for each bucket of the model."""
+def _requests(coder: _Coder, n_buckets: int, block: pa.Table) -> pa.Table:
+    """The distinct keys that a block of texts needs, packed for the buckets of the model."""
     keys = np.sort(coder.needed_keys(block))
     keys = keys[runs(keys)[0]]
-    keys = keys[np.argsort((keys % buckets).astype(np.min_scalar_type(buckets)), kind="stable")]
-    starts, _ = runs(keys % buckets)
-    asked = {"bucket": keys[starts] % buckets, "keys": to_lists(keys, np.append(starts, len(keys)))}
-    return pa.table({"block": pa.repeat(block["block"][0], len(starts)), **asked})
-
-
-def _replies(requests: pa.Table, entries: pa.Table) -> pa.Table:
-    """For each block's request to one bucket, the entries with those keys, as one array a column."""
-    entries = entries.sort_by("key")
-    keys, (asked, offsets) = entries["key"].to_numpy(), from_lists(requests["keys"])
-    firsts = np.searchsorted(keys, asked)
-    counts = np.searchsorted(keys, asked, "right") - firsts
-    found, offsets = entries.take(spans(firsts, counts)), offsets_of(counts)[offsets]
-    packed = {name: to_lists(found[name].combine_chunks(), offsets) for name in found.column_names}
-    return pa.table({"block": requests["block"], **packed})
+    return pack(as_records(REQUEST, len(keys), key=keys, asker=block["bucket"][0].as_py()), keys % n_buckets)
 
 
 def _code_with_broadcast(coder: _Coder, table: Broadcast, texts: pa.Array, groups: pa.Array) -> Iterator[dict]:
@@ -172,7 +157,7 @@ class StagedModel:
     ``store`` keeps the tables that scoring under a large model writes.
     """
 
-    entries: DataFrame
+    entries: DataFrame | PackedTable
     store: Callable[[DataFrame], DataFrame] = staticmethod(staged)
 
     def _coding(self, compared: int | None) -> tuple[_Coder, Callable]:
@@ -193,7 +178,7 @@ class StagedModel:
 
         ``bits`` has one element, for the model of the row's ``group``, or one for each of the ``compared`` models.
         A small model is broadcast. Of a larger one, each block of texts asks each bucket of the model for just the
-        entries that it needs, packed in arrays, so nothing is pruned and the result is the same. Columns ``beside`` are
+        entries that it needs, so nothing is pruned and the result is the same. Columns ``beside`` are
         added in the same projection, where Python functions share one worker and one transfer of the text.
         """
         coder, load = self._coding(compared)
@@ -202,35 +187,20 @@ class StagedModel:
             code = partial(_code_with_broadcast, coder, self._broadcast)
             return docs.withColumns({name: computed(_CODE_LENGTHS, code, F.col("text"), group), **beside})
 
-        row, columns = unused_name(), self.entries.columns
+        entries = self.entries if isinstance(self.entries, PackedTable) else PackedTable.of(self.entries)
+        row, kind, ask = unused_name(), entries.kind, partial(_requests, coder, entries.n_buckets)
         numbered = self.store(docs.withColumns({row: F.monotonically_increasing_id(), **beside}))
         size = numbered.agg(F.count("*") + F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
-        tasks = distribution.task_count(docs.sparkSession)
-        n_blocks = max(math.ceil(size / BLOCK_BYTES), tasks)
-        # An odd number of buckets spreads even keys that are not hashes.
-        n_buckets = max(math.ceil(self.entries.count() / BUCKET_ENTRIES), tasks) | 1
-
-        def dealt(rows: DataFrame, count: int, by: str) -> GroupedData:
-            return rows.withColumn(by, F.col(by).cast("int")).repartitionById(count, by).groupBy(by)
+        n_blocks = max(math.ceil(size / BLOCK_BYTES), distribution.task_count(docs.sparkSession))
 
         def code_block(texts: pa.Table, replies: pa.Table) -> pa.Table:
-            entries = pa.table({column: replies[column].combine_chunks().flatten() for column in columns})
-            return pa.table({row: texts[row]} | coder.code_lengths(load(entries), texts["text"], texts["group"]))
-
-        block = F.pmod(F.xxhash64(row), F.lit(n_blocks)).alias("block")
-        blocks = dealt(numbered.select(row, "text", group.alias("group"), block), n_blocks, "block")
-        requests = blocks.applyInArrow(
-            lambda texts: _requests(coder, n_buckets, texts), "block int, bucket long, keys array<long>"
-        )
-        buckets = dealt(self.entries.withColumn("bucket", F.pmod("key", F.lit(n_buckets))), n_buckets, "bucket")
-        packed = ", ".join(f"{column} array<{kind}>" for column, kind in self.entries.dtypes)
-        replies = (
-            dealt(requests, n_buckets, "bucket")
-            .cogroup(buckets)
-            .applyInArrow(lambda asked, held: _replies(asked, held.select(columns)), f"block int, {packed}")
-        )
-        answered = blocks.cogroup(dealt(replies, n_blocks, "block"))
-        coded = answered.applyInArrow(code_block, f"{row} long, {_CODE_LENGTHS}")
+            needed = load(as_table(unpack(replies, kind)))
+            return pa.table({row: texts[row]} | coder.code_lengths(needed, texts["text"], texts["group"]))
+
+        block = F.pmod(F.xxhash64(row), F.lit(n_blocks)).cast("int").alias("bucket")
+        blocks = by_bucket(numbered.select(row, "text", group.alias("group"), block), n_blocks)
+        replies = entries.look_up(blocks.applyInArrow(lambda texts: ask(texts), PACKS))
+        coded = blocks.cogroup(by_bucket(replies, n_blocks)).applyInArrow(code_block, f"{row} long, {_CODE_LENGTHS}")
         coded = self.store(coded.select(row, F.struct("bits", "symbols").alias(name)))
         return numbered.join(coded, row).drop(row)
 

@@ -6,9 +6,10 @@ distinct passage that ends in it: taking out a text's passages takes out their c
 size of the vocabulary are those of all texts.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial, reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -16,24 +17,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdstats.llm.arrays import GOLDEN, KeySet, owners_of, runs, scramble, sums, to_lists, with_default
-from herdstats.llm.frames import chunks_by_group, count_keys, staged, staging
+from herdstats.llm.frames import chunks_by_group, staged, staging
 from herdstats.llm.kneser_ney import estimate_discounts
 from herdstats.llm.ngrams import BOUNDARY, StagedModel
+from herdstats.llm.packs import PACKS, PackedTable, added_up, as_records, bucket_count, pack
 from herdstats.llm.text import LOWER_WHITE_SPACE, Chunk
 
 # A passage is an n-gram with so many words before it. Few, so that a near copy shares most passages of its original.
 LEAD_WORDS = 2
 
-_VALUES = ("count", "total", "freed")
+_ENTRY = np.dtype([("key", np.int64), ("count", np.int64), ("total", np.int64), ("freed", np.float64)])
+_VALUES = _ENTRY.names[1:]
+# About how many bytes of text give one entry of the model.
+_BYTES_PER_ENTRY = 3
+_CHUNKS_PER_PACK = 4
 _ROTATION = 7
 
 
-def _key_column(words: Sequence[str]) -> Column:
-    """``_Texts.keys`` for columns of words."""
-    key = F.col("group").cast("long")
+def _key(groups: np.ndarray, words: Iterable[np.ndarray]) -> np.ndarray:
+    """The keys of n-grams, from their groups and their words in order."""
+    keys = groups.astype(np.int64).view(np.uint64)
     for word in words:
-        key = F.shiftleft(key, _ROTATION).bitwiseOR(F.shiftrightunsigned(key, 64 - _ROTATION)).bitwiseXOR(F.col(word))
-    return key
+        keys = (keys << np.uint64(_ROTATION) | keys >> np.uint64(64 - _ROTATION)) ^ word
+    return keys.view(np.int64)
 
 
 def _distinct(parts: Sequence[np.ndarray]) -> np.ndarray:
@@ -57,10 +63,7 @@ class _Texts:
 
     def keys(self, size: int, back: int = 0) -> np.ndarray:
         """The key of the ``size`` symbols that end ``back`` places before each symbol."""
-        keys = self.group.repeat(len(self.symbols))
-        for steps in reversed(range(back, back + size)):
-            keys = (keys << np.uint64(_ROTATION) | keys >> np.uint64(64 - _ROTATION)) ^ self.earlier(steps)
-        return keys.view(np.int64)
+        return _key(self.group.repeat(len(self.symbols)), map(self.earlier, reversed(range(back, back + size))))
 
     def fingerprints(self) -> np.ndarray:
         """A key for each whole text, by which a model knows the texts that it counted."""
@@ -147,7 +150,7 @@ class WordNgrams(StagedModel):
     Its ``bits`` have a second element: those that the word order of other texts saved it, against single words.
     """
 
-    entries: DataFrame
+    entries: PackedTable
     coder: _WordCoder
     store: Callable[[DataFrame], DataFrame]
 
@@ -157,37 +160,81 @@ class WordNgrams(StagedModel):
         return self.coder, _Counts
 
 
-def _passages(words: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for group, _, chunk in chunks_by_group(batch["text"], batch["group"]):
-            texts = _Texts(chunk, group)
-            passages, at = np.unique(texts.keys(len(words) + LEAD_WORDS), return_index=True)
-            endings = [texts.earlier(steps)[at].view(np.int64) for steps in reversed(range(len(words)))]
-            yield pa.record_batch([np.full(len(at), group, np.int32), passages, *endings], ["group", "passage", *words])
+def _ngram(size: int) -> np.dtype:
+    return np.dtype([("key", np.int64), ("group", np.int32), ("count", np.int64), ("words", np.uint64, (size,))])
+
+
+def _summed(n_buckets: int, records: np.ndarray) -> pa.Table:
+    """Add up records by key and pack them. Every task does so before a shuffle, so no n-gram is ever hot."""
+    records = added_up(records, [name for name in _VALUES if name in records.dtype.names])
+    return pack(records, records["key"] % n_buckets)
+
+
+def _read(records_of: Callable, n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    texts = (_Texts(chunk, group) for batch in batches for group, _, chunk in chunks_by_group(*batch.columns))
+    for records in batched(map(records_of, texts), _CHUNKS_PER_PACK):
+        yield from _summed(n_buckets, np.concatenate(records)).to_batches()
+
+
+def _passages(order: int, texts: _Texts) -> np.ndarray:
+    """The longest n-grams, keyed by the passages that end in them."""
+    words = np.column_stack([texts.earlier(steps) for steps in reversed(range(order))])
+    return as_records(_ngram(order), len(words), key=texts.keys(order + LEAD_WORDS), group=texts.group, words=words)
+
+
+def _marks(texts: _Texts) -> np.ndarray:
+    """The entries by which a model knows that it has counted these texts."""
+    return as_records(_ENTRY, len(texts.offsets) - 1, key=texts.fingerprints())
+
+
+def _endings(size: int, n_buckets: int, longer: np.ndarray) -> pa.Table:
+    """The n-grams of a size, each counting the distinct longer ones that end in it."""
+    longer = added_up(longer, ())
+    groups, words = longer["group"], longer["words"][:, -size:]
+    endings = as_records(_ngram(size), len(longer), key=_key(groups, words.T), group=groups, count=1, words=words)
+    return _summed(n_buckets, endings)
+
+
+def _count_counts(ngrams: np.ndarray) -> pa.Table:
+    """How many n-grams of each group were seen once to four times, or more often."""
+    kinds, n_ngrams = np.unique(ngrams["group"].astype(np.int64) << 3 | ngrams["count"].clip(max=5), return_counts=True)
+    return pa.table({"group": kinds >> 3, "count": kinds & 7, "n_ngrams": n_ngrams})
+
+
+def _entries(coder: _WordCoder, n_buckets: int, ngrams: np.ndarray) -> pa.Table:
+    """What n-grams of one size add to their own entries and to those of their contexts."""
+    (groups, group), counts, words = np.unique(ngrams["group"], return_inverse=True), ngrams["count"], ngrams["words"].T
+    discounts = np.array([coder.discounts[number, len(words)] for number in groups])[group, counts.clip(max=3) - 1]
+    own = as_records(_ENTRY, len(ngrams), key=ngrams["key"], count=counts)
+    contexts = as_records(_ENTRY, len(ngrams), key=_key(ngrams["group"], words[:-1]), total=counts, freed=discounts)
+    return _summed(n_buckets, np.concatenate([own, contexts]))
 
 
 def train_word_ngrams(docs: DataFrame, order: int, group: Column, store: Callable = staged) -> WordNgrams:
     """Count all n-grams of all texts, split at white space and with A-Z lower-cased, in numbered groups."""
     if order < 1:
         raise ValueError("The order must be positive")
-    known = count_keys(docs, lambda chunk, number: _Texts(chunk, number).fingerprints(), group).drop("group")
-    words, levels = [f"word_{at}" for at in range(order)], []
-    schema = ", ".join(["group int", *(f"{name} long" for name in ("passage", *words))])
-    level = docs.select("text", group.alias("group")).mapInArrow(partial(_passages, words), schema).distinct()
-    with staging(docs.sparkSession) as stage:
+    spark, texts = docs.sparkSession, docs.select("text", group.alias("group"))
+    n_buckets = bucket_count(spark, (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / _BYTES_PER_ENTRY)
+    summed, levels = partial(_summed, n_buckets), {}
+    with staging(spark) as stage:
+        passages = texts.mapInArrow(partial(_read, partial(_passages, order), n_buckets), PACKS)
+        endings = PackedTable(passages, _ngram(order), n_buckets).each_bucket(partial(_endings, order, n_buckets))
         for size in range(order, 0, -1):
-            level = stage(level.groupBy("group", *words[-size:]).count())
-            key, context = _key_column(words[-size:]).alias("key"), _key_column(words[-size:-1]).alias("context")
-            levels.append(level.select("group", F.lit(size).alias("size"), key, context, "count"))
-        vocabularies = dict(level.groupBy("group").count().collect())
-
-        counts = reduce(DataFrame.unionByName, levels)
-        discounts = stage(estimate_discounts(counts))
-        discount = F.element_at("discounts", F.least("count", F.lit(3)).cast("int"))
-        contexts = counts.join(F.broadcast(discounts), ["group", "size"]).select(
-            F.col("context").alias("key"), F.col("count").alias("total"), discount.alias("freed")
+            parts = PackedTable(endings, _ngram(size), n_buckets)
+            levels[size] = replace(parts, packs=stage(parts.each_bucket(summed)))
+            endings = levels[size].each_pack(partial(_endings, size - 1, n_buckets))
+
+        counts = (
+            level.each_pack(_count_counts, "group long, count long, n_ngrams long").withColumn("size", F.lit(size))
+            for size, level in levels.items()
         )
-        parts = counts.select("key", "count").unionByName(known).unionByName(contexts, allowMissingColumns=True)
-        entries = parts.groupBy("key").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _VALUES))
-        by_size = {(number, size): found for number, size, found in discounts.collect()}
-        return WordNgrams(store(entries), _WordCoder(order, by_size, vocabularies), store)
+        counts = stage(reduce(DataFrame.union, counts))
+        discounts = estimate_discounts(counts, F.col("n_ngrams")).collect()
+        vocabularies = dict(counts.filter("size = 1").groupBy("group").sum("n_ngrams").collect())
+        coder = _WordCoder(order, {(number, size): found for number, size, found in discounts}, vocabularies)
+
+        marks = texts.mapInArrow(partial(_read, _marks, n_buckets), PACKS)
+        parts = (level.each_pack(partial(_entries, coder, n_buckets)) for level in levels.values())
+        parts = PackedTable(reduce(DataFrame.union, parts, marks), _ENTRY, n_buckets)
+        return WordNgrams(replace(parts, packs=store(parts.each_bucket(summed))), coder, store)
