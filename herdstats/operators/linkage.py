@@ -63,6 +63,10 @@ def link_near_labels(records: DataFrame, scope: Sequence[str], label: str, block
             F.when(is_complete, F.struct(*block)).alias("block"),
         ).distinct()
     )
+    # Most blocks hold a single label, and so link nothing.
+    shared = places.dropna(subset="block").groupBy("scope", "block").count().filter("count > 1")
+    places = join_splittable(places, shared, ["scope", "block"], "left")
+    places = scratch_table(places.withColumn("block", F.when(F.col("count") > 1, F.col("block"))).drop("count"))
     # A profile stands for a set of blocks. Labels with the same profile and spelling have the same links: a node.
     hashes = [F.bit_xor(F.when(F.col("block").isNotNull(), F.xxhash64(F.lit(seed), "block"))) for seed in range(2)]
     labels = scratch_table(
