@@ -16,6 +16,7 @@ from herdstats.sources.workspace import scratch_table
 
 # What a key's text is: a whole spelling, or a longer one less a character. A positive kind is the place of a gap.
 _WHOLE, _SHORTENED = 0, -1
+_KEY = ("scope", "text", "offers", "asks")
 
 
 def _keys(spellings: DataFrame) -> DataFrame:
@@ -48,6 +49,23 @@ def _answers(offered: DataFrame) -> DataFrame:
     return offered.withColumns({"offers": F.col("asks"), "asks": F.col("offers")})
 
 
+def _labels_in_reach(keys: DataFrame) -> DataFrame:
+    """For each key and ``profile`` that asks for it, the ``n_labels`` that offer it in any of the profile's blocks.
+
+    A label met in several blocks counts once. All those of the fullest block are taken as one total, so only the
+    profiles in the lesser blocks are met one by one, and added if they lack the fullest.
+    """
+    place, asker, n_labels = [*_KEY, "block"], [*_KEY, "profile"], F.sum("n_labels").alias("n_labels")
+    offered = _answers(keys.withColumnsRenamed({"profile": "other", "size": "n_labels"}))
+    asking = join_splittable(keys.select(*place, "profile").distinct(), offered.groupBy(*place).agg(n_labels), place)
+    asking, offered = scratch_table(asking), offered.groupBy(*place, "other").agg(n_labels)
+    fullest = asking.groupBy(*asker).agg(F.max(F.struct("n_labels", "block")).alias("fullest"))
+    lesser = join_splittable(asking.drop("n_labels"), fullest, asker).filter("block != fullest.block")
+    met = join_splittable(lesser, offered, place).select(*asker, "fullest.block", "other", "n_labels").distinct()
+    beyond = join_splittable(met, offered.drop("n_labels"), [*place, "other"], "anti").select(*asker, "n_labels")
+    return fullest.select(*asker, "fullest.n_labels").union(beyond).groupBy(*asker).agg(n_labels)
+
+
 def link_near_labels(records: DataFrame, scope: Sequence[str], label: str, block: Sequence[str]) -> DataFrame:
     """One row per ``scope`` and ``label``, none of them null, with ``class_label``, ``class_size`` and ``n_links``.
 
@@ -80,20 +98,12 @@ def link_near_labels(records: DataFrame, scope: Sequence[str], label: str, block
     node_blocks = places.dropna(subset="block").withColumnRenamed("label", "node")
     keys = scratch_table(join_splittable(_keys(nodes), node_blocks, ["scope", "node"]))
 
-    key = ["scope", "text", "offers", "asks"]
-    lowest = _answers(keys.groupBy(*key, "block").agg(F.min("node").alias("other")))
+    lowest = _answers(keys.groupBy(*_KEY, "block").agg(F.min("node").alias("other")))
     ends = (F.struct("scope", F.col(end).alias("node")) for end in ("node", "other"))
-    roots = connected_components(join_splittable(keys, lowest, [*key, "block"]).select(*ends))
-
-    # Labels can share several blocks, so they are counted by profile. Only profiles that share a key are ever paired.
-    own = keys.drop("block").distinct()
-    offered = _answers(own.groupBy(*key, F.col("profile").alias("other")).agg(F.sum("size").alias("n_labels")))
-    present = keys.select(*key, "block", "profile").distinct()
-    meeting = join_splittable(present, _answers(present.withColumnRenamed("profile", "other")), [*key, "block"])
-    in_reach = join_splittable(meeting.drop("block").distinct(), offered, [*key, "other"])
-    in_reach = in_reach.groupBy(*key, "profile").agg(F.sum("n_labels").alias("n_labels"))
+    roots = connected_components(join_splittable(keys, lowest, [*_KEY, "block"]).select(*ends))
+
     degrees = (
-        join_splittable(own, in_reach, [*key, "profile"])
+        join_splittable(keys.drop("block").distinct(), _labels_in_reach(keys), [*_KEY, "profile"])
         .groupBy("scope", "node")
         .agg((F.sum(F.col("factor") * F.col("n_labels")) - 1).alias("n_links"))
     )
