@@ -59,6 +59,14 @@ class Derivatives(NamedTuple):
     apart: np.ndarray = np.zeros((0, 1, 1))
 
 
+def node_rows(described: np.ndarray, **values: np.ndarray) -> dict[str, np.ndarray]:
+    """The columns of some unknowns' terms, indexes and values, with a row for the year of each copy."""
+    original = np.repeat(np.arange(len(described)), described["copies"])
+    columns = {name: described[name] for name in ("term", *NODE_INDEXES)} | values
+    columns = {name: column[original] for name, column in columns.items()}
+    return columns | {"yr": columns["yr"] + np.arange(len(original)) - np.searchsorted(original, original)}
+
+
 class Model(ABC):
     """One shard's data under one variant. ``unknowns`` lists the shared ones, then each block's own.
 
@@ -91,13 +99,8 @@ class Model(ABC):
     def nodes(self, search: "Search") -> dict[str, np.ndarray]:
         """The reported nodes with their estimates and standard errors."""
         described, wanted = self.reported_nodes(search)
-        columns = {name: described[name] for name in ("term", *NODE_INDEXES)} | {
-            "estimate": np.append(search.point, search.sds)[wanted],
-            "se": np.append(np.sqrt(search.variances()), search.sds * np.nan)[wanted],
-        }
-        original = np.repeat(np.arange(len(described)), described["copies"])
-        columns = {name: column[original] for name, column in columns.items()}
-        return columns | {"yr": columns["yr"] + np.arange(len(original)) - np.searchsorted(original, original)}
+        errors = np.append(np.sqrt(search.variances()), search.sds * np.nan)
+        return node_rows(described, estimate=np.append(search.point, search.sds)[wanted], se=errors[wanted])
 
     def pools(self, search: "Search") -> dict[str, np.ndarray]:
         """Every sd in order, and how many effects of the whole study it pools."""
