@@ -40,6 +40,7 @@ OPTIONS = {
     "last_observed_yr": {"type": int, "help": "the last year whose harvest is an observation rather than a plan"},
     "planned_harvests": {"help": "a Parquet table of planned harvests (default: the reported ones)"},
     "max_rhat": {"type": float, "help": "the R-hat above which a node is reported as drifting"},
+    "max_distance_km": {"type": float, "help": "how near a placed capture must be to lend an animal its herd"},
     "files_per_batch": {"type": int, "help": "the most files that one micro-batch reads"},
     "poll_seconds": {"type": float, "help": "keep running, and look for new files this often"},
     "year_start_month": {"type": int, "choices": range(1, 13), "help": "the calendar month that starts a model year"},

@@ -205,9 +205,8 @@ def to_v2_layout(records: DataFrame) -> DataFrame:
 
 def captured_animals(records: DataFrame) -> DataFrame:
     """An animal register from capture records; ``animal_id`` is a struct of folder, layout and tag."""
-    return records.filter(F.col("seq") == 1).select(
-        F.struct(*ANIMAL).alias("animal_id"), "unit_code", lookup("sex", dict(zip(SEX_LABELS, SEXES))).alias("sex")
-    )
+    animal, sex = F.struct(*ANIMAL).alias("animal_id"), lookup("sex", dict(zip(SEX_LABELS, SEXES))).alias("sex")
+    return records.filter(F.col("seq") == 1).select(animal, "unit_code", sex, "latitude", "longitude")
 
 
 def records_as_checks(records: DataFrame) -> DataFrame:

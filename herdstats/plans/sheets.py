@@ -7,10 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdstats.models import KNOWN_FATE, MULTISTATE, SURVIVAL_VARIANTS, choose_variants
-from herdstats.operators import exposure, histories, records, sheets
+from herdstats.operators import exposure, histories, records, repairs, sheets
 from herdstats.operators.distribution import with_enough_tasks
-from herdstats.operators.linkage import link_near_labels
-from herdstats.operators.nearest import with_nearest
 from herdstats.operators.records import CausePatterns
 from herdstats.operators.sheets import LEGACY, MIXED, SEX_COLUMN, V2
 from herdstats.plans.inputs import Inputs
@@ -25,8 +23,8 @@ LINE_COLUMNS = (
 ).split()
 OBSERVATION_COLUMNS = ("file_id", "row_no", "col_no", *sheets.ANIMAL, "seen_on", "status", "cause")
 
-# Captures whose distances from an animal's differ by no more than a millimetre are equally near.
-EQUALLY_NEAR_KM = 1e-6
+# By default, an animal of an unknown unit joins a herd only if one of that herd was caught so near.
+MAX_PLACING_KM = 25.0
 
 
 def _archived_files(tables: Tables, folder: str, *layouts: str) -> DataFrame:
@@ -179,9 +177,7 @@ def link_misspelt_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     their lines have the same frequency and capture date. Every animal has its ``n_links``, and the lowest tag and the
     size of the class that chains of links join it to.
     """
-    lines = _archived_lines(spark, data_dir).filter("kept")
-    linked = link_near_labels(lines, ["folder", "layout"], "animal_tag", ["freq", "capture_date"])
-    return linked.withColumnRenamed("class_label", "class_tag")
+    return repairs.tag_classes(_archived_lines(spark, data_dir))
 
 
 def place_by_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,9 +190,8 @@ def place_by_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     files = with_enough_tasks(tables.collar_sheets.filter(F.col("layout").isin(V2, MIXED)), "file_id")
     captures = records.captures(sheets.animal_lines(files)).select(*sheets.ANIMAL, "unit_code", "latitude", "longitude")
     placed = checkpointed(histories.place_animals(captures, histories.unit_herds(tables.game_units, tables.herds)))
-    known = placed.dropna(subset="dau_id").withColumn("herd", F.struct("dau_id", "study_id"))
-    found = with_nearest(placed.filter(F.col("dau_id").isNull()), known, "herd", EQUALLY_NEAR_KM)
-    return found.select(*sheets.ANIMAL, F.col("unit_code").alias("capture_unit"), "herd.*", "distance_km")
+    found = repairs.nearest_herds(placed)
+    return found.select(*sheets.ANIMAL, F.col("unit_code").alias("capture_unit"), "dau_id", "study_id", "distance_km")
 
 
 def _follow_animals(files: DataFrame, tables: Tables, folder: str) -> DataFrame:
@@ -206,8 +201,12 @@ def _follow_animals(files: DataFrame, tables: Tables, folder: str) -> DataFrame:
 
     units = histories.unit_herds(tables.game_units, tables.herds)
     placed = histories.place_animals(records.captured_animals(saved["records"]), units)
-    seen = histories.sightings(records.records_as_checks(saved["records"]))
-    tracks = checkpointed(histories.tracks(seen, placed))
+    return _saved_tracks(saved["records"], placed, folder)
+
+
+def _saved_tracks(converted: DataFrame, placed: DataFrame, folder: str) -> DataFrame:
+    placed = placed.drop("latitude", "longitude")
+    tracks = checkpointed(histories.tracks(histories.sightings(records.records_as_checks(converted)), placed))
     write_tables(
         folder,
         left_out_animals=histories.unplaced_animals(placed).select("animal_id.*", "unit_code", "reason"),
@@ -228,6 +227,31 @@ def sheets_to_annual_rates(spark: SparkSession, data_dir: str, output_dir: str |
     return write_table(exposure.observed_annual_rates(cells), f"{folder}/annual_rates")
 
 
+def repaired_annual_rates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_distance_km: float = MAX_PLACING_KM
+) -> DataFrame:
+    """``sheets_to_annual_rates`` after merging misspelt tags and placing animals of unknown units by their coordinates.
+
+    Each class of ``link_misspelt_tags`` is converted as one animal, unless it holds both sexes. An animal still without
+    a herd takes that of the nearest placed capture, if it is within ``max_distance_km``. Beside that job's tables,
+    ``tag_merges`` and ``placements`` list every repair that was made or refused, so that it can be looked over.
+    """
+    tables = Tables(spark, data_dir)
+    folder = output_folder(spark, output_dir, "repaired_annual_rates")
+    files = _archived_files(tables, folder, V2, MIXED)
+    lines = checkpointed(sheets.animal_lines(files))
+    saved = write_tables(folder, tag_merges=repairs.tag_merges(lines), rejected_files=sheets.rejected_files(files))
+    merged = checkpointed(repairs.with_merged_tags(lines, saved["tag_merges"]))
+    converted = write_table(records.v2_records(merged), f"{folder}/records")
+
+    units = histories.unit_herds(tables.game_units, tables.herds)
+    placed = checkpointed(histories.place_animals(records.captured_animals(converted), units))
+    is_near = F.coalesce(F.col("distance_km") <= max_distance_km, F.lit(False))
+    placements = write_table(repairs.nearest_herds(placed).withColumn("accepted", is_near), f"{folder}/placements")
+    cells = exposure.exposure_counts(_saved_tracks(converted, repairs.with_placements(placed, placements), folder))
+    return write_table(exposure.observed_annual_rates(cells), f"{folder}/annual_rates")
+
+
 def sheets_to_fitted_survival(
     spark: SparkSession,
     data_dir: str,
