@@ -28,6 +28,8 @@ BOUNDARY = 0
 EMPTY = 1
 # Under a model too large to broadcast, texts are scored in blocks of this size.
 BLOCK_BYTES = 4 << 20
+# One block in so many is tried first, to find the buckets of the model that need more than one task.
+BLOCKS_PER_TRIAL = 32
 
 _CODE_LENGTHS = "bits array<double>, symbols long"
 
@@ -147,6 +149,14 @@ def _requests(coder: _Coder, n_buckets: int, block: pa.Table) -> pa.Table:
     return pack(as_records(REQUEST, len(keys), key=keys, asker=block["bucket"][0].as_py()), keys % n_buckets)
 
 
+def _expected_loads(placed: DataFrame, n_blocks: int, ask: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """About how many ``n_requests`` all blocks make of each bucket. Texts are dealt at random, so a few blocks tell."""
+    n_trials = math.ceil(n_blocks / BLOCKS_PER_TRIAL)
+    trials = by_bucket(placed.filter(F.col("bucket") < n_trials), n_trials)
+    asked = trials.applyInArrow(lambda texts: ask(texts).drop_columns("records"), "bucket int, n_records long")
+    return asked.groupBy("bucket").agg((F.sum("n_records") * n_blocks / n_trials).alias("n_requests"))
+
+
 def _code_with_broadcast(coder: _Coder, table: Broadcast, texts: pa.Array, groups: pa.Array) -> Iterator[dict]:
     yield coder.code_lengths(table.value, texts, groups)
 
@@ -198,8 +208,9 @@ class StagedModel:
             return pa.table({row: texts[row]} | coder.code_lengths(needed, texts["text"], texts["group"]))
 
         block = F.pmod(F.xxhash64(row), F.lit(n_blocks)).cast("int").alias("bucket")
-        blocks = by_bucket(numbered.select(row, "text", group.alias("group"), block), n_blocks)
-        replies = entries.look_up(blocks.applyInArrow(lambda texts: ask(texts), PACKS))
+        placed = numbered.select(row, "text", group.alias("group"), block)
+        blocks, loads = by_bucket(placed, n_blocks), self.store(_expected_loads(placed, n_blocks, ask))
+        replies = entries.look_up(blocks.applyInArrow(lambda texts: ask(texts), PACKS), loads)
         coded = blocks.cogroup(by_bucket(replies, n_blocks)).applyInArrow(code_block, f"{row} long, {_CODE_LENGTHS}")
         coded = self.store(coded.select(row, F.struct("bits", "symbols").alias(name)))
         return numbered.join(coded, row).drop(row)

@@ -6,16 +6,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from herdstats.llm.arrays import runs, spans
-from herdstats.operators.distribution import task_count
+from herdstats.operators.distribution import broadcast_if_small, task_count
 
 PACKS = "bucket int, n_records long, records binary"
 # About how many records a task sorts or searches at a time.
 BUCKET_RECORDS = 500_000
+# A bucket is copied until each copy has about so many requests to answer at most.
+BUCKET_REQUESTS = 1_000_000
 # A request for the records of a ``key``, which are to be sent to the bucket ``asker``.
 REQUEST = np.dtype([("key", np.int64), ("asker", np.int32)])
 
@@ -116,8 +118,11 @@ class PackedTable:
         kind = self.kind
         return by_bucket(self.packs, self.n_buckets).applyInArrow(lambda packs: step(unpack(packs, kind)), PACKS)
 
-    def look_up(self, requests: DataFrame) -> DataFrame:
-        """Answer ``REQUEST`` records, packed like this table, by binary search in each bucket's sorted keys."""
+    def look_up(self, requests: DataFrame, loads: DataFrame) -> DataFrame:
+        """Answer ``REQUEST`` records, packed like this table, by binary search in each bucket's sorted keys.
+
+        The stored ``loads`` tell about how many ``n_requests`` each bucket gets. They only balance the work.
+        """
         kind = self.kind
 
         def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
@@ -126,5 +131,27 @@ class PackedTable:
             firsts, ends = (np.searchsorted(held["key"], asked["key"], side) for side in ("left", "right"))
             return pack(held.take(spans(firsts, ends - firsts)), np.repeat(asked["asker"], ends - firsts))
 
-        both = by_bucket(requests, self.n_buckets).cogroup(by_bucket(self.packs, self.n_buckets))
-        return both.applyInArrow(answer, PACKS)
+        *sides, n_buckets = self.shared_out(requests, loads)
+        asked, held = (by_bucket(side, n_buckets) for side in sides)
+        return asked.cogroup(held).applyInArrow(answer, PACKS)
+
+    def shared_out(self, requests: DataFrame, loads: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+        """The requests, the packs and the number of buckets after copying each busy bucket into spare ones.
+
+        Every asker wants the commonest keys, so their requests grow with the corpus however finely keys are bucketed.
+        """
+        busy = loads.select("bucket", (F.ceil(F.col("n_requests") / BUCKET_REQUESTS) - 1).alias("n_copies"))
+        busy = busy.filter("n_copies > 0")
+        n_spare = busy.agg(F.sum("n_copies")).first()[0]
+        if not n_spare:
+            return requests, self.packs, self.n_buckets
+        busy, n_copies, copy = broadcast_if_small(busy), F.zeroifnull("n_copies"), F.col("copy")
+        # The copies of one bucket take consecutive spare ones, so no request meets two of them.
+        spare = self.n_buckets + F.pmod(F.hash("bucket") + copy, F.lit(n_spare))
+        bucket = F.when(copy == 0, F.col("bucket")).otherwise(spare).cast("int").alias("bucket")
+
+        def moved(packs: DataFrame, to: Column) -> DataFrame:
+            return packs.join(busy, "bucket", "left").withColumn("copy", to).select(bucket, "n_records", "records")
+
+        dealt = moved(requests, F.pmod(F.xxhash64("records"), n_copies + 1))
+        return dealt, moved(self.packs, F.explode(F.sequence(F.lit(0), n_copies))), self.n_buckets + n_spare
