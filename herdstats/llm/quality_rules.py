@@ -122,9 +122,10 @@ class QualityLimits:
     max_symbol_percent: int = 30
 
 
-def _train(docs: DataFrame, order: int, store: Callable = staged) -> WordModel:
+def _train(docs: DataFrame, order: int, store: Callable = staged, own_texts_only: bool = False) -> WordModel:
     languages = languages_of(docs, _language())
-    return WordModel(languages, train_word_ngrams(docs, order, language_number(languages, _language()), store))
+    group = language_number(languages, _language())
+    return WordModel(languages, train_word_ngrams(docs, order, group, store, own_texts_only))
 
 
 def _measured(docs: DataFrame, model: WordModel, code: str) -> DataFrame:
@@ -200,6 +201,6 @@ def judge_corpus(docs: DataFrame, order: int = 3, limits: QualityLimits = Qualit
     model is removed again.
     """
     with staging(docs.sparkSession) as stage:
-        code, model = unused_name(), _train(docs.select("text", "lang"), order, stage)
+        code, model = unused_name(), _train(docs.select("text", "lang"), order, stage, own_texts_only=True)
         measured = staged(_measured(docs, model, code).drop("text"))
     return _judged(measured, _bands(measured, model, F.col(code)), limits, code)

@@ -98,24 +98,31 @@ class _Counts:
 
 @dataclass(frozen=True)
 class _WordCoder:
-    """Adds up code lengths, given the discounts by group and size, and how many distinct symbols each group has."""
+    """Adds up code lengths, given the discounts by group and size, and how many distinct symbols each group has.
+
+    If the model scores its ``own_texts_only``, every n-gram asked for was seen, and one without an entry was seen once.
+    """
 
     order: int
     discounts: dict[tuple[int, int], list[float]]
     vocabularies: dict[int, int]
+    own_texts_only: bool = False
 
     def _bits(self, table: _Counts, texts: _Texts, group: int) -> Iterator[np.ndarray]:
         """Each symbol's code length under the n-grams of every size, from single words up."""
-        counted, levels = table.keys.positions(texts.fingerprints()) >= 0, []
+        counted, levels = (table.keys.positions(texts.fingerprints()) >= 0) | self.own_texts_only, []
         adds = texts.is_first(self.order + LEAD_WORDS)
         for size in range(self.order, 0, -1):
             ngrams, contexts = texts.keys(size), texts.keys(size - 1, back=1)
-            count = table.count[table.keys.positions(ngrams)] + texts.correction(ngrams, counted)(adds).astype(np.int64)
+            at = table.keys.positions(ngrams)
+            is_single = (at < 0) & self.own_texts_only
+            count = table.count[at] + is_single + texts.correction(ngrams, counted)(adds).astype(np.int64)
             discounts = np.array([0, *self.discounts.get((group, size), (0.5, 1, 1.5))])
             discount, next_discount = (discounts[np.clip(each, 0, 3)] for each in (count, count + 1))
             at, by_context = table.keys.positions(contexts), texts.correction(contexts, counted)
-            freed = table.freed[at] + by_context(adds * (next_discount - discount))
-            levels.append((count - discount, freed, table.total[at] + by_context(adds)))
+            is_single = (at < 0) & self.own_texts_only
+            freed = table.freed[at] + is_single * discounts[1] + by_context(adds * (next_discount - discount))
+            levels.append((count - discount, freed, table.total[at] + is_single + by_context(adds)))
             # A shorter n-gram counts the distinct words before it, so only a new n-gram adds to it.
             adds = adds & (count == 0)
 
@@ -207,11 +214,26 @@ def _entries(coder: _WordCoder, n_buckets: int, ngrams: np.ndarray) -> pa.Table:
     discounts = np.array([coder.discounts[number, len(words)] for number in groups])[group, counts.clip(max=3) - 1]
     own = as_records(_ENTRY, len(ngrams), key=ngrams["key"], count=counts)
     contexts = as_records(_ENTRY, len(ngrams), key=_key(ngrams["group"], words[:-1]), total=counts, freed=discounts)
+    if coder.own_texts_only and len(words) == coder.order:
+        own = own[counts > 1]
     return _summed(n_buckets, np.concatenate([own, contexts]))
 
 
-def train_word_ngrams(docs: DataFrame, order: int, group: Column, store: Callable = staged) -> WordNgrams:
-    """Count all n-grams of all texts, split at white space and with A-Z lower-cased, in numbered groups."""
+def _repeated(n_buckets: int, entries: np.ndarray) -> pa.Table:
+    """A whole bucket's entries added up, without those seen only once as an n-gram and as a context."""
+    entries = added_up(entries, _VALUES)
+    entries = entries[(entries["count"] > 1) | (entries["total"] > 1)]
+    return pack(entries, entries["key"] % n_buckets)
+
+
+def train_word_ngrams(
+    docs: DataFrame, order: int, group: Column, store: Callable = staged, own_texts_only: bool = False
+) -> WordNgrams:
+    """Count all n-grams of all texts, split at white space and with A-Z lower-cased, in numbered groups.
+
+    A model that will score its ``own_texts_only`` gives them the same scores without storing what it saw just once,
+    which is most n-grams. It must not be used on any other text.
+    """
     if order < 1:
         raise ValueError("The order must be positive")
     spark, texts = docs.sparkSession, docs.select("text", group.alias("group"))
@@ -232,9 +254,11 @@ def train_word_ngrams(docs: DataFrame, order: int, group: Column, store: Callabl
         counts = stage(reduce(DataFrame.union, counts))
         discounts = estimate_discounts(counts, F.col("n_ngrams")).collect()
         vocabularies = dict(counts.filter("size = 1").groupBy("group").sum("n_ngrams").collect())
-        coder = _WordCoder(order, {(number, size): found for number, size, found in discounts}, vocabularies)
-
-        marks = texts.mapInArrow(partial(_read, _marks, n_buckets), PACKS)
-        parts = (level.each_pack(partial(_entries, coder, n_buckets)) for level in levels.values())
-        parts = PackedTable(reduce(DataFrame.union, parts, marks), _ENTRY, n_buckets)
-        return WordNgrams(replace(parts, packs=store(parts.each_bucket(summed))), coder, store)
+        discounts = {(number, size): found for number, size, found in discounts}
+        coder = _WordCoder(order, discounts, vocabularies, own_texts_only)
+
+        marks = [] if own_texts_only else [texts.mapInArrow(partial(_read, _marks, n_buckets), PACKS)]
+        parts = [level.each_pack(partial(_entries, coder, n_buckets)) for level in levels.values()]
+        parts = PackedTable(reduce(DataFrame.union, marks + parts), _ENTRY, n_buckets)
+        entries = parts.each_bucket(partial(_repeated, n_buckets) if own_texts_only else summed)
+        return WordNgrams(replace(parts, packs=store(entries)), coder, store)
