@@ -17,3 +17,13 @@ def studies(kind: type, family: models.RateFamily, **settings) -> list[rate_mode
 @pytest.mark.parametrize("family", models.SURVIVAL_FAMILIES, ids=lambda family: family.name)
 def test_fits_with_open_deaths_share_their_passes(monkeypatch, family):
     assert_same_together(monkeypatch, studies(rate_model.OpenDeathModel, family, n_spells=3))
+
+
+@pytest.mark.parametrize("options", [{}, {"held_sds": 0.2}, {"max_passes": 8}])
+def test_composition_fits_share_their_passes(monkeypatch, options):
+    assert_same_together(monkeypatch, studies(rate_model.RateModel, models.COMPOSITION), **options)
+
+
+def test_the_months_of_a_study_are_read_as_arrays():
+    shard = Shard(rate_row(models.COMPOSITION, models.COMPOSITION.variants[0], 1))
+    assert shard.months("month").tolist() == [12 * 2019, 12 * 2020, 12 * 2021] and "months" not in shard.settings
