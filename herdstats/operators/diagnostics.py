@@ -4,6 +4,7 @@ The definitions are those of Vehtari et al. (2021). A chain may have any length:
 blocks of a fixed size, and correlated with itself only as far as its autocorrelations stay positive.
 """
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -11,12 +12,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from herdstats.functions.densities import with_normal_quantile
-from herdstats.operators.distribution import numbered, spread
+from herdstats.operators import distribution
+from herdstats.operators.distribution import numbered, task_count
 from herdstats.sources.workspace import checkpointed
 
 BLOCK_DRAWS = 256
 # By what factor the lags examined grow for the chains that are still correlated at the last of them.
 REACH_GROWTH = 8
+# A task sorts its values several times over, so the number of tasks follows the input to give each about so many.
+VALUES_PER_TASK = 250_000
 
 
 def _half_length() -> Column:
@@ -67,7 +71,7 @@ def _centred_blocks(scores: DataFrame) -> DataFrame:
     )
 
 
-def _lagged_products(blocks: DataFrame, reach: int) -> DataFrame:
+def _lagged_products(blocks: DataFrame, reach: int, n_tasks: int) -> DataFrame:
     """For every ``lag`` within so many blocks, what each pair of blocks adds to its chain's ``covariance``."""
     values, later, apart, shift = map(F.col, ("values", "later", "apart", "shift"))
     blocks_left = F.floor((_half_length() - 1) / BLOCK_DRAWS) - F.col("block")
@@ -77,7 +81,7 @@ def _lagged_products(blocks: DataFrame, reach: int) -> DataFrame:
     return (
         blocks.withColumn("apart", F.explode(F.sequence(F.lit(0), F.least(blocks_left, F.lit(reach)))))
         .withColumn("block", F.col("block") + apart)
-        .transform(spread, *place)
+        .repartition(n_tasks, *place)
         .join(blocks.select(*place, values.alias("later")), place)
         .withColumn("shift", F.explode(F.sequence(F.when(apart > 0, 1 - BLOCK_DRAWS).otherwise(0), F.size(later) - 1)))
         .withColumn("lag", apart * BLOCK_DRAWS + shift)
@@ -86,7 +90,7 @@ def _lagged_products(blocks: DataFrame, reach: int) -> DataFrame:
     )
 
 
-def _initial_monotone_sums(products: DataFrame, n_lags: int) -> DataFrame:
+def _initial_monotone_sums(products: DataFrame, n_lags: int, n_tasks: int) -> DataFrame:
     """Each chain's ``rhat`` and ``ess`` by Geyer's pairs of lags, and whether these lags have ``settled`` them."""
     n, covariance, pooled = _half_length(), F.col("covariance"), F.col("variance") + F.col("between")
     within = F.col("variance") * n / (n - 1)
@@ -95,8 +99,11 @@ def _initial_monotone_sums(products: DataFrame, n_lags: int) -> DataFrame:
     both_lags = F.when(F.col("pair") == 0, covariance - F.col("variance") + within).otherwise(covariance)
     time = 2 * F.sum(F.greatest("lowered", F.lit(0.0))) - 1
     return (
-        products.groupBy("node", "n_draws", "between", F.floor(F.col("lag") / 2).alias("pair"))
+        products.withColumn("pair", F.floor(F.col("lag") / 2))
+        .repartition(n_tasks, "node", "pair")
+        .groupBy("node", "n_draws", "between", "pair")
         .agg(F.sum(covariance).alias("covariance"), F.sum(F.when(F.col("lag") == 0, covariance)).alias("variance"))
+        .repartition(n_tasks, "node")
         .withColumn("variance", F.first("variance").over(so_far))
         .withColumn("lowered", F.min(2 - (2 * within - both_lags) / pooled).over(so_far))
         .groupBy("node", "n_draws")
@@ -115,14 +122,18 @@ def diagnose_chains(values: DataFrame, keys: Sequence[str], most_draws: int | No
     on a key's rows.
     """
     values = values.select(F.struct(*keys).alias("node"), "draw", "value")
+    n_tasks = max(math.ceil(values.count() / VALUES_PER_TASK), task_count(values.sparkSession))
+    if most_draws is not None and most_draws <= distribution.MAX_WINDOW_ROWS:
+        values = values.repartition(n_tasks, "node")
     blocks = checkpointed(_centred_blocks(_normal_scores(values, most_draws)))
     unsettled, reach, results = blocks.filter("varies AND half IS NOT NULL"), 1, []
     while True:
-        summed = checkpointed(_initial_monotone_sums(_lagged_products(unsettled, reach), reach * BLOCK_DRAWS))
+        products = _lagged_products(unsettled, reach, n_tasks)
+        summed = checkpointed(_initial_monotone_sums(products, reach * BLOCK_DRAWS, n_tasks))
         results.append(summed.filter("settled").select("node", "rhat", "ess"))
         still_correlated = summed.filter("NOT settled").select("node")
         if still_correlated.isEmpty():
             break
         unsettled, reach = unsettled.join(still_correlated, "node"), reach * REACH_GROWTH
-    chains = blocks.select("node", "n_draws").distinct()
+    chains = blocks.select("node", "n_draws").repartition(n_tasks, "node").distinct()
     return chains.join(reduce(DataFrame.union, results), "node", "left").select("node.*", "n_draws", "rhat", "ess")
