@@ -27,3 +27,7 @@ def test_composition_fits_share_their_passes(monkeypatch, options):
 def test_the_months_of_a_study_are_read_as_arrays():
     shard = Shard(rate_row(models.COMPOSITION, models.COMPOSITION.variants[0], 1))
     assert shard.months("month").tolist() == [12 * 2019, 12 * 2020, 12 * 2021] and "months" not in shard.settings
+
+
+def test_multistate_fits_share_their_passes(monkeypatch):
+    assert_same_together(monkeypatch, studies(rate_model.RateModel, models.MULTISTATE))
