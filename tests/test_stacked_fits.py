@@ -31,3 +31,8 @@ def test_the_months_of_a_study_are_read_as_arrays():
 
 def test_multistate_fits_share_their_passes(monkeypatch):
     assert_same_together(monkeypatch, studies(rate_model.RateModel, models.MULTISTATE))
+
+
+def test_seasons_of_different_lengths_share_their_passes(monkeypatch):
+    short, long = (studies(rate_model.RateModel, models.MULTISTATE, n_occasions=length) for length in (1, 6))
+    assert_same_together(monkeypatch, short + long)
