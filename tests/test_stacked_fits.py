@@ -36,3 +36,7 @@ def test_multistate_fits_share_their_passes(monkeypatch):
 def test_seasons_of_different_lengths_share_their_passes(monkeypatch):
     short, long = (studies(rate_model.RateModel, models.MULTISTATE, n_occasions=length) for length in (1, 6))
     assert_same_together(monkeypatch, short + long)
+
+
+def test_known_fate_fits_share_their_passes(monkeypatch):
+    assert_same_together(monkeypatch, studies(rate_model.RateModel, models.KNOWN_FATE))
