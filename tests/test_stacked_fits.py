@@ -3,7 +3,7 @@
 import pytest
 
 from herdstats import models
-from herdstats.fitting import rate_model
+from herdstats.fitting import rate_model, stacks
 from herdstats.fitting.shards import Shard
 from tests.made_up_shards import assert_same_together, rate_row
 
@@ -40,3 +40,16 @@ def test_seasons_of_different_lengths_share_their_passes(monkeypatch):
 
 def test_known_fate_fits_share_their_passes(monkeypatch):
     assert_same_together(monkeypatch, studies(rate_model.RateModel, models.KNOWN_FATE))
+
+
+def test_herds_with_the_same_rates_are_stacked_as_one(monkeypatch):
+    n_herds, derivatives = set(), stacks._derivatives
+
+    def noted(cells: stacks.Cells, point):
+        n_herds.add(cells.wsi.shape[1])
+        return derivatives(cells, point)
+
+    monkeypatch.setattr(stacks, "_derivatives", noted)
+    shards = (Shard(rate_row(models.MULTISTATE, "feSex_mreTime_cSpace_nCov", size)) for size in (2, 5, 9, 4))
+    assert_same_together(monkeypatch, [rate_model.RateModel(models.MULTISTATE, shard) for shard in shards])
+    assert n_herds == {1}
