@@ -87,7 +87,7 @@ def score_draws(inputs: Inputs) -> DataFrame:
     def pivot_draws() -> None:
         inputs.parameter_sets = inputs.parameter_sets.pivoted()
 
-    side_by_side(inputs.spark, pivot_draws, partial(inputs.keep, "tracks"), partial(inputs.keep, "yearly_harvest"))
+    side_by_side(inputs.spark, pivot_draws, inputs.gather_tracks, partial(inputs.keep, "yearly_harvest"))
     # Four plans side by side, each reduced to a row per draw, are far cheaper to optimise than their union.
     groups = (_prior_parts, _survival_parts, _composition_parts, _population_parts)
     with joining_in_place(inputs.spark):
