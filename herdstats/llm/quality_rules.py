@@ -89,13 +89,14 @@ class WordModel:
     def language(self) -> Column:
         return language_number(self.languages, _language())
 
-    def with_entropy(self, docs: DataFrame, name: str, **beside: Column) -> DataFrame:
+    def with_entropy(self, docs: DataFrame, name: str, keep_text: bool = True, **beside: Column) -> DataFrame:
         """Add a struct with the number of ``symbols``, which are the words and an end, and their mean ``bits``.
 
         ``borrowed`` is how many more they would take without knowing the word order of other texts.
         """
         code = unused_name()
-        coded, symbols = self.ngrams.with_code_lengths(docs, code, self.language, **beside), F.col(code).symbols
+        coded = self.ngrams.with_code_lengths(docs, code, self.language, keep_text=keep_text, **beside)
+        symbols = F.col(code).symbols
         means = ((F.col(code).bits[at] / symbols).alias(field) for at, field in enumerate(("bits", "borrowed")))
         return coded.withColumn(name, F.struct(symbols.alias("symbols"), *means)).drop(code)
 
@@ -128,9 +129,9 @@ def _train(docs: DataFrame, order: int, store: Callable = staged, own_texts_only
     return WordModel(languages, train_word_ngrams(docs, order, group, store, own_texts_only))
 
 
-def _measured(docs: DataFrame, model: WordModel, code: str) -> DataFrame:
-    counts = unused_name()
-    return unpacked(model.with_entropy(docs, code, **{counts: computed(_COUNTS, _count, F.col("text"))}), counts)
+def _measured(docs: DataFrame, model: WordModel, code: str, keep_text: bool = True) -> DataFrame:
+    name, counts = unused_name(), computed(_COUNTS, _count, F.col("text"))
+    return unpacked(model.with_entropy(docs, code, keep_text, **{name: counts}), name)
 
 
 def _bands(coded: DataFrame, model: WordModel, code: Column) -> PerplexityBands:
@@ -176,7 +177,7 @@ def fit_perplexity_bands(docs: DataFrame, reference: DataFrame | None = None, or
     quartiles, to a thousandth of a bit, so most documents must be sound. A null language is the language ``und``.
     """
     model = _train((docs if reference is None else reference).select("text", "lang"), order)
-    return _bands(model.with_entropy(docs.select("text", "lang"), "code"), model, F.col("code"))
+    return _bands(model.with_entropy(docs.select("text", "lang"), "code", keep_text=False), model, F.col("code"))
 
 
 def apply_quality_rules(docs: DataFrame, fitted: PerplexityBands, limits: QualityLimits = QualityLimits()) -> DataFrame:
@@ -202,5 +203,5 @@ def judge_corpus(docs: DataFrame, order: int = 3, limits: QualityLimits = Qualit
     """
     with staging(docs.sparkSession) as stage:
         code, model = unused_name(), _train(docs.select("text", "lang"), order, stage, own_texts_only=True)
-        measured = staged(_measured(docs, model, code).drop("text"))
+        measured = staged(_measured(docs, model, code, keep_text=False))
     return _judged(measured, _bands(measured, model, F.col(code)), limits, code)

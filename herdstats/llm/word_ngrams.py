@@ -6,101 +6,44 @@ distinct passage that ends in it: taking out a text's passages takes out their c
 size of the vocabulary are those of all texts.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
-from functools import partial, reduce
-from itertools import batched
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from herdstats.llm.arrays import GOLDEN, KeySet, owners_of, runs, scramble, sums, to_lists, with_default
-from herdstats.llm.frames import chunks_by_group, staged, staging
+from herdstats.llm import ngrams as scoring
+from herdstats.llm.arrays import KeySet, runs, sums, to_lists, with_default
+from herdstats.llm.compressed_packs import CompressedTable, requests_for
+from herdstats.llm.frames import chunks_by_group, staged, staging, unused_name
 from herdstats.llm.kneser_ney import estimate_discounts
-from herdstats.llm.ngrams import BOUNDARY, StagedModel
-from herdstats.llm.packs import PACKS, PackedTable, added_up, as_records, bucket_count, pack
-from herdstats.llm.text import LOWER_WHITE_SPACE, Chunk
+from herdstats.llm.packs import PACKS, as_table, by_bucket
+from herdstats.llm.word_counting import BYTES_PER_ENTRY, ENTRIES, VALUES, count_word_ngrams, slice_count, text_bytes
+from herdstats.llm.word_keys import LEAD_WORDS, Texts, ngram_keys
 
-# A passage is an n-gram with so many words before it. Few, so that a near copy shares most passages of its original.
-LEAD_WORDS = 2
-
-_ENTRY = np.dtype([("key", np.int64), ("count", np.int64), ("total", np.int64), ("freed", np.float64)])
-_VALUES = _ENTRY.names[1:]
-# About how many bytes of text give one entry of the model.
-_BYTES_PER_ENTRY = 3
-_CHUNKS_PER_PACK = 4
-_ROTATION = 7
-
-
-def _key(groups: np.ndarray, words: Iterable[np.ndarray]) -> np.ndarray:
-    """The keys of n-grams, from their groups and their words in order."""
-    keys = groups.astype(np.int64).view(np.uint64)
-    for word in words:
-        keys = (keys << np.uint64(_ROTATION) | keys >> np.uint64(64 - _ROTATION)) ^ word
-    return keys.view(np.int64)
-
-
-def _distinct(parts: Sequence[np.ndarray]) -> np.ndarray:
-    keys = np.sort(np.concatenate(parts))
-    return keys[runs(keys)[0]]
-
-
-class _Texts:
-    """A chunk's words, with a boundary after each text, as hashes that differ from one group to the next."""
-
-    def __init__(self, chunk: Chunk, group: int):
-        words = chunk.words(LOWER_WHITE_SPACE)
-        self.offsets = words.offsets + np.arange(len(words.offsets))
-        self.owners = owners_of(self.offsets)
-        self.places = np.arange(len(self.owners)) - self.offsets[self.owners]
-        self.group = np.array([group]).view(np.uint64)
-        self.symbols = scramble(np.insert(words.hashes, words.offsets[1:], BOUNDARY) + GOLDEN + self.group)
-
-    def earlier(self, steps: int) -> np.ndarray:
-        return np.where(self.places >= steps, np.roll(self.symbols, steps), self.symbols[-1])
-
-    def keys(self, size: int, back: int = 0) -> np.ndarray:
-        """The key of the ``size`` symbols that end ``back`` places before each symbol."""
-        return _key(self.group.repeat(len(self.symbols)), map(self.earlier, reversed(range(back, back + size))))
-
-    def fingerprints(self) -> np.ndarray:
-        """A key for each whole text, by which a model knows the texts that it counted."""
-        return sums(scramble(self.symbols + self.places.view(np.uint64) * GOLDEN), self.offsets).view(np.int64)
-
-    def correction(self, keys: np.ndarray, counted: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-        """A function that adds up values by text and key: those before each symbol, less all if the text is counted."""
-        own = keys.view(np.uint64) + scramble(self.owners)
-        order = np.argsort(own, kind="stable")
-        starts, sizes = runs(own[order])
-        origins = np.repeat(starts + sizes * counted[self.owners[order[starts]]], sizes)
-
-        def added(values: np.ndarray) -> np.ndarray:
-            running, result = np.append(0, np.cumsum(values[order])), np.empty(len(order))
-            result[order] = running[:-1] - running[origins]
-            return result
-
-        return added
-
-    def is_first(self, size: int) -> np.ndarray:
-        """Whether the n-gram that ends at each symbol is new to its text."""
-        return self.correction(self.keys(size), np.zeros(len(self.offsets), bool))(np.ones(len(self.symbols))) == 0
+# Each slice of the texts that are scored shuffles the whole model, so a large corpus gets larger slices, not more.
+MAX_SCORED_SLICES = 8
 
 
 class _Counts:
-    """By key, an n-gram's ``count``, and the ``total`` count and ``freed`` discounts of what follows it."""
+    """By key, an n-gram's ``count``, and the total and the numbers by count of the n-grams ``following`` it."""
 
     def __init__(self, entries: pa.Table):
         self.keys = KeySet(entries["key"].to_numpy())
-        self.count, self.total, self.freed = (with_default(entries[name].to_numpy()) for name in _VALUES)
+        self.count, *following = (with_default(entries[name].to_numpy()) for name in VALUES)
+        narrow = np.int32 if following[0].max() < np.iinfo(np.int32).max else np.int64
+        self.following = np.stack(following, axis=1, dtype=narrow)
 
 
 @dataclass(frozen=True)
 class _WordCoder:
     """Adds up code lengths, given the discounts by group and size, and how many distinct symbols each group has.
 
-    If the model scores its ``own_texts_only``, every n-gram asked for was seen, and one without an entry was seen once.
+    If the model scores its ``own_texts_only``, every n-gram asked for was seen, and one without a count was seen once.
     """
 
     order: int
@@ -108,21 +51,23 @@ class _WordCoder:
     vocabularies: dict[int, int]
     own_texts_only: bool = False
 
-    def _bits(self, table: _Counts, texts: _Texts, group: int) -> Iterator[np.ndarray]:
+    def _bits(self, table: _Counts, texts: Texts, group: int) -> Iterator[np.ndarray]:
         """Each symbol's code length under the n-grams of every size, from single words up."""
         counted, levels = (table.keys.positions(texts.fingerprints()) >= 0) | self.own_texts_only, []
         adds = texts.is_first(self.order + LEAD_WORDS)
         for size in range(self.order, 0, -1):
             ngrams, contexts = texts.keys(size), texts.keys(size - 1, back=1)
-            at = table.keys.positions(ngrams)
-            is_single = (at < 0) & self.own_texts_only
-            count = table.count[at] + is_single + texts.correction(ngrams, counted)(adds).astype(np.int64)
+            count = table.count[table.keys.positions(ngrams)]
+            is_single = (count == 0) & self.own_texts_only
+            count = count + is_single + texts.correction(ngrams, counted)(adds).astype(np.int64)
             discounts = np.array([0, *self.discounts.get((group, size), (0.5, 1, 1.5))])
             discount, next_discount = (discounts[np.clip(each, 0, 3)] for each in (count, count + 1))
             at, by_context = table.keys.positions(contexts), texts.correction(contexts, counted)
-            is_single = (at < 0) & self.own_texts_only
-            freed = table.freed[at] + is_single * discounts[1] + by_context(adds * (next_discount - discount))
-            levels.append((count - discount, freed, table.total[at] + is_single + by_context(adds)))
+            total, once, twice, more = table.following.take(at, 0).T
+            is_single = (total == 0) & self.own_texts_only
+            freed = (once + is_single) * discounts[1] + twice * discounts[2] + more * discounts[3]
+            freed += by_context(adds * (next_discount - discount))
+            levels.append((count - discount, freed, total + is_single + by_context(adds)))
             # A shorter n-gram counts the distinct words before it, so only a new n-gram adds to it.
             adds = adds & (count == 0)
 
@@ -134,7 +79,7 @@ class _WordCoder:
     def code_lengths(self, table: _Counts, texts: pa.Array, groups: pa.Array) -> dict:
         bits, lengths = np.zeros((len(texts), 2)), np.zeros(len(texts), np.int64)
         for group, rows, chunk in chunks_by_group(texts, groups):
-            split = _Texts(chunk, group)
+            split = Texts(chunk, group)
             by_size = list(self._bits(table, split, group))
             borrowed = (by_size[0] - by_size[-1]) * split.is_first(2)
             bits[rows] = sums(np.column_stack([by_size[-1], borrowed]), split.offsets)
@@ -144,20 +89,22 @@ class _WordCoder:
     def needed_keys(self, block: pa.Table) -> np.ndarray:
         parts = []
         for group, _, chunk in chunks_by_group(block["text"], block["group"]):
-            texts = _Texts(chunk, group)
-            levels = (keys for size in range(self.order) for keys in (texts.keys(size + 1), texts.keys(size, back=1)))
-            parts.append(_distinct([texts.fingerprints(), *levels]))
-        return np.concatenate(parts)
+            texts = Texts(chunk, group)
+            # A context is the n-gram before it, except at the start of a text, where it is all boundaries.
+            starts = (ngram_keys(texts.group, [texts.symbols[-1:]] * size) for size in range(self.order))
+            parts += [texts.fingerprints(), *starts, *(texts.keys(size + 1) for size in range(self.order))]
+        keys = np.sort(np.concatenate(parts))
+        return keys[runs(keys)[0]]
 
 
 @dataclass(frozen=True)
-class WordNgrams(StagedModel):
+class WordNgrams(scoring.StagedModel):
     """A model for each numbered group of texts. A text is scored under that of its own group.
 
     Its ``bits`` have a second element: those that the word order of other texts saved it, against single words.
     """
 
-    entries: PackedTable
+    entries: CompressedTable
     coder: _WordCoder
     store: Callable[[DataFrame], DataFrame]
 
@@ -166,64 +113,51 @@ class WordNgrams(StagedModel):
             raise ValueError("Word models cannot be compared on one text")
         return self.coder, _Counts
 
-
-def _ngram(size: int) -> np.dtype:
-    return np.dtype([("key", np.int64), ("group", np.int32), ("count", np.int64), ("words", np.uint64, (size,))])
-
-
-def _summed(n_buckets: int, records: np.ndarray) -> pa.Table:
-    """Add up records by key and pack them. Every task does so before a shuffle, so no n-gram is ever hot."""
-    records = added_up(records, [name for name in _VALUES if name in records.dtype.names])
-    return pack(records, records["key"] % n_buckets)
-
-
-def _read(records_of: Callable, n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    texts = (_Texts(chunk, group) for batch in batches for group, _, chunk in chunks_by_group(*batch.columns))
-    for records in batched(map(records_of, texts), _CHUNKS_PER_PACK):
-        yield from _summed(n_buckets, np.concatenate(records)).to_batches()
-
-
-def _passages(order: int, texts: _Texts) -> np.ndarray:
-    """The longest n-grams, keyed by the passages that end in them."""
-    words = np.column_stack([texts.earlier(steps) for steps in reversed(range(order))])
-    return as_records(_ngram(order), len(words), key=texts.keys(order + LEAD_WORDS), group=texts.group, words=words)
-
-
-def _marks(texts: _Texts) -> np.ndarray:
-    """The entries by which a model knows that it has counted these texts."""
-    return as_records(_ENTRY, len(texts.offsets) - 1, key=texts.fingerprints())
-
-
-def _endings(size: int, n_buckets: int, longer: np.ndarray) -> pa.Table:
-    """The n-grams of a size, each counting the distinct longer ones that end in it."""
-    longer = added_up(longer, ())
-    groups, words = longer["group"], longer["words"][:, -size:]
-    endings = as_records(_ngram(size), len(longer), key=_key(groups, words.T), group=groups, count=1, words=words)
-    return _summed(n_buckets, endings)
-
-
-def _count_counts(ngrams: np.ndarray) -> pa.Table:
-    """How many n-grams of each group were seen once to four times, or more often."""
-    kinds, n_ngrams = np.unique(ngrams["group"].astype(np.int64) << 3 | ngrams["count"].clip(max=5), return_counts=True)
-    return pa.table({"group": kinds >> 3, "count": kinds & 7, "n_ngrams": n_ngrams})
-
-
-def _entries(coder: _WordCoder, n_buckets: int, ngrams: np.ndarray) -> pa.Table:
-    """What n-grams of one size add to their own entries and to those of their contexts."""
-    (groups, group), counts, words = np.unique(ngrams["group"], return_inverse=True), ngrams["count"], ngrams["words"].T
-    discounts = np.array([coder.discounts[number, len(words)] for number in groups])[group, counts.clip(max=3) - 1]
-    own = as_records(_ENTRY, len(ngrams), key=ngrams["key"], count=counts)
-    contexts = as_records(_ENTRY, len(ngrams), key=_key(ngrams["group"], words[:-1]), total=counts, freed=discounts)
-    if coder.own_texts_only and len(words) == coder.order:
-        own = own[counts > 1]
-    return _summed(n_buckets, np.concatenate([own, contexts]))
-
-
-def _repeated(n_buckets: int, entries: np.ndarray) -> pa.Table:
-    """A whole bucket's entries added up, without those seen only once as an n-gram and as a context."""
-    entries = added_up(entries, _VALUES)
-    entries = entries[(entries["count"] > 1) | (entries["total"] > 1)]
-    return pack(entries, entries["key"] % n_buckets)
+    def with_code_lengths(
+        self,
+        docs: DataFrame,
+        name: str,
+        group: Column | None = None,
+        compared: int | None = None,
+        keep_text: bool = True,
+        **beside: Column,
+    ) -> DataFrame:
+        """As for any staged model, but a large one scores a slice of the texts at a time, to save scratch space.
+
+        The scored rows are then stored, so it saves more not to ``keep_text`` in them.
+        """
+        coder, _ = self._coding(compared)
+        group, dropped = F.lit(0) if group is None else group, [] if keep_text else ["text"]
+        if self._broadcast is not None:
+            return super().with_code_lengths(docs, name, group, **beside).drop(*dropped)
+
+        row, n_slices, slices = unused_name(), slice_count(text_bytes(docs), MAX_SCORED_SLICES), []
+        for number in range(n_slices):
+            with staging(docs.sparkSession) as stage:
+                chosen = docs.filter(F.pmod(F.xxhash64("text"), F.lit(n_slices)) == number)
+                numbered = stage(chosen.withColumns({row: F.monotonically_increasing_id(), **beside}))
+                texts = numbered.select(row, "text", group).toDF("row", "text", "group")
+                coded = _coded(coder, self.entries, texts).select("row", F.struct("bits", "symbols")).toDF(row, name)
+                slices.append(self.store(numbered.drop(*dropped).join(coded, row).drop(row)))
+        return reduce(DataFrame.union, slices)
+
+
+def _coded(coder: _WordCoder, entries: CompressedTable, texts: DataFrame) -> DataFrame:
+    """The code lengths of stored texts by ``row``. Each block of them asks the model for the entries that it needs."""
+    n_bytes, n_buckets = text_bytes(texts), entries.n_buckets
+    n_blocks = max(math.ceil(n_bytes / scoring.BLOCK_BYTES), texts.sparkSession.sparkContext.defaultParallelism)
+    n_copies = entries.copies_for(n_bytes / BYTES_PER_ENTRY)
+
+    def ask(block: pa.Table) -> pa.Table:
+        return requests_for(coder.needed_keys(block), block["bucket"][0].as_py(), n_buckets, n_copies)
+
+    def code(block: pa.Table, replies: pa.Table) -> pa.Table:
+        needed = _Counts(as_table(ENTRIES.unpack(replies)))
+        return pa.table({"row": block["row"]} | coder.code_lengths(needed, block["text"], block["group"]))
+
+    blocks = by_bucket(texts.withColumn("bucket", F.pmod(F.xxhash64("row"), F.lit(n_blocks)).cast("int")), n_blocks)
+    replies = entries.look_up(blocks.applyInArrow(ask, PACKS), n_copies)
+    return blocks.cogroup(by_bucket(replies, n_blocks)).applyInArrow(code, "row long, bits array<double>, symbols long")
 
 
 def train_word_ngrams(
@@ -233,32 +167,13 @@ def train_word_ngrams(
 
     A model that will score its ``own_texts_only`` gives them the same scores without storing what it saw just once,
     which is most n-grams. It must not be used on any other text.
+
+    The texts are read once for each slice of the n-grams, so store them first if they are costly or random.
     """
     if order < 1:
         raise ValueError("The order must be positive")
-    spark, texts = docs.sparkSession, docs.select("text", group.alias("group"))
-    n_buckets = bucket_count(spark, (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / _BYTES_PER_ENTRY)
-    summed, levels = partial(_summed, n_buckets), {}
-    with staging(spark) as stage:
-        passages = texts.mapInArrow(partial(_read, partial(_passages, order), n_buckets), PACKS)
-        endings = PackedTable(passages, _ngram(order), n_buckets).each_bucket(partial(_endings, order, n_buckets))
-        for size in range(order, 0, -1):
-            parts = PackedTable(endings, _ngram(size), n_buckets)
-            levels[size] = replace(parts, packs=stage(parts.each_bucket(summed)))
-            endings = levels[size].each_pack(partial(_endings, size - 1, n_buckets))
-
-        counts = (
-            level.each_pack(_count_counts, "group long, count long, n_ngrams long").withColumn("size", F.lit(size))
-            for size, level in levels.items()
-        )
-        counts = stage(reduce(DataFrame.union, counts))
-        discounts = estimate_discounts(counts, F.col("n_ngrams")).collect()
-        vocabularies = dict(counts.filter("size = 1").groupBy("group").sum("n_ngrams").collect())
-        discounts = {(number, size): found for number, size, found in discounts}
-        coder = _WordCoder(order, discounts, vocabularies, own_texts_only)
-
-        marks = [] if own_texts_only else [texts.mapInArrow(partial(_read, _marks, n_buckets), PACKS)]
-        parts = [level.each_pack(partial(_entries, coder, n_buckets)) for level in levels.values()]
-        parts = PackedTable(reduce(DataFrame.union, marks + parts), _ENTRY, n_buckets)
-        entries = parts.each_bucket(partial(_repeated, n_buckets) if own_texts_only else summed)
-        return WordNgrams(replace(parts, packs=store(entries)), coder, store)
+    entries, tallies = count_word_ngrams(docs.select("text", group.alias("group")), order, store, own_texts_only)
+    discounts = estimate_discounts(tallies, F.col("n_ngrams")).collect()
+    vocabularies = dict(tallies.filter("size = 1").groupBy("group").sum("n_ngrams").collect())
+    discounts = {(number, size): found for number, size, found in discounts}
+    return WordNgrams(entries, _WordCoder(order, discounts, vocabularies, own_texts_only), store)
