@@ -1,8 +1,14 @@
-"""Packs of records that are compressed column by column, for tables that would otherwise outgrow their corpus."""
+"""Packs of records that are compressed column by column, for tables that would otherwise outgrow their corpus.
 
+Within a task, records are *columns*: one array of integers, with a row for each field.
+"""
+
+import gc
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdstats.llm.arrays import offsets_of, runs, spans
-from herdstats.llm.packs import BUCKET_RECORDS, BUCKET_REQUESTS, PACKS, as_records, as_table, by_bucket, pack
+from herdstats.llm.packs import BUCKET_RECORDS, BUCKET_REQUESTS, PACKS, as_records, as_table, by_bucket
+from herdstats.llm.word_keys import SortedKeys, remainders, run_offsets
 
 
 def buckets_for(spark: SparkSession, n_records: float) -> int:
@@ -18,54 +25,92 @@ def buckets_for(spark: SparkSession, n_records: float) -> int:
     return max(math.ceil(n_records / BUCKET_RECORDS), spark.sparkContext.defaultParallelism) | 1
 
 
+@cache
+def freeze_imports() -> None:
+    """Once in a worker, set its modules aside from garbage collection, which would scan them after every task."""
+    gc.collect()
+    gc.freeze()
+
+
 def gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     """Join runs of records until there are as many as a task sorts at a time. Fuller packs compress better."""
     held, n_held = [], 0
     for part in parts:
         held.append(part)
-        n_held += len(part)
+        n_held += part.shape[-1]
         if n_held >= BUCKET_RECORDS:
-            yield np.concatenate(held)
+            yield np.concatenate(held, -1)
             held, n_held = [], 0
     if n_held:
-        yield np.concatenate(held)
+        yield np.concatenate(held, -1)
+
+
+def _as_bytes(columns: np.ndarray) -> np.ndarray:
+    """A view by field, record and byte."""
+    return columns.view(np.uint8).reshape(*columns.shape, columns.itemsize)
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Records of one ``kind``, compressed in columns as wide as a ``unit``.
+    """Records of one ``kind``, whose fields are integers of one type and end in ``n_hashes`` hashes that recur.
 
-    Single bytes suit small numbers and sorted keys, and eight suit hashes that recur.
+    Those are compressed whole. The others are compressed byte by byte, which suits small numbers and sorted keys.
+    A pack leaves out the bytes that are always zero, and starts with a bit for each byte to tell which it has.
     """
 
     kind: np.dtype
-    unit: type = np.uint8
+    n_hashes: int = 0
 
-    def pack(self, records: np.ndarray, buckets: np.ndarray) -> pa.Table:
+    def pack_columns(self, columns: np.ndarray, buckets: np.ndarray) -> pa.Table:
         """Rows of ``PACKS``: one for each bucket that any of the records is meant for."""
-        packs, codec = pack(records, buckets), pa.Codec("zstd")
-        compressed = [
-            codec.compress(np.frombuffer(part.as_buffer(), self.unit).reshape(size, -1).T.tobytes(), asbytes=True)
-            for part, size in zip(packs["records"], packs["n_records"].to_pylist())
-        ]
-        return packs.drop_columns("records").append_column("records", pa.array(compressed, pa.binary()))
+        if (buckets[1:] < buckets[:-1]).any():
+            order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max())), kind="stable")
+            columns, buckets = columns.take(order, 1), buckets.take(order)
+        numbers, hashes = np.split(np.ascontiguousarray(columns, self.kind[0]), [len(columns) - self.n_hashes])
+        is_used = _as_bytes(np.bitwise_or.reduce(numbers, axis=1)) > 0
+        numbers, header, (fields, digits) = _as_bytes(numbers), np.packbits(is_used).tobytes(), np.nonzero(is_used)
+        # The bytes of hashes are all equally frequent, and a negative level does not try to shorten them.
+        codec, offsets, compressed = pa.Codec("zstd", -3 if self.n_hashes else 1), run_offsets(buckets), []
+        for start, end in pairwise(offsets.tolist()):
+            data = b"".join([*hashes[:, start:end], numbers[fields, start:end, digits].ravel()])
+            compressed.append(header + codec.compress(data))
+        packs = [buckets[offsets[:-1]].astype(np.int32), np.diff(offsets), pa.array(compressed, pa.binary())]
+        return pa.table(packs, ["bucket", "n_records", "records"])
+
+    def columns(self, packs: pa.Table | pa.RecordBatch) -> np.ndarray:
+        offsets, codec = offsets_of(packs["n_records"].to_numpy()).tolist(), pa.Codec("zstd")
+        columns = np.zeros((len(self.kind), offsets[-1]), self.kind[0])
+        numbers, hashes = np.split(columns, [len(columns) - self.n_hashes])
+        numbers, used, header_size = _as_bytes(numbers), {}, math.ceil(len(numbers) * columns.itemsize / 8)
+        for part, (start, end) in zip(packs["records"].to_pylist(), pairwise(offsets)):
+            header, size = part[:header_size], end - start
+            if header not in used:
+                used[header] = divmod(np.flatnonzero(np.unpackbits(np.frombuffer(header, np.uint8))), columns.itemsize)
+            (fields, digits), hash_bytes = used[header], size * self.n_hashes * columns.itemsize
+            data = codec.decompress(memoryview(part)[header_size:], hash_bytes + size * len(fields))
+            hashes[:, start:end] = np.ndarray((self.n_hashes, size), columns.dtype, data)
+            numbers[fields, start:end, digits] = np.ndarray((len(fields), size), np.uint8, data, hash_bytes)
+        return columns
+
+    def pack(self, records: np.ndarray, buckets: np.ndarray) -> pa.Table:
+        return self.pack_columns(np.array([records[name] for name in self.kind.names]), buckets)
 
     def unpack(self, packs: pa.Table | pa.RecordBatch) -> np.ndarray:
-        sizes, codec = packs["n_records"].to_pylist(), pa.Codec("zstd")
-        records = np.empty(sum(sizes), self.kind)
-        for part, start, size in zip(packs["records"], offsets_of(sizes), sizes):
-            columns = np.frombuffer(codec.decompress(part.as_buffer(), size * self.kind.itemsize), self.unit)
-            records[start : start + size].view(self.unit).reshape(size, -1)[:] = columns.reshape(-1, size).T
-        return records
+        columns = self.columns(packs)
+        return as_records(self.kind, columns.shape[1], **dict(zip(self.kind.names, columns)))
 
 
 # A request names only the upper half of a key. Replies have whole keys, so one too many now and then does no harm.
 _REQUESTS = Layout(np.dtype([("prefix", np.int32), ("asker", np.int32)]))
+# The working arrays of so many keys stay in a core's cache.
+_CACHED_KEYS = 1 << 14
+# A bucket is answered in little more time than a task takes to start, so a task answers several in turn.
+_ANSWERED_PER_TASK = 3
 
 
 @dataclass(frozen=True)
 class CompressedTable:
-    """Records with a 64-bit hash as their ``key``: one pack, in the keys' order, for each remainder of that key.
+    """Records that start with a 64-bit hash as their ``key``: one pack, in the keys' order, for each remainder of it.
 
     It is counted and collected like a DataFrame of those records.
     """
@@ -93,19 +138,34 @@ class CompressedTable:
         layout = self.layout
 
         def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
-            asked, held = _REQUESTS.unpack(asked), layout.unpack(held)
-            asked = asked.take(runs(asked["prefix"], asked["asker"])[0])
-            prefixes = (held["key"] >> 32).astype(np.int32)
-            firsts, ends = (np.searchsorted(prefixes, asked["prefix"], side) for side in ("left", "right"))
-            return layout.pack(held.take(spans(firsts, ends - firsts)), np.repeat(asked["asker"], ends - firsts))
+            freeze_imports()
+            asked, held = _REQUESTS.columns(asked), layout.columns(held)
+            prefixes = (held[0] >> 32).astype(np.int32)
+            firsts, sizes = runs(prefixes)
+            found = SortedKeys(prefixes.take(firsts)).positions(asked[0])
+            met = np.flatnonzero(found < len(firsts))
+            replies = np.sort(asked[1].take(met).astype(np.int64) << 32 | found.take(met))
+            replies = replies.take(run_offsets(replies)[:-1])
+            firsts, sizes = (each.take(replies & 0xFFFFFFFF) for each in (firsts, sizes))
+            return layout.pack_columns(held.take(spans(firsts, sizes), 1), np.repeat(replies >> 32, sizes))
 
         first = F.col("bucket") * n_copies
         copies = self.packs.withColumn("bucket", F.explode(F.sequence(first, first + n_copies - 1)))
-        asked, held = (by_bucket(side, self.n_buckets * n_copies) for side in (requests, copies))
+        n_tasks = buckets_for(self.sparkSession, self.n_buckets * n_copies * BUCKET_RECORDS / _ANSWERED_PER_TASK)
+        asked, held = (by_bucket(side, n_tasks) for side in (requests, copies))
         return asked.cogroup(held).applyInArrow(answer, PACKS)
 
 
 def requests_for(keys: np.ndarray, asker: int, n_buckets: int, n_copies: int) -> pa.Table:
-    """Packs that ask a ``CompressedTable`` to send the records of sorted keys to the bucket ``asker``."""
-    requests = as_records(_REQUESTS.kind, len(keys), prefix=keys >> 32, asker=asker)
-    return _REQUESTS.pack(requests, keys % n_buckets * n_copies + asker % n_copies)
+    """Packs that ask a ``CompressedTable`` to send the records of some keys, once each, to the bucket ``asker``."""
+    # One sort by bucket and prefix, as the halves of one number, deals the requests and brings equal ones together.
+    wanted = np.empty(len(keys), np.int64)
+    for start in range(0, len(keys), _CACHED_KEYS):
+        some = keys[start : start + _CACHED_KEYS]
+        wanted[start : start + _CACHED_KEYS] = remainders(some, n_buckets) << 32 | some >> 32 & 0xFFFFFFFF
+    wanted.sort()
+    wanted = wanted.take(run_offsets(wanted)[:-1])
+    requests = np.empty((2, len(wanted)), np.int32)
+    requests[0], requests[1] = wanted, asker
+    wanted >>= 32
+    return _REQUESTS.pack_columns(requests, wanted.astype(np.int32) * n_copies + asker % n_copies)

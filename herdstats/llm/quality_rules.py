@@ -13,10 +13,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from herdstats.llm.arrays import KeySet, scramble, sums
+from herdstats.llm.arrays import scramble, sums
 from herdstats.llm.frames import computed, staged, staging, unpacked, unused_name, with_computed
 from herdstats.llm.ngrams import language_number, languages_of
 from herdstats.llm.text import WHITE_SPACE, Words, chunks
+from herdstats.llm.word_keys import Repeats
 from herdstats.llm.word_ngrams import WordNgrams, train_word_ngrams
 
 SYMBOLS = b"#*$%&|<>"
@@ -32,9 +33,7 @@ _LEAST_SPREAD = 0.2
 def _repeat_words(words: Words) -> np.ndarray:
     hashes, firsts = words.windows(range(REPEAT_WINDOW))
     hashes += scramble(np.arange(len(words.counts)))[words.owners[firsts]]
-    ordered = np.sort(hashes)
-    repeated = KeySet(np.unique(ordered[1:][ordered[1:] == ordered[:-1]]))
-    firsts = firsts[repeated.positions(hashes) >= 0]
+    firsts = firsts[Repeats.of(hashes.view(np.int64)).at]
     covered = np.zeros(len(words.starts), bool)
     for step in range(REPEAT_WINDOW):
         covered[firsts + step] = True

@@ -7,25 +7,37 @@ passages, its endings and their contexts, so all counts but those of single word
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from herdstats.llm.arrays import KeySet, runs
-from herdstats.llm.compressed_packs import CompressedTable, Layout, buckets_for, gathered
-from herdstats.llm.frames import chunks_by_group, releasing_shuffles, staging
+from herdstats.llm.compressed_packs import CompressedTable, Layout, buckets_for, freeze_imports, gathered
+from herdstats.llm.frames import releasing_shuffles, staging
 from herdstats.llm.packs import PACKS, as_records, as_table, by_bucket
-from herdstats.llm.word_keys import LEAD_WORDS, Texts, key_order, ngram_keys
-from herdstats.session import ship_package
+from herdstats.llm.word_keys import (
+    LEAD_WORDS,
+    N_TAGS,
+    Repeats,
+    SortedKeys,
+    Texts,
+    key_order,
+    ngram_keys,
+    remainders,
+    texts_by_group,
+)
+from herdstats.session import ship_package, unless_configured
 
 # A slice for so many bytes of text. Each slice reads all texts, so a large corpus gets larger slices, not more.
 SLICE_BYTES = 16 << 20
-MAX_SLICES = 12
+MAX_SLICES = 9
+# Each slice has this size against the one before it, because the counts stored so far take up some of its room.
+_SLICE_RATIO = 0.935
 # One passage in so many is tried first, to find the contexts and n-grams that need more than one task.
 PASSAGES_PER_TRIAL = 1024
 
@@ -40,6 +52,8 @@ _TOP_COUNT = 5
 _COMMON_FROM = 32
 _MAX_COMMON = 500_000
 _SLICES_PER_MERGE = 3
+# Endings take far fewer bytes than passages, so a task counts several buckets of them, one after the other.
+_ENDING_BUCKETS_PER_TASK = 3
 # About how many bytes of text give one word, one entry, and one entry that was seen more than once.
 _BYTES_PER_WORD, BYTES_PER_ENTRY, _BYTES_PER_REPEATED_ENTRY = 6, 3, 32
 # Packs of "passages" or "ngrams" that are still to be counted travel with finished "entries" and "tallies".
@@ -60,43 +74,46 @@ def slice_count(n_bytes: int, most: int) -> int:
     return min(max(math.ceil(n_bytes / SLICE_BYTES), 1), most)
 
 
-def _ngrams(size: int, value: str = "count") -> Layout:
-    return Layout(np.dtype([("group", np.int64), (value, np.int64), ("words", np.uint64, (size,))]), np.uint64)
+def _slice_tags(number: int, n_slices: int) -> range:
+    """The tags that the last word but one of a slice's n-grams can have."""
+    start, stop = ((1 - _SLICE_RATIO**done) / (1 - _SLICE_RATIO**n_slices) for done in (number, number + 1))
+    return range(round(N_TAGS * start), round(N_TAGS * stop))
 
 
-def _keys(ngrams: np.ndarray) -> np.ndarray:
-    return ngram_keys(ngrams["group"], ngrams["words"].T)
+def in_small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, long values are read and handed to Python a few at a time, which costs less CPU."""
+    settings = {"spark.sql.parquet.columnarReaderBatchSize": "128", "spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+    return unless_configured(spark, settings)
 
 
-def _contexts(ngrams: np.ndarray) -> np.ndarray:
-    return ngram_keys(ngrams["group"], ngrams["words"].T[:-1])
+def _ngrams(size: int) -> Layout:
+    """An n-gram's group, its count and its words."""
+    return Layout(np.dtype([("", np.int64)] * (2 + size)), size)
 
 
-def _by_key(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The place of one of each key, in the keys' order, and the totals of each key's values."""
-    order = key_order(keys)
-    starts, sizes = runs(keys[order])
-    return order[starts], *(np.diff(np.cumsum(each[order])[starts + sizes - 1], prepend=0) for each in values)
+def _passages(size: int) -> Layout:
+    """As for n-grams, with the key of a passage in place of the count."""
+    return replace(_ngrams(size), n_hashes=1 + size)
 
 
-def _distinct(passages: np.ndarray) -> np.ndarray:
-    return passages.take(_by_key(np.ascontiguousarray(passages["passage"]))[0])
-
-
-def _endings(ngrams: np.ndarray, size: int, counts: np.ndarray | None = None) -> np.ndarray:
-    """The distinct n-grams of a size that end the given ones, each of which adds 1 or else its count."""
-    groups, words = ngrams["group"], ngrams["words"][:, -size:]
-    at, counts = _by_key(ngram_keys(groups, words.T), np.ones(len(ngrams), bool) if counts is None else counts)
-    return as_records(_ngrams(size).kind, len(at), group=groups[at], count=counts, words=words.take(at, 0))
+def _endings(ngrams: np.ndarray, size: int, counts: np.ndarray) -> np.ndarray:
+    """The distinct n-grams of a size that end the given ones, each of which adds its count."""
+    totals = Repeats.of(ngram_keys(ngrams[0], ngrams[-size:])).totals(counts)
+    at = np.flatnonzero(totals > 0)
+    endings = np.empty((2 + size, len(at)), np.int64)
+    for source, target in zip([ngrams[0], totals, *ngrams[-size:]], endings):
+        source.take(at, out=target, mode="clip")
+    return endings
 
 
 def _received(packs: pa.Table, size: int) -> np.ndarray:
     """A bucket's distinct n-grams, from their passages or from partial counts."""
     passages, ngrams = (packs.filter(pc.equal(packs["part"], name)) for name in ("passages", "ngrams"))
     if len(passages):
-        return _endings(_distinct(_ngrams(size, "passage").unpack(passages)), size)
-    ngrams = _ngrams(size).unpack(ngrams)
-    return _endings(ngrams, size, ngrams["count"])
+        passages = _passages(size).columns(passages)
+        return _endings(passages, size, Repeats.of(passages[1]).is_first())
+    ngrams = _ngrams(size).columns(ngrams)
+    return _endings(ngrams, size, ngrams[1])
 
 
 def _part(name: str, packs: pa.Table) -> pa.Table:
@@ -104,25 +121,31 @@ def _part(name: str, packs: pa.Table) -> pa.Table:
 
 
 def _texts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Texts]:
-    return (Texts(chunk, group) for batch in batches for group, _, chunk in chunks_by_group(*batch.columns))
+    freeze_imports()
+    return (texts for batch in batches for _, texts in texts_by_group(*batch.columns))
 
 
 def _trial_keys(order: int, one_in: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For every trial passage, the keys of its longest n-gram and of its contexts."""
-    for texts in _texts_of(batches):
-        passages = texts.keys(order + LEAD_WORDS)
-        at = np.flatnonzero(passages % one_in == 0)
-        groups, words = texts.group.repeat(len(at)), texts.words_up_to(at, order)
-        keys = [ngram_keys(groups, part) for part in (words, *(words[first:-1] for first in range(order - 1)))]
-        yield pa.record_batch({"passage": np.tile(passages[at], order), "key": np.concatenate(keys)})
 
+    def trials_of(texts: Texts) -> np.ndarray:
+        levels = texts.keys(order + LEAD_WORDS)
+        at = np.flatnonzero(remainders(levels[-1], one_in) == 0)
+        is_start, starts = texts.offsets[np.searchsorted(texts.offsets, at)] == at, texts.start_keys(order)[1:]
+        contexts = (np.where(is_start, start, keys[at - 1]) for start, keys in zip(starts, levels))
+        return np.array([np.tile(levels[-1][at], order), np.concatenate([levels[order - 1][at], *contexts])])
+
+    for passages, keys in gathered(map(trials_of, _texts_of(batches))):
+        yield pa.record_batch({"passage": passages, "key": keys})
 
-def _common_keys(texts: DataFrame, order: int) -> KeySet:
+
+def _common_keys(texts: DataFrame, order: int) -> SortedKeys:
     """The keys whose records are spread over many tasks. They only balance the work, and change no count."""
     tried = texts.mapInArrow(partial(_trial_keys, order, PASSAGES_PER_TRIAL), "passage long, key long").distinct()
     common = tried.groupBy("key").count().filter(F.col("count") >= _COMMON_FROM)
-    with releasing_shuffles(texts.sparkSession):
-        return KeySet(common.orderBy(F.desc("count"), "key").limit(_MAX_COMMON).toArrow()["key"].to_numpy())
+    with releasing_shuffles(texts.sparkSession), in_small_batches(texts.sparkSession):
+        keys = common.orderBy(F.desc("count"), "key").limit(_MAX_COMMON).toArrow()["key"]
+    return SortedKeys(np.sort(keys.to_numpy()))
 
 
 @dataclass(frozen=True)
@@ -135,66 +158,71 @@ class _Counter:
 
     order: int
     n_buckets: int
-    common: KeySet
+    common: SortedKeys
     passages_per_trial: int
     repeated_only: bool
 
     def _is_common(self, contexts: np.ndarray, size: int) -> np.ndarray:
-        return (self.common.positions(contexts) >= 0) | (size == 1)
-
-    def _sent(self, ngrams: np.ndarray) -> pa.Table:
-        keys, routes, words = _keys(ngrams), _contexts(ngrams), ngrams["words"].T
-        spread = np.flatnonzero(self._is_common(routes, len(words)))
-        routes[spread] = keys[spread]
-        if are_passages := "passage" in ngrams.dtype.names:
-            spread = spread[self.common.positions(keys[spread]) >= 0]
-            spread = spread[ngrams["passage"][spread] % self.passages_per_trial != 0]
-            routes[spread] = ngrams["passage"][spread]
-        # Equal words compress best side by side.
-        order = np.argsort((words[-2:][0] >> np.uint64(48)).astype(np.uint16), kind="stable")
-        packs = Layout(ngrams.dtype, np.uint64).pack(ngrams.take(order), routes[order] % self.n_buckets)
-        return _part("passages" if are_passages else "ngrams", packs)
+        return self.common.has(contexts) if size > 1 else np.ones(len(contexts), bool)
+
+    def _sent(self, ngrams: np.ndarray, are_passages: bool = False) -> pa.Table:
+        routes, size = ngram_keys(ngrams[0].copy(), ngrams[2:-1]), len(ngrams) - 2
+        spread = np.flatnonzero(self._is_common(routes, size))
+        routes[spread] = keys = ngram_keys(routes[spread], [ngrams[-1].take(spread)])
+        if are_passages:
+            spread = spread[self.common.has(keys)]
+            spread = spread[remainders(ngrams[1, spread], self.passages_per_trial) != 0]
+            routes[spread] = ngrams[1, spread]
+        # One sort by bucket, word and place. Equal words compress best side by side.
+        place_bits, word = len(routes).bit_length(), ngrams[2:][-2:][0]
+        order = (remainders(routes, self.n_buckets) << 16 | word & 0xFFFF) << place_bits | np.arange(len(routes))
+        if are_passages:
+            order = order.compress(Repeats.of(ngrams[1]).is_first())
+        order.sort()
+        name, layout = ("passages", _passages(size)) if are_passages else ("ngrams", _ngrams(size))
+        places, buckets = order & ((1 << place_bits) - 1), order >> (place_bits + 16)
+        return _part(name, layout.pack_columns(ngrams.take(places, 1), buckets))
 
     def read(self, number: int, n_slices: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The longest n-grams of one slice, with the keys of the passages that end in them."""
-        kind = _ngrams(self.order, "passage").kind
+        """The longest n-grams of one slice, with the keys of their passages. No other words are hashed."""
+        tags = _slice_tags(number, n_slices)
 
         def passages_of(texts: Texts) -> np.ndarray:
-            slices = (texts.symbols & np.uint64(0xFFFFFFFF)) * np.uint64(n_slices) >> np.uint64(32)
-            at = np.flatnonzero(np.roll(slices == number, 1))
-            groups, words = texts.group.repeat(len(at)), texts.words_up_to(at, self.order + LEAD_WORDS)
-            passages, words = ngram_keys(groups, words), np.column_stack(words[LEAD_WORDS:])
-            return as_records(kind, len(at), group=groups, passage=passages, words=words)
+            words = texts.words_up_to(texts.places_after(tags), self.order + LEAD_WORDS)
+            groups = np.full(words.shape[1], texts.group)
+            return np.array([groups, ngram_keys(groups, words), *words[LEAD_WORDS:]])
 
         for passages in gathered(map(passages_of, _texts_of(batches))):
-            yield from self._sent(_distinct(passages)).to_batches()
+            yield from self._sent(passages, are_passages=True).to_batches()
 
     def finish(self, size: int, packs: pa.Table) -> pa.Table:
         """Replace a bucket's n-grams by their entries, their tallies and their endings, to which each adds 1."""
         bucket, ngrams = packs["bucket"][0].as_py(), _received(packs, size)
-        keys, contexts, counts = _keys(ngrams), _contexts(ngrams), np.ascontiguousarray(ngrams["count"])
-        is_common = self._is_common(contexts, size)
+        groups, counts, contexts = ngrams[0], ngrams[1], ngram_keys(ngrams[0], ngrams[2:-1])
+        keys, is_common = ngram_keys(contexts, ngrams[-1:]), self._is_common(contexts, size)
         # Away from home an n-gram only adds to counts and totals. At home its trial passages give it the top count.
-        is_away = is_common & (keys % self.n_buckets != bucket)
-        classes = np.where(is_away, 0, counts.clip(max=_TOP_COUNT)).astype(np.int8)
+        is_away = is_common & (remainders(keys, self.n_buckets) != bucket)
+        classes = np.minimum(counts, _TOP_COUNT).astype(np.int8) * ~is_away
         least = 2 if self.repeated_only else 1
 
-        kept = np.flatnonzero((counts >= least) | is_away)
-        own = as_records(ENTRIES.kind, len(kept), key=keys[kept], count=counts[kept])
-        at, *following = _by_key(contexts, counts, classes == 1, classes == 2, classes > 2)
-        kept = np.flatnonzero((following[0] >= least) | is_common[at])
-        following = {name: values[kept] for name, values in zip(VALUES[1:], following)}
-        entries = np.concatenate([own, as_records(ENTRIES.kind, len(kept), key=contexts[at[kept]], **following)])
-
-        ngrams, classes = ngrams.compress(~is_away), classes[~is_away]
-        kinds, n_ngrams = np.unique(ngrams["group"] << 3 | classes, return_counts=True)
+        own = np.flatnonzero((counts >= least) | is_away)
+        following = Repeats.of(contexts)
+        totals = following.totals(counts)
+        kept = np.flatnonzero((totals >= least) | (is_common & (totals > 0)))
+        entries = np.zeros((len(ENTRIES.kind), len(own) + len(kept)), np.int64)
+        of_ngrams, of_contexts = np.split(entries, [len(own)], axis=1)
+        of_ngrams[0], of_ngrams[1] = keys.take(own), counts.take(own)
+        of_contexts[0], of_contexts[2] = contexts.take(kept), totals.take(kept)
+        of_contexts[3:] = [following.totals(each).take(kept) for each in (classes == 1, classes == 2, classes > 2)]
+
+        kinds, n_ngrams = np.unique((groups << 3 | classes)[~is_away], return_counts=True)
         tallies = as_records(_TALLIES.kind, len(kinds), group=kinds >> 3, size=size, count=kinds & 7, n_ngrams=n_ngrams)
         parts = [
-            _part("entries", ENTRIES.pack(entries, np.full(len(entries), bucket))),
+            _part("entries", ENTRIES.pack_columns(entries, np.full(entries.shape[1], bucket))),
             _part("tallies", _TALLIES.pack(tallies, np.full(len(tallies), bucket))),
         ]
         if size > 1:
-            parts.append(self._sent(_endings(ngrams, size - 1)))
+            parts.append(self._sent(_endings(ngrams, size - 1, ~is_away)))
         return _with_finished(packs, *parts)
 
     def add_up_words(self, n_buckets: int, packs: pa.Table) -> pa.Table:
@@ -207,8 +235,12 @@ def _with_finished(packs: pa.Table, *parts: pa.Table) -> pa.Table:
     return pa.concat_tables([*parts, finished.cast(parts[0].schema)])
 
 
-def _each_bucket(rows: DataFrame, n_buckets: int, step: Callable, schema: str = _PARTS) -> DataFrame:
-    return by_bucket(rows, n_buckets).applyInArrow(lambda packs: step(packs), schema)
+def _each_bucket(rows: DataFrame, n_tasks: int, step: Callable, schema: str = _PARTS) -> DataFrame:
+    def apply(packs: pa.Table) -> pa.Table:
+        freeze_imports()
+        return step(packs)
+
+    return by_bucket(rows, n_tasks).applyInArrow(apply, schema)
 
 
 def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,25 +251,27 @@ def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _added_up(n_buckets: int, entries: np.ndarray) -> pa.Table:
-    at, *totals = _by_key(np.ascontiguousarray(entries["key"]), *(entries[name] for name in VALUES))
-    entries = as_records(ENTRIES.kind, len(at), key=entries["key"][at], **dict(zip(VALUES, totals)))
-    return ENTRIES.pack(entries, entries["key"] % n_buckets)
+    repeats = Repeats.of(entries[0])
+    at = np.flatnonzero(repeats.is_first())
+    at = at.take(key_order(entries[0].take(at)))
+    entries = np.array([entries[0].take(at), *(repeats.totals(values).take(at) for values in entries[1:])])
+    return ENTRIES.pack_columns(entries, remainders(entries[0], n_buckets))
 
 
 def _merged(parts: DataFrame, buckets: range, n_buckets: int) -> DataFrame:
     """Some consecutive buckets of the model, from the entries of all slices."""
 
     def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for entries in (ENTRIES.unpack(batch[at : at + 1]) for batch in batches for at in range(len(batch))):
-            homes = entries["key"] % n_buckets
-            yield entries.compress((homes >= buckets.start) & (homes < buckets.stop))
+        for entries in (ENTRIES.columns(batch[at : at + 1]) for batch in batches for at in range(len(batch))):
+            homes = remainders(entries[0], n_buckets)
+            yield entries.compress((homes >= buckets.start) & (homes < buckets.stop), 1)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entries in gathered(wanted(batches)):
             yield from _added_up(n_buckets, entries).to_batches()
 
     dealt = parts.filter("part = 'entries'").mapInArrow(deal, PACKS)
-    return _each_bucket(dealt, len(buckets), lambda packs: _added_up(n_buckets, ENTRIES.unpack(packs)), PACKS)
+    return _each_bucket(dealt, len(buckets), lambda packs: _added_up(n_buckets, ENTRIES.columns(packs)), PACKS)
 
 
 def _tallies(parts: DataFrame) -> DataFrame:
@@ -263,16 +297,17 @@ def count_word_ngrams(
     n_bytes = text_bytes(texts)
     n_slices = slice_count(n_bytes, MAX_SLICES)
     n_tasks = buckets_for(spark, n_bytes / n_slices / _BYTES_PER_WORD)
+    n_later_tasks = buckets_for(spark, n_bytes / n_slices / _BYTES_PER_WORD / _ENDING_BUCKETS_PER_TASK)
     n_buckets = buckets_for(spark, n_bytes / (_BYTES_PER_REPEATED_ENTRY if repeated_only else BYTES_PER_ENTRY))
     counter = _Counter(order, n_tasks, _common_keys(texts, order), PASSAGES_PER_TRIAL, repeated_only)
 
     def counted(number: int) -> DataFrame:
         parts = texts.mapInArrow(partial(counter.read, number, n_slices), _PARTS)
         for size in range(order, 1, -1):
-            parts = _each_bucket(parts, n_tasks, partial(counter.finish, size))
-        return _each_bucket(parts, n_tasks, partial(counter.add_up_words, n_buckets))
+            parts = _each_bucket(parts, n_tasks if size == order else n_later_tasks, partial(counter.finish, size))
+        return _each_bucket(parts, n_later_tasks, partial(counter.add_up_words, n_buckets))
 
-    with staging(spark) as stage:
+    with staging(spark) as stage, in_small_batches(spark):
         parts = [stage(counted(number)) for number in range(n_slices)]
         words = united(parts, n_tasks).filter("part = 'ngrams'")
         parts.append(stage(_each_bucket(words, n_buckets, partial(replace(counter, n_buckets=n_buckets).finish, 1))))

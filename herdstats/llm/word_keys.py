@@ -1,89 +1,252 @@
-"""The 64-bit keys of the word n-grams in a chunk of texts."""
+"""The 64-bit keys of the word n-grams in a few texts, and how to sort and find such keys."""
 
-from collections.abc import Callable, Iterable
-from functools import cached_property
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import cached_property, reduce
 
 import numpy as np
+import pyarrow as pa
 
-from herdstats.llm.arrays import GOLDEN, owners_of, runs, scramble, sums
-from herdstats.llm.ngrams import BOUNDARY
-from herdstats.llm.text import LOWER_WHITE_SPACE, Chunk
+from herdstats.llm.arrays import GOLDEN, offsets_of, runs, scramble, sums
+from herdstats.llm.text import Words
 
 # A passage is an n-gram with so many words before it. Few, so that a near copy shares most passages of its original.
 LEAD_WORDS = 2
+# A word's tag is one of so many. It is found much faster than the word's hash.
+N_TAGS = 256
 
-_ROTATION = 7
+_MULTIPLIER = GOLDEN.view(np.int64)
+# The working arrays of so many bytes of text stay in a core's cache.
+_CACHED_BYTES = 1 << 18
+# Follows each text. Its dot holds the place of the boundary among the words.
+_END = b" . "
 
 
-def ngram_keys(groups: np.ndarray, words: Iterable[np.ndarray]) -> np.ndarray:
-    """The keys of n-grams, from their groups and their words in order."""
-    keys = groups.astype(np.int64).view(np.uint64)
-    for word in words:
-        keys = (keys << np.uint64(_ROTATION) | keys >> np.uint64(64 - _ROTATION)) ^ word
-    return keys.view(np.int64)
+def _extended(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
+    longer = keys * _MULTIPLIER
+    longer += words
+    return longer
 
 
-def key_order(keys: np.ndarray) -> np.ndarray:
-    """A stable ``argsort`` of hashes. A plain sort, with their places as their last bits, does nearly all of it."""
-    last_bits = (1 << len(keys).bit_length()) - 1
-    order = np.sort(keys & ~last_bits | np.arange(len(keys))) & last_bits
-    return order[np.argsort(keys[order], kind="stable")]
+def ngram_keys(keys: np.ndarray, words: Iterable[np.ndarray]) -> np.ndarray:
+    """The keys of n-grams after more words are added to them in order. The key of no words is the group."""
+    return reduce(_extended, words, keys)
 
 
-class Texts:
-    """A chunk's words, with a boundary after each text, as hashes that differ from one group to the next."""
+def remainders(keys: np.ndarray, divisor: int) -> np.ndarray:
+    """``keys % divisor``, by way of a division, which NumPy does several times faster."""
+    multiples = keys // divisor
+    multiples *= divisor
+    return np.subtract(keys, multiples, out=multiples)
 
-    def __init__(self, chunk: Chunk, group: int):
-        words = chunk.words(LOWER_WHITE_SPACE)
-        self.offsets = words.offsets + np.arange(len(words.offsets))
-        self.group = np.array([group]).view(np.uint64)
-        self.symbols = scramble(np.insert(words.hashes, words.offsets[1:], BOUNDARY) + GOLDEN + self.group)
 
-    @cached_property
-    def owners(self) -> np.ndarray:
-        return owners_of(self.offsets)
+def running_totals(values: np.ndarray) -> np.ndarray:
+    """The total of the values before each place, and then that of all."""
+    running = np.append(0, values)
+    return np.cumsum(running, out=running)
 
-    @cached_property
-    def places(self) -> np.ndarray:
-        return np.arange(len(self.owners)) - self.offsets[self.owners]
 
-    @cached_property
-    def _salts(self) -> np.ndarray:
-        return scramble(self.owners).view(np.int64)
+def _sorted_with_places(keys: np.ndarray) -> tuple[np.ndarray, int]:
+    """Hashes in order, with their places as their last bits, and the mask of those bits."""
+    last_bits = (1 << len(keys).bit_length()) - 1
+    placed = keys & ~last_bits
+    placed |= np.arange(len(keys))
+    placed.sort()
+    return placed, last_bits
 
-    def earlier(self, steps: int) -> np.ndarray:
-        return np.where(self.places >= steps, np.roll(self.symbols, steps), self.symbols[-1])
 
-    def words_up_to(self, at: np.ndarray, size: int) -> list[np.ndarray]:
-        """The ``size`` symbols, in order, that end at each of some places in the chunk."""
-        places = at - np.repeat(self.offsets[:-1], np.diff(np.searchsorted(at, self.offsets)))
-        return [self.symbols[np.where(places >= steps, at - steps, -1)] for steps in reversed(range(size))]
+def key_order(keys: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of hashes. A plain sort, with their places as their last bits, does nearly all of it."""
+    order = np.bitwise_and(*_sorted_with_places(keys))
+    ordered = keys.take(order)
+    return order[np.argsort(ordered, kind="stable")] if (ordered[1:] < ordered[:-1]).any() else order
+
+
+def run_offsets(keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal keys starts, and where the last one ends."""
+    changed = np.ones(len(keys) + 1, bool)
+    np.not_equal(keys[1:], keys[:-1], out=changed[1:-1])
+    return np.flatnonzero(changed)
+
+
+class SortedKeys:
+    """Ascending signed hashes, with a directory on their leading bits that settles most probes in one step."""
+
+    def __init__(self, keys: np.ndarray):
+        bits = max(len(keys).bit_length() + 1, 14)
+        self._shift = 8 * keys.itemsize - bits
+        self._keys = np.append(keys, keys.dtype.type(np.iinfo(keys.dtype).max))
+        self._firsts = np.full(1 << bits, len(keys), np.int32)
+        leading = self._leading(keys)
+        starts = run_offsets(leading)[:-1]
+        self._firsts[leading.take(starts)] = starts
+
+    def __len__(self) -> int:
+        return len(self._keys) - 1
+
+    def _leading(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(f"u{keys.itemsize}") >> self._shift).view(keys.dtype)
+
+    def positions(self, probes: np.ndarray) -> np.ndarray:
+        """Where each probe stands among the keys, or else the number of keys."""
+        at = self._firsts.take(self._leading(probes)).astype(np.int64)
+        found = self._keys.take(at)
+        further = np.flatnonzero(found < probes)
+        while len(further):
+            at[further] = moved = at.take(further) + 1
+            found[further] = keys = self._keys.take(moved)
+            further = further.compress(keys < probes.take(further))
+        return np.maximum(at, (found != probes) * len(self), out=at)
+
+    def has(self, probes: np.ndarray) -> np.ndarray:
+        return self.positions(probes) < len(self)
+
+
+@dataclass(frozen=True)
+class Repeats:
+    """Of so many places, those ``at`` which a key comes more than once: a run for each key, in the places' order.
+
+    Most n-grams come once. Leaving those where they are spares most of the scattered reads of a full sort.
+    """
+
+    n_places: int
+    at: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, keys: np.ndarray) -> "Repeats":
+        placed, last_bits = _sorted_with_places(keys)
+        alike = np.zeros(len(keys) + 1, bool)
+        alike[1:-1] = (placed[1:] ^ placed[:-1]).view(np.uint64) <= last_bits
+        at = placed.compress(alike[:-1] | alike[1:]) & last_bits
+        offsets = run_offsets(keys.take(at))
+        if len(offsets) - 1 > len(at) - np.count_nonzero(alike):
+            # Some keys differ only in their last bits.
+            at = at[np.argsort(keys[at], kind="stable")]
+            _, sizes = runs(keys[at])
+            at, offsets = at[np.repeat(sizes > 1, sizes)], offsets_of(sizes[sizes > 1])
+        return cls(len(keys), at, offsets)
 
-    def keys(self, size: int, back: int = 0) -> np.ndarray:
-        """The key of the ``size`` symbols that end ``back`` places before each symbol."""
-        return ngram_keys(self.group.repeat(len(self.symbols)), map(self.earlier, reversed(range(back, back + size))))
+    @cached_property
+    def _firsts(self) -> np.ndarray:
+        return self.at.take(self.offsets[:-1])
+
+    def is_first(self) -> np.ndarray:
+        """Whether the key at each place is new."""
+        is_first = np.ones(self.n_places, bool)
+        is_first[self.at] = False
+        is_first[self._firsts] = True
+        return is_first
 
-    def fingerprints(self) -> np.ndarray:
-        """A key for each whole text, by which a model knows the texts that it counted."""
-        return sums(scramble(self.symbols + self.places.view(np.uint64) * GOLDEN), self.offsets).view(np.int64)
-
-    def correction(self, keys: np.ndarray, counted: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-        """A function that adds up values by text and key: those before each symbol, less all if the text is counted."""
-        own = keys + self._salts
-        order = key_order(own)
-        starts, sizes = runs(own[order])
-        origins = np.repeat(starts + sizes * counted[self.owners[order[starts]]], sizes)
-
-        def added(values: np.ndarray) -> np.ndarray:
-            running, result = np.append(0, np.cumsum(values[order])), np.empty(len(order))
-            result[order] = running[:-1] - running[origins]
+    def totals(self, values: np.ndarray) -> np.ndarray:
+        """The total of each key's values at its first place, and 0 at its others."""
+        totals = values.astype(np.int64)
+        totals[self.at] = 0
+        totals[self._firsts] = np.diff(running_totals(values.take(self.at)).take(self.offsets))
+        return totals
+
+    def correction(self, counted: np.ndarray) -> Callable[..., np.ndarray]:
+        """A function that adds up values by key: those before each place, less all if the place is ``counted``.
+
+        It can also go by the key that stands so many places ``back``.
+        """
+        sizes = np.diff(self.offsets)
+        origins = np.repeat(self.offsets[:-1] + sizes * counted.take(self._firsts), sizes)
+        signs = np.negative(counted, dtype=np.int64)
+
+        def added(values: np.ndarray, back: int = 0) -> np.ndarray:
+            running, result = running_totals(values[back:].take(self.at)), values * signs
+            result[back:][self.at] = running[:-1] - running.take(origins)
             return result
 
         return added
 
-    def is_first(self, size: int) -> np.ndarray:
-        """Whether the n-gram that ends at each symbol is new to its text."""
-        own, is_first = self.keys(size) + self._salts, np.zeros(len(self.symbols), bool)
-        order = key_order(own)
-        is_first[order[runs(own[order])[0]]] = True
-        return is_first
+
+class Texts:
+    """The symbols of a few texts: their words with A-Z lower-cased, and a boundary after each text.
+
+    A symbol is a hash that differs from one group to the next, and is only worked out when it is asked for.
+    """
+
+    def __init__(self, texts: list[bytes | memoryview], group: int):
+        data = np.frombuffer(_END.join([b"", *texts, b" " * 8]), np.uint8, offset=len(_END) - 1)
+        in_word = (data - ord("\t") >= len("\t\n\v\f\r")) & (data != ord(" "))
+        self.group = group
+        self._data = (data | (data - ord("A") < 26).view(np.uint8) * 32) * in_word.view(np.uint8)
+        # For each word, the byte before it and its last byte.
+        self._edges = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2)
+        self.offsets = np.searchsorted(self._edges.ravel(), offsets_of([len(text) + len(_END) for text in texts])) // 2
+        # The boundary is the empty word.
+        self._edges[self.offsets[1:] - 1, 1] -= 1
+
+    def __len__(self) -> int:
+        return len(self._edges)
+
+    def _hashed(self, edges: np.ndarray) -> np.ndarray:
+        hashes = Words(self._data[1:].tobytes(), *edges.T, self.offsets).hashes
+        return (hashes + scramble(np.array([self.group]).view(np.uint64) + GOLDEN)).view(np.int64)
+
+    @cached_property
+    def symbols(self) -> np.ndarray:
+        return self._hashed(self._edges)
+
+    def places_after(self, tags: range) -> np.ndarray:
+        """The places that follow a symbol with one of these tags. A tag mixes a word's size and its outer bytes."""
+        pairs, (before, last) = self._data[:-1] * 59 + self._data[1:], self._edges.T
+        own = pairs[1:].take(before) * 101 + pairs.take(last - 1) * 159 + (last - before).astype(np.uint8) * 75
+        own[self.offsets[1:] - 1] = 0
+        own = np.concatenate([own[-1:], own[:-1]])
+        return np.flatnonzero((own >= tags.start) & (own < tags.stop))
+
+    def words_up_to(self, at: np.ndarray, size: int) -> np.ndarray:
+        """The ``size`` symbols, in order, that end at each of some ascending places."""
+        boundaries = np.repeat(self.offsets[:-1] - 1, np.diff(np.searchsorted(at, self.offsets)))
+        places = np.maximum(at - np.arange(size)[::-1, None], boundaries)
+        return self._hashed(self._edges.take(places.ravel(), 0)).reshape(places.shape)
+
+    def start_keys(self, order: int) -> np.ndarray:
+        """The contexts of a text's first symbol, which are all boundaries, from none up to ``order`` - 1 of them."""
+        keys = [np.array([self.group])]
+        while len(keys) < order:
+            keys.append(_extended(keys[-1], self.symbols[-1:]))
+        return np.concatenate(keys)
+
+    def keys(self, order: int) -> list[np.ndarray]:
+        """For each size from 1 to ``order``, the key of the n-gram that ends at each symbol."""
+        levels = [np.full(len(self), self.group)]
+        for start in self.start_keys(order):
+            contexts = np.append(start, levels[-1][:-1])
+            contexts[self.offsets[:-1]] = start
+            levels.append(_extended(contexts, self.symbols))
+        return levels[1:]
+
+    def fingerprints(self) -> np.ndarray:
+        """A key for each whole text, by which a model knows the texts that it counted."""
+        places = np.arange(len(self)) - np.repeat(self.offsets[:-1], np.diff(self.offsets))
+        return sums(scramble(self.symbols + places * _MULTIPLIER), self.offsets).view(np.int64)
+
+    def repeats(self, levels: list[np.ndarray]) -> Iterator[Repeats]:
+        """For each level of ``keys``, its repeats within a text. An n-gram can only repeat where both its ends do."""
+        salts = np.repeat(scramble(self.offsets[:-1]).view(np.int64), np.diff(self.offsets))
+        yield (repeats := Repeats.of(levels[0] + salts))
+        for keys in levels[1:]:
+            is_repeat = np.zeros(len(self), bool)
+            is_repeat[repeats.at] = True
+            at = np.flatnonzero(is_repeat[:-1] & is_repeat[1:]) + 1
+            found = Repeats.of(keys.take(at) + salts.take(at))
+            yield (repeats := Repeats(len(self), at.take(found.at), found.offsets))
+
+
+def texts_by_group(texts: pa.Array, groups: pa.Array) -> Iterator[tuple[np.ndarray, Texts]]:
+    """Cut a batch into a few texts of one group at a time, with their rows in the batch. Null is an empty text."""
+    if not len(texts):
+        return
+    raw, groups = texts.cast(pa.large_binary()), groups.to_numpy()
+    raw = raw.combine_chunks() if isinstance(raw, pa.ChunkedArray) else raw
+    _, offsets, data = raw.buffers()
+    offsets, data = np.frombuffer(offsets, np.int64, len(raw) + 1, 8 * raw.offset), memoryview(data or b"")
+    sizes = np.diff(offsets) * raw.is_valid().to_numpy(zero_copy_only=False)
+    order = np.argsort(groups, kind="stable")
+    for rows in np.split(order, runs(groups[order], np.cumsum(sizes[order] + len(_END)) // _CACHED_BYTES)[0][1:]):
+        places = zip(offsets[rows].tolist(), sizes[rows].tolist())
+        yield rows, Texts([data[start : start + size] for start, size in places], int(groups[rows[0]]))

@@ -9,7 +9,7 @@ size of the vocabulary are those of all texts.
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,26 +17,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdstats.llm import ngrams as scoring
-from herdstats.llm.arrays import KeySet, runs, sums, to_lists, with_default
-from herdstats.llm.compressed_packs import CompressedTable, requests_for
-from herdstats.llm.frames import chunks_by_group, staged, staging, unused_name
+from herdstats.llm.arrays import sums, to_lists
+from herdstats.llm.compressed_packs import CompressedTable, freeze_imports, requests_for
+from herdstats.llm.frames import staged, staging, unused_name
 from herdstats.llm.kneser_ney import estimate_discounts
-from herdstats.llm.packs import PACKS, as_table, by_bucket
-from herdstats.llm.word_counting import BYTES_PER_ENTRY, ENTRIES, VALUES, count_word_ngrams, slice_count, text_bytes
-from herdstats.llm.word_keys import LEAD_WORDS, Texts, ngram_keys
+from herdstats.llm.packs import PACKS, by_bucket
+from herdstats.llm.word_counting import (
+    BYTES_PER_ENTRY,
+    ENTRIES,
+    VALUES,
+    count_word_ngrams,
+    in_small_batches,
+    slice_count,
+    text_bytes,
+)
+from herdstats.llm.word_keys import LEAD_WORDS, Repeats, SortedKeys, Texts, key_order, running_totals, texts_by_group
 
 # Each slice of the texts that are scored shuffles the whole model, so a large corpus gets larger slices, not more.
 MAX_SCORED_SLICES = 8
+# A slice has only a few of each partition's texts, so partitions are joined until they store so many bytes of it.
+_FILE_BYTES = 16 << 20
 
 
 class _Counts:
     """By key, an n-gram's ``count``, and the total and the numbers by count of the n-grams ``following`` it."""
 
     def __init__(self, entries: pa.Table):
-        self.keys = KeySet(entries["key"].to_numpy())
-        self.count, *following = (with_default(entries[name].to_numpy()) for name in VALUES)
-        narrow = np.int32 if following[0].max() < np.iinfo(np.int32).max else np.int64
-        self.following = np.stack(following, axis=1, dtype=narrow)
+        keys, *values = (entries[name].to_numpy() for name in ("key", *VALUES))
+        order = key_order(keys)
+        self.keys = SortedKeys(keys.take(order))
+        narrow = np.int32 if max(each.max(initial=0) for each in values[:2]) < np.iinfo(np.int32).max else np.int64
+        # The last row is that of any other key.
+        self.count, self.following = np.zeros(len(keys) + 1, narrow), np.zeros((len(keys) + 1, 4), narrow)
+        self.count[:-1] = values[0].take(order)
+        self.following[:-1] = np.stack(values[1:], axis=1, dtype=narrow).take(order, 0)
 
 
 @dataclass(frozen=True)
@@ -51,50 +65,60 @@ class _WordCoder:
     vocabularies: dict[int, int]
     own_texts_only: bool = False
 
-    def _bits(self, table: _Counts, texts: Texts, group: int) -> Iterator[np.ndarray]:
-        """Each symbol's code length under the n-grams of every size, from single words up."""
-        counted, levels = (table.keys.positions(texts.fingerprints()) >= 0) | self.own_texts_only, []
-        adds = texts.is_first(self.order + LEAD_WORDS)
+    def _probabilities(self, table: _Counts, texts: Texts, keys: list, repeats: list[Repeats]) -> Iterator[np.ndarray]:
+        """Each symbol's probability under the n-grams of every size, from single words up."""
+        lengths, levels = np.diff(texts.offsets), []
+        counted = np.ones(len(lengths), bool) if self.own_texts_only else table.keys.has(texts.fingerprints())
+
+        def by_text(values: np.ndarray, back: int) -> np.ndarray:
+            running = running_totals(values)
+            return running[:-1] - np.repeat(running[texts.offsets[:-1] + lengths * counted], lengths)
+
+        # By size from 0 up: where the table has each symbol's n-gram, and what corrects sums over that n-gram.
+        starts = table.keys.positions(texts.start_keys(self.order))
+        found = [starts[:1], *map(table.keys.positions, keys[: self.order])]
+        corrections = [by_text, *(each.correction(np.repeat(counted, lengths)) for each in repeats[: self.order])]
+        adds = repeats[-1].is_first()
         for size in range(self.order, 0, -1):
-            ngrams, contexts = texts.keys(size), texts.keys(size - 1, back=1)
-            count = table.count[table.keys.positions(ngrams)]
-            is_single = (count == 0) & self.own_texts_only
-            count = count + is_single + texts.correction(ngrams, counted)(adds).astype(np.int64)
-            discounts = np.array([0, *self.discounts.get((group, size), (0.5, 1, 1.5))])
-            discount, next_discount = (discounts[np.clip(each, 0, 3)] for each in (count, count + 1))
-            at, by_context = table.keys.positions(contexts), texts.correction(contexts, counted)
+            count = np.maximum(table.count.take(found[size]), int(self.own_texts_only)) + corrections[size](adds)
+            discounts = np.array([0, *self.discounts.get((texts.group, size), (0.5, 1, 1.5))])
+            classes, at, by_context = count.clip(0, 3), found[size - 1], partial(corrections[size - 1], back=1)
+            if size > 1:
+                # A context is the n-gram before it, except at the start of a text.
+                at = np.append(0, at[:-1])
+                at[texts.offsets[:-1]] = starts[size - 1]
             total, once, twice, more = table.following.take(at, 0).T
             is_single = (total == 0) & self.own_texts_only
-            freed = (once + is_single) * discounts[1] + twice * discounts[2] + more * discounts[3]
-            freed += by_context(adds * (next_discount - discount))
-            levels.append((count - discount, freed, total + is_single + by_context(adds)))
+            freed = by_context((discounts[[1, 2, 3, 3]] - discounts).take(classes) * adds)
+            freed += (once + is_single) * discounts[1] + twice * discounts[2] + more * discounts[3]
+            levels.append((count - discounts.take(classes), freed, total + is_single + by_context(adds)))
             # A shorter n-gram counts the distinct words before it, so only a new n-gram adds to it.
             adds = adds & (count == 0)
 
-        probability = np.full(len(adds), 1 / (self.vocabularies.get(group, 0) + 1))
+        probability = 1 / (self.vocabularies.get(texts.group, 0) + 1)
         for kept, freed, total in reversed(levels):
-            np.divide(kept + freed * probability, total, out=probability, where=total > 0)
-            yield -np.log2(probability)
+            probability = np.where(total > 0, (kept + freed * probability) / np.maximum(total, 1), probability)
+            yield probability
 
     def code_lengths(self, table: _Counts, texts: pa.Array, groups: pa.Array) -> dict:
         bits, lengths = np.zeros((len(texts), 2)), np.zeros(len(texts), np.int64)
-        for group, rows, chunk in chunks_by_group(texts, groups):
-            split = Texts(chunk, group)
-            by_size = list(self._bits(table, split, group))
-            borrowed = (by_size[0] - by_size[-1]) * split.is_first(2)
-            bits[rows] = sums(np.column_stack([by_size[-1], borrowed]), split.offsets)
+        for rows, split in texts_by_group(texts, groups):
+            keys = split.keys(self.order + LEAD_WORDS)
+            repeats = list(split.repeats(keys))
+            by_size = list(self._probabilities(table, split, keys, repeats))
+            single, longest = -np.log2(by_size[0]), -np.log2(by_size[-1])
+            bits[rows, 0] = sums(longest, split.offsets)
+            bits[rows, 1] = sums((single - longest) * repeats[1].is_first(), split.offsets)
             lengths[rows] = np.diff(split.offsets)
         return {"bits": to_lists(bits.ravel(), 2 * np.arange(len(texts) + 1)), "symbols": lengths}
 
     def needed_keys(self, block: pa.Table) -> np.ndarray:
         parts = []
-        for group, _, chunk in chunks_by_group(block["text"], block["group"]):
-            texts = Texts(chunk, group)
-            # A context is the n-gram before it, except at the start of a text, where it is all boundaries.
-            starts = (ngram_keys(texts.group, [texts.symbols[-1:]] * size) for size in range(self.order))
-            parts += [texts.fingerprints(), *starts, *(texts.keys(size + 1) for size in range(self.order))]
-        keys = np.sort(np.concatenate(parts))
-        return keys[runs(keys)[0]]
+        for _, texts in texts_by_group(block["text"], block["group"]):
+            parts += [texts.start_keys(self.order), *texts.keys(self.order)]
+            if not self.own_texts_only:
+                parts.append(texts.fingerprints())
+        return np.concatenate(parts)
 
 
 @dataclass(frozen=True)
@@ -131,28 +155,34 @@ class WordNgrams(scoring.StagedModel):
         if self._broadcast is not None:
             return super().with_code_lengths(docs, name, group, **beside).drop(*dropped)
 
-        row, n_slices, slices = unused_name(), slice_count(text_bytes(docs), MAX_SCORED_SLICES), []
+        spark, row, size, slices = docs.sparkSession, unused_name(), unused_name(), []
+        n_bytes = text_bytes(docs)
+        n_slices = slice_count(n_bytes, MAX_SCORED_SLICES)
+        n_files = max(math.ceil(n_bytes / n_slices / _FILE_BYTES), spark.sparkContext.defaultParallelism)
+        added = {row: F.monotonically_increasing_id(), size: F.zeroifnull(F.octet_length("text")) + 1, **beside}
         for number in range(n_slices):
-            with staging(docs.sparkSession) as stage:
+            with staging(spark) as stage, in_small_batches(spark):
                 chosen = docs.filter(F.pmod(F.xxhash64("text"), F.lit(n_slices)) == number)
-                numbered = stage(chosen.withColumns({row: F.monotonically_increasing_id(), **beside}))
+                numbered = stage(chosen.coalesce(n_files).withColumns(added))
                 texts = numbered.select(row, "text", group).toDF("row", "text", "group")
-                coded = _coded(coder, self.entries, texts).select("row", F.struct("bits", "symbols")).toDF(row, name)
-                slices.append(self.store(numbered.drop(*dropped).join(coded, row).drop(row)))
+                coded = _coded(coder, self.entries, texts, numbered.agg(F.zeroifnull(F.sum(size))).first()[0])
+                coded = coded.select("row", F.struct("bits", "symbols")).toDF(row, name)
+                slices.append(self.store(numbered.drop(size, *dropped).join(coded, row).drop(row)))
         return reduce(DataFrame.union, slices)
 
 
-def _coded(coder: _WordCoder, entries: CompressedTable, texts: DataFrame) -> DataFrame:
+def _coded(coder: _WordCoder, entries: CompressedTable, texts: DataFrame, n_bytes: int) -> DataFrame:
     """The code lengths of stored texts by ``row``. Each block of them asks the model for the entries that it needs."""
-    n_bytes, n_buckets = text_bytes(texts), entries.n_buckets
     n_blocks = max(math.ceil(n_bytes / scoring.BLOCK_BYTES), texts.sparkSession.sparkContext.defaultParallelism)
-    n_copies = entries.copies_for(n_bytes / BYTES_PER_ENTRY)
+    n_buckets, n_copies = entries.n_buckets, entries.copies_for(n_bytes / BYTES_PER_ENTRY)
 
     def ask(block: pa.Table) -> pa.Table:
+        freeze_imports()
         return requests_for(coder.needed_keys(block), block["bucket"][0].as_py(), n_buckets, n_copies)
 
     def code(block: pa.Table, replies: pa.Table) -> pa.Table:
-        needed = _Counts(as_table(ENTRIES.unpack(replies)))
+        freeze_imports()
+        needed = _Counts(pa.table(list(ENTRIES.columns(replies)), ENTRIES.kind.names))
         return pa.table({"row": block["row"]} | coder.code_lengths(needed, block["text"], block["group"]))
 
     blocks = by_bucket(texts.withColumn("bucket", F.pmod(F.xxhash64("row"), F.lit(n_blocks)).cast("int")), n_blocks)

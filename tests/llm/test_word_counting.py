@@ -5,6 +5,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from herdstats.llm.compressed_packs import CompressedTable, requests_for
 from herdstats.llm.frames import staged
 from herdstats.llm.packs import PACKS, as_records
 from herdstats.llm.quality_rules import judge_corpus
+from herdstats.llm.text import Words
 from herdstats.llm.word_counting import ENTRIES, count_word_ngrams
 from herdstats.llm.word_keys import key_order
 from herdstats.sources import workspace
@@ -85,6 +87,32 @@ def test_slices_and_common_ngrams_give_the_counts_of_brute_force(spark, monkeypa
     assert {(size, count): n_ngrams for _, size, count, n_ngrams in tallies.collect()} == kinds
 
 
+@pytest.mark.parametrize("n_slices", [9, 40])
+def test_a_word_is_hashed_once_for_each_of_its_passages_however_many_slices_there_are(spark, monkeypatch, n_slices):
+    docs = documents(spark, [rare_words(seed, 499) for seed in range(10)]).select("text", F.lit(0).alias("group"))
+    counter = word_counting._Counter(3, 5, word_counting._common_keys(staged(docs), 3), 1024, True)
+    batches, hashes_of, hashed = docs.toArrow().to_batches(), Words.hashes.func, []
+
+    def counting(words: Words) -> np.ndarray:
+        hashed.append(len(words.starts))
+        return hashes_of(words)
+
+    monkeypatch.setattr(Words, "hashes", property(counting))
+    # The slices are read in this process, which is no worker.
+    monkeypatch.setattr("gc.freeze", lambda: None)
+    packs = [pack for number in range(n_slices) for pack in counter.read(number, n_slices, iter(batches))]
+    assert sum(sum(pack["n_records"].to_pylist()) for pack in packs) == 5000
+    assert 0 < sum(hashed) <= 5 * 5000
+
+
+def test_packs_of_numbers_of_different_widths_are_read_together():
+    counts = [[0, 0], [1, 255], [256, 1 << 40], [-1, 2**63 - 1], []]
+    parts = [as_records(ENTRIES.kind, len(each), count=each, more=each[::-1]) for each in counts]
+    packs = pa.concat_tables(ENTRIES.pack(part, np.arange(len(part))) for part in parts)
+    assert ENTRIES.unpack(packs).tolist() == np.concatenate(parts).tolist()
+    assert len(ENTRIES.unpack(packs[:0])) == 0
+
+
 @pytest.mark.parametrize("n_copies", [1, 3])
 def test_every_asker_gets_its_records_once_even_if_keys_start_alike(spark, n_copies):
     keys = np.array([-(2**63), -5, 7, 10, 1 << 40, 2**63 - 1])
